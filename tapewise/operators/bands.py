@@ -1,0 +1,63 @@
+"""Place values between sorted cut points, by binary search inside the plan."""
+
+import math
+from collections.abc import Iterable
+from dataclasses import dataclass
+
+import numpy as np
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+# Up to this many cuts compile to nested branches. More are searched in an array, to keep code small.
+MAX_BRANCHES = 64
+
+
+@dataclass(frozen=True)
+class Bands:
+    """Distinct cut points in Spark's order, NaN last. ``n`` cuts make bands 0 to ``n``.
+
+    Values are passed as SQL text, which builds a large expression in one call to the JVM.
+    """
+
+    cuts: tuple[float, ...] = ()
+
+    @classmethod
+    def of(cls, points: Iterable[float]) -> "Bands":
+        return cls(tuple(np.unique(np.fromiter(points, dtype=float)).tolist()))
+
+    @classmethod
+    def evenly_filled(cls, sample: np.ndarray, bands: int) -> "Bands":
+        """Cuts that put about equally many of the sampled values in each band."""
+        if len(sample) == 0:
+            return cls()
+        return cls.of(np.sort(sample)[np.arange(1, bands) * len(sample) // bands])
+
+    def __len__(self) -> int:
+        return len(self.cuts)
+
+    def cuts_below(self, value: str) -> Column:
+        """How many cuts are smaller than the value."""
+        return self._count(f"< {value}")
+
+    def cuts_up_to(self, value: str) -> Column:
+        """How many cuts are smaller than the value or equal to it."""
+        return self._count(f"<= {value}")
+
+    def _count(self, test: str) -> Column:
+        if len(self) <= MAX_BRANCHES:
+            return F.expr(self._branches(test, 0, len(self)))
+        cuts = f"CAST(split('{','.join(map(_text, self.cuts))}', ',') AS ARRAY<DOUBLE>)"
+        steps = ", ".join(str(1 << bit) for bit in reversed(range(len(self).bit_length())))
+        advance = f"IF(get({cuts}, _passed + _step - 1) {test}, _passed + _step, _passed)"
+        return F.expr(f"aggregate(array({steps}), 0, (_passed, _step) -> {advance})")
+
+    def _branches(self, test: str, low: int, high: int) -> str:
+        if low == high:
+            return str(low)
+        middle = (low + high) // 2
+        above, below = self._branches(test, middle + 1, high), self._branches(test, low, middle)
+        return f"IF(double('{_text(self.cuts[middle])}') {test}, {above}, {below})"
+
+
+def _text(cut: float) -> str:
+    return repr(cut) if math.isfinite(cut) else {"inf": "Infinity", "-inf": "-Infinity", "nan": "NaN"}[repr(cut)]
