@@ -1 +1,8 @@
 """Price signals, threshold trading and trade-ledger reports on Spark, in batch and on streams."""
+
+import sys
+
+from pyspark import cloudpickle
+
+# The few functions that run inside tasks travel with the job, so executors need no copy of the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -33,14 +33,15 @@ def finite_or_null(value: Column | str) -> Column:
     return F.when(is_finite(value), as_column(value))
 
 
-def number_class(value: Column | str) -> Column:
-    """``finite``, ``+inf``, ``-inf`` or ``nan``: what a number was before it was reported as null."""
-    number = as_column(value)
+def number_class(column: str) -> Column:
+    """``<column>_class``, which tells what a number was before it was reported as null."""
+    number = F.col(column)
     return (
         F.when(F.isnan(number), "nan")
         .when(number == math.inf, "+inf")
         .when(number == -math.inf, "-inf")
         .otherwise("finite")
+        .alias(f"{column}_class")
     )
 
 
@@ -63,6 +64,14 @@ def add_in_order(terms: Iterable[Column]) -> Column:
     return reduce(add, terms)
 
 
+def median_of_five(*values: Column | str) -> Column:
+    """The middle of five non-null values: that of the last one and the inner two of the other four."""
+    a, b, c, d, e = values
+    one = F.greatest(F.least(a, b), F.least(c, d))
+    other = F.least(F.greatest(a, b), F.greatest(c, d))
+    return F.greatest(F.least(one, other), F.least(F.greatest(one, other), e))
+
+
 def sum_finite(value: Column | str, where: Column | None = None) -> Column:
     """Aggregate: the sum of the finite values, 0 if there are none."""
     counted = is_finite(value) if where is None else is_finite(value) & where

@@ -11,12 +11,12 @@ EPOCH = datetime(1970, 1, 1)
 MICROSECOND = timedelta(microseconds=1)
 
 
-def time_literal(moment: datetime) -> Column:
-    return F.expr(f"TIMESTAMP_NTZ '{moment.isoformat(sep=' ')}'")
+def time_literal(moment: datetime | None) -> Column:
+    return F.lit(moment and moment.isoformat()).cast("timestamp_ntz")
 
 
 def interval(length: timedelta) -> Column:
-    return F.make_dt_interval(F.lit(length.days), F.lit(0), F.lit(0), F.lit(length.seconds))
+    return F.expr(f"INTERVAL {length // MICROSECOND} MICROSECONDS")
 
 
 def micros_sql(column: str) -> str:
@@ -28,6 +28,10 @@ def micros(column: str) -> Column:
     return F.expr(micros_sql(column))
 
 
+def from_micros(column: Column | str) -> Column:
+    return time_literal(EPOCH) + as_column(column) * interval(MICROSECOND)
+
+
 def longer_than(start: Column | str, end: Column | str, length: timedelta) -> Column:
     """Whether ``end`` is more than ``length`` after ``start``."""
     return as_column(end) - as_column(start) > interval(length)
@@ -36,7 +40,7 @@ def longer_than(start: Column | str, end: Column | str, length: timedelta) -> Co
 def period_start(column: str, length: timedelta) -> Column:
     """The timestamp cut to a whole number of periods since 1970."""
     excess = F.pmod(micros(column), F.lit(length // MICROSECOND))
-    return F.col(column) - excess * F.expr("INTERVAL '0.000001' SECOND")
+    return F.col(column) - excess * interval(MICROSECOND)
 
 
 def day_of(column: Column | str) -> Column:

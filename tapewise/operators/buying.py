@@ -1,98 +1,26 @@
-"""The buy rule: a signal buys for every account with ``buy < diff`` and ``funds > price``.
+"""The buy rule: a signal that is not negative buys for every account with ``buy < diff`` and ``funds > price``."""
 
-The rule has no equality to join on, so one is made. Signals fall into one cell of a grid over diff
-and price, and each account is listed in the cells where it could match. The grid lines lie at the
-1st, 2nd, 4th, 8th ... lowest threshold and highest funds. An account is thus listed about four
-times, and along either axis a signal meets at most about twice the accounts that pass that test.
-"""
-
-import math
-
-import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tapewise.functions.numeric import divide, finite_or_null, or_zero, round_down
-from tapewise.functions.times import micros, micros_sql
-from tapewise.operators.bands import Bands
+from tapewise.functions.numeric import divide, or_zero, round_down
+from tapewise.operators.account_grid import AccountGrid
 from tapewise.operators.signals import is_sell_side
-from tapewise.session import MAX_BROADCAST_BYTES, shuffle_partitions
-
-# Shares of the accounts at which the grid lines lie.
-GRID_SHARES = [0.0] + [2.0**-power for power in range(16, 0, -1)]
-GRID_ACCURACY = 2**17
-
-FIXED_BYTES_PER_ACCOUNT = 80
-MAX_PERIODS = 4096
-
-
-class AccountGrid:
-    """Accounts, measured and laid out for matching against signals.
-
-    With ``as_of``, the name of a timestamp column of the signals, the accounts are versions that
-    hold from ``valid_from`` until just before ``valid_to``; null stands for no bound.
-    """
-
-    def __init__(self, accounts: DataFrame, as_of: str | None = None):
-        self.accounts = accounts.where(F.col("buy").isNotNull() & ~F.isnan("buy") & F.col("funds").isNotNull())
-        self.as_of = as_of
-        texts = [name for name, data_type in accounts.dtypes if data_type == "string"]
-        row_bytes = sum((or_zero(F.octet_length(name)) for name in texts), F.lit(FIXED_BYTES_PER_ACCOUNT))
-        count, size, thresholds, funds = self.accounts.agg(
-            F.count("*"), or_zero(F.sum(row_bytes)), _lowest_shares(F.col("buy")), _lowest_shares(-F.col("funds"))
-        ).first()
-        self.change_bands = Bands.of(thresholds or [])
-        self.price_bands = Bands.of(-amount for amount in funds or [])
-        self.periods = _periods(self.accounts, count) if as_of else Bands()
-        self.fits_broadcast = size <= MAX_BROADCAST_BYTES.get(accounts.sparkSession)
-
-    def join(self, signals: DataFrame, how: str = "inner") -> DataFrame:
-        """Join signals of any side to the accounts that pass both tests. Nulls never match."""
-        signal_cell = {
-            "_change": self.change_bands.cuts_below("diff"),
-            "_price": self.price_bands.cuts_up_to("price"),
-        }
-        account_cells = {
-            "_change": F.sequence(self.change_bands.cuts_up_to("buy"), F.lit(len(self.change_bands))),
-            "_price": F.sequence(F.lit(0), self.price_bands.cuts_below("funds")),
-        }
-        matches = (F.col("buy") < F.col("diff")) & (F.col("funds") > F.col("price"))
-
-        if self.as_of:
-            moment, start, end = F.col(self.as_of), F.col("valid_from"), F.col("valid_to")
-            signal_cell["_period"] = self.periods.cuts_up_to(micros_sql(self.as_of))
-            first = self.periods.cuts_up_to(micros_sql("valid_from"))
-            last = F.when(end.isNull(), len(self.periods)).otherwise(self.periods.cuts_up_to(micros_sql("valid_to")))
-            account_cells["_period"] = F.sequence(first, last)
-            matches &= (start.isNull() | (start <= moment)) & (end.isNull() | (moment < end))
-
-        if not self.fits_broadcast:
-            # There are few cells and most signals share one, so they are spread by salt.
-            salts = shuffle_partitions(signals.sparkSession)
-            signal_cell["_salt"] = F.pmod(F.hash("seq"), F.lit(salts))
-            account_cells["_salt"] = F.sequence(F.lit(0), F.lit(salts - 1))
-
-        listed = self.accounts
-        for name, cells in account_cells.items():
-            listed = listed.withColumn(f"{name}_listed", F.explode(cells))
-            matches &= F.col(name) == F.col(f"{name}_listed")
-        listed = listed.hint("broadcast" if self.fits_broadcast else "merge")
-        joined = signals.withColumns(signal_cell).join(listed, matches, how)
-        return joined.drop(*signal_cell, *(f"{name}_listed" for name in signal_cell))
 
 
 def match_buys(signals: DataFrame, accounts: DataFrame, as_of: str | None = None) -> DataFrame:
     """One row per buy-side signal and matching account, with ``quantity`` and ``cost``.
 
-    Funds are never debited, so every signal sees an account's full funds.
+    Funds are never debited, so every signal sees an account's full funds. With ``as_of`` the
+    accounts are versions, and a signal sees those in force at its time in that column.
     """
-    return with_purchase(AccountGrid(accounts, as_of).join(signals.where(~is_sell_side())))
+    return _with_purchase(AccountGrid(accounts, as_of).matches(signals.where(~is_sell_side())))
 
 
 def unmatched_buys(signals: DataFrame, accounts: DataFrame) -> DataFrame:
     """The buy-side signals on which no account buys."""
     richest = accounts.groupBy("buy").agg(F.max("funds").alias("funds"))
-    return AccountGrid(richest).join(signals.where(~is_sell_side()), "left_anti")
+    return AccountGrid(richest).unmatched(signals.where(~is_sell_side()))
 
 
 def match_buys_legacy(signals: DataFrame, accounts: DataFrame) -> DataFrame:
@@ -102,20 +30,17 @@ def match_buys_legacy(signals: DataFrame, accounts: DataFrame) -> DataFrame:
     cost is the quantity times the funds.
     """
     grid = AccountGrid(accounts)
-    per_signal = grid.join(signals.where(~is_sell_side("price"))).groupBy(*signals.columns)
-    matched = per_signal.agg(F.min("uid").alias("_lost_uid"))
-    kept = grid.join(matched).where(F.col("uid") != F.col("_lost_uid")).drop("_lost_uid")
-    return with_purchase(kept).withColumn("cost", F.col("quantity") * F.col("funds"))
-
-
-def with_purchase(matches: DataFrame) -> DataFrame:
-    """Add the whole units that the funds pay for, infinite at a price of zero, and their cost."""
-    bought = matches.withColumn("quantity", round_down(divide("funds", "price")))
-    return bought.withColumn("cost", F.col("quantity") * F.col("price"))
+    matched = (
+        grid.matches(signals.where(~is_sell_side("price")))
+        .groupBy("seq", "symbol", "ts")
+        .agg(F.first("price").alias("price"), F.first("diff").alias("diff"), F.min("uid").alias("_lost_uid"))
+    )
+    kept = grid.matches(matched).where(F.col("uid") != F.col("_lost_uid")).drop("_lost_uid")
+    return _with_purchase(kept).withColumn("cost", F.col("quantity") * F.col("funds"))
 
 
 def buy_trades(buys: DataFrame) -> DataFrame:
-    return buys.select("uid", "name", "cost", F.lit("buy").alias("side"), "symbol", "quantity", "ts", "seq")
+    return buys.select("seq", "uid", "name", "cost", F.lit("buy").alias("side"), "symbol", "quantity", "ts")
 
 
 def opened_positions(buys: DataFrame) -> DataFrame:
@@ -124,21 +49,7 @@ def opened_positions(buys: DataFrame) -> DataFrame:
     return buys.select("uid", name, "price", "quantity", "ts", sell, "seq")
 
 
-def _lowest_shares(value: Column) -> Column:
-    return F.percentile_approx(finite_or_null(value), GRID_SHARES, GRID_ACCURACY)
-
-
-def _periods(versions: DataFrame, count: int) -> Bands:
-    """Cut time into periods about as long as a typical version holds, so that each is listed about twice."""
-    bounds = versions.select(
-        F.coalesce(micros("valid_from").cast("double"), F.lit(-math.inf)),
-        F.coalesce(micros("valid_to").cast("double"), F.lit(math.inf)),
-    )
-    sample = bounds.sample(min(1.0, 8 * MAX_PERIODS / max(count, 1)), seed=0).toArrow()
-    starts, ends = (values.to_numpy() for values in sample.columns)
-    moments = np.concatenate([starts, ends])
-    moments = np.sort(moments[np.isfinite(moments)])
-    if len(moments) == 0:
-        return Bands()
-    covered = np.mean(np.searchsorted(moments, ends, "right") - np.searchsorted(moments, starts)) / len(moments)
-    return Bands.evenly_filled(moments, min(MAX_PERIODS, math.ceil(1 / covered)))
+def _with_purchase(matches: DataFrame) -> DataFrame:
+    """Add the whole units that the funds pay for, infinite at a price of zero, and their cost."""
+    bought = matches.withColumn("quantity", round_down(divide("funds", "price")))
+    return bought.withColumn("cost", F.col("quantity") * F.col("price"))

@@ -1,35 +1,18 @@
-"""Ordered work per key that does not put a hot key into one task.
+"""Window functions per key that do not put a hot key into one task.
 
-A plain window sorts all rows of a key in one task. ``KeyedOrder`` first finds, from a sample, the
-keys that are too large for that, and cuts their rows into pieces along the order. Each piece is
-then an ordinary window partition, preceded by the little it must know of the pieces before it: a
-few neighbouring rows, or one row of running totals. Other keys stay whole and cost nothing extra.
-
-The sample only steers how work is spread. Results are exact whatever it finds.
+A plain window sorts all rows of a key in one task. ``KeyedOrder`` makes each piece of a hot key a
+window partition of its own, and adds the little that a piece must know of the others: a few
+neighbouring rows, or one row of running totals. Without hot keys the plan is one plain window.
 """
 
-import math
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 
-import numpy as np
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tapewise.functions.numeric import as_column
-from tapewise.functions.times import micros_sql
-from tapewise.operators.bands import Bands
-from tapewise.session import MIN_HOT_ROWS, shuffle_partitions
-from tapewise.sources.folders import materialize
-
-# A key is hot above a quarter of a shuffle partition's fair share, and always above MAX_WHOLE_ROWS.
-SHARES_PER_PARTITION = 4
-MAX_WHOLE_ROWS = 4_000_000
-
-# These bound the sample, the hot keys and the cuts, whatever the size of the input.
-MAX_SHARES = 65_536
-SAMPLE_ROWS_PER_SHARE = 32
-MIN_SAMPLE_ROWS = 4096
+from tapewise.operators.hot_keys import HotKeys
 
 PIECE = "_piece"
 BORROWED = "_borrowed"
@@ -48,44 +31,26 @@ class KeyedOrder:
 
     It is measured once and then serves for any rows with the same key and order columns, such as
     ticks and the signals derived from them. Order columns hold no nulls. Rows that tie on the first
-    of them stay in one piece, so aggregate large ties beforehand.
+    of them stay in one piece, so aggregate large ties beforehand. The rows of hot keys are read twice.
     """
 
     keys: tuple[str, ...]
     columns: tuple[str, ...]
-    hot_hashes: tuple[int, ...] = ()
-    bands: Bands = Bands()
-    axis: str = ""
-    groups: tuple[str, ...] = ()
+    hot: HotKeys = HotKeys()
     descending: bool = False
 
     @classmethod
     def measure(cls, rows: DataFrame, keys: Sequence[str], column: str) -> "KeyedOrder":
         """Order by a number or timestamp ``column`` within ``keys``. Without keys the order is global."""
-        axis = micros_sql(column) if dict(rows.dtypes)[column] == "timestamp_ntz" else f"`{column}`"
-        whole = cls(tuple(keys), (column,), axis=axis)
-        spark, total = rows.sparkSession, rows.count()
-        shares = max(SHARES_PER_PARTITION * shuffle_partitions(spark), total / MAX_WHOLE_ROWS)
-        hot_rows = max(total / min(shares, MAX_SHARES), MIN_HOT_ROWS.get(spark) if keys else 1)
-        if total <= hot_rows:
-            return whole
-
-        fraction = min(1.0, max(MIN_SAMPLE_ROWS / total, SAMPLE_ROWS_PER_SHARE / hot_rows))
-        sample = rows.select(whole._key_hash(), F.expr(axis).cast("double")).sample(fraction, seed=0).toArrow()
-        hashes, places = (values.to_numpy() for values in sample.columns)
-        distinct, counts = np.unique(hashes, return_counts=True)
-        hot = distinct[counts > hot_rows * fraction]
-        hot_places = places[np.isin(hashes, hot)]
-        pieces = math.ceil(2 * len(hot_places) / (hot_rows * fraction))
-        return replace(whole, hot_hashes=tuple(hot.tolist()), bands=Bands.evenly_filled(hot_places, pieces))
+        return cls(tuple(keys), (column,), HotKeys.measure(rows, keys, column))
 
     def along(self, rows: DataFrame, column: str) -> "KeyedOrder":
         """The same keys ordered by another column. Measures again only if some key was hot."""
-        return KeyedOrder.measure(rows, self.keys, column) if self.is_split else KeyedOrder(self.keys, (column,))
+        return KeyedOrder.measure(rows, self.keys, column) if self.hot else KeyedOrder(self.keys, (column,))
 
     def within(self, *groups: str) -> "KeyedOrder":
         """The order taken separately for each value of further columns."""
-        return replace(self, groups=self.groups + groups)
+        return replace(self, keys=self.keys + groups)
 
     def then_by(self, *columns: str) -> "KeyedOrder":
         return replace(self, columns=self.columns + columns)
@@ -93,28 +58,6 @@ class KeyedOrder:
     def reversed(self) -> "KeyedOrder":
         return replace(self, descending=not self.descending)
 
-    @property
-    def is_split(self) -> bool:
-        return bool(self.hot_hashes)
-
-    def is_hot(self) -> Column:
-        if not self.is_split:
-            return F.lit(False)
-        return F.expr(f"{self._key_hash_sql()} IN ({', '.join(f'{value}L' for value in self.hot_hashes)})")
-
-    def piece(self) -> Column:
-        """The number of the row's piece, ascending with the first order column; 0 in a whole key."""
-        if not self.is_split:
-            return F.lit(0)
-        return F.when(self.is_hot(), self.bands.cuts_up_to(self.axis)).otherwise(0)
-
-    def last_piece(self) -> Column:
-        return F.when(self.is_hot(), len(self.bands)).otherwise(0)
-
-    def reusable(self, rows: DataFrame) -> DataFrame:
-        """Costly ``rows`` made ready for this order, which reads its input twice if it is split."""
-        return materialize(rows) if self.is_split else rows
-
     def with_neighbours(
         self,
         rows: DataFrame,
@@ -123,71 +66,72 @@ class KeyedOrder:
         ahead: int = 0,
     ) -> DataFrame:
         """Add window ``columns`` that look at most ``behind`` rows back and ``ahead`` rows forward."""
-        if not self.is_split:
+        if not self.hot:
             return rows.withColumns(dict(columns(self._window())))
-        own = rows.withColumns({PIECE: self.piece(), BORROWED: F.lit(False)})
-        padded = own
+        padded = self._in_pieces(rows)
         for order, reach in ((self, behind), (self.reversed(), ahead)):
             if reach:
-                padded = padded.unionByName(order._lent_to_later_pieces(own.where(self.is_hot()), reach))
-        return padded.withColumns(dict(columns(self._window(PIECE)))).where(~F.col(BORROWED)).drop(PIECE, BORROWED)
+                padded = padded.unionByName(order._lent_to_later_pieces(rows, reach))
+        return _own_rows(padded.withColumns(dict(columns(self._window(PIECE)))))
 
-    def with_running(
-        self, rows: DataFrame, *, inclusive: bool = True, **totals: tuple[str, Column | str]
-    ) -> DataFrame:
+    def with_running(self, rows: DataFrame, *, inclusive: bool = True, **totals: tuple[str, Column | str]) -> DataFrame:
         """Add running totals, each given as ``name=(function, value)``.
 
         The functions are ``sum``, ``min``, ``max`` and ``last``; all skip nulls. A total covers the
         rows before this one, and this one too if ``inclusive``.
         """
-        functions = {f"_into_{name}": function for name, (function, _) in totals.items()}
-        inputs = rows.withColumns({f"_into_{name}": as_column(value) for name, (_, value) in totals.items()})
-        window = self._window()
-        if self.is_split:
-            own = inputs.withColumns({PIECE: self.piece(), BORROWED: F.lit(False)})
-            carried = self._totals_of_earlier_pieces(own.where(self.is_hot()), functions)
-            inputs, window = own.unionByName(carried, allowMissingColumns=True), self._window(PIECE)
-        frame = window.rowsBetween(Window.unboundedPreceding, 0 if inclusive else -1)
-        result = inputs.withColumns(
-            {name: RUNNING_FUNCTIONS[function](f"_into_{name}").over(frame) for name, (function, _) in totals.items()}
-        )
-        if self.is_split:
-            result = result.where(~F.col(BORROWED)).drop(PIECE, BORROWED)
-        return result.drop(*functions)
-
-    def _lent_to_later_pieces(self, hot: DataFrame, reach: int) -> DataFrame:
+        functions = {name: function for name, (function, _) in totals.items()}
+        values = rows.withColumns({name: as_column(value) for name, (_, value) in totals.items()})
+        if not self.hot:
+            return values.withColumns(_running(functions, self._window(), inclusive))
+        carried = self._totals_of_earlier_pieces(values, functions)
+        padded = self._in_pieces(values).unionByName(carried, allowMissingColumns=True)
+        return _own_rows(padded.withColumns(_running(functions, self._window(PIECE), inclusive)))
+
+    def _lent_to_later_pieces(self, rows: DataFrame, reach: int) -> DataFrame:
         """A copy of each piece's last rows for every later piece that begins within their reach."""
         from_end = F.row_number().over(self.reversed()._window(PIECE))
-        tails = hot.withColumn("_from_end", from_end).where(F.col("_from_end") <= reach).drop("_from_end")
         reached = F.collect_set(PIECE).over(self._window().rowsBetween(1, reach))
         return (
-            tails.withColumn("_reached", F.array_remove(reached, F.col(PIECE)))
-            .withColumn(PIECE, F.explode("_reached"))
-            .withColumn(BORROWED, F.lit(True))
-            .drop("_reached")
+            self._in_pieces(rows.where(self.hot.is_hot()))
+            .withColumn("_from_end", from_end)
+            .where(F.col("_from_end") <= reach)
+            .withColumn("_reached", F.array_remove(reached, F.col(PIECE)))
+            .select(*rows.columns, F.explode("_reached").alias(PIECE), F.lit(True).alias(BORROWED))
         )
 
-    def _totals_of_earlier_pieces(self, hot: DataFrame, functions: Mapping[str, str]) -> DataFrame:
+    def _totals_of_earlier_pieces(self, values: DataFrame, functions: Mapping[str, str]) -> DataFrame:
         """One row per piece that stands for all pieces before it. Its null order columns sort it first."""
-        place = F.struct(*self.columns) if len(self.columns) > 1 else F.col(self.columns[0])
-        pick_last = F.min_by if self.descending else F.max_by
+        hot_rows = self._in_pieces(values.where(self.hot.is_hot()))
+        pieces = hot_rows.groupBy(*self.keys, PIECE).agg(*(self._total(*item) for item in functions.items()))
+        piece_order = replace(self, columns=(PIECE,))._window()
+        return pieces.withColumns({**_running(functions, piece_order, inclusive=False), BORROWED: F.lit(True)})
 
-        def total(column: str, function: str) -> Column:
-            if function == "last":
-                return pick_last(column, F.when(F.col(column).isNotNull(), place)).alias(column)
+    def _total(self, column: str, function: str) -> Column:
+        if function != "last":
             return RUNNING_FUNCTIONS[function](column).alias(column)
+        place = F.struct(*self.columns) if len(self.columns) > 1 else F.col(self.columns[0])
+        last_by = F.min_by if self.descending else F.max_by
+        return last_by(column, F.when(F.col(column).isNotNull(), place)).alias(column)
 
-        pieces = hot.groupBy(*self.keys, *self.groups, PIECE).agg(*(total(*item) for item in functions.items()))
-        earlier = replace(self, columns=(PIECE,))._window().rowsBetween(Window.unboundedPreceding, -1)
-        carried = {column: RUNNING_FUNCTIONS[function](column).over(earlier) for column, function in functions.items()}
-        return pieces.withColumns({**carried, BORROWED: F.lit(True)})
+    def _in_pieces(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumns({PIECE: self.hot.piece(), BORROWED: F.lit(False)})
 
     def _window(self, *also_by: str) -> WindowSpec:
         direction = F.desc_nulls_first if self.descending else F.asc_nulls_first
-        return Window.partitionBy(*self.keys, *self.groups, *also_by).orderBy(*map(direction, self.columns))
+        return Window.partitionBy(*self.keys, *also_by).orderBy(*map(direction, self.columns))
+
+
+def interleave(rows: DataFrame, others: DataFrame, flag: str) -> DataFrame:
+    """Two kinds of rows in one table, to be walked in one order. As a tie-break, ``flag`` puts ``others`` last."""
+    flagged = others.withColumn(flag, F.lit(True))
+    return rows.withColumn(flag, F.lit(False)).unionByName(flagged, allowMissingColumns=True)
+
+
+def _running(functions: Mapping[str, str], window: WindowSpec, inclusive: bool) -> dict[str, Column]:
+    frame = window.rowsBetween(Window.unboundedPreceding, 0 if inclusive else -1)
+    return {name: RUNNING_FUNCTIONS[function](name).over(frame) for name, function in functions.items()}
 
-    def _key_hash_sql(self) -> str:
-        return f"xxhash64({', '.join(f'`{key}`' for key in self.keys) or '0'})"
 
-    def _key_hash(self) -> Column:
-        return F.expr(self._key_hash_sql())
+def _own_rows(padded: DataFrame) -> DataFrame:
+    return padded.where(~F.col(BORROWED)).drop(PIECE, BORROWED)

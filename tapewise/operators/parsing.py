@@ -3,6 +3,9 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tapewise.operators.ordering import KeyedOrder
+from tapewise.operators.signals import arrival_order
+
 # The feed's field formats. Characters up to U+0020 may pad the price and the time.
 PADDING = r"[\x00-\x20]*+"
 PRICE_FORMAT = r"[+-]?(?:\d++(?:\.\d*+)?|\.\d++)(?:[eE][+-]?\d++)?|NaN|[+-]?Infinity"
@@ -54,10 +57,16 @@ def parse_ticks(lines: DataFrame) -> DataFrame:
     return well_formed(parse_lines(lines))
 
 
-def first_malformed(parsed: DataFrame) -> tuple[int, str] | None:
-    """The ``seq`` and reason of the earliest malformed line, if there is one."""
+def line_order(lines: DataFrame) -> KeyedOrder:
+    """The arrival order of the lines' ticks, measured without parsing them."""
+    return arrival_order(lines.withColumn("symbol", F.substring_index("value", ",", 1)))
+
+
+def require_well_formed(parsed: DataFrame) -> None:
+    """Raise ``MalformedLine`` for the earliest malformed line, if there is one."""
     seq, reason = malformed(parsed).agg(F.min("seq"), F.min_by("reason", "seq")).first()
-    return None if seq is None else (seq, reason)
+    if seq is not None:
+        raise MalformedLine(f"line {seq} is malformed: {reason}")
 
 
 def _typed(field: Column, pattern: str, data_type: str) -> Column:

@@ -2,56 +2,51 @@
 
 Positions never close, so one is sold again on every matching tick. Joining on the symbol alone
 would try every tick against every position of that symbol. Here the threshold test is part of the
-join key, and questions that only need a count, a first exit or a yes or no form no pairs at all.
+join key, and questions that only need a count or a yes or no form no pairs at all.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tapewise.functions.numeric import or_zero
-from tapewise.operators.ordering import KeyedOrder
+from tapewise.operators.joins import balanced_join
+from tapewise.operators.ordering import KeyedOrder, interleave
 from tapewise.operators.signals import arrival_order, is_sell_side
 from tapewise.operators.thresholds import NODE, with_nodes
-from tapewise.session import shuffle_partitions
-from tapewise.sources.folders import materialize
+from tapewise.sources.scratch import materialize
 
-LOT_COLUMNS = ["uid", "position_seq", "purchase_price", "quantity", "sell"]
+MAX_COPIES_AT_ONCE = 10_000
 
 
-def match_sells(signals: DataFrame, positions: DataFrame, order: KeyedOrder) -> DataFrame:
-    """One row per sell-side signal and position that it sells. ``order`` is the signals' arrival order."""
-    return _join_earlier_lots(signals.where(is_sell_side()), _lots(positions.where(F.col("sell") > 0)), order)
+def can_sell() -> Column:
+    """The position has a threshold that some drop stays under."""
+    return F.col("sell") > 0
 
 
-def match_sells_legacy(signals: DataFrame, positions: DataFrame, order: KeyedOrder) -> DataFrame:
+def match_sells(signals: DataFrame, positions: DataFrame) -> DataFrame:
+    """One row per sell-side signal and position that it sells."""
+    return _join_earlier_lots(_drops(signals.where(is_sell_side())), _lots(positions.where(can_sell())))
+
+
+def match_sells_legacy(signals: DataFrame, positions: DataFrame) -> DataFrame:
     """Sells under the legacy rules.
 
     Only negative prices sell, whatever the diff, and each tick loses one match: the lowest by uid,
     seq, price and quantity, even if that position has exact copies.
     """
-    falling = materialize(signals.where(is_sell_side("price")))
-    held = _lots(positions).join(falling.select("symbol").distinct(), "symbol", "left_semi")
-    lots = materialize(held.groupBy(*held.columns).agg(F.count("*").alias("_copies")))
-    lot = F.struct(*LOT_COLUMNS)
-    matched = _join_earlier_lots(falling, lots, order).groupBy(*signals.columns).agg(F.min(lot).alias("_lost"))
-    kept = F.col("_copies") - (lot == F.col("_lost")).cast("int")
-    matches = _join_earlier_lots(matched, lots, order).withColumn("_copies", kept)
-    return _repeated(matches, "_copies").drop("_lost")
+    drops = materialize(_drops(signals.where(is_sell_side("price"))))
+    lots = _lots(positions)
+    matches = materialize(_join_earlier_lots(drops, lots.groupBy(*lots.columns).count()))
+    lot = F.struct("uid", "position_seq", "purchase_price", "quantity", "sell")
+    lost = matches.groupBy("seq").agg(F.min(lot).alias("_lost"))
+    kept = matches.join(lost, "seq").withColumn("count", F.col("count") - (lot == F.col("_lost")).cast("int"))
+    return _repeated(kept.drop("_lost"), "count")
 
 
 def sell_trades(sells: DataFrame, *also: str) -> DataFrame:
     """Sell trades, named by their symbol and costed at the purchase price."""
-    return sells.select(
-        "uid",
-        F.col("symbol").alias("name"),
-        (F.col("purchase_price") * F.col("quantity")).alias("cost"),
-        F.lit("sell").alias("side"),
-        "symbol",
-        "quantity",
-        "ts",
-        "seq",
-        *also,
-    )
+    name, cost = F.col("symbol").alias("name"), (F.col("purchase_price") * F.col("quantity")).alias("cost")
+    return sells.select("seq", "uid", name, cost, F.lit("sell").alias("side"), "symbol", "quantity", "ts", *also)
 
 
 def unmatched_sells(signals: DataFrame, thresholds: DataFrame, order: KeyedOrder) -> DataFrame:
@@ -59,49 +54,19 @@ def unmatched_sells(signals: DataFrame, thresholds: DataFrame, order: KeyedOrder
 
     A signal sells something exactly if the highest threshold before it exceeds its drop.
     """
-    highest = thresholds.where(F.col("sell") > 0).groupBy("symbol", "seq").agg(F.max("sell").alias("sell"))
-    events = signals.where(is_sell_side()).withColumn("_is_position", F.lit(False)).unionByName(
-        highest.withColumn("_is_position", F.lit(True)), allowMissingColumns=True
-    )
-    scanned = order.then_by("_is_position").with_running(order.reusable(events), _highest=("max", "sell"))
-    return scanned.where(~F.col("_is_position") & (or_zero("_highest") <= -F.col("diff"))).select(*signals.columns)
-
-
-def later_exits(holders: DataFrame, ticks: DataFrame, order: KeyedOrder) -> DataFrame:
-    """Count, and find the first of, the later ticks in a symbol whose ``move`` is below a threshold.
-
-    ``holders`` has distinct rows of ``symbol``, ``seq`` and ``threshold``. Those with such a tick
-    come back with ``exits``, ``exit_seq``, ``exit_price`` and ``exit_ts``. ``order`` should be
-    measured on both inputs together.
-    """
-    holder_nodes, tick_nodes = with_nodes(holders, "threshold", ticks, "move")
-    exit_tick = F.struct(*(F.col(name).alias(f"exit_{name}") for name in ("seq", "price", "ts")))
-    events = holder_nodes.withColumn("_is_holder", F.lit(True)).unionByName(
-        tick_nodes.select("symbol", NODE, "seq", exit_tick.alias("_tick"), F.lit(False).alias("_is_holder")),
-        allowMissingColumns=True,
-    )
-    latest_first = order.within(NODE).then_by("_is_holder").reversed()
-    scanned = latest_first.with_running(
-        order.reusable(events), exits=("sum", (~F.col("_is_holder")).cast("long")), _exit=("last", "_tick")
-    )
-    return (
-        scanned.where(F.col("_is_holder") & (F.col("exits") > 0))
-        .groupBy("symbol", "seq", "threshold")
-        .agg(F.sum("exits").alias("exits"), F.min("_exit").alias("_exit"))
-        .select("symbol", "seq", "threshold", "exits", "_exit.*")
-    )
+    highest = thresholds.where(can_sell()).groupBy("symbol", "seq").agg(F.max("sell").alias("sell"))
+    events = interleave(signals.where(is_sell_side()), highest, "is_position")
+    scanned = order.then_by("is_position").with_running(events, sell=("max", "sell"))
+    return scanned.where(~F.col("is_position") & (or_zero("sell") <= -F.col("diff"))).select(*signals.columns)
 
 
-def with_later_exits(holdings: DataFrame, ticks: DataFrame, order: KeyedOrder) -> DataFrame:
-    """``later_exits`` for rows that may repeat. All rows stay; ``exits`` is 0 where there is none."""
-    keys = ["symbol", "seq", "threshold"]
-    exits = later_exits(holdings.select(*keys).dropna(subset=["symbol"]).distinct(), ticks, order)
-    return holdings.join(materialize(exits), keys, "left").withColumn("exits", or_zero("exits"))
+def joint_order(ticks: DataFrame, positions: DataFrame) -> KeyedOrder:
+    """The arrival order of ticks and positions together; a symbol may be hot in either."""
+    return arrival_order(ticks.select("symbol", "seq").union(positions.select("name", "seq")))
 
 
-def joint_order(ticks: DataFrame, holdings: DataFrame) -> KeyedOrder:
-    """The arrival order of ticks and holdings together; a symbol may be hot in either."""
-    return arrival_order(ticks.select("symbol", "seq").union(holdings.select("symbol", "seq")))
+def _drops(signals: DataFrame) -> DataFrame:
+    return signals.select("seq", "symbol", "ts", (-F.col("diff")).alias("drop"))
 
 
 def _lots(positions: DataFrame) -> DataFrame:
@@ -116,34 +81,19 @@ def _lots(positions: DataFrame) -> DataFrame:
     )
 
 
-def _join_earlier_lots(signals: DataFrame, lots: DataFrame, signal_order: KeyedOrder) -> DataFrame:
-    lots = lots.withColumnRenamed("position_seq", "seq")
-    lot_order = arrival_order(lots)
-    lots, drops = with_nodes(lots, "sell", signals.withColumn("_drop", -F.col("diff")), "_drop")
-    keys = ["symbol", NODE]
-    if signal_order.is_split or lot_order.is_split:
-        # A hot symbol is joined in tiles: each piece of its lots with each piece of its signals that is not earlier.
-        lots = lots.withColumn("_lot_piece", lot_order.piece()).withColumn(
-            "_signal_piece", F.explode(F.sequence(signal_order.piece(), signal_order.last_piece()))
-        )
-        drops = drops.withColumn("_signal_piece", signal_order.piece()).withColumn(
-            "_lot_piece", F.explode(F.sequence(F.lit(0), lot_order.piece()))
-        )
-        keys += ["_lot_piece", "_signal_piece"]
-        # The output dwarfs the input, so partitions must not be coalesced by input size.
-        partitions = shuffle_partitions(signals.sparkSession)
-        lots, drops = lots.repartition(partitions, *keys).hint("merge"), drops.repartition(partitions, *keys)
-    pairs = drops.join(lots.withColumnRenamed("seq", "position_seq"), keys)
-    return pairs.where(F.col("position_seq") < F.col("seq")).drop("_drop", *keys[1:])
-
-
-def _repeated(rows: DataFrame, count: str, chunk: int = 10_000) -> DataFrame:
+def _join_earlier_lots(drops: DataFrame, lots: DataFrame) -> DataFrame:
+    lots, drops = with_nodes(lots, "sell", drops, "drop")
+    pairs = balanced_join(drops.drop("drop"), lots, ["symbol", NODE])
+    return pairs.where(F.col("position_seq") < F.col("seq")).drop(NODE)
+
+
+def _repeated(rows: DataFrame, count: str) -> DataFrame:
     """Each row ``count`` times, in two steps so that no array grows with the count."""
-    starts = F.sequence(F.lit(0), F.col(count) - 1, F.lit(chunk))
-    copies = F.array_repeat(F.lit(True), F.least(F.col(count) - F.col("_start"), F.lit(chunk)).cast("int"))
+    starts = F.sequence(F.lit(0), F.col(count) - 1, F.lit(MAX_COPIES_AT_ONCE))
+    copies = F.least(F.col(count) - F.col("_start"), F.lit(MAX_COPIES_AT_ONCE)).cast("int")
     return (
         rows.where(F.col(count) > 0)
         .withColumn("_start", F.explode(starts))
-        .withColumn("_copy", F.explode(copies))
+        .withColumn("_copy", F.explode(F.array_repeat(F.lit(True), copies)))
         .drop(count, "_start", "_copy")
     )

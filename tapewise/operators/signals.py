@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
 from tapewise.functions.numeric import add_in_order, divide, is_finite, or_zero
@@ -14,9 +14,12 @@ HISTORY = 5
 STRONG_CHANGE = 0.03
 
 
-def previous_columns(count: int = HISTORY) -> list[str]:
+def previous_columns(count: int) -> tuple[str, ...]:
     """The names of the previous prices, newest first."""
-    return [f"p{back}" for back in range(1, count + 1)]
+    return tuple(f"p{back}" for back in range(1, count + 1))
+
+
+PREVIOUS = previous_columns(HISTORY)
 
 
 def arrival_order(ticks: DataFrame) -> KeyedOrder:
@@ -24,42 +27,43 @@ def arrival_order(ticks: DataFrame) -> KeyedOrder:
     return KeyedOrder.measure(ticks, ["symbol"], "seq")
 
 
-def with_previous_prices(ticks: DataFrame, order: KeyedOrder, count: int = HISTORY) -> DataFrame:
+def with_signals(ticks: DataFrame, order: KeyedOrder | None = None) -> DataFrame:
+    """Add the previous prices, ``mean`` and ``diff``. A symbol's first tick has an infinite or NaN diff."""
+    return with_change(with_previous_prices(ticks, order))
+
+
+def with_previous_prices(ticks: DataFrame, order: KeyedOrder | None = None, count: int = HISTORY) -> DataFrame:
     """Add ``p1`` (newest) to ``p<count>``, null where the symbol has no such earlier tick."""
+    order = order or arrival_order(ticks)
     return order.with_neighbours(ticks, lambda window: previous_prices(window, count), behind=count)
 
 
-def previous_prices(window, count: int = HISTORY) -> dict[str, Column]:
+def with_change(rows: DataFrame, prices: Sequence[str] = PREVIOUS, name: str = "diff") -> DataFrame:
+    """Add the ``mean`` of the given price columns and, as ``name``, the price's change against it."""
+    return rows.withColumn("mean", moving_mean(prices)).withColumn(name, relative_change("price", "mean"))
+
+
+def previous_prices(window: WindowSpec, count: int = HISTORY) -> dict[str, Column]:
     return {name: F.lag("price", back).over(window) for back, name in enumerate(previous_columns(count), 1)}
 
 
-def price_sum(prices: Sequence[str]) -> Column:
+def price_sum(prices: Sequence[Column | str] = PREVIOUS) -> Column:
     return add_in_order(map(or_zero, prices))
 
 
-def price_count(prices: Sequence[str]) -> Column:
+def price_count(prices: Sequence[str] = PREVIOUS) -> Column:
     return add_in_order(F.col(price).isNotNull().cast("int") for price in prices)
 
 
-def moving_mean(prices: Sequence[str]) -> Column:
+def moving_mean(prices: Sequence[Column | str] = PREVIOUS) -> Column:
     """Missing prices count as 0, so the mean starts low while a symbol warms up."""
     return price_sum(prices) / len(prices)
 
 
-def relative_change(mean: Column | str) -> Column:
+def relative_change(price: str, mean: str) -> Column:
     """``(price - mean) / mean``, which the signal defines as 0 where it equals the price itself."""
-    change = divide(F.col("price") - (F.col(mean) if isinstance(mean, str) else mean), mean)
-    return F.when((change == F.col("price")) & ~F.isnan("price"), 0.0).otherwise(change)
-
-
-def with_change(rows: DataFrame, prices: Sequence[str] = tuple(previous_columns())) -> DataFrame:
-    """Add ``mean`` and ``diff`` to rows that hold their previous prices."""
-    return rows.withColumn("mean", moving_mean(prices)).withColumn("diff", relative_change("mean"))
-
-
-def with_signals(ticks: DataFrame, order: KeyedOrder | None = None) -> DataFrame:
-    """Add the previous prices, ``mean`` and ``diff``. A symbol's first tick has an infinite or NaN diff."""
-    return with_change(with_previous_prices(ticks, order or arrival_order(ticks)))
+    change = divide(F.col(price) - F.col(mean), mean)
+    return F.when((change == F.col(price)) & ~F.isnan(price), 0.0).otherwise(change)
 
 
 def is_sell_side(value: str = "diff") -> Column:
@@ -67,13 +71,13 @@ def is_sell_side(value: str = "diff") -> Column:
     return F.col(value) < 0
 
 
-def side() -> Column:
-    return F.when(is_sell_side(), "sell").otherwise("buy")
+def side(value: str = "diff") -> Column:
+    return F.when(is_sell_side(value), "sell").otherwise("buy")
 
 
 def is_warm(count: int = HISTORY) -> Column:
     """The tick has its full number of previous prices."""
-    return F.col(f"p{count}").isNotNull()
+    return F.col(previous_columns(count)[-1]).isNotNull()
 
 
 def is_settled() -> Column:
@@ -85,5 +89,6 @@ def is_strong() -> Column:
     return is_settled() & (F.abs("diff") > STRONG_CHANGE)
 
 
-def has_tradable_price(price: str = "price") -> Column:
+def is_tradable(price: str = "price") -> Column:
+    """The price is finite and positive."""
     return is_finite(price) & (F.col(price) > 0)

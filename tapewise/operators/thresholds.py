@@ -1,67 +1,64 @@
-"""Turn the test ``threshold > value`` into an equality, so that it can be a join or window key.
+"""Rank numbers among thresholds, and turn the test ``threshold > value`` into an equality.
 
-Thresholds and values are ranked among the distinct thresholds. One rank exceeds another exactly if,
-at the highest bit where they differ, it has the 1. Each row is copied once per bit at which it
-could play its part, keyed by its higher bits. A threshold and a value then share exactly one
-``node`` if the threshold is greater, and none otherwise, at the price of a logarithmic number of
-copies. This is the decomposition behind Fenwick trees.
+One rank exceeds another exactly if, at the highest bit where they differ, it has the 1. So each
+row is copied once per bit at which it could play its part, keyed by its higher bits. A threshold
+and a value then share exactly one ``node`` if the threshold is greater, and none otherwise, at the
+price of a logarithmic number of copies. This is the decomposition behind Fenwick trees.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tapewise.operators.bands import Bands
+from tapewise.functions.bands import Bands
+from tapewise.operators.joins import balanced_join
 from tapewise.operators.ordering import KeyedOrder
 from tapewise.session import MAX_INLINE_LEVELS
-from tapewise.sources.folders import materialize
+from tapewise.sources.scratch import materialize
 
 NODE = "node"
 RANK = "rank"
 
 
-def with_ranks(holders: DataFrame, threshold: str, probes: DataFrame, value: str) -> tuple[DataFrame, DataFrame, int]:
-    """Add to both sides the ``rank``: how many distinct thresholds are at most the row's own number.
+class Levels:
+    """The distinct non-null values of a threshold column."""
 
-    Also returns the number of distinct thresholds. Rows with a null number are left out.
-    """
-    holders, probes = holders.where(F.col(threshold).isNotNull()), probes.where(F.col(value).isNotNull())
-    limit = MAX_INLINE_LEVELS.get(holders.sparkSession)
-    levels = holders.select(threshold).distinct().take(limit + 1)
-    if len(levels) <= limit:
-        bands = Bands.of(level for (level,) in levels)
-        return (
-            holders.withColumn(RANK, bands.cuts_up_to(f"`{threshold}`")),
-            probes.withColumn(RANK, bands.cuts_up_to(f"`{value}`")),
-            len(bands),
-        )
+    def __init__(self, rows: DataFrame, column: str):
+        self._levels = rows.select(F.col(column).alias("_number")).where("_number IS NOT NULL").distinct()
+        limit = MAX_INLINE_LEVELS.get(rows.sparkSession)
+        some = self._levels.take(limit + 1)
+        self._inline = Bands.of(level for (level,) in some) if len(some) <= limit else None
+        self.count = len(some) if len(some) <= limit else self._levels.count()
+
+    def with_rank(self, rows: DataFrame, column: str, inclusive: bool = True) -> DataFrame:
+        """Add the ``rank``: how many levels are below the row's number, or at most it if ``inclusive``.
 
-    probes = materialize(probes)
-    numbers = materialize(
-        holders.select(F.col(threshold).alias("_number"), F.lit(1).alias("_is_level"))
-        .union(probes.select(value, F.lit(0)))
-        .groupBy("_number")
-        .agg(F.max("_is_level").alias("_is_level"))
-    )
-    ascending = KeyedOrder.measure(numbers, [], "_number")
-    ranks = materialize(ascending.with_running(numbers, **{RANK: ("sum", "_is_level")}).drop("_is_level"))
-    return (
-        holders.join(ranks, F.col(threshold) == F.col("_number")).drop("_number"),
-        probes.join(ranks, F.col(value) == F.col("_number")).drop("_number"),
-        ranks.agg(F.max(RANK)).first()[0],
-    )
+        Rows whose number is null are left out.
+        """
+        rows = rows.where(F.col(column).isNotNull())
+        if self._inline is not None:
+            count_cuts = self._inline.cuts_up_to if inclusive else self._inline.cuts_below
+            return rows.withColumn(RANK, count_cuts(f"`{column}`"))
+
+        rows = materialize(rows)
+        both = self._levels.withColumn("_is_level", F.lit(1)).union(rows.select(column, F.lit(0)))
+        numbers = materialize(both.groupBy("_number").agg(F.max("_is_level").alias("_is_level")))
+        counted = KeyedOrder.measure(numbers, [], "_number").with_running(numbers, _up_to=("sum", "_is_level"))
+        rank = F.col("_up_to") if inclusive else F.col("_up_to") - F.col("_is_level")
+        ranks = materialize(counted.select(F.col("_number").alias(column), rank.alias(RANK)))
+        return balanced_join(rows, ranks, [column])
 
 
 def with_nodes(holders: DataFrame, threshold: str, probes: DataFrame, value: str) -> tuple[DataFrame, DataFrame]:
     """Copy both sides to the nodes on which a holder meets the probes below its threshold."""
-    holders, probes, levels = with_ranks(holders, threshold, probes, value)
-    bits = F.expr(f"sequence(0, {max(levels, 1).bit_length() - 1})")
-    return _at_nodes(holders, bits, 1), _at_nodes(probes, bits, 0).where(F.col(NODE) <= levels)
+    levels = Levels(holders, threshold)
 
+    def at_nodes(rows: DataFrame, column: str, own_bit: int) -> DataFrame:
+        return (
+            levels.with_rank(rows, column)
+            .withColumn("_bit", F.explode(F.expr(f"sequence(0, {max(levels.count, 1).bit_length() - 1})")))
+            .where(f"shiftright(`{RANK}`, _bit) & 1 = {own_bit}")
+            .select(*rows.columns, F.expr(f"shiftleft(shiftright(`{RANK}`, _bit) | 1, _bit)").alias(NODE))
+            .where(F.col(NODE) <= levels.count)
+        )
 
-def _at_nodes(ranked: DataFrame, bits: Column, own_bit: int) -> DataFrame:
-    return (
-        ranked.withColumn("_bit", F.explode(bits))
-        .where(f"shiftright(`{RANK}`, _bit) & 1 = {own_bit}")
-        .withColumn(NODE, F.expr(f"shiftleft(shiftright(`{RANK}`, _bit) | 1, _bit)"))
-        .drop(RANK, "_bit")
-    )
+    return at_nodes(holders, threshold, own_bit=1), at_nodes(probes, value, own_bit=0)

@@ -1,0 +1,26 @@
+"""Choose among several versions of the same record."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+
+def newest_per_key(rows: DataFrame, keys: Sequence[str], by: Sequence[str]) -> DataFrame:
+    """Each key's row with the greatest ``by`` columns. Rows that tie on them must be copies.
+
+    This is an aggregate, so the versions of a hot key collapse before the shuffle.
+    """
+    values = [F.max_by(column, _recency(by)).alias(column) for column in rows.columns if column not in keys]
+    return rows.groupBy(*keys).agg(*values).select(*rows.columns)
+
+
+def newer_than_stored(rows: DataFrame, stored: DataFrame, keys: Sequence[str], by: Sequence[str]) -> DataFrame:
+    """What an upsert must write: the rows whose key is not stored in a version at least as new."""
+    known = stored.select(*keys, _recency(by).alias("_stored"))
+    compared = rows.join(known, list(keys), "left")
+    return compared.where(F.col("_stored").isNull() | (_recency(by) > F.col("_stored"))).select(*rows.columns)
+
+
+def _recency(by: Sequence[str]) -> Column:
+    return F.struct(*by) if len(by) > 1 else F.col(by[0])

@@ -6,7 +6,9 @@
 from pyspark.sql.types import (
     BooleanType,
     DataType,
+    DateType,
     DoubleType,
+    IntegerType,
     LongType,
     StringType,
     StructField,
@@ -14,7 +16,8 @@ from pyspark.sql.types import (
     TimestampNTZType,
 )
 
-FLAG, LONG, NUMBER, TEXT, TIME = BooleanType(), LongType(), DoubleType(), StringType(), TimestampNTZType()
+FLAG, INT, LONG, NUMBER = BooleanType(), IntegerType(), LongType(), DoubleType()
+TEXT, DAY, TIME = StringType(), DateType(), TimestampNTZType()
 
 
 def struct(**columns: DataType) -> StructType:
@@ -22,6 +25,10 @@ def struct(**columns: DataType) -> StructType:
     return StructType([StructField(name, data_type) for name, data_type in columns.items()])
 
 
+def extended(schema: StructType, **columns: DataType) -> StructType:
+    return StructType([*schema, *struct(**columns)])
+
+
 LINES = struct(seq=LONG, received_at=TIME, value=TEXT)
 TICKS = struct(seq=LONG, symbol=TEXT, price=NUMBER, ts=TIME)
 REJECTS = struct(seq=LONG, value=TEXT, reason=TEXT)
@@ -38,6 +45,7 @@ POSITIONS = struct(uid=LONG, name=TEXT, price=NUMBER, quantity=NUMBER, ts=TIME,
 
 # `name` is the account's name on buys and the symbol on sells. Both sides cost the purchase price.
 TRADES = struct(uid=LONG, name=TEXT, cost=NUMBER, side=TEXT, symbol=TEXT, quantity=NUMBER, ts=TIME, seq=LONG)
+TRADE_REPORT = ("seq", "uid", "name", "cost", "side", "symbol", "quantity", "ts")
 
 TICK_REVIEWS = struct(seq=LONG, bad=FLAG)
 CUSTOMERS = struct(id=LONG, name=TEXT)

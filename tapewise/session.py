@@ -4,10 +4,19 @@ from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
 
+SESSION_DEFAULTS = {
+    "spark.ui.enabled": "false",
+    "spark.sql.session.timeZone": "UTC",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 
 @dataclass(frozen=True)
 class Setting:
-    """A whole-number setting, changed like any other with ``--conf`` or ``spark.conf.set``."""
+    """A whole-number setting, changed like any other with ``--conf`` or ``spark.conf.set``.
+
+    Settings choose how work is spread. None of them changes a result.
+    """
 
     key: str
     default: int
@@ -19,7 +28,7 @@ class Setting:
 # A key with no more rows than this is never worth cutting into pieces.
 MIN_HOT_ROWS = Setting("spark.tapewise.minHotRows", 50_000)
 
-# Accounts are broadcast up to this measured size and shuffled beyond it.
+# A table is broadcast up to this measured size and shuffled beyond it.
 MAX_BROADCAST_BYTES = Setting("spark.tapewise.maxBroadcastBytes", 8 * 1024 * 1024)
 
 # Up to this many distinct thresholds are ranked inside the plan; more are ranked by a shuffle.
@@ -35,12 +44,5 @@ def shuffle_partitions(spark: SparkSession) -> int:
 
 def build_session(name: str, master: str | None = None, conf: dict[str, str] | None = None) -> SparkSession:
     """A session for the library's jobs. Without ``master`` the one given to ``spark-submit`` applies."""
-    builder = SparkSession.builder.appName(name).config(
-        map={
-            "spark.ui.enabled": "false",
-            "spark.sql.session.timeZone": "UTC",
-            "spark.python.sql.dataFrameDebugging.enabled": "false",
-            **(conf or {}),
-        }
-    )
+    builder = SparkSession.builder.appName(name).config(map={**SESSION_DEFAULTS, **(conf or {})})
     return (builder.master(master) if master else builder).getOrCreate()

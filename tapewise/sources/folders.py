@@ -1,11 +1,6 @@
-"""Folders on any file system that Spark can reach, and shared scratch space."""
+"""Folders on any file system that Spark can reach."""
 
-import tempfile
-import uuid
-
-from pyspark.sql import DataFrame, SparkSession
-
-CHECKPOINT_DIR = "spark.checkpoint.dir"
+from pyspark.sql import SparkSession
 
 
 class Folder:
@@ -14,54 +9,27 @@ class Folder:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = str(path).rstrip("/")
-        self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(self.path)
-        self._files = self._hadoop_path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+        self.location = spark._jvm.org.apache.hadoop.fs.Path(self.path)
+        self.file_system = self.location.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def __truediv__(self, name: str) -> "Folder":
         return Folder(self.spark, f"{self.path}/{name}")
 
     def exists(self) -> bool:
-        return self._files.exists(self._hadoop_path)
+        return self.file_system.exists(self.location)
 
     def create(self) -> "Folder":
-        self._files.mkdirs(self._hadoop_path)
+        self.file_system.mkdirs(self.location)
         return self
 
     def names(self) -> list[str]:
         """The entries of the folder; none if it is missing."""
-        entries = self._files.listStatus(self._hadoop_path) if self.exists() else []
+        entries = self.file_system.listStatus(self.location) if self.exists() else []
         return sorted(entry.getPath().getName() for entry in entries)
 
     def publish_as(self, target: "Folder") -> None:
         """Give the folder its final name, so that readers see all of it or none."""
         if target.exists():
             raise FileExistsError(target.path)
-        self._files.mkdirs(target._hadoop_path.getParent())
-        if not self._files.rename(self._hadoop_path, target._hadoop_path):
+        if not self.file_system.rename(self.location, target.location):
             raise OSError(f"could not publish {self.path} as {target.path}")
-
-
-def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """A new folder that every executor can reach. It is removed when the application exits."""
-    folder = Folder(spark, f"{_shared_root(spark)}/{purpose}-{uuid.uuid4().hex}").create()
-    folder._files.deleteOnExit(folder._hadoop_path)
-    return folder.path
-
-
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into shared scratch space, where they outlive the loss of an executor."""
-    spark = rows.sparkSession
-    path = f"{scratch_folder(spark, 'step')}/rows"
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
-
-
-def _shared_root(spark: SparkSession) -> str:
-    context = spark.sparkContext
-    root = spark.conf.get(CHECKPOINT_DIR, None) or context.getCheckpointDir()
-    if root:
-        return root
-    if context.master != "local" and not context.master.startswith("local["):
-        raise RuntimeError(f"set {CHECKPOINT_DIR} to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="tapewise-"))
-    return context.getCheckpointDir()

@@ -5,19 +5,25 @@ needs a file system with atomic renames, as Spark's streaming checkpoints do. Ea
 writer at a time.
 """
 
+import hashlib
+import logging
 import re
 import uuid
 from collections.abc import Iterable, Sequence
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tapewise.operators.versions import newest_per_key
 from tapewise.sources.folders import Folder
 from tapewise.sources.tables import empty_table
 
 LOAD_PREFIX = "load="
 
+log = logging.getLogger(__name__)
+
 
 def load_name(load: int | str) -> str:
     """A load's name as text that is safe in a path."""
@@ -26,6 +32,12 @@ def load_name(load: int | str) -> str:
     return str(load)
 
 
+def load_for_text(text: str) -> str:
+    """A load name that stands for any text: its leading letters and digits, and a digest of all of it."""
+    readable = re.sub(r"[^A-Za-z0-9]", "", text)[:24] or "text"
+    return f"{readable}-{hashlib.sha256(text.encode()).hexdigest()[:16]}"
+
+
 class AppendTable:
     """A Parquet table that grows by named loads, each stored once however often it is sent.
 
@@ -39,72 +51,92 @@ class AppendTable:
 
     def append(self, rows: DataFrame, load: int | str) -> DataFrame:
         """Store ``rows`` unless the load is already there. Returns the load as it is stored."""
-        target = self.folder / (LOAD_PREFIX + load_name(load))
-        if not target.exists():
+        if self.has(load):
+            log.info("%s already holds load %s, which is left as it is", self.folder.path, load)
+        else:
             attempt = self.folder / f"_attempt-{uuid.uuid4().hex}"
             rows.select(*self.schema.names).write.parquet(attempt.path)
-            attempt.publish_as(target)
+            attempt.publish_as(Folder(self.spark, self._path(load)))
         return self.read([load])
 
+    def append_missing(self, rows: DataFrame) -> None:
+        """Store the rows whose ``seq`` the table lacks, so that inputs may repeat or overlap."""
+        loads = self.loads()
+        if loads:
+            first, last = rows.agg(F.min("seq"), F.max("seq")).first()
+            rows = rows.join(self.read(loads).where(F.col("seq").between(first, last)), "seq", "left_anti")
+        self.append(rows, uuid.uuid4().hex)
+
+    def has(self, load: int | str) -> bool:
+        return Folder(self.spark, self._path(load)).exists()
+
     def loads(self) -> list[str]:
         return [name.removeprefix(LOAD_PREFIX) for name in self.folder.names() if name.startswith(LOAD_PREFIX)]
 
-    def numbered_loads(self, before: int | None = None) -> list[int]:
-        """The loads of a table that is written batch by batch, oldest first."""
-        return sorted(number for number in map(int, self.loads()) if before is None or number < before)
-
     def read(self, loads: Iterable[int | str] | None = None) -> DataFrame:
         """The rows of the given loads, or of all that are stored now."""
-        paths = [f"{self.folder.path}/{LOAD_PREFIX}{load}" for load in (self.loads() if loads is None else loads)]
+        paths = [self._path(load) for load in (self.loads() if loads is None else loads)]
         if not paths:
             return empty_table(self.spark, self.schema)
         return self.spark.read.schema(self.schema).parquet(*paths)
 
+    def _path(self, load: int | str) -> str:
+        return f"{self.folder.path}/{LOAD_PREFIX}{load_name(load)}"
+
 
 class UpsertTable:
-    """A Parquet table with one current row per key, changed in numbered versions.
+    """A Parquet table with one current row per non-null key, changed in versions 0, 1, 2 ...
 
-    A version stores only the rows that it changes. Now and then the whole table is written as a
-    snapshot, so a read never merges more than ``snapshot_every`` versions. Earlier versions stay
-    readable: a batch that runs again sees the same state as the first time.
+    A version stores the rows that it changes. Every 2nd version also takes in the one before it,
+    every 4th the three before it, and so on, so a read merges only a logarithmic number of folders
+    and version 0 is never copied. Earlier versions stay readable: a batch that runs again sees the
+    same state as the first time.
     """
 
-    def __init__(
-        self, spark: SparkSession, path: str, schema: StructType, keys: Sequence[str], snapshot_every: int = 16
-    ):
+    def __init__(self, spark: SparkSession, path: str, schema: StructType, keys: Sequence[str]):
         self.keys = list(keys)
-        self.snapshot_every = snapshot_every
-        self._changes = AppendTable(spark, f"{path}/changes", schema)
-        self._snapshots = AppendTable(spark, f"{path}/snapshots", schema)
-
-    def upsert(self, rows: DataFrame, version: int) -> DataFrame:
-        """Replace or add ``rows``, which hold each key once. Returns the version as it is stored."""
-        versions = self._changes.numbered_loads()
-        if versions and version < versions[-1] and version not in versions:
-            raise ValueError(f"version {version} comes after version {versions[-1]}; versions must ascend")
-        stored = self._changes.append(rows, version)
-        if len(self._parts(version + 1)) > self.snapshot_every:
-            self._snapshots.append(self.read(before=version + 1), version)
-        return stored
+        self.schema = schema
+        self._versions = AppendTable(spark, path, schema)
+
+    def upsert(self, rows: DataFrame, version: int) -> None:
+        """Replace or add ``rows``, which hold each key once, unless the version is already there."""
+        self._require(version - 1)
+        taken_in = [self._versions.read([part]) for part in _parts(version - 1) if part not in _parts(version)]
+        self._versions.append(self._newest([rows.select(*self.schema.names), *taken_in]), version)
+
+    def has(self, version: int) -> bool:
+        return self._versions.has(version)
+
+    def next_version(self) -> int:
+        return max(map(int, self._versions.loads()), default=-1) + 1
 
     def read(self, before: int | None = None, where: Column | None = None) -> DataFrame:
         """The current rows, or those in force before a version.
 
         ``where`` is applied at the scan, so it may only use columns that never change for a key.
         """
-        parts = [table.read([version]) for table, version in self._parts(before)] or [self._changes.read([])]
-        if where is not None:
-            parts = [part.where(where) for part in parts]
-        if len(parts) == 1:
-            return parts[0]
-        merged = parts[0].withColumn("_age", F.lit(len(parts)))
-        for age, part in enumerate(reversed(parts[1:])):
-            merged = merged.unionByName(part.withColumn("_age", F.lit(age)))
-        newest_first = Window.partitionBy(*self.keys).orderBy("_age")
-        return merged.withColumn("_age", F.row_number().over(newest_first)).where("_age = 1").drop("_age")
-
-    def _parts(self, before: int | None) -> list[tuple[AppendTable, int]]:
-        """The latest snapshot and the versions after it, oldest first."""
-        snapshot = self._snapshots.numbered_loads(before)[-1:]
-        later = [version for version in self._changes.numbered_loads(before) if not snapshot or version > snapshot[0]]
-        return [(self._snapshots, version) for version in snapshot] + [(self._changes, version) for version in later]
+        version = (self.next_version() if before is None else before) - 1
+        self._require(version)
+        layers = [self._versions.read([part]) for part in _parts(version)] or [self._versions.read([])]
+        *changes, first = layers if where is None else (layer.where(where) for layer in layers)
+        if not changes:
+            return first
+        untouched = first.join(reduce(DataFrame.union, changes), self.keys, "left_anti")
+        return self._newest(changes).unionByName(untouched)
+
+    def _require(self, version: int) -> None:
+        if version >= 0 and not self.has(version):
+            raise ValueError(f"{self._versions.folder.path} lacks version {version}; versions count up from 0")
+
+    def _newest(self, newest_first: Sequence[DataFrame]) -> DataFrame:
+        if len(newest_first) == 1:
+            return newest_first[0]
+        ranked = (layer.withColumn("_recency", F.lit(-age)) for age, layer in enumerate(newest_first))
+        return newest_per_key(reduce(DataFrame.union, ranked), self.keys, ["_recency"]).drop("_recency")
+
+
+def _parts(version: int) -> list[int]:
+    """The stored versions that make up the table at ``version``, newest first: 7 gives 7, 6, 4, 0."""
+    if version <= 0:
+        return [0] if version == 0 else []
+    return [version, *_parts(version & (version - 1))]

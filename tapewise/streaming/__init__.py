@@ -1 +1,6 @@
-"""Structured Streaming jobs that resume after a stop without losing or repeating a row."""
+"""Structured Streaming jobs that resume after a stop without losing or repeating a row.
+
+State that merges across tasks, such as totals, lives in Spark's state store. Work that depends on
+the order of a symbol's lines runs as batch operators on each micro-batch instead, with its state
+in a table, because a stateful operator would pass every line of a hot symbol through one task.
+"""

@@ -1,0 +1,52 @@
+"""Each symbol's last few ticks, carried from one batch to the next."""
+
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
+
+from tapewise.operators.signals import HISTORY, arrival_order, with_signals
+from tapewise.schemas import LONG, NUMBER, TEXT, TIME, struct
+from tapewise.sources.outputs import UpsertTable
+
+REMEMBERED = "remembered"
+
+RECENT_TICK = struct(original_seq=LONG, price=NUMBER, received_at=TIME)
+
+# Remembered ticks are renumbered from here down, so that they come before new ones whatever their seq was.
+BEFORE_ALL = -(2**63) + HISTORY
+
+
+class PriceMemory:
+    """The table ``prices``: per symbol its ``depth`` latest ticks, newest first. Symbols never expire."""
+
+    def __init__(self, spark: SparkSession, output: str, depth: int = HISTORY):
+        self.depth = depth
+        self.table = UpsertTable(spark, f"{output}/prices", struct(symbol=TEXT, recent=ArrayType(RECENT_TICK)), ["symbol"])
+
+    def signals(self, ticks: DataFrame, version: int) -> DataFrame:
+        """Remember the ticks and return their signals, as if all earlier batches had come with them."""
+        return with_signals(self.remember(ticks, version), arrival_order(ticks)).where(~F.col(REMEMBERED))
+
+    def remember(self, ticks: DataFrame, version: int) -> DataFrame:
+        """Store the ticks as the latest, and return them together with the ones ``remembered`` from before."""
+        earlier = self.table.read(before=version)
+        both = self._latest(ticks).join(earlier, "symbol", "left")
+        recent = F.slice(F.concat("latest", F.coalesce("recent", F.array())), 1, self.depth)
+        self.table.upsert(both.withColumn("recent", recent), version)
+
+        remembered = earlier.select("symbol", F.posexplode("recent").alias("age", "tick")).select(
+            "symbol", (BEFORE_ALL - F.col("age")).alias("seq"), "tick.*", F.lit(True).alias(REMEMBERED)
+        )
+        new = ticks.withColumns({"original_seq": F.col("seq"), REMEMBERED: F.lit(False)})
+        return new.unionByName(remembered, allowMissingColumns=True)
+
+    def _latest(self, ticks: DataFrame) -> DataFrame:
+        """Spark applies a limit on the row number in every task before the shuffle, so a hot symbol is no burden."""
+        age = F.row_number().over(Window.partitionBy("symbol").orderBy(F.desc("original_seq")))
+        return (
+            ticks.withColumnRenamed("seq", "original_seq")
+            .withColumn("age", age)
+            .where(F.col("age") <= self.depth)
+            .groupBy("symbol")
+            .agg(F.sort_array(F.collect_list(F.struct(*RECENT_TICK.names)), asc=False).alias("latest"))
+        )
