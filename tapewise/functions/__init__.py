@@ -1 +1 @@
-"""Column expressions shared by the operators."""
+"""Column expressions and small transformations that start no Spark job of their own."""

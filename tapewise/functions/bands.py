@@ -1,76 +1,55 @@
-"""Place values between sorted cut points, by binary search inside the plan."""
+"""Place values between sorted cut points, by a binary search that stays in Spark's generated code."""
 
-import math
-from collections.abc import Iterable, Sequence
-from dataclasses import dataclass
+from collections.abc import Iterable
 
 import numpy as np
-from pyspark.sql import Column
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Up to this many cuts compile to nested branches. More are searched in an array, to keep the code small.
-MAX_BRANCHES = 24
+from tapewise.functions.evaluation import once
 
 
-@dataclass(frozen=True)
 class Bands:
     """Ascending cut points in Spark's order, NaN last. ``n`` cuts make bands 0 to ``n``.
 
-    A cut has one or more numbers and is compared field by field. Values are passed as SQL text,
-    which builds a large expression in a single call to the JVM. A null value is in band 0.
+    A cut is one number or a record of several, given as one array per field.
     """
 
-    cuts: tuple[tuple[float, ...], ...] = ()
+    def __init__(self, *fields: np.ndarray):
+        self.fields = fields
 
     @classmethod
     def of(cls, points: Iterable[float]) -> "Bands":
         """One cut at each distinct point."""
-        return cls(tuple((point,) for point in np.unique(np.fromiter(points, dtype=float)).tolist()))
-
-    @classmethod
-    def evenly_filled(cls, bands: int, *sample: np.ndarray) -> "Bands":
-        """Cuts that put about equally many sampled values, given field by field, in each band."""
-        ordered = np.column_stack(sample).astype(float)[np.lexsort(sample[::-1])]
-        places = np.unique(np.arange(1, bands) * len(ordered) // max(bands, 1)) if len(ordered) else []
-        return cls(tuple(dict.fromkeys(map(tuple, ordered[places].tolist()))))
+        return cls(np.unique(list(points)))
 
     def __len__(self) -> int:
-        return len(self.cuts)
-
-    def cuts_below(self, *value: str) -> Column:
-        """How many cuts are smaller than the value."""
-        return self._count("<", value)
-
-    def cuts_up_to(self, *value: str) -> Column:
-        """How many cuts are smaller than the value or equal to it."""
-        return self._count("<=", value)
-
-    def _count(self, test: str, value: Sequence[str]) -> Column:
-        if len(self) <= MAX_BRANCHES:
-            return F.expr(self._branches(test, value, 0, len(self)))
-        cut = [f"get({_array_sql(field)}, _passed + _step - 1)" for field in zip(*self.cuts)]
-        steps = ", ".join(str(1 << bit) for bit in reversed(range(len(self).bit_length())))
-        advance = f"IF({_compare_sql(cut, test, value)}, _passed + _step, _passed)"
-        return F.expr(f"aggregate(array({steps}), 0, (_passed, _step) -> {advance})")
-
-    def _branches(self, test: str, value: Sequence[str], low: int, high: int) -> str:
-        if low == high:
-            return str(low)
-        middle = (low + high) // 2
-        cut = [f"double('{_number_text(number)}')" for number in self.cuts[middle]]
-        above, below = self._branches(test, value, middle + 1, high), self._branches(test, value, low, middle)
-        return f"IF({_compare_sql(cut, test, value)}, {above}, {below})"
-
-
-def _compare_sql(left: Sequence[str], test: str, right: Sequence[str]) -> str:
-    if len(left) == 1:
-        return f"{left[0]} {test} {right[0]}"
-    return f"IF({left[0]} = {right[0]}, {_compare_sql(left[1:], test, right[1:])}, {left[0]} < {right[0]})"
-
-
-def _array_sql(numbers: Iterable[float]) -> str:
-    return f"CAST(split('{','.join(map(_number_text, numbers))}', ',') AS ARRAY<DOUBLE>)"
-
-
-def _number_text(number: float) -> str:
-    return "NaN" if math.isnan(number) else repr(number).replace("inf", "Infinity")
+        return len(self.fields[0])
+
+    def with_band(self, rows: DataFrame, name: str, value: str, inclusive: bool = True) -> DataFrame:
+        """Add how many cuts are below ``value``, which is SQL text, or at most it if ``inclusive``. Null gives 0.
+
+        Each step of the search is a column that holds one level of the search tree as an array.
+        """
+        test = "<=" if inclusive else "<"
+        steps, passed = [f"{value} AS _sought"], "0"
+        for bit in reversed(range(len(self).bit_length())):
+            level = array_sql(*(field[2**bit - 1 :: 2 ** (bit + 1)] for field in self.fields))
+            steps.append(f"2 * {passed} + IF(get({level}, {passed}) {test} _sought, 1, 0) AS _passed{bit}")
+            passed = f"_passed{bit}"
+        return rows.selectExpr("*", *steps).select(*rows.columns, once(F.expr(passed)).alias(name))
+
+
+def even_cuts(sample: np.ndarray, bands: int) -> list[float]:
+    """The distinct sampled values that divide the sample into about equally filled bands."""
+    places = [band * len(sample) // bands for band in range(1, bands)] if len(sample) else []
+    return np.unique(np.sort(sample)[places]).tolist()
+
+
+def array_sql(*fields: np.ndarray) -> str:
+    """SQL text for a constant array of numbers, or of records with one number from each field."""
+    if len(fields) > 1:
+        return f"arrays_zip({', '.join(map(array_sql, fields))})"
+    (numbers,) = fields
+    data_type = "BIGINT" if numbers.dtype.kind == "i" else "DOUBLE"
+    return f"CAST(split('{','.join(map(repr, numbers.tolist()))}', ',') AS ARRAY<{data_type}>)"

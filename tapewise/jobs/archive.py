@@ -4,12 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tapewise.functions.times import time_literal
+from tapewise.functions.versions import newer_than_stored, newest_per_key
 from tapewise.jobs.ingest import quarantine_table
-from tapewise.operators.parsing import malformed, parse_lines, parse_ticks
-from tapewise.operators.versions import newer_than_stored, newest_per_key
+from tapewise.operators.parsing import malformed, parse_once, well_formed
 from tapewise.schemas import LONG, NUMBER, TEXT, TIME, struct
 from tapewise.sources.outputs import UpsertTable
-from tapewise.sources.scratch import materialize
+from tapewise.sources.scratch import scratch_scope
 
 QUOTE = ["symbol", "ts"]
 QUOTES = struct(symbol=TEXT, ts=TIME, price=NUMBER, seq=LONG, origin=TEXT)
@@ -26,11 +26,13 @@ class QuoteArchive:
         """Store the archived ticks, unless the table has been started already."""
         self.quotes.upsert(_quotes(ticks, "archive"), version=0)
 
+    @scratch_scope()
     def merge(self, lines: DataFrame) -> None:
         """Write just the quotes that the lines add or correct. Lines merged before change nothing."""
-        self.quarantine.append_missing(malformed(parse_lines(lines)))
-        fresh = materialize(_quotes(parse_ticks(lines), "feed"))
-        first, last = map(time_literal, fresh.agg(F.min("ts"), F.max("ts")).first())
+        parsed = parse_once(lines)
+        self.quarantine.append_missing(malformed(parsed))
+        fresh = _quotes(well_formed(parsed), "feed")
+        first, last = map(time_literal, well_formed(parsed).agg(F.min("ts"), F.max("ts")).first())
         stored = self.quotes.read(where=F.col("ts").between(first, last))
         self.quotes.upsert(newer_than_stored(fresh, stored, QUOTE, ["seq", "origin"]), self.quotes.next_version())
 

@@ -4,12 +4,12 @@ from pyspark.sql import Column, DataFrame, SparkSession, WindowSpec
 from pyspark.sql import functions as F
 
 from tapewise.functions.numeric import or_zero
+from tapewise.jobs.memory import REMEMBERED, PriceMemory
 from tapewise.operators.parsing import parse_ticks
-from tapewise.operators.signals import HISTORY, arrival_order, previous_prices, with_change
+from tapewise.operators.signals import HISTORY, previous_prices, with_change
 from tapewise.schemas import INT, SIGNALS, extended
 from tapewise.sources.outputs import AppendTable
 from tapewise.sources.scratch import materialize, scratch_scope
-from tapewise.streaming.memory import REMEMBERED, PriceMemory
 
 
 class SignalIncrements:
@@ -26,9 +26,8 @@ class SignalIncrements:
     @scratch_scope()
     def add(self, lines: DataFrame, run: int) -> None:
         """Append the lines' signals, each with the number of previous prices ``carried`` over from earlier runs."""
-        ticks = materialize(parse_ticks(lines))
-        history = self.memory.remember(ticks, run)
-        compared = arrival_order(ticks).with_neighbours(history, _previous_ticks, behind=HISTORY)
+        history, order = self.memory.with_history(materialize(parse_ticks(lines)), run)
+        compared = order.with_neighbours(history, _previous_ticks, behind=HISTORY)
         self.signals.append(with_change(compared).where(~F.col(REMEMBERED)), run)
 
 

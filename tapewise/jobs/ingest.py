@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tapewise.functions.times import period_start
-from tapewise.operators.parsing import malformed, parse_lines, parse_ticks
+from tapewise.operators.parsing import malformed, parse_lines, parse_once, parse_ticks, well_formed
 from tapewise.schemas import REJECTS, TICKS
 from tapewise.sources.outputs import AppendTable
-from tapewise.sources.scratch import materialize
+from tapewise.sources.scratch import materialize, scratch_scope
 
 LOAD_PERIOD = timedelta(hours=1)
 
@@ -26,12 +26,15 @@ class TickIngest:
         self.ticks = AppendTable(spark, f"{output}/ticks", TICKS)
         self.quarantine = quarantine_table(spark, output)
 
-    def add(self, lines: DataFrame) -> None:
-        """Store every line, as a tick or in quarantine."""
-        self.add_rejects(lines)
-        self.ticks.append_missing(parse_ticks(lines))
+    @scratch_scope()
+    def add(self, lines: DataFrame, fail_fast: bool = False) -> None:
+        """Store every line, as a tick or in quarantine. With ``fail_fast`` a malformed one refuses the whole load."""
+        parsed = parse_once(lines, fail_fast)
+        self.quarantine.append_missing(malformed(parsed))
+        self.ticks.append_missing(well_formed(parsed))
 
     def add_rejects(self, lines: DataFrame) -> None:
+        """Store only the malformed lines."""
         self.quarantine.append_missing(malformed(parse_lines(lines)))
 
     def add_clean_hours(self, lines: DataFrame) -> DataFrame:

@@ -41,6 +41,7 @@ class TraderSummaries:
             self._summaries.read()
             .groupBy("symbol", "day")
             .agg(F.sum("trade_count").alias("trade_count"), F.hll_union_agg("sketch").alias("sketch"))
-            .withColumns({"traders": F.hll_sketch_estimate("sketch"), "traders_to_date": F.hll_sketch_estimate(to_date)})
+            .withColumn("traders", F.hll_sketch_estimate("sketch"))
+            .withColumn("traders_to_date", F.hll_sketch_estimate(to_date))
             .drop("sketch")
         )

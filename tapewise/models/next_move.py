@@ -69,10 +69,11 @@ def _with_features(rows: DataFrame, *kept: str) -> DataFrame:
         lowest == highest,
         F.rint(stretch * STRETCH_STEPS),
     ]
+    features = (value.cast("int").alias(name) for name, value in zip(FEATURES, values))
     return (
         rows.where(is_warm() & (lowest > 0) & is_finite(highest))
         .withColumn("higher", higher)
-        .select("seq", "symbol", *kept, "higher", *(value.cast("int").alias(name) for name, value in zip(FEATURES, values)))
+        .select("seq", "symbol", *kept, "higher", *features)
     )
 
 

@@ -19,8 +19,9 @@ TRAITS = ["level", "jumpiness"]
 
 def symbol_traits(ticks: DataFrame) -> DataFrame:
     """Per symbol with enough tradable ticks: its median price and its median relative step between ticks."""
-    order = arrival_order(ticks)
-    steps = with_previous_prices(ticks.where(is_tradable()), order, count=1).select(
+    tradable = ticks.where(is_tradable())
+    order = arrival_order(tradable)
+    steps = with_previous_prices(tradable, order, count=1).select(
         "symbol", F.col("price").alias("level"), (F.abs(F.col("price") - F.col("p1")) / F.col("p1")).alias("jumpiness")
     )
     count, is_hot = F.count("*").alias("tick_count"), order.hot.is_hot()

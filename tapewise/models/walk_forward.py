@@ -13,12 +13,11 @@ from itertools import product
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tapewise.functions.numeric import is_finite, or_zero, sum_finite
+from tapewise.functions.numeric import or_zero, sum_finite
 from tapewise.functions.times import day_of
 from tapewise.operators.calendar import Calendar
 from tapewise.operators.joins import balanced_join
 from tapewise.operators.ordering import KeyedOrder, interleave
-from tapewise.operators.selling import joint_order
 from tapewise.operators.signals import is_sell_side, is_settled, is_tradable, with_signals
 from tapewise.sources.scratch import materialize
 
@@ -68,22 +67,21 @@ def tune_thresholds(
 
 def _closed_purchases(ticks: DataFrame, positions: DataFrame, lowest_buy: float, sells: Sequence[float]) -> DataFrame:
     """The rises and the stored positions, each with its exit price ``exit<n>`` under the n-th sell threshold."""
-    order = joint_order(ticks, positions)
-    signals = with_signals(ticks, order).where(is_tradable())
+    signals = with_signals(ticks).where(is_tradable())
     is_rise = is_settled() & (F.col("diff") > lowest_buy)
     held = positions.dropna(subset=["uid", "name", "ts"]).withColumnRenamed("name", "symbol")
     events = interleave(
         signals.select("symbol", "seq", "price", day_of("ts").alias("day"), "diff", is_rise.alias("is_rise")),
         held.select("symbol", "seq", "price", day_of("ts").alias("day"), "uid", "quantity"),
         "is_position",
-    )
+    ).transform(materialize)
 
     exits = {
         f"exit{number}": ("last", F.when(is_sell_side() & (F.col("diff") > -sell), F.col("price")))
         for number, sell in enumerate(sells)
     }
     last_tick = ("max", F.when(~F.col("is_position"), F.struct("seq", "price")))
-    latest_first = order.within("day").then_by("is_position").reversed()
+    latest_first = KeyedOrder.measure(events, ["symbol", "day"], "seq").then_by("is_position").reversed()
     return (
         latest_first.with_running(events, inclusive=False, last_tick=last_tick, **exits)
         .where(F.col("is_position") | F.col("is_rise"))

@@ -13,11 +13,10 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tapewise.functions.bands import Bands
+from tapewise.functions.bands import Bands, even_cuts
 from tapewise.functions.numeric import finite_or_null
-from tapewise.functions.times import micros, micros_sql
-from tapewise.operators.joins import byte_size
-from tapewise.session import MAX_BROADCAST_BYTES, shuffle_partitions
+from tapewise.functions.times import micros_sql
+from tapewise.operators.joins import balanced_join, byte_size, fits_broadcast
 
 # Shares of the accounts at which the grid lines lie.
 GRID_SHARES = [0.0] + [2.0**-power for power in range(16, 0, -1)]
@@ -26,14 +25,35 @@ GRID_ACCURACY = 2**17
 MAX_PERIODS = 4096
 PERIOD_SAMPLE_ROWS = 8 * MAX_PERIODS
 
+VALID_FROM = f"coalesce({micros_sql('valid_from')}, {np.iinfo(np.int64).min})"
+VALID_TO = f"coalesce({micros_sql('valid_to')}, {np.iinfo(np.int64).max})"
+
 
 @dataclass(frozen=True)
 class Axis:
-    """One join key: the place of a signal on it, and the array of places at which an account is listed."""
+    """One join key. An account accepts the signals whose ``value`` is from ``start`` up to just below ``end``.
+
+    All three are SQL text, and a missing bound is open. If ``start_excluded``, the value must exceed it.
+    """
+
+    key: str
+    lines: Bands
+    value: str
+    start: str | None = None
+    end: str | None = None
+    start_excluded: bool = False
+
+    def place(self, signals: DataFrame) -> DataFrame:
+        return self.lines.with_band(signals, self.key, self.value, inclusive=not self.start_excluded)
 
-    name: str
-    signal: Column
-    account: Column
+    def enlist(self, accounts: DataFrame) -> DataFrame:
+        """One copy of each account for every band that it accepts a part of."""
+        bounded, first, last = accounts, "0", str(len(self.lines))
+        if self.start:
+            bounded, first = self.lines.with_band(bounded, "_first", self.start), "_first"
+        if self.end:
+            bounded, last = self.lines.with_band(bounded, "_last", self.end, inclusive=False), "_last"
+        return bounded.select(*accounts.columns, F.expr(f"explode(sequence({first}, {last})) AS {self.key}"))
 
 
 class AccountGrid:
@@ -44,69 +64,47 @@ class AccountGrid:
     """
 
     def __init__(self, accounts: DataFrame, as_of: str | None = None):
-        self._accounts = accounts.where(can_buy())
-        self._as_of = as_of
-        count, size, thresholds, negated_funds = self._accounts.agg(
-            F.count("*"), byte_size(accounts), _grid_lines(F.col("buy")), _grid_lines(-F.col("funds"))
+        accounts = accounts.where(can_buy())
+        count, size, lowest_buy, thresholds, negated_funds = accounts.agg(
+            F.count("*"), byte_size(accounts), F.min("buy"), _grid_lines(F.col("buy")), _grid_lines(-F.col("funds"))
         ).first()
-        self._thresholds = thresholds or []
-        self._shards = min(count, math.ceil(size / max(MAX_BROADCAST_BYTES.get(accounts.sparkSession), 1)))
-
-        changes, prices = Bands.of(self._thresholds), Bands.of(-amount for amount in negated_funds or [])
+        self._may_match = F.col("diff") > F.lit(lowest_buy)
+        self._passes = (F.col("buy") < F.col("diff")) & (F.col("funds") > F.col("price"))
         self._axes = [
-            Axis("_change", changes.cuts_below("diff"), F.sequence(changes.cuts_up_to("buy"), F.lit(len(changes)))),
-            Axis("_price", prices.cuts_up_to("price"), F.sequence(F.lit(0), prices.cuts_below("funds"))),
+            Axis("_change", Bands.of(thresholds or []), "diff", start="buy", start_excluded=True),
+            Axis("_price", Bands.of(-amount for amount in negated_funds or []), "price", end="funds"),
         ]
         if as_of:
-            self._axes.append(_time_axis(self._accounts, count, as_of))
+            self._passes &= F.expr(f"{VALID_FROM} <= {micros_sql(as_of)} AND {micros_sql(as_of)} < {VALID_TO}")
+            self._axes.append(Axis("_period", _periods(accounts, count), micros_sql(as_of), VALID_FROM, VALID_TO))
+
+        self._keys, self._listed = [axis.key for axis in self._axes], accounts
+        for axis in self._axes:
+            self._listed = axis.enlist(self._listed)
+        cells = math.prod(len(axis.lines) + 1 for axis in self._axes)
+        self._fits_broadcast = fits_broadcast(self._listed, at_most=size * cells)
 
     def matches(self, signals: DataFrame) -> DataFrame:
         """One row per signal, of any side, and account that passes both tests. Nulls never match."""
-        return self._join(signals, "inner")
+        placed = self._placed(signals.where(self._may_match))
+        if self._fits_broadcast:
+            met = placed.join(F.broadcast(self._listed), self._keys)
+        else:
+            met = balanced_join(placed, self._listed, self._keys)
+        return met.where(self._passes).drop(*self._keys)
 
     def unmatched(self, signals: DataFrame) -> DataFrame:
         """The signals that no account matches."""
-        if self._fits_broadcast:
-            return self._join(signals, "left_anti")
-        return signals.join(self.matches(signals).select("seq").distinct(), "seq", "left_anti")
-
-    @property
-    def _fits_broadcast(self) -> bool:
-        return self._shards <= 1
+        if not self._fits_broadcast:
+            return signals.join(self.matches(signals).select("seq").distinct(), "seq", "left_anti")
+        same_cell = [F.col(f"signal.{key}") == F.col(f"account.{key}") for key in self._keys]
+        placed, listed = self._placed(signals).alias("signal"), F.broadcast(self._listed.alias("account"))
+        return placed.join(listed, [*same_cell, self._passes], "left_anti").drop(*self._keys)
 
-    def _join(self, signals: DataFrame, how: str) -> DataFrame:
-        keys = [axis.name for axis in self._axes]
-        placed, listed = signals.withColumns({axis.name: axis.signal for axis in self._axes}), self._accounts
+    def _placed(self, signals: DataFrame) -> DataFrame:
         for axis in self._axes:
-            listed = listed.withColumn(axis.name, F.explode(axis.account))
-        if self._fits_broadcast:
-            listed = F.broadcast(listed)
-        else:
-            placed, listed = self._in_tiles(placed, listed)
-            keys += ["_shard", "_salt"]
-
-        tests = [F.col(key) == F.col(f"{key}_listed") for key in keys]
-        tests += [F.col("buy") < F.col("diff"), F.col("funds") > F.col("price")]
-        if self._as_of:
-            tests.append(in_force_at(self._as_of))
-        listed_keys = {key: f"{key}_listed" for key in keys}
-        return placed.join(listed.withColumnsRenamed(listed_keys), tests, how).drop(*keys, *listed_keys.values())
-
-    def _in_tiles(self, signals: DataFrame, accounts: DataFrame) -> tuple[DataFrame, DataFrame]:
-        """Spread every cell over all tasks: its accounts by shard where they are many, else its signals by salt."""
-        share_below = dict(zip(reversed(self._thresholds), reversed(GRID_SHARES)))
-        listed_shares = [share_below[line] for line in sorted(share_below)] + [1.0]
-        shards = F.get(F.lit([max(1, math.ceil(self._shards * share)) for share in listed_shares]), "_change")
-        salts = F.ceil(shuffle_partitions(signals.sparkSession) / shards).cast("int")
-
-        def tiled(rows: DataFrame, own: str, own_parts: Column, other: str, other_parts: Column) -> DataFrame:
-            parted = rows.withColumn(own, F.pmod(F.hash(*rows.columns), own_parts))
-            return parted.withColumn(other, F.explode(F.sequence(F.lit(0), other_parts - 1)))
-
-        return (
-            tiled(signals, "_salt", salts, "_shard", shards),
-            tiled(accounts, "_shard", shards, "_salt", salts).hint("merge"),
-        )
+            signals = axis.place(signals)
+        return signals
 
 
 def can_buy() -> Column:
@@ -114,28 +112,14 @@ def can_buy() -> Column:
     return F.col("buy").isNotNull() & ~F.isnan("buy") & F.col("funds").isNotNull()
 
 
-def in_force_at(moment: str) -> Column:
-    start, end = F.col("valid_from"), F.col("valid_to")
-    return (start.isNull() | (start <= F.col(moment))) & (end.isNull() | (F.col(moment) < end))
-
-
 def _grid_lines(value: Column) -> Column:
     return F.percentile_approx(finite_or_null(value), F.expr(f"array{tuple(GRID_SHARES)}"), GRID_ACCURACY)
 
 
-def _time_axis(versions: DataFrame, count: int, as_of: str) -> Axis:
+def _periods(versions: DataFrame, count: int) -> Bands:
     """Cut time into periods about as long as a typical version holds, so that each is listed about twice."""
-    bounds = versions.select(
-        F.coalesce(micros("valid_from").cast("double"), F.lit(-math.inf)),
-        F.coalesce(micros("valid_to").cast("double"), F.lit(math.inf)),
-    )
-    sample = bounds.sample(min(1.0, PERIOD_SAMPLE_ROWS / max(count, 1)), seed=0).toArrow()
-    starts, ends = (values.to_numpy() for values in sample.columns)
-    moments = np.concatenate([starts, ends])
-    moments = np.sort(moments[np.isfinite(moments)])
-    spanned = np.sum(np.searchsorted(moments, ends, "right") - np.searchsorted(moments, starts))
-    periods = Bands.evenly_filled(min(MAX_PERIODS, len(moments) * len(starts) // max(spanned, 1)), moments)
-
-    first, last = (periods.cuts_up_to(micros_sql(bound)) for bound in ("valid_from", "valid_to"))
-    listed = F.sequence(first, F.when(F.col("valid_to").isNull(), len(periods)).otherwise(last))
-    return Axis("_period", periods.cuts_up_to(micros_sql(as_of)), listed)
+    sample = versions.sample(min(1.0, PERIOD_SAMPLE_ROWS / max(count, 1)), seed=0).selectExpr(VALID_FROM, VALID_TO)
+    starts, ends = (bounds.to_numpy() for bounds in sample.toArrow().columns)
+    moments = np.unique([starts, ends])
+    spanned = np.sum(np.searchsorted(moments, ends) - np.searchsorted(moments, starts))
+    return Bands.of(even_cuts(moments, min(MAX_PERIODS, len(moments) * len(starts) // max(spanned, 1))))

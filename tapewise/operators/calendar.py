@@ -21,10 +21,11 @@ class Calendar:
     def __len__(self) -> int:
         return len(self.dates)
 
-    def first_from(self, column: str) -> Column:
-        """The number of the first day on or after the column's date; the calendar's length if there is none."""
-        return Bands.of(self.dates).cuts_below(f"unix_date(date(`{column}`))")
+    def with_first_day(self, rows: DataFrame, name: str, column: str) -> DataFrame:
+        """Add the number of the first day on or after the column's date; the calendar's length if there is none."""
+        return Bands.of(self.dates).with_band(rows, name, f"unix_date(date(`{column}`))", inclusive=False)
 
     def days(self) -> Column:
         """All dates as an array."""
-        return F.expr(f"CAST(array({', '.join(f'date_from_unix_date({date})' for date in self.dates)}) AS ARRAY<DATE>)")
+        dates = ", ".join(f"date_from_unix_date({date})" for date in self.dates)
+        return F.expr(f"CAST(array({dates}) AS ARRAY<DATE>)")

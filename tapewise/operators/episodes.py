@@ -56,8 +56,8 @@ def with_reversing_drop(rises: DataFrame, drops: DataFrame, span: timedelta = RE
     fields = (F.col(name).alias(f"drop_{name}") for name in ("seq", "price", "diff"))
     drops = drops.select("symbol", "seq", F.col("received_at").alias("drop_at"), F.struct(*fields).alias("exit"))
     events = interleave(drops, rises, "is_rise")
-    order = arrival_order(events)
-    scanned = order.reversed().with_running(
+    latest_first = arrival_order(events).reversed()
+    scanned = latest_first.with_running(
         events, exit=("last", "exit"), next_at=("last", "drop_at"), earliest_at=("min", "drop_at")
     )
     scanned = materialize(scanned.where("is_rise"))
@@ -68,11 +68,11 @@ def with_reversing_drop(rises: DataFrame, drops: DataFrame, span: timedelta = RE
     paired = scanned.where(~is_open).select(*rises.columns, F.when(next_fits, F.col("exit")).alias("exit"))
     still_open = scanned.where(is_open).select(*rises.columns)
     if not still_open.isEmpty():
-        paired = paired.unionByName(_search_drops(still_open, drops, order, span))
+        paired = paired.unionByName(_search_drops(still_open, drops, span))
     return paired.select(*rises.columns, "exit.*")
 
 
-def _search_drops(rises: DataFrame, drops: DataFrame, order: KeyedOrder, span: timedelta) -> DataFrame:
+def _search_drops(rises: DataFrame, drops: DataFrame, span: timedelta) -> DataFrame:
     """A rise's span is the end of one fixed period and the start of the next. Either part is a threshold test."""
 
     def signed_offset(column: str) -> Column:
@@ -86,5 +86,5 @@ def _search_drops(rises: DataFrame, drops: DataFrame, order: KeyedOrder, span: t
     ticks = drops.withColumn("part", parts).withColumns(
         {"period": period_start("drop_at", span), "move": signed_offset("drop_at")}
     )
-    found = with_later_exits(holders, ticks, order.within("period", "part"))
+    found = with_later_exits(holders, ticks, ["symbol", "period", "part"])
     return found.groupBy(*rises.columns).agg(F.min("exit").alias("exit"))

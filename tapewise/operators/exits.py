@@ -1,5 +1,7 @@
 """For each holder of a threshold, the later ticks that stay under it, found without forming pairs."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -9,18 +11,18 @@ from tapewise.operators.thresholds import NODE, with_nodes
 from tapewise.sources.scratch import materialize
 
 
-def with_later_exits(holders: DataFrame, ticks: DataFrame, order: KeyedOrder) -> DataFrame:
+def with_later_exits(holders: DataFrame, ticks: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Count, and find the first of, each holder's later ticks whose ``move`` is below its ``threshold``.
 
-    Both inputs have the keys of ``order`` and ``seq``. Ticks also have ``exit``, a struct that
+    Both inputs have the ``keys`` and ``seq``. Ticks also have ``exit``, a struct that
     begins with their seq. All holders come back, with the number of ``exits`` and the first ``exit``.
     """
-    holder_keys = [*order.keys, "seq", "threshold"]
-    distinct = holders.select(*holder_keys).dropna(subset=list(order.keys)).distinct()
+    holder_keys = [*keys, "seq", "threshold"]
+    distinct = holders.select(*holder_keys).dropna(subset=list(keys)).distinct()
     holder_nodes, tick_nodes = with_nodes(distinct, "threshold", ticks, "move")
-    events = interleave(tick_nodes.select(*order.keys, NODE, "seq", "exit"), holder_nodes, "is_holder")
+    events = materialize(interleave(tick_nodes.select(*keys, NODE, "seq", "exit"), holder_nodes, "is_holder"))
 
-    latest_first = order.within(NODE).then_by("is_holder").reversed()
+    latest_first = KeyedOrder.measure(events, [*keys, NODE], "seq").then_by("is_holder").reversed()
     scanned = latest_first.with_running(events, exits=("sum", (~F.col("is_holder")).cast("int")), exit=("last", "exit"))
     found = (
         scanned.where(F.col("is_holder") & (F.col("exits") > 0))

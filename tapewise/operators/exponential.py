@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tapewise.operators.ordering import PIECE
+from tapewise.operators.hot_keys import PIECE
 from tapewise.operators.scanning import Batches, scan_groups
 from tapewise.operators.signals import arrival_order, is_tradable
 from tapewise.schemas import INT, LONG, NUMBER, TEXT, struct
@@ -27,7 +27,7 @@ OPENING_LEVELS = struct(symbol=TEXT, **{PIECE: INT}, price=NUMBER)
 def exponential_levels(ticks: DataFrame, weight: float = NEW_PRICE_WEIGHT) -> DataFrame:
     """Each tick with a finite positive price and its ``level_before``. A level starts as the first price."""
     hot = arrival_order(ticks).hot
-    prices = ticks.where(is_tradable()).select("seq", "symbol", "price", hot.piece().alias(PIECE))
+    prices = hot.with_piece(ticks.where(is_tradable()).select("seq", "symbol", "price"))
     if hot:
         prices = prices.unionByName(_opening_levels(prices.where(hot.is_hot()), weight), allowMissingColumns=True)
     levels = scan_groups(prices, ["symbol", PIECE], "seq", partial(_smooth, weight), LEVELS)

@@ -67,8 +67,8 @@ def fifo_matches(trades: DataFrame) -> DataFrame:
     owned = from_last_unit.with_running(
         ends, **{name: ("last", name) for name in ("sell_seq", "buy_seq", "bought", "lot_cost")}
     )
-    stretches = from_last_unit.with_neighbours(
-        owned, lambda window: {"quantity": F.col("end") - F.lead("end", default=0).over(window)}, ahead=1
+    stretches = order.along(owned, "end", sample_from=ends).with_neighbours(
+        owned, lambda window: {"quantity": F.col("end") - F.lag("end", default=0).over(window)}, behind=1
     )
     quantity = F.col("quantity").cast("double")
     return stretches.where(F.col("sell_seq").isNotNull()).select(

@@ -5,17 +5,20 @@ whatever it finds.
 """
 
 import math
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tapewise.functions.bands import Bands
+from tapewise.functions.bands import Bands, array_sql
 from tapewise.functions.times import micros_sql
 from tapewise.session import MIN_HOT_ROWS, shuffle_partitions
 
+PIECE = "_piece"
+BORROWED = "_borrowed"
+
 # A key is hot above one share of the rows: a quarter of a shuffle partition, or MAX_SHARE_ROWS if less.
 SHARES_PER_PARTITION = 4
 MAX_SHARE_ROWS = 4_000_000
@@ -23,8 +26,8 @@ PIECES_PER_SHARE = 2
 
 # These bound the sample, the hot keys and the cuts, whatever the size of the input.
 MAX_SHARES = 65_536
-SAMPLE_ROWS_PER_SHARE = 32
-MIN_SAMPLE_ROWS = 8192
+SAMPLE_ROWS_PER_SHARE = 512
+MAX_SAMPLE_ROWS = 4_000_000
 
 
 def share_count(spark: SparkSession, rows: int = 0) -> int:
@@ -32,14 +35,18 @@ def share_count(spark: SparkSession, rows: int = 0) -> int:
     return min(max(SHARES_PER_PARTITION * shuffle_partitions(spark), rows // MAX_SHARE_ROWS), MAX_SHARES)
 
 
-@dataclass(frozen=True)
+@dataclass(frozen=True, eq=False)
 class HotKeys:
-    """The hashes of the keys with more than ``share_rows``, and the cuts between their pieces. False if none."""
+    """The keys with more than ``share_rows`` rows. False if there are none.
+
+    A row's place is its value in the order. ``places`` holds the distinct sampled ones, ascending,
+    under the hash of each hot key.
+    """
 
     hash_sql: str = "0"
     place_sql: str = "0"
-    hashes: tuple[int, ...] = ()
-    bands: Bands = Bands()
+    places: Mapping[int, np.ndarray] = field(default_factory=dict)
+    places_per_piece: int = 1
     share_rows: float = math.inf
 
     @classmethod
@@ -50,27 +57,61 @@ class HotKeys:
         if total <= share:
             return cls()
 
-        hash_sql = f"hash({', '.join(f'`{key}`' for key in keys) or '0'})"
-        place_sql = micros_sql(column) if dict(rows.dtypes)[column] == "timestamp_ntz" else f"`{column}`"
-        fraction = min(1.0, max(MIN_SAMPLE_ROWS / total, SAMPLE_ROWS_PER_SHARE / share))
-        sample = rows.select(*keys, column).sample(fraction, seed=0).selectExpr(hash_sql, f"double({place_sql})")
-        hashes, places = (values.to_numpy() for values in sample.toArrow().columns)
-
-        distinct, counts = np.unique(hashes, return_counts=True)
-        hot = distinct[counts > share * fraction]
-        in_hot_key = np.isin(hashes, hot)
-        pieces = math.ceil(PIECES_PER_SHARE * in_hot_key.sum() / (share * fraction))
-        bands = Bands.evenly_filled(pieces, hashes[in_hot_key], places[in_hot_key])
-        return cls(hash_sql, place_sql, tuple(hot.tolist()), bands, share)
+        hash_sql = f"xxhash64({', '.join(f'`{key}`' for key in keys) or '0'})"
+        is_time = dict(rows.dtypes)[column] == "timestamp_ntz"
+        place_sql = micros_sql(column) if is_time else f"double(`{column}`)"
+        fraction = min(1.0, SAMPLE_ROWS_PER_SHARE / share, MAX_SAMPLE_ROWS / total)
+        sample = rows.select(*keys, column).sample(fraction, seed=0).selectExpr(hash_sql, place_sql).toArrow()
+        places = _places_of_frequent_keys(*(values.to_numpy() for values in sample.columns), share * fraction)
+        return cls(hash_sql, place_sql, places, math.ceil(share * fraction / PIECES_PER_SHARE), share)
 
     def __bool__(self) -> bool:
-        return bool(self.hashes)
+        return bool(self.places)
 
     def is_hot(self) -> Column:
-        return F.expr(f"{self.hash_sql} IN ({', '.join(map(str, self.hashes))})") if self else F.lit(False)
-
-    def piece(self) -> Column:
-        """The number of the row's piece, which ascends along its key's order; 0 in a whole key."""
-        if not self:
-            return F.lit(0)
-        return F.when(self.is_hot(), self.bands.cuts_up_to(self.hash_sql, self.place_sql)).otherwise(0)
+        return F.expr(f"{self.hash_sql} IN ({', '.join(map(str, self.places))})") if self else F.lit(False)
+
+    def with_piece(self, rows: DataFrame) -> DataFrame:
+        """Add the number of each row's piece. It ascends along a hot key and is constant in any other."""
+        return Bands(*self._cuts(self.places_per_piece)).with_band(rows, PIECE, self._position_sql)
+
+    def with_overlap(self, rows: DataFrame, before: int, after: int) -> DataFrame:
+        """Put the measured rows in pieces, each with ``BORROWED`` copies of at least so many rows around it.
+
+        Sampled rows are real ones, so the stretch from the n-th sampled place before a cut holds n
+        rows or more. Copying that stretch costs a few percent more rows and saves a second pass.
+        """
+        length, position = max(self.places_per_piece, before, after), self._position_sql
+        cuts, first, last = Bands(*self._cuts(length)), "_home", "_home"
+        if cuts and before:
+            last += f" + IF(get({array_sql(*self._cuts(length, -before))}, _home) <= {position}, 1, 0)"
+        if cuts and after:
+            first += f" - IF(get({array_sql(*self._cuts(length, after - 1))}, _home - 1) >= {position}, 1, 0)"
+        return (
+            cuts.with_band(rows, "_home", position)
+            .withColumn(PIECE, F.expr(f"explode(sequence({first}, {last}))"))
+            .select(*rows.columns, PIECE, F.expr(f"{PIECE} <> _home AS {BORROWED}"))
+        )
+
+    @property
+    def _position_sql(self) -> str:
+        return f"named_struct('0', {self.hash_sql}, '1', {self.place_sql})"
+
+    def _cuts(self, length: int, shift: int = 0) -> tuple[np.ndarray, np.ndarray]:
+        """Where pieces of at least ``length`` sampled places meet, moved by ``shift`` places: hashes and places."""
+        hashes, cuts = [], []
+        for key, places in self.places.items():
+            pieces = len(places) // length
+            for piece in range(1, pieces):
+                hashes.append(key)
+                cuts.append(places[piece * len(places) // pieces + shift])
+        return np.array(hashes), np.array(cuts)
+
+
+def _places_of_frequent_keys(hashes: np.ndarray, places: np.ndarray, limit: float) -> dict[int, np.ndarray]:
+    by_key = np.argsort(hashes)
+    keys, starts, counts = np.unique(hashes[by_key], return_index=True, return_counts=True)
+    return {
+        int(keys[key]): np.unique(places[by_key[starts[key] : starts[key] + counts[key]]])
+        for key in np.flatnonzero(counts > limit)
+    }

@@ -23,21 +23,31 @@ def byte_size(rows: DataFrame) -> Column:
     return or_zero(F.sum(sum(texts, F.lit(BYTES_PER_FIELD * len(rows.columns)))))
 
 
-def fits_broadcast(rows: DataFrame) -> bool:
-    return rows.agg(byte_size(rows)).first()[0] <= MAX_BROADCAST_BYTES.get(rows.sparkSession)
+def fits_broadcast(rows: DataFrame, at_most: float = math.inf) -> bool:
+    """Measures the rows, unless they are known to take ``at_most`` a number of bytes that fits."""
+    limit = MAX_BROADCAST_BYTES.get(rows.sparkSession)
+    return at_most <= limit or rows.agg(byte_size(rows)).first()[0] <= limit
 
 
 def balanced_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Join on ``keys``, spreading the work by the size of the output rather than of the input.
 
-    ``right`` is read more than once. If it is small it is broadcast, and the left rows that have a
-    partner are dealt out evenly first. Otherwise the pairs of each heavy key are cut into tiles.
+    A side that is measured to be small is broadcast. If neither is, the pairs of each heavy key are
+    cut into tiles. ``right`` is read more than once.
     """
     keys, partitions = list(keys), shuffle_partitions(left.sparkSession)
-    if not fits_broadcast(right):
-        return _tiled_join(materialize(left), right, keys, partitions)
-    matched = left.join(F.broadcast(right.select(*keys)), keys, "left_semi")
-    return matched.repartition(partitions).join(F.broadcast(right), keys)
+    if fits_broadcast(right):
+        return _broadcast_join(left, right, keys, partitions)
+    left = materialize(left)
+    if fits_broadcast(left):
+        return _broadcast_join(right, left, keys, partitions)
+    return _tiled_join(left, right, keys, partitions)
+
+
+def _broadcast_join(large: DataFrame, small: DataFrame, keys: list[str], partitions: int) -> DataFrame:
+    """The rows that have a partner are dealt out evenly first, since a few of them may have most partners."""
+    matched = large.join(F.broadcast(small.select(*keys)), keys, "left_semi")
+    return matched.repartition(partitions).join(F.broadcast(small), keys)
 
 
 def _tiled_join(left: DataFrame, right: DataFrame, keys: list[str], partitions: int) -> DataFrame:

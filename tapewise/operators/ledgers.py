@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from tapewise.functions.numeric import is_finite, round_down
 from tapewise.functions.times import day_of
 from tapewise.operators.account_grid import AccountGrid, can_buy
+from tapewise.operators.hot_keys import PIECE
 from tapewise.operators.ordering import KeyedOrder
 from tapewise.operators.scanning import Batches, scan_groups
 from tapewise.operators.selling import can_sell
@@ -38,8 +39,9 @@ LEDGER_TRADES = struct(**STEP, uid=LONG, quantity=NUMBER, cash_after=NUMBER)
 
 def closed_loop_trades(ticks: DataFrame, accounts: DataFrame) -> DataFrame:
     """Every account's trades in every symbol, each symbol starting with the account's funds as cash."""
-    order = arrival_order(ticks)
-    return _run_ledgers(with_signals(ticks.withColumn("day", day_of("ts")), order), accounts, order)
+    dated = ticks.withColumn("day", day_of("ts"))
+    order = arrival_order(dated)
+    return _run_ledgers(with_signals(dated, order), accounts, order)
 
 
 def daily_budget_buys(ticks: DataFrame, accounts: DataFrame) -> DataFrame:
@@ -65,7 +67,8 @@ def _cohorts(accounts: DataFrame) -> DataFrame:
     octave = F.struct(F.signum("buy"), round_down(F.log2(F.abs("buy"))))
     return (
         accounts.withColumn("sell", F.when(can_sell(), F.col("sell")))
-        .withColumns({"_octave": F.when(F.col("sell").isNull(), octave), "_shard": F.pmod(F.hash("uid"), F.lit(shards))})
+        .withColumn("_octave", F.when(F.col("sell").isNull(), octave))
+        .withColumn("_shard", F.pmod(F.hash("uid"), F.lit(shards)))
         .groupBy("sell", "_octave", "_shard")
         .agg(
             F.min("uid").alias("cohort"),
@@ -91,7 +94,8 @@ def _offers(signals: DataFrame, cohorts: DataFrame) -> DataFrame:
     )
     tests = buying.unionByName(selling).select("cohort", "sell", "highest_buy", "selling", "buy", "funds")
     bounded = signals.withColumns({"drop": -F.col("diff"), "diff": F.greatest("diff", F.lit(-sys.float_info.max))})
-    on_own_side = F.when(is_sell_side(), F.col("selling") & (F.col("sell") > F.col("drop"))).otherwise(~F.col("selling"))
+    sells = F.col("selling") & (F.col("sell") > F.col("drop"))
+    on_own_side = F.when(is_sell_side(), sells).otherwise(~F.col("selling"))
     return AccountGrid(tests).matches(bounded).where(on_own_side)
 
 
@@ -101,12 +105,12 @@ def _without_idle_ticks(offers: DataFrame, order: KeyedOrder) -> DataFrame:
     A sell right after a sell finds nothing to sell. And where nothing is ever sold, a tick that all
     members were offered leaves them too little cash for any higher price.
     """
-    piece = Window.partitionBy(*order.keys, "cohort", order.hot.piece()).orderBy("seq")
+    piece = Window.partitionBy(*order.keys, "cohort", PIECE).orderBy("seq")
     offered_to_all = F.when(F.col("sell").isNull() & (F.col("highest_buy") < F.col("diff")), F.col("price"))
     cheapest = F.min(offered_to_all).over(piece.rowsBetween(Window.unboundedPreceding, -1))
     sold_out = F.col("selling") & F.lag("selling").over(piece)
     too_dear = F.col("price") > cheapest + F.abs("funds") * ROUNDING_SLACK
-    return offers.withColumn("_idle", sold_out | too_dear).where("_idle IS NOT TRUE")
+    return order.hot.with_piece(offers).withColumn("_idle", sold_out | too_dear).where("_idle IS NOT TRUE")
 
 
 class _CohortLedgers:

@@ -12,10 +12,8 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tapewise.functions.numeric import as_column
-from tapewise.operators.hot_keys import HotKeys
-
-PIECE = "_piece"
-BORROWED = "_borrowed"
+from tapewise.operators.hot_keys import BORROWED, PIECE, HotKeys
+from tapewise.sources.scratch import materialize
 
 RUNNING_FUNCTIONS = {
     "sum": F.sum,
@@ -25,32 +23,38 @@ RUNNING_FUNCTIONS = {
 }
 
 
-@dataclass(frozen=True)
+@dataclass(frozen=True, eq=False)
 class KeyedOrder:
     """An order of rows within keys, together with the plan for cutting up the hot keys.
 
-    It is measured once and then serves for any rows with the same key and order columns, such as
-    ticks and the signals derived from them. Order columns hold no nulls. Rows that tie on the first
-    of them stay in one piece, so aggregate large ties beforehand. The rows of hot keys are read twice.
+    It is measured on one table and also serves for rows derived from that, such as the signals of
+    ticks. If some key is hot, such rows are stored first, because they are then read more than once.
+
+    Order columns hold no nulls. Rows that tie on the first of them stay in one piece, so aggregate
+    large ties beforehand.
     """
 
     keys: tuple[str, ...]
     columns: tuple[str, ...]
     hot: HotKeys = HotKeys()
+    measured: DataFrame | None = None
     descending: bool = False
 
     @classmethod
-    def measure(cls, rows: DataFrame, keys: Sequence[str], column: str) -> "KeyedOrder":
-        """Order by a number or timestamp ``column`` within ``keys``. Without keys the order is global."""
-        return cls(tuple(keys), (column,), HotKeys.measure(rows, keys, column))
+    def measure(
+        cls, rows: DataFrame, keys: Sequence[str], column: str, sample_from: DataFrame | None = None
+    ) -> "KeyedOrder":
+        """Order by a number or timestamp ``column`` within ``keys``. Without keys the order is global.
 
-    def along(self, rows: DataFrame, column: str) -> "KeyedOrder":
-        """The same keys ordered by another column. Measures again only if some key was hot."""
-        return KeyedOrder.measure(rows, self.keys, column) if self.hot else KeyedOrder(self.keys, (column,))
+        ``sample_from`` stands in for ``rows`` where it is cheaper to read. ``with_neighbours`` relies
+        on each of its combinations of keys and ``column`` occurring in ``rows`` too.
+        """
+        hot = HotKeys.measure(rows if sample_from is None else sample_from, keys, column)
+        return cls(tuple(keys), (column,), hot, rows)
 
-    def within(self, *groups: str) -> "KeyedOrder":
-        """The order taken separately for each value of further columns."""
-        return replace(self, keys=self.keys + groups)
+    def along(self, rows: DataFrame, column: str, sample_from: DataFrame | None = None) -> "KeyedOrder":
+        """The same keys ordered by another column. Measures again only if some key was hot."""
+        return self.measure(rows, self.keys, column, sample_from) if self.hot else KeyedOrder(self.keys, (column,))
 
     def then_by(self, *columns: str) -> "KeyedOrder":
         return replace(self, columns=self.columns + columns)
@@ -68,10 +72,9 @@ class KeyedOrder:
         """Add window ``columns`` that look at most ``behind`` rows back and ``ahead`` rows forward."""
         if not self.hot:
             return rows.withColumns(dict(columns(self._window())))
-        padded = self._in_pieces(rows)
-        for order, reach in ((self, behind), (self.reversed(), ahead)):
-            if reach:
-                padded = padded.unionByName(order._lent_to_later_pieces(rows, reach))
+        rows = self._stored(rows)
+        hot = self.hot if rows is self.measured else HotKeys.measure(rows, self.keys, self.columns[0])
+        padded = hot.with_overlap(rows, *((ahead, behind) if self.descending else (behind, ahead)))
         return _own_rows(padded.withColumns(dict(columns(self._window(PIECE)))))
 
     def with_running(self, rows: DataFrame, *, inclusive: bool = True, **totals: tuple[str, Column | str]) -> DataFrame:
@@ -81,29 +84,20 @@ class KeyedOrder:
         rows before this one, and this one too if ``inclusive``.
         """
         functions = {name: function for name, (function, _) in totals.items()}
-        values = rows.withColumns({name: as_column(value) for name, (_, value) in totals.items()})
+        inputs = {name: as_column(value) for name, (_, value) in totals.items()}
         if not self.hot:
-            return values.withColumns(_running(functions, self._window(), inclusive))
-        carried = self._totals_of_earlier_pieces(values, functions)
-        padded = self._in_pieces(values).unionByName(carried, allowMissingColumns=True)
+            return rows.withColumns(inputs).withColumns(_running(functions, self._window(), inclusive))
+        values = self.hot.with_piece(self._stored(rows)).withColumns({**inputs, BORROWED: F.lit(False)})
+        padded = values.unionByName(self._totals_of_earlier_pieces(values, functions), allowMissingColumns=True)
         return _own_rows(padded.withColumns(_running(functions, self._window(PIECE), inclusive)))
 
-    def _lent_to_later_pieces(self, rows: DataFrame, reach: int) -> DataFrame:
-        """A copy of each piece's last rows for every later piece that begins within their reach."""
-        from_end = F.row_number().over(self.reversed()._window(PIECE))
-        reached = F.collect_set(PIECE).over(self._window().rowsBetween(1, reach))
-        return (
-            self._in_pieces(rows.where(self.hot.is_hot()))
-            .withColumn("_from_end", from_end)
-            .where(F.col("_from_end") <= reach)
-            .withColumn("_reached", F.array_remove(reached, F.col(PIECE)))
-            .select(*rows.columns, F.explode("_reached").alias(PIECE), F.lit(True).alias(BORROWED))
-        )
+    def _stored(self, rows: DataFrame) -> DataFrame:
+        return rows if rows is self.measured else materialize(rows)
 
     def _totals_of_earlier_pieces(self, values: DataFrame, functions: Mapping[str, str]) -> DataFrame:
         """One row per piece that stands for all pieces before it. Its null order columns sort it first."""
-        hot_rows = self._in_pieces(values.where(self.hot.is_hot()))
-        pieces = hot_rows.groupBy(*self.keys, PIECE).agg(*(self._total(*item) for item in functions.items()))
+        totals = (self._total(column, function) for column, function in functions.items())
+        pieces = values.where(self.hot.is_hot()).groupBy(*self.keys, PIECE).agg(*totals)
         piece_order = replace(self, columns=(PIECE,))._window()
         return pieces.withColumns({**_running(functions, piece_order, inclusive=False), BORROWED: F.lit(True)})
 
@@ -114,9 +108,6 @@ class KeyedOrder:
         last_by = F.min_by if self.descending else F.max_by
         return last_by(column, F.when(F.col(column).isNotNull(), place)).alias(column)
 
-    def _in_pieces(self, rows: DataFrame) -> DataFrame:
-        return rows.withColumns({PIECE: self.hot.piece(), BORROWED: F.lit(False)})
-
     def _window(self, *also_by: str) -> WindowSpec:
         direction = F.desc_nulls_first if self.descending else F.asc_nulls_first
         return Window.partitionBy(*self.keys, *also_by).orderBy(*map(direction, self.columns))

@@ -1,16 +1,22 @@
 """Turn raw feed lines, ``symbol,price,time``, into typed ticks or into reasons for rejecting them."""
 
-from pyspark.sql import Column, DataFrame
+from datetime import timedelta
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tapewise.functions.times import longer_than
 from tapewise.operators.ordering import KeyedOrder
 from tapewise.operators.signals import arrival_order
+from tapewise.sources.scratch import materialize
 
 # The feed's field formats. Characters up to U+0020 may pad the price and the time.
 PADDING = r"[\x00-\x20]*+"
 PRICE_FORMAT = r"[+-]?(?:\d++(?:\.\d*+)?|\.\d++)(?:[eE][+-]?\d++)?|NaN|[+-]?Infinity"
 TIME_FORMAT = r"(?!0000)\d{4}-\d{1,2}-\d{1,2} \d{1,2}:\d{1,2}:\d{1,2}(?:\.\d{1,9})?"
 
+LATE_AFTER = timedelta(minutes=10)
+
 
 class MalformedLine(ValueError):
     """A feed line could not be parsed, and the job was asked to stop at such a line."""
@@ -44,6 +50,20 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     )
 
 
+def parse_once(lines: DataFrame, fail_fast: bool = False, spark: SparkSession | None = None) -> DataFrame:
+    """The parsed lines in scratch space, for a job that reads them repeatedly. Only malformed ones keep their text.
+
+    With ``fail_fast``, raises ``MalformedLine`` for the earliest malformed line, if there is one.
+    """
+    text = F.when(F.col("reason").isNotNull(), F.col("value"))
+    parsed = materialize(parse_lines(lines).withColumn("value", text), spark)
+    if fail_fast:
+        seq, reason = malformed(parsed).agg(F.min("seq"), F.min_by("reason", "seq")).first()
+        if seq is not None:
+            raise MalformedLine(f"line {seq} is malformed: {reason}")
+    return parsed
+
+
 def well_formed(parsed: DataFrame) -> DataFrame:
     return parsed.where(F.col("reason").isNull()).drop("value", "reason")
 
@@ -62,11 +82,8 @@ def line_order(lines: DataFrame) -> KeyedOrder:
     return arrival_order(lines.withColumn("symbol", F.substring_index("value", ",", 1)))
 
 
-def require_well_formed(parsed: DataFrame) -> None:
-    """Raise ``MalformedLine`` for the earliest malformed line, if there is one."""
-    seq, reason = malformed(parsed).agg(F.min("seq"), F.min_by("reason", "seq")).first()
-    if seq is not None:
-        raise MalformedLine(f"line {seq} is malformed: {reason}")
+def is_late() -> Column:
+    return longer_than("ts", "received_at", LATE_AFTER)
 
 
 def _typed(field: Column, pattern: str, data_type: str) -> Column:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tapewise.functions.numeric import or_zero
 from tapewise.operators.joins import balanced_join
-from tapewise.operators.ordering import KeyedOrder, interleave
+from tapewise.operators.ordering import interleave
 from tapewise.operators.signals import arrival_order, is_sell_side
 from tapewise.operators.thresholds import NODE, with_nodes
 from tapewise.sources.scratch import materialize
@@ -36,7 +36,7 @@ def match_sells_legacy(signals: DataFrame, positions: DataFrame) -> DataFrame:
     """
     drops = materialize(_drops(signals.where(is_sell_side("price"))))
     lots = _lots(positions)
-    matches = materialize(_join_earlier_lots(drops, lots.groupBy(*lots.columns).count()))
+    matches = materialize(_join_earlier_lots(drops, materialize(lots.groupBy(*lots.columns).count())))
     lot = F.struct("uid", "position_seq", "purchase_price", "quantity", "sell")
     lost = matches.groupBy("seq").agg(F.min(lot).alias("_lost"))
     kept = matches.join(lost, "seq").withColumn("count", F.col("count") - (lot == F.col("_lost")).cast("int"))
@@ -49,22 +49,18 @@ def sell_trades(sells: DataFrame, *also: str) -> DataFrame:
     return sells.select("seq", "uid", name, cost, F.lit("sell").alias("side"), "symbol", "quantity", "ts", *also)
 
 
-def unmatched_sells(signals: DataFrame, thresholds: DataFrame, order: KeyedOrder) -> DataFrame:
+def unmatched_sells(signals: DataFrame, thresholds: DataFrame) -> DataFrame:
     """The sell-side signals that sell nothing, given positions as ``symbol``, ``seq`` and ``sell``.
 
-    A signal sells something exactly if the highest threshold before it exceeds its drop.
+    A signal sells something exactly if the highest threshold before it exceeds its drop. Reads
+    ``signals`` repeatedly.
     """
-    highest = thresholds.where(can_sell()).groupBy("symbol", "seq").agg(F.max("sell").alias("sell"))
+    highest = materialize(thresholds.where(can_sell()).groupBy("symbol", "seq").agg(F.max("sell").alias("sell")))
     events = interleave(signals.where(is_sell_side()), highest, "is_position")
-    scanned = order.then_by("is_position").with_running(events, sell=("max", "sell"))
+    scanned = arrival_order(events).then_by("is_position").with_running(events, sell=("max", "sell"))
     return scanned.where(~F.col("is_position") & (or_zero("sell") <= -F.col("diff"))).select(*signals.columns)
 
 
-def joint_order(ticks: DataFrame, positions: DataFrame) -> KeyedOrder:
-    """The arrival order of ticks and positions together; a symbol may be hot in either."""
-    return arrival_order(ticks.select("symbol", "seq").union(positions.select("name", "seq")))
-
-
 def _drops(signals: DataFrame) -> DataFrame:
     return signals.select("seq", "symbol", "ts", (-F.col("diff")).alias("drop"))
 

@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from tapewise.functions.numeric import divide, is_finite, median_of_five
 from tapewise.functions.times import longer_than
+from tapewise.functions.versions import newest_per_key
+from tapewise.operators.ordering import KeyedOrder
 from tapewise.operators.signals import (
     HISTORY,
     PREVIOUS,
@@ -18,7 +20,6 @@ from tapewise.operators.signals import (
     with_previous_prices,
     with_signals,
 )
-from tapewise.operators.versions import newest_per_key
 
 SPIKE_TOLERANCE = 0.2
 STALE_AFTER = timedelta(hours=24)
@@ -28,7 +29,8 @@ def event_time_signals(ticks: DataFrame) -> DataFrame:
     """Signals over the latest version of each quote in ``ts`` order, with the ``arrival_diff`` beside them."""
     by_arrival = arrival_order(ticks)
     arrived = with_signals(ticks, by_arrival).select(*ticks.columns, F.col("diff").alias("arrival_diff"))
-    return with_signals(newest_per_key(arrived, ["symbol", "ts"], ["seq"]), by_arrival.along(ticks, "ts"))
+    quotes = newest_per_key(arrived, ["symbol", "ts"], ["seq"])
+    return with_signals(quotes, by_arrival.along(quotes, "ts", sample_from=ticks))
 
 
 def despiked_signals(ticks: DataFrame, tolerance: float = SPIKE_TOLERANCE) -> DataFrame:
@@ -37,16 +39,17 @@ def despiked_signals(ticks: DataFrame, tolerance: float = SPIKE_TOLERANCE) -> Da
     A spike is not finite, or strays from the median of the five finite prices before it by more
     than ``tolerance`` times that median.
     """
-    order = arrival_order(ticks)
-    compared = with_previous_prices(ticks.withColumn("_finite", is_finite("price")), order.within("_finite"))
+    sifted = ticks.withColumn("spike", ~is_finite("price"))
+    spikes_apart = KeyedOrder.measure(sifted, ["symbol", "spike"], "seq")
     usual = median_of_five(*PREVIOUS)
     strays = is_warm() & (F.abs(F.col("price") - usual) > tolerance * F.abs(usual))
-    flagged = compared.select(*ticks.columns, (~F.col("_finite") | strays).alias("spike"))
-    signals = with_signals(flagged, order.within("spike"))
+    compared = with_previous_prices(sifted, spikes_apart)
+    flagged = compared.select(*ticks.columns, (F.col("spike") | strays).alias("spike"))
+    signals = with_signals(flagged, spikes_apart)
     return signals.select(*flagged.columns, F.when(~F.col("spike"), F.col("diff")).alias("diff"))
 
 
-def expiring_signals(ticks: DataFrame, stale_after: timedelta = STALE_AFTER) -> DataFrame:
+def expiring_signals(ticks: DataFrame, order: KeyedOrder, stale_after: timedelta = STALE_AFTER) -> DataFrame:
     """Signals against the mean of just the prices since the symbol's last long silence.
 
     Adds ``filled``, the number of such prices; ``expired``, whether this tick ends a silence; and
@@ -62,8 +65,7 @@ def expiring_signals(ticks: DataFrame, stale_after: timedelta = STALE_AFTER) ->
     since_silence = F.coalesce(*(F.when(silence, back) for back, silence in enumerate(silences)), price_count())
     remembered = [F.when(F.col("filled") > back, F.col(price)) for back, price in enumerate(PREVIOUS)]
     return (
-        arrival_order(ticks)
-        .with_neighbours(ticks, earlier_ticks, behind=HISTORY)
+        order.with_neighbours(ticks, earlier_ticks, behind=HISTORY)
         .withColumns({"filled": since_silence, "expired": F.coalesce(silences[0], F.lit(False))})
         .withColumn("mean", F.try_divide(price_sum(remembered), "filled"))
         .select(*ticks.columns, "filled", "expired", divide(F.col("price") - F.col("mean"), "mean").alias("diff"))

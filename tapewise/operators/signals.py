@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
+from tapewise.functions.evaluation import once
 from tapewise.functions.numeric import add_in_order, divide, is_finite, or_zero
 from tapewise.operators.ordering import KeyedOrder
 
@@ -22,9 +23,9 @@ def previous_columns(count: int) -> tuple[str, ...]:
 PREVIOUS = previous_columns(HISTORY)
 
 
-def arrival_order(ticks: DataFrame) -> KeyedOrder:
+def arrival_order(ticks: DataFrame, sample_from: DataFrame | None = None) -> KeyedOrder:
     """Each symbol's ticks in the order they arrived."""
-    return KeyedOrder.measure(ticks, ["symbol"], "seq")
+    return KeyedOrder.measure(ticks, ["symbol"], "seq", sample_from)
 
 
 def with_signals(ticks: DataFrame, order: KeyedOrder | None = None) -> DataFrame:
@@ -40,7 +41,7 @@ def with_previous_prices(ticks: DataFrame, order: KeyedOrder | None = None, coun
 
 def with_change(rows: DataFrame, prices: Sequence[str] = PREVIOUS, name: str = "diff") -> DataFrame:
     """Add the ``mean`` of the given price columns and, as ``name``, the price's change against it."""
-    return rows.withColumn("mean", moving_mean(prices)).withColumn(name, relative_change("price", "mean"))
+    return rows.withColumn("mean", moving_mean(prices)).withColumn(name, once(relative_change("price", "mean")))
 
 
 def previous_prices(window: WindowSpec, count: int = HISTORY) -> dict[str, Column]:

@@ -36,8 +36,7 @@ class Levels:
         """
         rows = rows.where(F.col(column).isNotNull())
         if self._inline is not None:
-            count_cuts = self._inline.cuts_up_to if inclusive else self._inline.cuts_below
-            return rows.withColumn(RANK, count_cuts(f"`{column}`"))
+            return self._inline.with_band(rows, RANK, f"`{column}`", inclusive)
 
         rows = materialize(rows)
         both = self._levels.withColumn("_is_level", F.lit(1)).union(rows.select(column, F.lit(0)))
@@ -49,16 +48,20 @@ class Levels:
 
 
 def with_nodes(holders: DataFrame, threshold: str, probes: DataFrame, value: str) -> tuple[DataFrame, DataFrame]:
-    """Copy both sides to the nodes on which a holder meets the probes below its threshold."""
+    """Copy both sides to the nodes on which a holder meets the probes below its threshold.
+
+    Ranks count from the top here, so a probe that stays under few thresholds has few copies.
+    """
     levels = Levels(holders, threshold)
+    high_bits = f"shiftright({levels.count} - `{RANK}`, _bit)"
 
     def at_nodes(rows: DataFrame, column: str, own_bit: int) -> DataFrame:
         return (
             levels.with_rank(rows, column)
             .withColumn("_bit", F.explode(F.expr(f"sequence(0, {max(levels.count, 1).bit_length() - 1})")))
-            .where(f"shiftright(`{RANK}`, _bit) & 1 = {own_bit}")
-            .select(*rows.columns, F.expr(f"shiftleft(shiftright(`{RANK}`, _bit) | 1, _bit)").alias(NODE))
+            .where(f"{high_bits} & 1 = {own_bit}")
+            .select(*rows.columns, F.expr(f"shiftleft({high_bits} | 1, _bit)").alias(NODE))
             .where(F.col(NODE) <= levels.count)
         )
 
-    return at_nodes(holders, threshold, own_bit=1), at_nodes(probes, value, own_bit=0)
+    return at_nodes(holders, threshold, own_bit=0), at_nodes(probes, value, own_bit=1)

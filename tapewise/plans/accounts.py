@@ -4,10 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tapewise.functions.numeric import reported
 from tapewise.jobs.settings import SettingsStore
+from tapewise.operators.loads import in_loads
 from tapewise.reports import accounts as reports
 from tapewise.sources.scratch import scratch_folder
 from tapewise.sources.tables import read_table, read_tables
-from tapewise.streaming.replay import in_loads
 
 
 def settings_upsert(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -40,17 +40,17 @@ fields AS (
     SELECT *, string_split(value, ',') AS parts,
            regexp_replace(parts[2], '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') AS price_text,
            regexp_replace(parts[3], '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') AS time_text,
-           regexp_extract(time_text, '^(\d{4})-(\d\d?)-(\d\d?) (\d\d?):(\d\d?):(\d\d?)(?:\.(\d{1,9}))?$',
-                          ['y', 'mo', 'd', 'h', 'mi', 's', 'fraction']) AS t
+           TRY_CAST(regexp_extract_all(time_text, '\d+') AS INT[]) AS t,
+           TRY_CAST(rpad(split_part(time_text, '.', 2), 6, '0') AS INT) AS micros
     FROM tick_lines),
 parsed AS (
     SELECT seq, received_at, value, parts[1] AS symbol,
            CASE WHEN regexp_full_match(price_text, '[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?|NaN|[+-]?Infinity')
                 THEN coalesce(TRY_CAST(price_text AS DOUBLE), IF(price_text LIKE '-%', '-inf', 'inf')::DOUBLE)
            END AS price,
-           TRY(CASE WHEN t.y::INT > 0 AND t.h::INT < 24 AND t.mi::INT < 60 AND t.s::INT < 60
-                    THEN make_timestamp(t.y::INT, t.mo::INT, t.d::INT, t.h::INT, t.mi::INT, t.s::INT)
-                         + to_microseconds(rpad(t.fraction, 6, '0')::INT) END) AS ts,
+           CASE WHEN regexp_full_match(time_text, '\d{4}-\d\d?-\d\d? \d\d?:\d\d?:\d\d?(\.\d{1,9})?')
+                     AND t[1] > 0 AND t[4] < 24 AND t[5] < 60 AND t[6] < 60
+                THEN TRY(make_timestamp(t[1], t[2], t[3], t[4], t[5], t[6])) + to_microseconds(micros) END AS ts,
            CASE WHEN value IS NULL THEN 'no_value' WHEN len(parts) < 3 THEN 'too_few_fields'
                 WHEN price IS NULL THEN 'bad_price' WHEN ts IS NULL THEN 'bad_time' END AS reason
     FROM fields),

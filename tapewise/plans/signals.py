@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from tapewise.functions.numeric import divide, number_class, reported
 from tapewise.operators.exponential import exponential_levels
-from tapewise.operators.shared_cursor import SLOTS, with_slot_contents, with_slots
+from tapewise.operators.shared_cursor import legacy_signals
 from tapewise.operators.signal_variants import despiked_signals, event_time_signals
-from tapewise.operators.signals import arrival_order, is_sell_side, price_count, side, with_change, with_signals
+from tapewise.operators.signals import is_sell_side, price_count, side, with_signals
 from tapewise.reports import signals as reports
 from tapewise.sources.tables import read_table
 
@@ -26,8 +26,7 @@ def tick_signals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def shared_cursor_signals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each tick's legacy signal, for checking archived decisions against what the shared cursor gave."""
-    ticks = read_table(spark, data_dir, "ticks")
-    signals = with_change(with_slot_contents(with_slots(ticks), arrival_order(ticks)), SLOTS)
+    signals = legacy_signals(read_table(spark, data_dir, "ticks"))
     return reported(signals, "seq", "symbol", "price", "slot", "diff", number_class("diff"), "ts")
 
 

@@ -21,6 +21,12 @@ def trading_backfill_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return reported(backfill(spark, data_dir, scratch_folder(spark, "backfill")).trades.read(), *TRADE_REPORT)
 
 
+def trading_backfill_as_coded(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Replay the archive with the legacy signals and the legacy matcher, to compare with what was booked then."""
+    book = backfill(spark, data_dir, scratch_folder(spark, "backfill"), legacy=True)
+    return reported(book.trades.read(), *TRADE_REPORT)
+
+
 def buy_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """A buy for every buy-side signal and account whose threshold it exceeds and whose funds exceed the price."""
     ticks, accounts = read_tables(spark, data_dir, "ticks", "user_settings")

@@ -1,21 +1,47 @@
 """The trading queries in DuckDB SQL."""
 
-from tapewise.plans.shared_sql import ACCOUNT_VERSIONS, ALL_TRADES, ARCHIVE_SIGNALS, BUYS, LOTS, SELLS, finite
+from tapewise.plans.shared_sql import (
+    ACCOUNT_VERSIONS,
+    ALL_TRADES,
+    ARCHIVE_SIGNALS,
+    BUYS,
+    LOTS,
+    SELLS,
+    finite,
+    shared_cursor_signals_of,
+)
+
+_LEGACY_BUYS = """
+buys AS (
+    SELECT *, floor(funds / price) AS quantity, quantity * funds AS cost
+    FROM signals JOIN user_settings ON buy < diff AND funds > price
+    WHERE NOT price < 0
+    QUALIFY uid > min(uid) OVER (PARTITION BY seq))"""
+
+
+def _legacy_sells(lots: str) -> str:
+    return f"""
+    sells AS (
+        SELECT *, paid * quantity AS cost
+        FROM signals JOIN {lots} ON name = symbol AND position_seq < seq AND sell > -diff
+        WHERE price < 0
+        QUALIFY row_number() OVER (PARTITION BY seq ORDER BY uid, position_seq, paid, quantity) > 1)"""
+
 
 TRADING_BACKFILL_JOB = f"WITH {ARCHIVE_SIGNALS}, {SELLS} {ALL_TRADES}"
 
+TRADING_BACKFILL_AS_CODED = f"""
+WITH signals AS {shared_cursor_signals_of("ticks")}, {_LEGACY_BUYS}, {LOTS},
+held AS (FROM lots UNION ALL SELECT uid, symbol, price, quantity, coalesce(sell, 0), seq FROM buys),
+{_legacy_sells("held")} {ALL_TRADES}"""
+
 BUY_TRANSACTIONS = f"""
 WITH {ARCHIVE_SIGNALS}, {BUYS}
 SELECT seq, uid, name, {finite("cost")}, 'buy' AS side, symbol, {finite("quantity")}, ts FROM buys"""
 
 BUY_TRANSACTIONS_AS_CODED = f"""
-WITH {ARCHIVE_SIGNALS},
-matches AS (
-    SELECT *, floor(funds / price) AS quantity, quantity * funds AS cost
-    FROM signals JOIN user_settings ON buy < diff AND funds > price
-    WHERE NOT price < 0
-    QUALIFY uid > min(uid) OVER (PARTITION BY seq))
-SELECT seq, uid, name, {finite("cost")}, 'buy' AS side, symbol, {finite("quantity")}, ts FROM matches"""
+WITH {ARCHIVE_SIGNALS}, {_LEGACY_BUYS}
+SELECT seq, uid, name, {finite("cost")}, 'buy' AS side, symbol, {finite("quantity")}, ts FROM buys"""
 
 BUY_POSITIONS = f"""
 WITH {ARCHIVE_SIGNALS}, {BUYS}
@@ -40,13 +66,8 @@ SELECT seq, uid, name, {finite("cost")}, 'sell' AS side, symbol, {finite("quanti
 FROM sells WHERE origin = 'stored'"""
 
 SELL_TRANSACTIONS_AS_CODED = f"""
-WITH {ARCHIVE_SIGNALS}, {LOTS},
-matches AS (
-    SELECT *, paid * quantity AS cost
-    FROM signals JOIN lots ON name = symbol AND position_seq < seq AND sell > -diff
-    WHERE price < 0
-    QUALIFY row_number() OVER (PARTITION BY seq ORDER BY uid, position_seq, paid, quantity) > 1)
-SELECT seq, uid, name, {finite("cost")}, 'sell' AS side, symbol, {finite("quantity")}, ts FROM matches"""
+WITH {ARCHIVE_SIGNALS}, {LOTS}, {_legacy_sells("lots")}
+SELECT seq, uid, name, {finite("cost")}, 'sell' AS side, symbol, {finite("quantity")}, ts FROM sells"""
 
 SELL_UNMATCHED = f"""
 WITH {ARCHIVE_SIGNALS}, {SELLS}

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tapewise.functions.numeric import finite_or_null, is_finite, or_zero, sum_finite
+from tapewise.operators.account_grid import can_buy
 from tapewise.operators.buying import match_buys
 from tapewise.operators.ordering import KeyedOrder
 from tapewise.operators.signals import is_sell_side, is_warm, with_signals
@@ -60,15 +61,18 @@ def threshold_sweep(ticks: DataFrame, accounts: DataFrame) -> DataFrame:
 
 
 def order_per_signal(ticks: DataFrame, accounts: DataFrame) -> DataFrame:
-    """The buyers, units and cost that each signal sets off. Buys without a finite cost count only as buyers."""
-    priced = is_finite("cost")
+    """The buyers, units and cost that each signal sets off. Buys without a finite cost count only as buyers.
+
+    Accounts with equal settings are matched as one, and buys are added up where they arise.
+    """
+    alike = accounts.where(can_buy()).groupBy("buy", "funds").agg(F.count("*").alias("buyers"))
     return (
-        match_buys(with_signals(ticks), accounts.select("buy", "funds"))
+        match_buys(with_signals(ticks), alike)
         .groupBy("seq", "symbol", "price")
         .agg(
-            F.count("*").alias("buyers"),
-            sum_finite("quantity", priced).alias("total_quantity"),
-            sum_finite("cost").alias("total_cost"),
+            F.sum("buyers").alias("buyers"),
+            sum_finite(F.col("quantity") * F.col("buyers"), where=is_finite("cost")).alias("total_quantity"),
+            sum_finite(F.col("cost") * F.col("buyers")).alias("total_cost"),
         )
     )
 

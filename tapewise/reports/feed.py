@@ -1,14 +1,10 @@
 """The quality and make-up of the live feed."""
 
-from datetime import timedelta
-
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tapewise.functions.times import day_of, longer_than, micros
-from tapewise.operators.parsing import line_order, parse_ticks
-
-LATE_AFTER = timedelta(minutes=10)
+from tapewise.functions.times import day_of, micros
+from tapewise.operators.parsing import is_late, line_order, parse_ticks
 
 # A symbol with this share of a day's lines is always reported as hot, and one under half of it never.
 HOT_SHARE = 0.005
@@ -17,10 +13,6 @@ HOT_SHARE = 0.005
 SKETCH_COUNTERS = 8192
 
 
-def is_late() -> Column:
-    return longer_than("ts", "received_at", LATE_AFTER)
-
-
 def feed_health(lines: DataFrame) -> DataFrame:
     """Per symbol and day of arrival, how many lines are repeated, out of order, late or dated ahead."""
     ticks = line_order(lines).with_running(parse_ticks(lines), latest_ts=("max", "ts"))

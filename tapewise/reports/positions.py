@@ -8,8 +8,8 @@ from tapewise.functions.times import day_of
 from tapewise.operators.buying import match_buys
 from tapewise.operators.calendar import Calendar
 from tapewise.operators.exits import with_later_exits
-from tapewise.operators.ordering import interleave
-from tapewise.operators.selling import can_sell, joint_order, unmatched_sells
+from tapewise.operators.ordering import KeyedOrder, interleave
+from tapewise.operators.selling import can_sell, unmatched_sells
 from tapewise.operators.signals import is_sell_side, with_signals
 from tapewise.operators.thresholds import NODE, with_nodes
 from tapewise.schemas import SIGNALS
@@ -32,11 +32,10 @@ def stop_losses(ticks: DataFrame, positions: DataFrame) -> DataFrame:
 
 def idle_drops(ticks: DataFrame, accounts: DataFrame, positions: DataFrame) -> DataFrame:
     """The sell-side signals that sell neither a stored position nor one opened by an earlier buy."""
-    order = joint_order(ticks, positions)
-    signals = with_signals(ticks, order).select(*SIGNALS.names)
+    signals = materialize(with_signals(ticks).select(*SIGNALS.names))
     opened = match_buys(signals, accounts.where(can_sell()).select("buy", "funds", "sell"))
     thresholds = opened.select("symbol", "seq", "sell").union(positions.select("name", "seq", "sell"))
-    return unmatched_sells(signals, thresholds, order)
+    return unmatched_sells(signals, thresholds)
 
 
 def replay_volume(ticks: DataFrame, accounts: DataFrame, positions: DataFrame) -> DataFrame:
@@ -45,8 +44,7 @@ def replay_volume(ticks: DataFrame, accounts: DataFrame, positions: DataFrame) -
     Sells are what multiplies, and none is formed: each drop reads off a running count of the
     positions that it would sell.
     """
-    order = joint_order(ticks, positions)
-    signals = materialize(with_signals(ticks, order).select("seq", "symbol", "price", "diff"))
+    signals = materialize(with_signals(ticks).select("seq", "symbol", "price", "diff"))
     alike = accounts.groupBy("buy", "funds", "sell").agg(F.count("*").alias("opened"))
     stored = positions.select(F.col("name").alias("symbol"), "seq", "sell", F.lit(1).alias("stored"))
     held = materialize(
@@ -58,7 +56,8 @@ def replay_volume(ticks: DataFrame, accounts: DataFrame, positions: DataFrame) -
 
     drops = signals.where(is_sell_side()).select("symbol", "seq", (-F.col("diff")).alias("drop"))
     holders, drops = with_nodes(held.where(can_sell()), "sell", drops, "drop")
-    events, per_node = interleave(drops, holders, "is_position"), order.within(NODE).then_by("is_position")
+    events = interleave(drops, holders, "is_position")
+    per_node = KeyedOrder.measure(events, ["symbol", NODE], "seq").then_by("is_position")
     counted = per_node.with_running(events, sell_stored=("sum", "stored"), sell_opened=("sum", "opened"))
     sells = counted.where(~F.col("is_position"))
     kinds = ["buy", "sell_stored", "sell_opened"]
@@ -97,12 +96,11 @@ def portfolio_values(ticks: DataFrame, positions: DataFrame) -> DataFrame:
 
 
 def _with_exits(ticks: DataFrame, positions: DataFrame, threshold: Column, move: Column) -> DataFrame:
-    order = joint_order(ticks, positions)
     exit_tick = F.struct(*(F.col(name).alias(f"exit_{name}") for name in ("seq", "price", "ts")))
-    drops = with_signals(ticks, order).where(is_sell_side())
+    drops = with_signals(ticks).where(is_sell_side())
     drops = drops.select("symbol", "seq", move.alias("move"), exit_tick.alias("exit"))
     holders = positions.withColumnRenamed("name", "symbol").withColumn("threshold", F.when(can_sell(), threshold))
-    return with_later_exits(holders, drops, order).select(
+    return with_later_exits(holders, drops, ["symbol"]).select(
         "uid", "symbol", F.col("seq").alias("position_seq"), "price", "quantity", "sell", "exits", "exit.*"
     )
 
@@ -112,8 +110,7 @@ def _prices_by_day(closes: DataFrame, calendar: Calendar) -> DataFrame:
     until = F.lead("since", default=len(calendar)).over(Window.partitionBy("symbol").orderBy("since"))
     stretch = F.struct("since", F.array_repeat("price", F.col("until") - F.col("since")).alias("prices"))
     return (
-        closes.where(F.col("price").isNotNull())
-        .withColumn("since", calendar.first_from("date"))
+        calendar.with_first_day(closes.where(F.col("price").isNotNull()), "since", "date")
         .withColumn("until", until)
         .groupBy("symbol")
         .agg(F.min("since").alias("first_priced"), F.sort_array(F.collect_list(stretch)).alias("stretches"))
@@ -126,8 +123,7 @@ def _holdings_by_day(positions: DataFrame, calendar: Calendar) -> DataFrame:
     history = Window.partitionBy("uid", "symbol").orderBy("since")
     amounts = {"held": F.lit(1), "units": F.col("quantity"), "paid": F.col("price") * F.col("quantity")}
     return (
-        positions.dropna(subset=["uid", "name", "ts"])
-        .withColumn("since", calendar.first_from("ts"))
+        calendar.with_first_day(positions.dropna(subset=["uid", "name", "ts"]), "since", "ts")
         .where(is_finite("price") & is_finite("quantity") & (F.col("since") < len(calendar)))
         .groupBy("uid", F.col("name").alias("symbol"), "since")
         .agg(*(F.sum(amount).alias(name) for name, amount in amounts.items()))

@@ -9,7 +9,7 @@ from tapewise.functions.bands import Bands
 from tapewise.functions.numeric import finite_or_null, is_finite
 from tapewise.functions.times import day_of
 from tapewise.operators.medians import exact_medians
-from tapewise.operators.shared_cursor import SLOTS, with_slot_contents, with_slots
+from tapewise.operators.shared_cursor import legacy_signals
 from tapewise.operators.signals import (
     HISTORY,
     STRONG_CHANGE,
@@ -55,9 +55,8 @@ def side_counts(ticks: DataFrame) -> DataFrame:
 
 def cursor_drift(ticks: DataFrame) -> DataFrame:
     """Per symbol, how often the legacy shared-cursor signal would have led to another decision."""
-    order = arrival_order(ticks)
-    slotted = materialize(with_slots(ticks.select("seq", "symbol", "price")).drop("number"))
-    both = with_change(with_slot_contents(with_signals(slotted, order), order), SLOTS, "legacy_diff")
+    legacy = legacy_signals(ticks.select("seq", "symbol", "price")).withColumnRenamed("diff", "legacy_diff")
+    both = with_signals(legacy, arrival_order(legacy, sample_from=ticks))
     rises, legacy_rises = (~F.isnan(diff) & (F.col(diff) > STRONG_CHANGE) for diff in ("diff", "legacy_diff"))
     return both.groupBy("symbol").agg(
         F.count("*").alias("tick_count"),
@@ -69,14 +68,15 @@ def cursor_drift(ticks: DataFrame) -> DataFrame:
 
 def window_sweep(ticks: DataFrame, sizes: Sequence[int] = WINDOW_SIZES) -> DataFrame:
     """Per symbol and length of the moving mean, how many strong signals it gives. All lengths share one pass."""
-    means = [
-        F.struct(F.lit(size).alias("n_prices"), F.when(is_warm(size), moving_mean(previous_columns(size))).alias("mean"))
-        for size in sizes
-    ]
+
+    def mean_over(size: int) -> Column:
+        mean = F.when(is_warm(size), moving_mean(previous_columns(size)))
+        return F.struct(F.lit(size).alias("n_prices"), mean.alias("mean"))
+
     diff = F.col("diff")
     return (
         with_previous_prices(ticks, count=max(sizes))
-        .select("symbol", "price", F.inline(F.array(means)))
+        .select("symbol", "price", F.inline(F.array(*map(mean_over, sizes))))
         .withColumn("diff", relative_change("price", "mean"))
         .withColumn("diff", finite_or_null(diff))
         .groupBy("symbol", "n_prices")
@@ -99,8 +99,8 @@ def forward_returns(ticks: DataFrame, horizons: Sequence[int] = HORIZONS) -> Dat
         return F.when(is_tradable(f"later{ahead}"), F.col(f"later{ahead}") / F.col("price") - 1).alias(str(ahead))
 
     surrounded = arrival_order(ticks).with_neighbours(ticks, surrounding_prices, HISTORY, max(horizons))
-    band = Bands.of(CHANGE_BANDS).cuts_up_to("diff").alias("band")
-    per_tick = with_change(surrounded).where(is_settled() & is_tradable()).select(band, *map(gain, horizons))
+    usable = with_change(surrounded).where(is_settled() & is_tradable())
+    per_tick = Bands.of(CHANGE_BANDS).with_band(usable, "band", "diff").select("band", *map(gain, horizons))
     stacked = ", ".join(f"{ahead}, `{ahead}`" for ahead in horizons)
     cases = materialize(per_tick).selectExpr("band", f"stack({len(horizons)}, {stacked}) AS (horizon, gain)")
 

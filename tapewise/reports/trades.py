@@ -117,8 +117,8 @@ def _side_totals(buy_cost: str, sell_cost: str) -> dict[str, Column]:
 def _market_ticks(trades: DataFrame, ticks: DataFrame) -> DataFrame:
     """An as-of join: the traded moments are sorted in among the ticks and take the last one before them."""
     moments = trades.select("symbol", "seq").dropna()
-    order = arrival_order(ticks.select("symbol", "seq").union(moments)).then_by("is_trade")
     quotes = ticks.where(is_finite("price")).select("symbol", "seq", "price", F.col("seq").alias("tick_seq"))
     events = interleave(quotes, moments.distinct(), "is_trade")
+    order = arrival_order(events, sample_from=ticks.select("symbol", "seq").union(moments)).then_by("is_trade")
     priced = order.with_running(events, tick_seq=("max", "tick_seq"), market_price=("last", "price"))
     return priced.where("is_trade").select("symbol", "seq", "tick_seq", "market_price")

@@ -7,6 +7,7 @@ from pyspark.sql import SparkSession
 SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
+    "spark.sql.codegen.cache.maxEntries": "1000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
@@ -29,10 +30,10 @@ class Setting:
 MIN_HOT_ROWS = Setting("spark.tapewise.minHotRows", 50_000)
 
 # A table is broadcast up to this measured size and shuffled beyond it.
-MAX_BROADCAST_BYTES = Setting("spark.tapewise.maxBroadcastBytes", 8 * 1024 * 1024)
+MAX_BROADCAST_BYTES = Setting("spark.tapewise.maxBroadcastBytes", 32 * 1024 * 1024)
 
 # Up to this many distinct thresholds are ranked inside the plan; more are ranked by a shuffle.
-MAX_INLINE_LEVELS = Setting("spark.tapewise.maxInlineLevels", 4096)
+MAX_INLINE_LEVELS = Setting("spark.tapewise.maxInlineLevels", 65_535)
 
 # A recorded table is replayed in loads of about this many rows, and in no fewer than two.
 REPLAY_LOAD_ROWS = Setting("spark.tapewise.replayLoadRows", 500_000_000)

@@ -5,9 +5,11 @@ needs a file system with atomic renames, as Spark's streaming checkpoints do. Ea
 writer at a time.
 """
 
+import csv
 import hashlib
 import logging
 import re
+import sys
 import uuid
 from collections.abc import Iterable, Sequence
 from functools import reduce
@@ -16,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tapewise.operators.versions import newest_per_key
+from tapewise.functions.versions import newest_per_key
 from tapewise.sources.folders import Folder
 from tapewise.sources.tables import empty_table
 
@@ -38,6 +40,11 @@ def load_for_text(text: str) -> str:
     return f"{readable}-{hashlib.sha256(text.encode()).hexdigest()[:16]}"
 
 
+def print_rows(rows: DataFrame) -> None:
+    """Print all rows as CSV, for a person to watch. They are fetched one partition at a time."""
+    csv.writer(sys.stdout, lineterminator="\n").writerows(rows.toLocalIterator())
+
+
 class AppendTable:
     """A Parquet table that grows by named loads, each stored once however often it is sent.
 

@@ -33,9 +33,12 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return made.path
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into scratch space, where they outlive the loss of an executor."""
-    spark = rows.sparkSession
+def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
+    """Compute ``rows`` once into scratch space, where they outlive the loss of an executor.
+
+    The result belongs to the session ``spark``, by default the rows' own.
+    """
+    spark = spark or rows.sparkSession
     path = f"{scratch_folder(spark, 'step')}/rows"
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)

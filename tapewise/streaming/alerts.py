@@ -6,14 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tapewise.functions.times import interval, longer_than, time_literal
+from tapewise.functions.versions import newest_per_key
+from tapewise.jobs.memory import REMEMBERED, PriceMemory
 from tapewise.operators.episodes import REVERSAL_SPAN, join_bursts, single_bursts, with_reversing_drop
-from tapewise.operators.signals import arrival_order, is_sell_side, is_strong
-from tapewise.operators.versions import newest_per_key
+from tapewise.operators.signals import is_sell_side, is_strong
 from tapewise.schemas import FLAG, LONG, NUMBER, TEXT, TIME, extended, struct
 from tapewise.sources.scratch import materialize
 from tapewise.streaming.clock import FeedClock
 from tapewise.streaming.job import FeedJob
-from tapewise.streaming.memory import REMEMBERED, PriceMemory
 
 SILENCE = timedelta(hours=2)
 
@@ -85,11 +85,8 @@ class SilenceJob(FeedJob):
     def process(self, ticks: DataFrame, batch: int) -> None:
         self.clock.record(ticks, batch)
         before, now = map(time_literal, self.clock.before_and_after(batch))
-        gaps = arrival_order(ticks).with_neighbours(
-            self.memory.remember(ticks, batch),
-            lambda window: {"resumed_at": F.lead("received_at").over(window)},
-            ahead=1,
-        )
+        lines, order = self.memory.with_history(ticks, batch)
+        gaps = order.with_neighbours(lines, lambda window: {"resumed_at": F.lead("received_at").over(window)}, ahead=1)
         raised = longer_than("received_at", F.coalesce("resumed_at", now), SILENCE)
         was_raised = F.col(REMEMBERED) & longer_than("received_at", before, SILENCE)
         changed = gaps.where(F.when(was_raised, F.col("resumed_at").isNotNull()).otherwise(raised))

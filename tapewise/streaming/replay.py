@@ -4,7 +4,6 @@ The rows are delivered in loads. The job is started anew for each, as a schedule
 resumes from its checkpoint.
 """
 
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -12,47 +11,40 @@ from pyspark.sql import functions as F
 
 from tapewise.functions.bands import Bands
 from tapewise.functions.times import micros, micros_sql
-from tapewise.session import REPLAY_LOAD_ROWS
+from tapewise.operators.loads import load_starts
 from tapewise.sources.feeds import folder_stream
 from tapewise.sources.folders import Folder
 from tapewise.sources.scratch import scratch_folder, scratch_scope
 from tapewise.streaming.job import StreamJob
 
 LOAD = "load"
-MIN_LOADS = 2
-SAMPLE_ROWS_PER_LOAD = 200
+
+# Small row groups let the tasks that parse a load share its files evenly.
+ROW_GROUP_BYTES = 2 * 1024 * 1024
 
 
 def replay(job: StreamJob, rows: DataFrame) -> DataFrame:
     """Stream the rows through the job in seq order and return its result."""
-    return _run(job, [rows.withColumn(LOAD, _load_cuts(rows, "seq").cuts_up_to("seq"))])
+    return _run(job, [_with_load(rows)])
 
 
 def replay_with_changes(job: StreamJob, lines: DataFrame, changes: DataFrame) -> DataFrame:
     """Stream lines and account edits through the job, each edit with the first load of lines that it affects."""
-    lines = lines.withColumn(LOAD, _load_cuts(lines, "seq").cuts_up_to("seq"))
+    lines = _with_load(lines)
     load_ends = sorted(end for _, end in lines.groupBy(LOAD).agg(F.max(micros("received_at"))).collect())
-    return _run(job, [lines, changes.withColumn(LOAD, Bands.of(load_ends[:-1]).cuts_below(micros_sql("changed_at")))])
-
-
-def in_loads(rows: DataFrame, column: str) -> list[DataFrame]:
-    """The rows as the loads of a batch job, in the order of a number column."""
-    cuts = _load_cuts(rows, column)
-    return [rows.where(cuts.cuts_up_to(f"`{column}`") == load) for load in range(len(cuts) + 1)]
+    changes = Bands.of(load_ends[:-1]).with_band(changes, LOAD, micros_sql("changed_at"), inclusive=False)
+    return _run(job, [lines, changes])
 
 
-def _load_cuts(rows: DataFrame, column: str) -> Bands:
-    total = rows.count()
-    loads = max(MIN_LOADS, math.ceil(total / REPLAY_LOAD_ROWS.get(rows.sparkSession)))
-    sample = rows.select(column).sample(min(1.0, loads * SAMPLE_ROWS_PER_LOAD / max(total, 1)), seed=0)
-    return Bands.evenly_filled(loads, sample.toArrow()[column].to_numpy())
+def _with_load(rows: DataFrame) -> DataFrame:
+    return Bands.of(load_starts(rows, "seq")).with_band(rows, LOAD, "seq")
 
 
 def _run(job: StreamJob, tables: Sequence[DataFrame]) -> DataFrame:
     with scratch_scope():
         recordings = [_Recording(table) for table in tables]
         for load in sorted({load for recording in recordings for load in recording.loads}):
-            job.start(*(recording.deliver(load) for recording in recordings)).awaitTermination()
+            job.run(*(recording.deliver(load) for recording in recordings))
     return job.result()
 
 
@@ -63,7 +55,7 @@ class _Recording:
         folder = Folder(table.sparkSession, scratch_folder(table.sparkSession, "replay"))
         self._pending, self._inbox = folder / "pending", (folder / "inbox").create()
         self._schema = table.drop(LOAD).schema
-        table.write.partitionBy(LOAD).parquet(self._pending.path)
+        table.write.option("parquet.block.size", ROW_GROUP_BYTES).partitionBy(LOAD).parquet(self._pending.path)
         self.loads = [int(name.removeprefix(f"{LOAD}=")) for name in self._pending.names() if name.startswith(LOAD)]
 
     def deliver(self, load: int) -> DataFrame:

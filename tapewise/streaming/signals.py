@@ -5,18 +5,15 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tapewise.functions.numeric import or_zero
 from tapewise.functions.times import longer_than
+from tapewise.jobs.memory import REMEMBERED, PriceMemory, SlotMemory
 from tapewise.operators.ordering import KeyedOrder
-from tapewise.operators.shared_cursor import SLOTS, with_slot_contents, with_slots
 from tapewise.operators.signal_variants import expiring_signals
-from tapewise.operators.signals import with_change
-from tapewise.operators.versions import newest_per_key
-from tapewise.schemas import FLAG, INT, LONG, NUMBER, SIGNALS, TEXT, TICKS, TIME, extended, struct
+from tapewise.schemas import FLAG, INT, SIGNALS, TICKS, TIME, extended
+from tapewise.sources.outputs import print_rows
 from tapewise.sources.scratch import materialize
 from tapewise.streaming.clock import FeedClock
 from tapewise.streaming.job import FeedJob
-from tapewise.streaming.memory import REMEMBERED, PriceMemory
 
 RETRY_WINDOW = timedelta(minutes=10)
 
@@ -24,17 +21,22 @@ RETRY_WINDOW = timedelta(minutes=10)
 class SignalJob(FeedJob):
     """Appends each tick's signal to ``signals``, or with ``console`` prints it instead."""
 
+    schema = SIGNALS
+    memory_type = PriceMemory
+
     def __init__(self, spark: SparkSession, output: str, console: bool = False):
         super().__init__(spark, output)
         self.console = console
-        self.memory = PriceMemory(spark, output)
-        self.signals = self.append_table("signals", SIGNALS)
+        self.memory = self.memory_type(spark, output)
+        self.signals = self.append_table("signals", self.schema)
+
+    def signals_of(self, ticks: DataFrame, batch: int) -> DataFrame:
+        return self.memory.signals(ticks, batch)
 
     def process(self, ticks: DataFrame, batch: int) -> None:
-        signals = self.memory.signals(ticks, batch)
+        signals = self.signals_of(ticks, batch).select(*self.schema.names)
         if self.console:
-            for signal in signals.select(*SIGNALS.names).orderBy("seq").toLocalIterator():
-                print(*signal, sep=",")
+            print_rows(signals.orderBy("seq"))
         else:
             self.signals.append(signals, batch)
 
@@ -42,31 +44,11 @@ class SignalJob(FeedJob):
         return self.signals.read()
 
 
-class SharedCursorJob(FeedJob):
-    """Appends the legacy signals, in which all symbols share one cursor over their price slots.
+class SharedCursorJob(SignalJob):
+    """Appends the legacy signals, in which all symbols share one cursor over their price slots."""
 
-    The table ``slots`` holds the last tick written to each slot with its number in the feed, and so
-    the cursor too.
-    """
-
-    def __init__(self, spark: SparkSession, output: str):
-        super().__init__(spark, output)
-        slot_schema = struct(symbol=TEXT, slot=INT, number=LONG, price=NUMBER)
-        self.slots = self.upsert_table("slots", slot_schema, ["symbol", "slot"])
-        self.signals = self.append_table("signals", extended(SIGNALS, slot=INT))
-
-    def process(self, ticks: DataFrame, batch: int) -> None:
-        earlier = self.slots.read(before=batch)
-        (ticks_before,) = earlier.agg(or_zero(F.max("number") + 1)).first()
-        slotted = materialize(with_slots(ticks.select(*TICKS.names), ticks_before))
-        self.slots.upsert(newest_per_key(slotted.select(*earlier.columns), self.slots.keys, ["number"]), batch)
-
-        order = KeyedOrder.measure(slotted, ["symbol"], "number")
-        history = with_slot_contents(slotted.unionByName(earlier, allowMissingColumns=True), order)
-        self.signals.append(with_change(history, SLOTS).where(F.col("number") >= ticks_before), batch)
-
-    def result(self) -> DataFrame:
-        return self.signals.read()
+    schema = extended(SIGNALS, slot=INT)
+    memory_type = SlotMemory
 
 
 class DeduplicatedSignalJob(SignalJob):
@@ -81,7 +63,7 @@ class DeduplicatedSignalJob(SignalJob):
         self.clock = FeedClock(spark, output)
         self.seen = self.append_table("seen", extended(TICKS, received_at=TIME))
 
-    def process(self, ticks: DataFrame, batch: int) -> None:
+    def signals_of(self, ticks: DataFrame, batch: int) -> DataFrame:
         ticks = self.seen.append(ticks, batch)
         self.clock.record(ticks, batch)
         first_batch, first_seq = self.clock.reach_back(batch, RETRY_WINDOW)
@@ -92,20 +74,14 @@ class DeduplicatedSignalJob(SignalJob):
             lines, lambda window: {"twin_received_at": F.lag("received_at").over(window)}, behind=1
         )
         is_original = F.col("twin_received_at").isNull() | longer_than("twin_received_at", "received_at", RETRY_WINDOW)
-        super().process(materialize(twins.where(F.col("is_new") & is_original).select(*ticks.columns)), batch)
+        originals = materialize(twins.where(F.col("is_new") & is_original).select(*ticks.columns))
+        return super().signals_of(originals, batch)
 
 
-class ExpiringSignalJob(FeedJob):
+class ExpiringSignalJob(SignalJob):
     """Appends signals that forget a symbol's prices after a silent day and average only those at hand."""
 
-    def __init__(self, spark: SparkSession, output: str):
-        super().__init__(spark, output)
-        self.memory = PriceMemory(spark, output)
-        self.signals = self.append_table("signals", extended(SIGNALS, filled=INT, expired=FLAG))
-
-    def process(self, ticks: DataFrame, batch: int) -> None:
-        history = self.memory.remember(ticks, batch)
-        self.signals.append(expiring_signals(history).where(~F.col(REMEMBERED)), batch)
+    schema = extended(SIGNALS, filled=INT, expired=FLAG)
 
-    def result(self) -> DataFrame:
-        return self.signals.read()
+    def signals_of(self, ticks: DataFrame, batch: int) -> DataFrame:
+        return expiring_signals(*self.memory.with_history(ticks, batch)).where(~F.col(REMEMBERED))

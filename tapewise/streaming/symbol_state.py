@@ -22,8 +22,11 @@ BATCHES_PER_SUMMARY = 32
 
 PRICES = ArrayType(NUMBER)
 SYMBOLS = struct(symbol=TEXT, line_count=LONG, last_seq=LONG, last_ts=TIME, last_prices=PRICES, next_mean=NUMBER)
+
+# Pandas cannot hold every year that the feed can, and turns NaN into null. So times pass through it
+# as microseconds, and prices leave it as text.
 STATE = struct(line_count=LONG, recent=ArrayType(struct(seq=LONG, micros=LONG, price=NUMBER)))
-UPDATES = struct(symbol=TEXT, line_count=LONG, last_seq=LONG, micros=LONG, last_prices=PRICES)
+UPDATES = struct(symbol=TEXT, line_count=LONG, last_seq=LONG, micros=LONG, last_prices=ArrayType(TEXT))
 
 
 class SymbolStateJob(StatefulJob):
@@ -34,14 +37,14 @@ class SymbolStateJob(StatefulJob):
         self.table = self.upsert_table("symbols", SYMBOLS, ["symbol"])
 
     def updates(self, lines: DataFrame) -> DataFrame:
-        # Times travel as microseconds, since pandas cannot hold every year that the feed can.
         ticks = parse_ticks(lines).select("symbol", "seq", micros("ts").alias("micros"), "price")
         next_mean = F.aggregate("last_prices", F.lit(0.0), lambda total, price: total + price) / HISTORY
         return (
             ticks.mapInArrow(_newest_lines, struct(symbol=TEXT, seq=LONG, micros=LONG, price=NUMBER, stands_for=LONG))
             .groupBy("symbol")
             .applyInPandasWithState(_update_symbol, UPDATES, STATE, "update", GroupStateTimeout.NoTimeout)
-            .withColumns({"last_ts": from_micros("micros"), "next_mean": next_mean})
+            .withColumns({"last_ts": from_micros("micros"), "last_prices": F.col("last_prices").cast(PRICES)})
+            .withColumn("next_mean", next_mean)
         )
 
 
@@ -66,4 +69,4 @@ def _update_symbol(key: tuple[str], frames: Iterator[pd.DataFrame], state: Group
         recent = sorted([*map(tuple, recent), *arrived], reverse=True)[:HISTORY]
     state.update((line_count, recent))
     seqs, times, prices = zip(*recent)
-    yield pd.DataFrame([(*key, line_count, seqs[0], times[0], list(prices))], columns=UPDATES.names)
+    yield pd.DataFrame([(*key, line_count, seqs[0], times[0], list(map(repr, prices)))], columns=UPDATES.names)

@@ -7,13 +7,12 @@ from pyspark.sql import functions as F
 
 from tapewise.functions.numeric import finite_or_null, is_finite, or_zero
 from tapewise.functions.times import interval, period_start, time_literal
+from tapewise.jobs.memory import PriceMemory
 from tapewise.operators.holdings import HOLDING, moves_holding, side_total
-from tapewise.operators.parsing import parse_ticks
+from tapewise.operators.parsing import is_late, parse_ticks
 from tapewise.operators.signals import is_sell_side
-from tapewise.reports.feed import is_late
 from tapewise.schemas import LONG, NUMBER, TEXT, TICKS, TIME, extended, struct
 from tapewise.streaming.job import FeedJob, StatefulJob
-from tapewise.streaming.memory import PriceMemory
 
 QUARTER_HOUR = timedelta(minutes=15)
 HOUR = timedelta(hours=1)
@@ -28,7 +27,9 @@ BARS = struct(
     line_count=LONG,
 )
 WINDOWS = struct(symbol=TEXT, window_start=TIME, buy_signals=LONG, sell_signals=LONG, max_diff=NUMBER)
-HOLDINGS = struct(uid=LONG, symbol=TEXT, trade_count=LONG, bought=NUMBER, sold=NUMBER, net_quantity=NUMBER, last_seq=LONG)
+HOLDINGS = struct(
+    uid=LONG, symbol=TEXT, trade_count=LONG, bought=NUMBER, sold=NUMBER, net_quantity=NUMBER, last_seq=LONG
+)
 
 
 class PriceBarJob(StatefulJob):

@@ -2,7 +2,8 @@
 
 import math
 from collections.abc import Iterable
-from pathlib import Path
+from contextlib import redirect_stdout
+from io import StringIO
 
 import duckdb
 import pyarrow as pa
@@ -13,37 +14,46 @@ from tapewise.schemas import INPUT_TABLES
 RELATIVE_TOLERANCE = 1e-9
 ABSOLUTE_TOLERANCE = 1e-12
 
+Rows = DataFrame | pa.Table | Iterable[tuple]
+
 
 def run_sql(sql: str, data_dir: str) -> pa.Table:
     """Run DuckDB SQL with the input tables of ``data_dir`` as views."""
     with duckdb.connect() as connection:
         for name in INPUT_TABLES:
-            path = Path(data_dir, f"{name}.parquet")
-            connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(name)
+            connection.read_parquet(f"{data_dir}/{name}.parquet").create_view(name)
         return pa.table(connection.sql(sql))
 
 
-def rows_of(result: DataFrame | pa.Table) -> list[tuple]:
+def plan_of(rows: DataFrame, mode: str = "formatted") -> str:
+    with redirect_stdout(StringIO()) as printed:
+        rows.explain(mode)
+    return printed.getvalue()
+
+
+def rows_of(result: Rows) -> list[tuple]:
     table = result.toArrow() if isinstance(result, DataFrame) else result
-    return list(zip(*(column.to_pylist() for column in table.columns)))
+    return list(zip(*(column.to_pylist() for column in table.columns)) if isinstance(table, pa.Table) else table)
 
 
-def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
-    actual, expected = result.toArrow(), run_sql(sql, data_dir)
-    assert actual.column_names == expected.column_names
-    assert [str(kind).split("<")[0] for kind in actual.schema.types] == [
-        str(kind).split("<")[0] for kind in expected.schema.types
-    ]
-    assert_same_rows(rows_of(actual), rows_of(expected))
+def assert_matches_sql(result: DataFrame | pa.Table, sql: str, data_dir: str) -> None:
+    """The result has the statement's column names, types and rows."""
+    actual, expected = result.toArrow() if isinstance(result, DataFrame) else result, run_sql(sql, data_dir)
+    with duckdb.connect() as connection:
+        got, wanted = connection.from_arrow(actual), connection.from_arrow(expected)
+        assert list(zip(got.columns, got.types)) == list(zip(wanted.columns, wanted.types))
+        got.create_view("got")
+        wanted.create_view("wanted")
+        surplus = pa.table(connection.sql("FROM got EXCEPT ALL FROM wanted"))
+        missing = pa.table(connection.sql("FROM wanted EXCEPT ALL FROM got"))
+    assert_same_rows(surplus, missing)
 
 
-def assert_same_rows(actual: DataFrame | Iterable[tuple], expected: DataFrame | Iterable[tuple]) -> None:
-    actual, expected = (
-        sorted(rows_of(rows) if isinstance(rows, DataFrame) else rows, key=_sort_key) for rows in (actual, expected)
-    )
+def assert_same_rows(actual: Rows, expected: Rows) -> None:
+    actual, expected = (sorted(rows_of(rows), key=_sort_key) for rows in (actual, expected))
     for got, wanted in zip(actual, expected):
         assert _is_close(got, wanted), f"got {got}, expected {wanted} ({len(actual)} and {len(expected)} rows)"
-    assert len(actual) == len(expected), f"got {len(actual)} rows, expected {len(expected)}"
+    assert len(actual) == len(expected), f"unmatched rows: {actual[len(expected) :][:3]}, {expected[len(actual) :][:3]}"
 
 
 def _sort_key(row: tuple) -> tuple:
