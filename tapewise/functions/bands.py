@@ -1,4 +1,7 @@
-"""Place values between sorted cut points, by a binary search that stays in Spark's generated code."""
+"""Place values between sorted cut points, by a binary search that stays in Spark's generated code.
+
+Values are given as SQL text, which builds a large expression in one call to the JVM.
+"""
 
 from collections.abc import Iterable
 
@@ -12,7 +15,8 @@ from tapewise.functions.evaluation import once
 class Bands:
     """Ascending cut points in Spark's order, NaN last. ``n`` cuts make bands 0 to ``n``.
 
-    A cut is one number or a record of several, given as one array per field.
+    A cut has one or more numbers, given as one array per field, and is compared field by field.
+    All fields but the last are whole numbers.
     """
 
     def __init__(self, *fields: np.ndarray):
@@ -26,19 +30,28 @@ class Bands:
     def __len__(self) -> int:
         return len(self.fields[0])
 
-    def with_band(self, rows: DataFrame, name: str, value: str, inclusive: bool = True) -> DataFrame:
-        """Add how many cuts are below ``value``, which is SQL text, or at most it if ``inclusive``. Null gives 0.
+    def with_band(self, rows: DataFrame, name: str, *value: str, inclusive: bool = True) -> DataFrame:
+        """Add how many cuts are below the value, or at most it if ``inclusive``. A null value gives 0.
 
-        Each step of the search is a column that holds one level of the search tree as an array.
+        Each step of the search is a column that looks into one level of the search tree.
         """
-        test = "<=" if inclusive else "<"
-        steps, passed = [f"{value} AS _sought"], "0"
+        sought = [f"_sought{field}" for field in range(len(value))]
+        steps, passed = [f"{sql} AS {alias}" for sql, alias in zip(value, sought)], "0"
         for bit in reversed(range(len(self).bit_length())):
-            level = array_sql(*(field[2**bit - 1 :: 2 ** (bit + 1)] for field in self.fields))
-            steps.append(f"2 * {passed} + IF(get({level}, {passed}) {test} _sought, 1, 0) AS _passed{bit}")
+            level = Bands(*(field[2**bit - 1 :: 2 ** (bit + 1)] for field in self.fields))
+            passes = level.passed_sql(passed, *sought, inclusive=inclusive)
+            steps.append(f"shiftleft({passed}, 1) | IF({passes}, 1, 0) AS _passed{bit}")
             passed = f"_passed{bit}"
         return rows.selectExpr("*", *steps).select(*rows.columns, once(F.expr(passed)).alias(name))
 
+    def passed_sql(self, index: str, *value: str, inclusive: bool = True) -> str:
+        """SQL text for whether one cut is below the value, or at most it; null if no cut has that index."""
+        *leading, last = (f"get({_array_sql(field)}, {index})" for field in self.fields)
+        passed = f"{last} {'<=' if inclusive else '<'} {value[-1]}"
+        for cut, sought in reversed(list(zip(leading, value))):
+            passed = f"{cut} + IF({passed}, 0L, 1L) <= {sought}"
+        return passed
+
 
 def even_cuts(sample: np.ndarray, bands: int) -> list[float]:
     """The distinct sampled values that divide the sample into about equally filled bands."""
@@ -46,10 +59,7 @@ def even_cuts(sample: np.ndarray, bands: int) -> list[float]:
     return np.unique(np.sort(sample)[places]).tolist()
 
 
-def array_sql(*fields: np.ndarray) -> str:
-    """SQL text for a constant array of numbers, or of records with one number from each field."""
-    if len(fields) > 1:
-        return f"arrays_zip({', '.join(map(array_sql, fields))})"
-    (numbers,) = fields
+def _array_sql(numbers: np.ndarray) -> str:
+    """One text literal parses far faster than many numbers, and the optimizer folds it into a constant array."""
     data_type = "BIGINT" if numbers.dtype.kind == "i" else "DOUBLE"
     return f"CAST(split('{','.join(map(repr, numbers.tolist()))}', ',') AS ARRAY<{data_type}>)"

@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType
 
 from tapewise.functions.times import day_of
-from tapewise.schemas import DAY, LONG, TEXT, TRADES, extended, struct
+from tapewise.schemas import DAY, LONG, TEXT, TRADES, struct
 from tapewise.sources.outputs import AppendTable
+from tapewise.sources.tables import write_parquet
 
 # A sketch has 2 ** SKETCH_BITS registers, for a standard error under 1%.
 SKETCH_BITS = 14
@@ -15,9 +16,8 @@ SUMMARIES = struct(symbol=TEXT, day=DAY, trade_count=LONG, sketch=BinaryType())
 
 
 def write_deduplicated(trades: DataFrame, output: str) -> DataFrame:
-    """Write each distinct trade once, with the number of ``copies`` it had, and return the written table."""
-    distinct = trades.groupBy(*TRADES.names).agg(F.count("*").alias("copies"))
-    return AppendTable(trades.sparkSession, output, extended(TRADES, copies=LONG)).append(distinct, "cleaned")
+    """Write each distinct trade once, with the number of ``copies`` it had, to a new table and return it."""
+    return write_parquet(trades.groupBy(*TRADES.names).agg(F.count("*").alias("copies")), output)
 
 
 class TraderSummaries:

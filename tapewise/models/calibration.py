@@ -72,7 +72,7 @@ def _clip_in_passes(values: DataFrame, tail_rows: float) -> DataFrame:
 
 def _cells(values: DataFrame, tail_rows: float) -> DataFrame:
     """One cell for each of a symbol's roughly ``tail_rows`` lowest and highest values, and one for all others."""
-    sample = values.sample(min(1.0, SAMPLES_PER_TAIL / tail_rows), seed=0)
+    sample = values.sample(fraction=min(1.0, SAMPLES_PER_TAIL / tail_rows), seed=0)
     ordered = F.sort_array(F.collect_list("diff"))
     bulks = sample.groupBy("symbol").agg(
         F.try_element_at(ordered, F.lit(SAMPLES_PER_TAIL)).alias("bulk_from"),

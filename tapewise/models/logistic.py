@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tapewise.functions.numeric import add_in_order
 from tapewise.functions.times import time_literal
 from tapewise.sources.scratch import materialize
+from tapewise.sources.tables import write_parquet
 
 # By default models learn from the ticks dated before this moment and are judged on the others.
 TRAINING_END = datetime(2024, 5, 1)
@@ -61,8 +62,7 @@ class ModelFolder:
         return LogisticRegressionModel.load(f"{self.path}/model")
 
     def save_scores(self, scores: DataFrame) -> DataFrame:
-        scores.write.parquet(f"{self.path}/scores")
-        return self.spark.read.schema(scores.schema).parquet(f"{self.path}/scores")
+        return write_parquet(scores, f"{self.path}/scores")
 
     def save_quality(self, measures: Mapping[str, float | None]) -> None:
         log.info("held-out quality of %s: %s", self.path, measures)

@@ -12,8 +12,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tapewise.operators.signals import HISTORY, PREVIOUS, is_tradable, is_warm, moving_mean, with_previous_prices
-from tapewise.schemas import LONG, NUMBER, TEXT, extended, struct
-from tapewise.sources.outputs import AppendTable
+from tapewise.schemas import NUMBER, struct
+from tapewise.sources.tables import write_parquet
 
 # An example's prices all lie within this share of their mean, which keeps misprints out.
 MAX_SPREAD = 0.1
@@ -23,7 +23,6 @@ MIN_EXAMPLES = 30
 RIDGE = 1e-4
 
 FIT = dict.fromkeys([*(f"w{back}" for back in range(1, HISTORY + 1)), "rmse", "equal_rmse"], NUMBER)
-WEIGHTS = extended(struct(symbol=TEXT, examples=LONG), **FIT)
 
 
 def fit_weights(ticks: DataFrame) -> DataFrame:
@@ -47,8 +46,8 @@ def fit_weights(ticks: DataFrame) -> DataFrame:
 
 
 def write_weights(ticks: DataFrame, output: str) -> DataFrame:
-    """Fit the weights, write them to a table and return it."""
-    return AppendTable(ticks.sparkSession, output, WEIGHTS).append(fit_weights(ticks), "fitted")
+    """Fit the weights, write them to a new table and return it."""
+    return write_parquet(fit_weights(ticks), output)
 
 
 def _solve(products: pd.Series, examples: pd.Series) -> pd.DataFrame:

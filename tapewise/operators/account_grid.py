@@ -118,8 +118,8 @@ def _grid_lines(value: Column) -> Column:
 
 def _periods(versions: DataFrame, count: int) -> Bands:
     """Cut time into periods about as long as a typical version holds, so that each is listed about twice."""
-    sample = versions.sample(min(1.0, PERIOD_SAMPLE_ROWS / max(count, 1)), seed=0).selectExpr(VALID_FROM, VALID_TO)
-    starts, ends = (bounds.to_numpy() for bounds in sample.toArrow().columns)
+    sample = versions.sample(fraction=min(1.0, PERIOD_SAMPLE_ROWS / max(count, 1)), seed=0)
+    starts, ends = (bounds.to_numpy() for bounds in sample.selectExpr(VALID_FROM, VALID_TO).toArrow().columns)
     moments = np.unique([starts, ends])
     spanned = np.sum(np.searchsorted(moments, ends) - np.searchsorted(moments, starts))
     return Bands.of(even_cuts(moments, min(MAX_PERIODS, len(moments) * len(starts) // max(spanned, 1))))

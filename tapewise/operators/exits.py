@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tapewise.functions.numeric import or_zero
+from tapewise.operators.joins import prefilter
 from tapewise.operators.ordering import KeyedOrder, interleave
 from tapewise.operators.thresholds import NODE, with_nodes
 from tapewise.sources.scratch import materialize
@@ -20,7 +21,8 @@ def with_later_exits(holders: DataFrame, ticks: DataFrame, keys: Sequence[str])
     holder_keys = [*keys, "seq", "threshold"]
     distinct = holders.select(*holder_keys).dropna(subset=list(keys)).distinct()
     holder_nodes, tick_nodes = with_nodes(distinct, "threshold", ticks, "move")
-    events = materialize(interleave(tick_nodes.select(*keys, NODE, "seq", "exit"), holder_nodes, "is_holder"))
+    tick_nodes = prefilter(tick_nodes.select(*keys, NODE, "seq", "exit"), holder_nodes, [*keys, NODE])
+    events = materialize(interleave(tick_nodes, holder_nodes, "is_holder"))
 
     latest_first = KeyedOrder.measure(events, [*keys, NODE], "seq").then_by("is_holder").reversed()
     scanned = latest_first.with_running(events, exits=("sum", (~F.col("is_holder")).cast("int")), exit=("last", "exit"))

@@ -12,7 +12,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tapewise.functions.bands import Bands, array_sql
+from tapewise.functions.bands import Bands
 from tapewise.functions.times import micros_sql
 from tapewise.session import MIN_HOT_ROWS, shuffle_partitions
 
@@ -61,7 +61,7 @@ class HotKeys:
         is_time = dict(rows.dtypes)[column] == "timestamp_ntz"
         place_sql = micros_sql(column) if is_time else f"double(`{column}`)"
         fraction = min(1.0, SAMPLE_ROWS_PER_SHARE / share, MAX_SAMPLE_ROWS / total)
-        sample = rows.select(*keys, column).sample(fraction, seed=0).selectExpr(hash_sql, place_sql).toArrow()
+        sample = rows.select(*keys, column).sample(fraction=fraction, seed=0).selectExpr(hash_sql, place_sql).toArrow()
         places = _places_of_frequent_keys(*(values.to_numpy() for values in sample.columns), share * fraction)
         return cls(hash_sql, place_sql, places, math.ceil(share * fraction / PIECES_PER_SHARE), share)
 
@@ -73,7 +73,7 @@ class HotKeys:
 
     def with_piece(self, rows: DataFrame) -> DataFrame:
         """Add the number of each row's piece. It ascends along a hot key and is constant in any other."""
-        return Bands(*self._cuts(self.places_per_piece)).with_band(rows, PIECE, self._position_sql)
+        return self._cuts(self.places_per_piece).with_band(rows, PIECE, self.hash_sql, self.place_sql)
 
     def with_overlap(self, rows: DataFrame, before: int, after: int) -> DataFrame:
         """Put the measured rows in pieces, each with ``BORROWED`` copies of at least so many rows around it.
@@ -81,31 +81,29 @@ class HotKeys:
         Sampled rows are real ones, so the stretch from the n-th sampled place before a cut holds n
         rows or more. Copying that stretch costs a few percent more rows and saves a second pass.
         """
-        length, position = max(self.places_per_piece, before, after), self._position_sql
-        cuts, first, last = Bands(*self._cuts(length)), "_home", "_home"
+        length, position = max(self.places_per_piece, before, after), (self.hash_sql, self.place_sql)
+        cuts, first, last = self._cuts(length), "_home", "_home"
         if cuts and before:
-            last += f" + IF(get({array_sql(*self._cuts(length, -before))}, _home) <= {position}, 1, 0)"
+            near_end = self._cuts(length, -before).passed_sql("_home", *position)
+            last = f"IF({near_end}, _home + 1, _home)"
         if cuts and after:
-            first += f" - IF(get({array_sql(*self._cuts(length, after - 1))}, _home - 1) >= {position}, 1, 0)"
+            far_from_start = self._cuts(length, after - 1).passed_sql("_home - 1", *position, inclusive=False)
+            first = f"IF(NOT ({far_from_start}), _home - 1, _home)"
         return (
-            cuts.with_band(rows, "_home", position)
+            cuts.with_band(rows, "_home", *position)
             .withColumn(PIECE, F.expr(f"explode(sequence({first}, {last}))"))
             .select(*rows.columns, PIECE, F.expr(f"{PIECE} <> _home AS {BORROWED}"))
         )
 
-    @property
-    def _position_sql(self) -> str:
-        return f"named_struct('0', {self.hash_sql}, '1', {self.place_sql})"
-
-    def _cuts(self, length: int, shift: int = 0) -> tuple[np.ndarray, np.ndarray]:
-        """Where pieces of at least ``length`` sampled places meet, moved by ``shift`` places: hashes and places."""
+    def _cuts(self, length: int, shift: int = 0) -> Bands:
+        """Where pieces of at least ``length`` sampled places meet, moved by ``shift`` such places."""
         hashes, cuts = [], []
         for key, places in self.places.items():
             pieces = len(places) // length
             for piece in range(1, pieces):
                 hashes.append(key)
                 cuts.append(places[piece * len(places) // pieces + shift])
-        return np.array(hashes), np.array(cuts)
+        return Bands(np.array(hashes), np.array(cuts))
 
 
 def _places_of_frequent_keys(hashes: np.ndarray, places: np.ndarray, limit: float) -> dict[int, np.ndarray]:

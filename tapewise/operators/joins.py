@@ -29,6 +29,12 @@ def fits_broadcast(rows: DataFrame, at_most: float = math.inf) -> bool:
     return at_most <= limit or rows.agg(byte_size(rows)).first()[0] <= limit
 
 
+def prefilter(rows: DataFrame, partners: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Drop the rows whose keys no partner has, if those keys fit a broadcast. Otherwise all rows stay."""
+    known = partners.select(*keys).distinct()
+    return rows.join(F.broadcast(known), list(keys), "left_semi") if fits_broadcast(known) else rows
+
+
 def balanced_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Join on ``keys``, spreading the work by the size of the output rather than of the input.
 
@@ -38,10 +44,10 @@ def balanced_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> Dat
     keys, partitions = list(keys), shuffle_partitions(left.sparkSession)
     if fits_broadcast(right):
         return _broadcast_join(left, right, keys, partitions)
-    left = materialize(left)
+    left = materialize(prefilter(left, right, keys))
     if fits_broadcast(left):
         return _broadcast_join(right, left, keys, partitions)
-    return _tiled_join(left, right, keys, partitions)
+    return _tiled_join(left, materialize(right), keys, partitions)
 
 
 def _broadcast_join(large: DataFrame, small: DataFrame, keys: list[str], partitions: int) -> DataFrame:
@@ -51,15 +57,20 @@ def _broadcast_join(large: DataFrame, small: DataFrame, keys: list[str], partiti
 
 
 def _tiled_join(left: DataFrame, right: DataFrame, keys: list[str], partitions: int) -> DataFrame:
-    """Each row of a heavy key takes one part of its own side and meets every part of the other."""
+    """Each row of a heavy key takes one part of its own side and meets every part of the other.
+
+    The part follows from where the row is stored, so copies of a row spread out and a retried task agrees.
+    """
+    storage_place = F.hash("_metadata.file_name", "_metadata.row_index")
     tiles = F.broadcast(_plan_tiles(left, right, keys))
     tile_keys = [*keys, "_left", "_right"]
 
     def in_tiles(rows: DataFrame, own: str, other: str) -> DataFrame:
         own_parts, other_parts = (F.coalesce(f"{side}_parts", F.lit(1)) for side in (own, other))
         return (
-            rows.join(tiles, F.xxhash64(*keys) == F.col("_key"), "left")
-            .withColumn(own, F.pmod(F.hash(*rows.columns), own_parts))
+            rows.withColumn(own, storage_place)
+            .join(tiles, F.xxhash64(*keys) == F.col("_key"), "left")
+            .withColumn(own, F.pmod(own, own_parts))
             .select(*rows.columns, own, F.explode(F.sequence(F.lit(0), other_parts - 1)).alias(other))
             .repartition(partitions, *tile_keys)
         )

@@ -93,6 +93,7 @@ def _offers(signals: DataFrame, cohorts: DataFrame) -> DataFrame:
         {"selling": F.lit(True), "buy": -F.nanvl("sell", unlimited), "funds": unlimited}
     )
     tests = buying.unionByName(selling).select("cohort", "sell", "highest_buy", "selling", "buy", "funds")
+    # A NaN threshold sells even on a drop to -Infinity, which no ``buy`` can lie below.
     bounded = signals.withColumns({"drop": -F.col("diff"), "diff": F.greatest("diff", F.lit(-sys.float_info.max))})
     sells = F.col("selling") & (F.col("sell") > F.col("drop"))
     on_own_side = F.when(is_sell_side(), sells).otherwise(~F.col("selling"))
@@ -119,17 +120,22 @@ class _CohortLedgers:
     def __init__(self, members: pa.StructArray):
         self.uid, self.buy, self.cash = (np.array(members.field(name)) for name in ("uid", "buy", "funds"))
         self.units = np.zeros(len(members))
+        self._most_cash = self.cash.max()
+        self._no_trades = self.uid[:0], self.units[:0], self.cash[:0]
 
     def meet(self, price: float, diff: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Trade on a tick. Returns the uid, quantity and remaining cash of each member who trades."""
         if diff < 0:
             (who,) = self.units.nonzero()
             bought = -self.units[who]
+        elif self._most_cash <= price:
+            return self._no_trades
         else:
             # Tested the other way round, so that NaN passes.
             (who,) = (~((diff <= self.buy) | (self.cash <= price))).nonzero()
             bought = np.floor(self.cash[who] / price)
         self.cash[who] -= bought * price
+        self._most_cash = self.cash.max()
         self.units[who] = 0 if diff < 0 else self.units[who] + bought
         return self.uid[who], np.abs(bought), self.cash[who]
 

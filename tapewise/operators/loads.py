@@ -17,7 +17,7 @@ def load_starts(rows: DataFrame, column: str) -> list[int]:
     """The values of a whole-number column at which the second and all later loads begin."""
     total = rows.count()
     loads = max(MIN_LOADS, math.ceil(total / REPLAY_LOAD_ROWS.get(rows.sparkSession)))
-    sample = rows.select(column).sample(min(1.0, loads * SAMPLE_ROWS_PER_LOAD / max(total, 1)), seed=0)
+    sample = rows.select(column).sample(fraction=min(1.0, loads * SAMPLE_ROWS_PER_LOAD / max(total, 1)), seed=0)
     return even_cuts(sample.toArrow()[column].to_numpy(), loads)
 
 

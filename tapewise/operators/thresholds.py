@@ -36,7 +36,7 @@ class Levels:
         """
         rows = rows.where(F.col(column).isNotNull())
         if self._inline is not None:
-            return self._inline.with_band(rows, RANK, f"`{column}`", inclusive)
+            return self._inline.with_band(rows, RANK, f"`{column}`", inclusive=inclusive)
 
         rows = materialize(rows)
         both = self._levels.withColumn("_is_level", F.lit(1)).union(rows.select(column, F.lit(0)))

@@ -24,7 +24,7 @@ def walk_forward_threshold_tuning(spark: SparkSession, data_dir: str) -> DataFra
 
 def moving_mean_weights_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per symbol, the weights of the five previous prices that predict the next one better than equal fifths."""
-    return write_weights(read_table(spark, data_dir, "ticks"), scratch_folder(spark, "weights"))
+    return write_weights(read_table(spark, data_dir, "ticks"), f"{scratch_folder(spark, 'fit')}/weights")
 
 
 def symbol_behaviour_clusters(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,7 +13,7 @@ from tapewise.sources.tables import read_table, read_tables
 
 def trade_log_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rewrite the trade log without the copies that retried inserts left, and return it."""
-    cleaned = write_deduplicated(read_table(spark, data_dir, "trade_log"), scratch_folder(spark, "trades"))
+    cleaned = write_deduplicated(read_table(spark, data_dir, "trade_log"), f"{scratch_folder(spark, 'cleaned')}/trades")
     return reported(cleaned, *TRADE_REPORT, "copies")
 
 

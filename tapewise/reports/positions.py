@@ -8,6 +8,7 @@ from tapewise.functions.times import day_of
 from tapewise.operators.buying import match_buys
 from tapewise.operators.calendar import Calendar
 from tapewise.operators.exits import with_later_exits
+from tapewise.operators.joins import prefilter
 from tapewise.operators.ordering import KeyedOrder, interleave
 from tapewise.operators.selling import can_sell, unmatched_sells
 from tapewise.operators.signals import is_sell_side, with_signals
@@ -56,7 +57,7 @@ def replay_volume(ticks: DataFrame, accounts: DataFrame, positions: DataFrame) -
 
     drops = signals.where(is_sell_side()).select("symbol", "seq", (-F.col("diff")).alias("drop"))
     holders, drops = with_nodes(held.where(can_sell()), "sell", drops, "drop")
-    events = interleave(drops, holders, "is_position")
+    events = materialize(interleave(prefilter(drops, holders, ["symbol", NODE]), holders, "is_position"))
     per_node = KeyedOrder.measure(events, ["symbol", NODE], "seq").then_by("is_position")
     counted = per_node.with_running(events, sell_stored=("sum", "stored"), sell_opened=("sum", "opened"))
     sells = counted.where(~F.col("is_position"))

@@ -4,13 +4,21 @@ from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
 
-SESSION_DEFAULTS = {
+STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
-    "spark.sql.session.timeZone": "UTC",
     "spark.sql.codegen.cache.maxEntries": "1000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# These apply unless the caller or spark-submit sets them. Streaming state never expires, so it is kept on disk.
+DEFAULT_SETTINGS = {
+    "spark.sql.session.timeZone": "UTC",
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 @dataclass(frozen=True)
 class Setting:
@@ -45,5 +53,8 @@ def shuffle_partitions(spark: SparkSession) -> int:
 
 def build_session(name: str, master: str | None = None, conf: dict[str, str] | None = None) -> SparkSession:
     """A session for the library's jobs. Without ``master`` the one given to ``spark-submit`` applies."""
-    builder = SparkSession.builder.appName(name).config(map={**SESSION_DEFAULTS, **(conf or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    builder = SparkSession.builder.appName(name).config(map={**STARTUP_SETTINGS, **(conf or {})})
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    for key in DEFAULT_SETTINGS.keys() - spark.conf.getAll.keys():
+        spark.conf.set(key, DEFAULT_SETTINGS[key])
+    return spark

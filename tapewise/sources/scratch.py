@@ -9,6 +9,7 @@ from contextvars import ContextVar
 from pyspark.sql import DataFrame, SparkSession
 
 from tapewise.sources.folders import Folder
+from tapewise.sources.tables import write_parquet
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
@@ -38,10 +39,7 @@ def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame
 
     The result belongs to the session ``spark``, by default the rows' own.
     """
-    spark = spark or rows.sparkSession
-    path = f"{scratch_folder(spark, 'step')}/rows"
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return write_parquet(rows, f"{scratch_folder(rows.sparkSession, 'step')}/rows", spark)
 
 
 def _shared_root(spark: SparkSession) -> str:

@@ -1,4 +1,4 @@
-"""Parquet input tables, checked against their declared schemas."""
+"""Parquet tables. Inputs are checked against their declared schemas."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -46,6 +46,12 @@ def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
     return [read_table(spark, data_dir, name) for name in names]
 
 
+def write_parquet(rows: DataFrame, path: str, spark: SparkSession | None = None) -> DataFrame:
+    """Write the rows to a new folder and return them as stored, in ``spark`` or else their own session."""
+    rows.write.parquet(path)
+    return (spark or rows.sparkSession).read.schema(rows.schema).parquet(path)
+
+
 def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
     """No rows, in a form that the optimizer prunes from unions and joins."""
     return spark.range(1).select(*(F.lit(None).cast(f.dataType).alias(f.name) for f in schema)).limit(0)

@@ -2,9 +2,11 @@
 
 import re
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from tapewise.operators.hot_keys import MAX_SHARES, PIECES_PER_SHARE, HotKeys
 from tapewise.operators.joins import balanced_join
 from tapewise.plans import accounts, signals, trading
 from tests.compare import plan_of
@@ -25,6 +27,10 @@ def steps(plan: str, name: str) -> int:
     return len(re.findall(rf"^\(\d+\) {name}\b", plan, re.MULTILINE))
 
 
+def largest_method(rows) -> int:
+    return max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", plan_of(rows, "codegen"))))
+
+
 def test_signals_take_one_scan_and_one_shuffle_with_or_without_hot_symbols(any_spark, awkward_dir):
     plan = plan_of(signals.tick_signals(any_spark, awkward_dir))
     assert [steps(plan, name) for name in ("Scan", "Exchange", "Sort", "Window")] == [1, 1, 1, 1]
@@ -41,14 +47,20 @@ def test_matching_joins_on_keys_and_stays_in_compilable_code(spark, sample_dir,
     session.conf.set("spark.sql.adaptive.enabled", False)
     result = query(session, sample_dir)
     assert not re.search("CartesianProduct|NestedLoop|EvalPython|lambdafunction", plan_of(result))
-    assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", plan_of(result, "codegen")))) < MAX_METHOD_BYTES
+    assert largest_method(result) < MAX_METHOD_BYTES
+
+
+def test_the_most_cuts_that_hot_keys_can_have_are_constants_in_compilable_code(spark):
+    places = dict.fromkeys(range(PIECES_PER_SHARE), np.arange(5.0 * MAX_SHARES))
+    hot = HotKeys("xxhash64(key)", "double(seq)", places, places_per_piece=5)
+    padded = hot.with_overlap(spark.range(9).selectExpr("string(id) AS key", "id AS seq"), 5, 5)
+    assert "split(" not in plan_of(padded)
+    assert largest_method(padded) < MAX_METHOD_BYTES
 
 
-def test_the_pairs_of_one_heavy_key_are_spread_over_the_tasks(large_scale_spark):
-    left, right = (
-        large_scale_spark.range(3000).selectExpr("IF(id % 3 = 0, 0, id) AS key", f"id AS {side}") for side in "ab"
-    )
-    per_task = balanced_join(left, right, ["key"]).groupBy(F.spark_partition_id()).count()
+def test_the_pairs_of_a_much_repeated_row_are_spread_over_the_tasks(large_scale_spark):
+    rows = large_scale_spark.range(3000).selectExpr("IF(id % 3 = 0, 0, id) AS key")
+    per_task = balanced_join(rows, rows, ["key"]).groupBy(F.spark_partition_id()).count()
     largest, total = per_task.agg(F.max("count"), F.sum("count")).first()
     assert total == 1000 * 1000 + 2000
     assert largest < total / 4
