@@ -26,6 +26,9 @@ BUY_CANDIDATES = (0.01, 0.02, 0.03, 0.05, 0.1)
 # A threshold of 0 holds until the end of the day.
 SELL_CANDIDATES = (0.0, 0.0001, 0.001, 0.01)
 
+# Positions that agree in these columns close together.
+MOMENT = ["symbol", "day", "seq"]
+
 
 def tune_thresholds(
     ticks: DataFrame,
@@ -39,12 +42,17 @@ def tune_thresholds(
     Of pairs with equal ``past_earnings`` the one with the higher thresholds wins.
     """
     funded = accounts.where(is_tradable("funds")).select("uid", "funds")
-    closed = materialize(_closed_purchases(ticks, positions, min(buys), sells))
+    held = positions.dropna(subset=["uid", "name", "ts"]).withColumns({"symbol": F.col("name"), "day": day_of("ts")})
+    closed = materialize(_closed_purchases(ticks, held.select(*MOMENT).distinct(), min(buys), sells))
     pairs = {f"pair{number}": pair for number, pair in enumerate(product(buys, range(len(sells))))}
 
     returns = _affordable_returns(closed.where("NOT is_position"), funded, Calendar.of(ticks, day_of("ts")), pairs)
     gains = [(F.col(f"exit{sell}") - F.col("price")) * F.col("quantity") for sell in range(len(sells))]
-    stored = closed.where("is_position").groupBy("uid", "day").agg(F.array(*map(sum_finite, gains)).alias("gains"))
+    stored = (
+        held.join(closed.where("is_position").drop("price"), MOMENT)
+        .groupBy("uid", "day")
+        .agg(F.array(*map(sum_finite, gains)).alias("gains"))
+    )
     earnings = {name: F.col("funds") * F.col(name) + or_zero(F.col("gains")[sell]) for name, (_, sell) in pairs.items()}
     days = balanced_join(funded, returns, ["funds"]).join(stored, ["uid", "day"], "left").withColumns(earnings)
 
@@ -65,16 +73,12 @@ def tune_thresholds(
     )
 
 
-def _closed_purchases(ticks: DataFrame, positions: DataFrame, lowest_buy: float, sells: Sequence[float]) -> DataFrame:
-    """The rises and the stored positions, each with its exit price ``exit<n>`` under the n-th sell threshold."""
+def _closed_purchases(ticks: DataFrame, moments: DataFrame, lowest_buy: float, sells: Sequence[float]) -> DataFrame:
+    """The rises and the positions' ``moments``, each with its exit price ``exit<n>`` under the n-th sell threshold."""
     signals = with_signals(ticks).where(is_tradable())
     is_rise = is_settled() & (F.col("diff") > lowest_buy)
-    held = positions.dropna(subset=["uid", "name", "ts"]).withColumnRenamed("name", "symbol")
-    events = interleave(
-        signals.select("symbol", "seq", "price", day_of("ts").alias("day"), "diff", is_rise.alias("is_rise")),
-        held.select("symbol", "seq", "price", day_of("ts").alias("day"), "uid", "quantity"),
-        "is_position",
-    ).transform(materialize)
+    quotes = signals.withColumn("day", day_of("ts")).select(*MOMENT, "price", "diff", is_rise.alias("is_rise"))
+    events = materialize(interleave(quotes, moments, "is_position"))
 
     exits = {
         f"exit{number}": ("last", F.when(is_sell_side() & (F.col("diff") > -sell), F.col("price")))

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tapewise.functions.bands import Bands, even_cuts
 from tapewise.functions.numeric import finite_or_null
 from tapewise.functions.times import micros_sql
-from tapewise.operators.joins import balanced_join, byte_size, fits_broadcast
+from tapewise.operators.joins import byte_size, fits_broadcast, join_to_large
 
 # Shares of the accounts at which the grid lines lie.
 GRID_SHARES = [0.0] + [2.0**-power for power in range(16, 0, -1)]
@@ -82,20 +82,20 @@ class AccountGrid:
         for axis in self._axes:
             self._listed = axis.enlist(self._listed)
         cells = math.prod(len(axis.lines) + 1 for axis in self._axes)
-        self._fits_broadcast = fits_broadcast(self._listed, at_most=size * cells)
+        self.is_broadcast = fits_broadcast(self._listed, at_most=size * cells)
 
     def matches(self, signals: DataFrame) -> DataFrame:
         """One row per signal, of any side, and account that passes both tests. Nulls never match."""
         placed = self._placed(signals.where(self._may_match))
-        if self._fits_broadcast:
+        if self.is_broadcast:
             met = placed.join(F.broadcast(self._listed), self._keys)
         else:
-            met = balanced_join(placed, self._listed, self._keys)
+            met = join_to_large(placed, self._listed, self._keys)
         return met.where(self._passes).drop(*self._keys)
 
     def unmatched(self, signals: DataFrame) -> DataFrame:
         """The signals that no account matches."""
-        if not self._fits_broadcast:
+        if not self.is_broadcast:
             return signals.join(self.matches(signals).select("seq").distinct(), "seq", "left_anti")
         same_cell = [F.col(f"signal.{key}") == F.col(f"account.{key}") for key in self._keys]
         placed, listed = self._placed(signals).alias("signal"), F.broadcast(self._listed.alias("account"))

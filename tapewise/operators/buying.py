@@ -4,8 +4,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tapewise.functions.numeric import divide, or_zero, round_down
-from tapewise.operators.account_grid import AccountGrid
+from tapewise.operators.account_grid import AccountGrid, can_buy
+from tapewise.operators.ordering import KeyedOrder
 from tapewise.operators.signals import is_sell_side
+from tapewise.sources.scratch import materialize
 
 
 def match_buys(signals: DataFrame, accounts: DataFrame, as_of: str | None = None) -> DataFrame:
@@ -19,8 +21,10 @@ def match_buys(signals: DataFrame, accounts: DataFrame, as_of: str | None = None
 
 def unmatched_buys(signals: DataFrame, accounts: DataFrame) -> DataFrame:
     """The buy-side signals on which no account buys."""
-    richest = accounts.groupBy("buy").agg(F.max("funds").alias("funds"))
-    return AccountGrid(richest).unmatched(signals.where(~is_sell_side()))
+    grid = AccountGrid(accounts.select("buy", "funds"))
+    if not grid.is_broadcast:
+        grid = AccountGrid(_keenest(accounts))
+    return grid.unmatched(signals.where(~is_sell_side()))
 
 
 def match_buys_legacy(signals: DataFrame, accounts: DataFrame) -> DataFrame:
@@ -49,6 +53,13 @@ def opened_positions(buys: DataFrame) -> DataFrame:
     return buys.select("uid", name, "price", "quantity", "ts", sell, "seq")
 
 
+def _keenest(accounts: DataFrame) -> DataFrame:
+    """The settings with more funds than any at a lower threshold. If anybody buys, one of these does."""
+    richest = materialize(accounts.where(can_buy()).groupBy("buy").agg(F.max("funds").alias("funds")))
+    compared = KeyedOrder.measure(richest, [], "buy").with_running(richest, inclusive=False, rival=("max", "funds"))
+    return materialize(compared.where("rival IS NULL OR funds > rival").drop("rival"))
+
+
 def _with_purchase(matches: DataFrame) -> DataFrame:
     """Add the whole units that the funds pay for, infinite at a price of zero, and their cost."""
     bought = matches.withColumn("quantity", round_down(divide("funds", "price")))

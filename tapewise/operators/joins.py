@@ -31,7 +31,7 @@ def fits_broadcast(rows: DataFrame, at_most: float = math.inf) -> bool:
 
 def prefilter(rows: DataFrame, partners: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Drop the rows whose keys no partner has, if those keys fit a broadcast. Otherwise all rows stay."""
-    known = partners.select(*keys).distinct()
+    known = materialize(partners.select(*keys).distinct())
     return rows.join(F.broadcast(known), list(keys), "left_semi") if fits_broadcast(known) else rows
 
 
@@ -41,22 +41,24 @@ def balanced_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> Dat
     A side that is measured to be small is broadcast. If neither is, the pairs of each heavy key are
     cut into tiles. ``right`` is read more than once.
     """
-    keys, partitions = list(keys), shuffle_partitions(left.sparkSession)
-    if fits_broadcast(right):
-        return _broadcast_join(left, right, keys, partitions)
+    return _broadcast_join(left, right, list(keys)) if fits_broadcast(right) else join_to_large(left, right, keys)
+
+
+def join_to_large(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """``balanced_join`` for a ``right`` that is known to be too large for a broadcast."""
     left = materialize(prefilter(left, right, keys))
     if fits_broadcast(left):
-        return _broadcast_join(right, left, keys, partitions)
-    return _tiled_join(left, materialize(right), keys, partitions)
+        return _broadcast_join(right, left, list(keys))
+    return _tiled_join(left, materialize(right), list(keys))
 
 
-def _broadcast_join(large: DataFrame, small: DataFrame, keys: list[str], partitions: int) -> DataFrame:
+def _broadcast_join(large: DataFrame, small: DataFrame, keys: list[str]) -> DataFrame:
     """The rows that have a partner are dealt out evenly first, since a few of them may have most partners."""
     matched = large.join(F.broadcast(small.select(*keys)), keys, "left_semi")
-    return matched.repartition(partitions).join(F.broadcast(small), keys)
+    return matched.repartition(shuffle_partitions(large.sparkSession)).join(F.broadcast(small), keys)
 
 
-def _tiled_join(left: DataFrame, right: DataFrame, keys: list[str], partitions: int) -> DataFrame:
+def _tiled_join(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
     """Each row of a heavy key takes one part of its own side and meets every part of the other.
 
     The part follows from where the row is stored, so copies of a row spread out and a retried task agrees.
@@ -72,7 +74,7 @@ def _tiled_join(left: DataFrame, right: DataFrame, keys: list[str], partitions:
             .join(tiles, F.xxhash64(*keys) == F.col("_key"), "left")
             .withColumn(own, F.pmod(own, own_parts))
             .select(*rows.columns, own, F.explode(F.sequence(F.lit(0), other_parts - 1)).alias(other))
-            .repartition(partitions, *tile_keys)
+            .repartition(shuffle_partitions(rows.sparkSession), *tile_keys)
         )
 
     pairs = in_tiles(left, "_left", "_right").join(in_tiles(right, "_right", "_left").hint("merge"), tile_keys)

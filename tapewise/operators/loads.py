@@ -1,6 +1,5 @@
 """Divide a recorded table into the consecutive loads in which it is replayed."""
 
-import math
 from itertools import pairwise
 
 from pyspark.sql import DataFrame
@@ -13,12 +12,17 @@ MIN_LOADS = 2
 SAMPLE_ROWS_PER_LOAD = 200
 
 
+def load_rows(rows: DataFrame) -> int:
+    """About how many of the rows make one load."""
+    return max(1, min(REPLAY_LOAD_ROWS.get(rows.sparkSession), rows.count() // MIN_LOADS))
+
+
 def load_starts(rows: DataFrame, column: str) -> list[int]:
     """The values of a whole-number column at which the second and all later loads begin."""
-    total = rows.count()
-    loads = max(MIN_LOADS, math.ceil(total / REPLAY_LOAD_ROWS.get(rows.sparkSession)))
-    sample = rows.select(column).sample(fraction=min(1.0, loads * SAMPLE_ROWS_PER_LOAD / max(total, 1)), seed=0)
-    return even_cuts(sample.toArrow()[column].to_numpy(), loads)
+    size = load_rows(rows)
+    sampled_per_load = min(size, SAMPLE_ROWS_PER_LOAD)
+    sample = rows.select(column).sample(fraction=sampled_per_load / size, seed=0).toArrow()[column].to_numpy()
+    return even_cuts(sample, max(MIN_LOADS, round(len(sample) / sampled_per_load)))
 
 
 def in_loads(rows: DataFrame, column: str) -> list[DataFrame]:

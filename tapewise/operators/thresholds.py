@@ -20,14 +20,17 @@ RANK = "rank"
 
 
 class Levels:
-    """The distinct non-null values of a threshold column."""
+    """The distinct non-null values of a threshold column: in the plan if they are few, else in a table."""
 
     def __init__(self, rows: DataFrame, column: str):
-        self._levels = rows.select(F.col(column).alias("_number")).where("_number IS NOT NULL").distinct()
+        levels = rows.select(F.col(column).alias("_number")).where("_number IS NOT NULL").distinct()
         limit = MAX_INLINE_LEVELS.get(rows.sparkSession)
-        some = self._levels.take(limit + 1)
-        self._inline = Bands.of(level for (level,) in some) if len(some) <= limit else None
-        self.count = len(some) if len(some) <= limit else self._levels.count()
+        some = levels.take(limit + 1)
+        if len(some) <= limit:
+            self._levels, self.count = Bands.of(level for (level,) in some), len(some)
+        else:
+            self._levels = materialize(levels)
+            self.count = self._levels.count()
 
     def with_rank(self, rows: DataFrame, column: str, inclusive: bool = True) -> DataFrame:
         """Add the ``rank``: how many levels are below the row's number, or at most it if ``inclusive``.
@@ -35,8 +38,8 @@ class Levels:
         Rows whose number is null are left out.
         """
         rows = rows.where(F.col(column).isNotNull())
-        if self._inline is not None:
-            return self._inline.with_band(rows, RANK, f"`{column}`", inclusive=inclusive)
+        if isinstance(self._levels, Bands):
+            return self._levels.with_band(rows, RANK, f"`{column}`", inclusive=inclusive)
 
         rows = materialize(rows)
         both = self._levels.withColumn("_is_level", F.lit(1)).union(rows.select(column, F.lit(0)))

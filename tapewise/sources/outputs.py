@@ -23,6 +23,7 @@ from tapewise.sources.folders import Folder
 from tapewise.sources.tables import empty_table
 
 LOAD_PREFIX = "load="
+LOADS_PER_PACK = 16
 
 log = logging.getLogger(__name__)
 
@@ -91,6 +92,43 @@ class AppendTable:
         return f"{self.folder.path}/{LOAD_PREFIX}{load_name(load)}"
 
 
+class HistoryTable(AppendTable):
+    """An append table that a stream reads back in every batch, so a read must not open a folder per batch.
+
+    Every 16 numbered loads are stored once more as a hidden pack, every 16 packs likewise, and so on.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: StructType, loads_per_pack: int = LOADS_PER_PACK):
+        super().__init__(spark, path, schema)
+        self._packs, self._loads_per_pack = AppendTable(spark, f"{path}/_packs", schema), loads_per_pack
+        self._known_to_writer: set[str] = set()
+
+    def loads(self) -> list[str]:
+        """The table's one writer lists the folder only once."""
+        return sorted(self._known_to_writer) or super().loads()
+
+    def append(self, rows: DataFrame, load: int | str) -> DataFrame:
+        stored, size = super().append(rows, load), self._loads_per_pack
+        self._known_to_writer = {*self.loads(), str(load)}
+        while isinstance(load, int) and (load + 1) % size == 0:
+            members = range(load + 1 - size, load + 1)
+            if set(map(str, members)) <= self._known_to_writer:
+                self._packs.append(self.read(members), f"{members.start}-{members.stop}")
+            size *= self._loads_per_pack
+        return stored
+
+    def read(self, loads: Iterable[int | str] | None = None) -> DataFrame:
+        unpacked, packs = set(map(str, self.loads() if loads is None else loads)), []
+        spans = {pack: range(*map(int, pack.split("-"))) for pack in self._packs.loads()}
+        for pack in sorted(spans, key=lambda name: -len(spans[name])):
+            members = set(map(str, spans[pack]))
+            if members <= unpacked:
+                unpacked -= members
+                packs.append(pack)
+        rows = super().read(sorted(unpacked))
+        return rows.union(self._packs.read(packs)) if packs else rows
+
+
 class UpsertTable:
     """A Parquet table with one current row per non-null key, changed in versions 0, 1, 2 ...
 

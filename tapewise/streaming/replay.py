@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from tapewise.functions.bands import Bands
 from tapewise.functions.times import micros, micros_sql
-from tapewise.operators.loads import load_starts
+from tapewise.operators.loads import load_rows, load_starts
+from tapewise.session import shuffle_partitions
 from tapewise.sources.feeds import folder_stream
 from tapewise.sources.folders import Folder
 from tapewise.sources.scratch import scratch_folder, scratch_scope
@@ -19,8 +20,8 @@ from tapewise.streaming.job import StreamJob
 
 LOAD = "load"
 
-# Small row groups let the tasks that parse a load share its files evenly.
-ROW_GROUP_BYTES = 2 * 1024 * 1024
+# A load is written as one file per task that will read it, unless those files would be smaller than this.
+MIN_FILE_ROWS = 20_000
 
 
 def replay(job: StreamJob, rows: DataFrame) -> DataFrame:
@@ -55,7 +56,8 @@ class _Recording:
         folder = Folder(table.sparkSession, scratch_folder(table.sparkSession, "replay"))
         self._pending, self._inbox = folder / "pending", (folder / "inbox").create()
         self._schema = table.drop(LOAD).schema
-        table.write.option("parquet.block.size", ROW_GROUP_BYTES).partitionBy(LOAD).parquet(self._pending.path)
+        file_rows = max(MIN_FILE_ROWS, load_rows(table) // shuffle_partitions(table.sparkSession))
+        table.write.option("maxRecordsPerFile", file_rows).partitionBy(LOAD).parquet(self._pending.path)
         self.loads = [int(name.removeprefix(f"{LOAD}=")) for name in self._pending.names() if name.startswith(LOAD)]
 
     def deliver(self, load: int) -> DataFrame:

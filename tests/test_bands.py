@@ -19,7 +19,7 @@ NUMBERS = st.sampled_from([0.0, -0.0, 1.0, inf, -inf, nan]) | st.floats()
 
 def bands_of(spark, cuts, values, data_type=NUMBER, inclusive=True) -> list[int]:
     rows = frame(spark, struct(value=data_type), zip(values))
-    return [band for _, band in rows_of(Bands.of(cuts).with_band(rows, "band", "value", inclusive))]
+    return [band for _, band in rows_of(Bands.of(cuts).with_band(rows, "band", "value", inclusive=inclusive))]
 
 
 @given(cuts=st.lists(NUMBERS, max_size=20), others=st.lists(NUMBERS), inclusive=st.booleans())

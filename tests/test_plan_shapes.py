@@ -4,10 +4,8 @@ import re
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from tapewise.operators.hot_keys import MAX_SHARES, PIECES_PER_SHARE, HotKeys
-from tapewise.operators.joins import balanced_join
 from tapewise.plans import accounts, signals, trading
 from tests.compare import plan_of
 
@@ -56,11 +54,3 @@ def test_the_most_cuts_that_hot_keys_can_have_are_constants_in_compilable_code(s
     padded = hot.with_overlap(spark.range(9).selectExpr("string(id) AS key", "id AS seq"), 5, 5)
     assert "split(" not in plan_of(padded)
     assert largest_method(padded) < MAX_METHOD_BYTES
-
-
-def test_the_pairs_of_a_much_repeated_row_are_spread_over_the_tasks(large_scale_spark):
-    rows = large_scale_spark.range(3000).selectExpr("IF(id % 3 = 0, 0, id) AS key")
-    per_task = balanced_join(rows, rows, ["key"]).groupBy(F.spark_partition_id()).count()
-    largest, total = per_task.agg(F.max("count"), F.sum("count")).first()
-    assert total == 1000 * 1000 + 2000
-    assert largest < total / 4

@@ -9,7 +9,7 @@ from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from tapewise.schemas import CUSTOMERS, LONG, struct
-from tapewise.sources.outputs import AppendTable, UpsertTable, load_for_text
+from tapewise.sources.outputs import AppendTable, HistoryTable, UpsertTable, load_for_text
 from tapewise.sources.scratch import CHECKPOINT_DIR, scratch_folder, scratch_scope
 from tapewise.sources.tables import SchemaMismatch, conform
 from tests.compare import assert_same_rows
@@ -62,6 +62,19 @@ def test_a_load_name_cannot_leave_the_table(spark, tmp_path, name):
     assert not table.has(load_for_text(name))
 
 
+def test_a_long_history_is_read_from_few_folders(spark, tmp_path):
+    table = HistoryTable(spark, str(tmp_path), PAIRS, loads_per_pack=3)
+    table.append(frame(spark, PAIRS, [(-1, 0)]), "first")
+    for load in [*range(13), 8]:
+        table.append(frame(spark, PAIRS, [(load, 0)]), load)
+    everything = [(seq, 0) for seq in range(-1, 13)]
+    assert_same_rows(table.read(), everything)
+    assert_same_rows(spark.read.parquet(str(tmp_path)).drop("load"), everything)
+    assert_same_rows(table.read(range(2, 7)), everything[3:8])
+    folders = {Path(file).parent.name for file in table.read().inputFiles()}
+    assert folders == {"load=first", "load=0-9", "load=9-12", "load=12"}
+
+
 def test_every_version_of_an_upsert_table_stays_readable(spark, tmp_path):
     table, random, states = UpsertTable(spark, str(tmp_path), PAIRS, ["seq"]), Random(0), [{}]
     for version in range(10):
