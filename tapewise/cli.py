@@ -9,6 +9,8 @@ from tapewise.commands import COMMANDS
 from tapewise.plans.catalog import QUERIES
 from tapewise.session import build_session
 
+MAX_LISTED_CHOICES = 10
+
 
 def main(argv: Sequence[str] | None = None) -> None:
     arguments = vars(build_parser().parse_args(argv))
@@ -39,6 +41,8 @@ def build_parser() -> ArgumentParser:
 def _add_argument(parser: ArgumentParser, parameter: inspect.Parameter) -> None:
     """Keyword-only parameters become options. ``Annotated`` metadata lists the values that one may take."""
     settings = {"choices": choices for choices in getattr(parameter.annotation, "__metadata__", ())}
+    if len(settings.get("choices", ())) > MAX_LISTED_CHOICES:
+        settings["metavar"] = parameter.name
     if parameter.annotation is bool:
         settings["action"] = "store_true"
     elif parameter.annotation is int:

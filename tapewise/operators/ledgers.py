@@ -7,9 +7,9 @@ ticks on which no member of a cohort can trade are taken out. Only the rest is w
 
 import math
 import sys
-from itertools import chain
+from dataclasses import dataclass
+from itertools import islice
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -19,7 +19,7 @@ from tapewise.functions.times import day_of
 from tapewise.operators.account_grid import AccountGrid, can_buy
 from tapewise.operators.hot_keys import PIECE
 from tapewise.operators.ordering import KeyedOrder
-from tapewise.operators.scanning import Batches, scan_groups
+from tapewise.operators.scanning import Batches
 from tapewise.operators.selling import can_sell
 from tapewise.operators.signals import arrival_order, is_sell_side, is_tradable, with_signals
 from tapewise.schemas import DAY, LONG, NUMBER, TEXT, struct
@@ -30,8 +30,8 @@ COHORT_SIZE = 1024
 # A purchase leaves less than the price, give or take a rounding error under this share of the funds.
 ROUNDING_SLACK = 2.0**-50
 
-# Trades are handed back to Spark after this many ticks, which bounds a batch at so many per member.
-TICKS_PER_OUTPUT = 512
+# Trades are handed back to Spark after this many steps, which bounds a batch at so many per member.
+STEPS_AT_ONCE = 512
 
 STEP = dict(seq=LONG, symbol=TEXT, day=DAY, price=NUMBER, diff=NUMBER)
 LEDGER_TRADES = struct(**STEP, uid=LONG, quantity=NUMBER, cash_after=NUMBER)
@@ -58,7 +58,12 @@ def _run_ledgers(signals: DataFrame, accounts: DataFrame, order: KeyedOrder) ->
     offers = _offers(signals.where(is_tradable()).select(*STEP), cohorts)
     steps = materialize(_without_idle_ticks(offers, order).select("cohort", *STEP))
     openings = steps.select(*ledger_keys).distinct().join(cohorts.select("cohort", "members"), "cohort")
-    return scan_groups(steps.unionByName(openings, allowMissingColumns=True), ledger_keys, "seq", _trade, LEDGER_TRADES)
+    return (
+        steps.unionByName(openings, allowMissingColumns=True)
+        .repartition(*ledger_keys)
+        .sortWithinPartitions(*ledger_keys, F.asc_nulls_first("seq"))
+        .mapInArrow(_trade, LEDGER_TRADES)
+    )
 
 
 def _cohorts(accounts: DataFrame) -> DataFrame:
@@ -75,7 +80,7 @@ def _cohorts(accounts: DataFrame) -> DataFrame:
             F.min("buy").alias("lowest_buy"),
             F.max("buy").alias("highest_buy"),
             F.max("funds").alias("most_funds"),
-            F.collect_list(F.struct("uid", "buy", "funds")).alias("members"),
+            F.collect_list(F.struct("uid", "buy", F.col("funds").alias("cash"))).alias("members"),
         )
         .drop("_octave", "_shard")
     )
@@ -114,39 +119,47 @@ def _without_idle_ticks(offers: DataFrame, order: KeyedOrder) -> DataFrame:
     return order.hot.with_piece(offers).withColumn("_idle", sold_out | too_dear).where("_idle IS NOT TRUE")
 
 
-class _CohortLedgers:
-    """The cash and units of a cohort's members, moved together by one tick at a time."""
-
-    def __init__(self, members: pa.StructArray):
-        self.uid, self.buy, self.cash = (np.array(members.field(name)) for name in ("uid", "buy", "funds"))
-        self.units = np.zeros(len(members))
-        self._most_cash = self.cash.max()
-        self._no_trades = self.uid[:0], self.units[:0], self.cash[:0]
+@dataclass(slots=True)
+class _Ledger:
+    uid: int
+    buy: float
+    cash: float
+    units: float = 0.0
 
-    def meet(self, price: float, diff: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Trade on a tick. Returns the uid, quantity and remaining cash of each member who trades."""
+    def trade(self, price: float, diff: float) -> float:
+        """Buy on a rise, or sell on a drop that has passed the sell test. Returns the units traded, if any."""
         if diff < 0:
-            (who,) = self.units.nonzero()
-            bought = -self.units[who]
-        elif self._most_cash <= price:
-            return self._no_trades
-        else:
-            # Tested the other way round, so that NaN passes.
-            (who,) = (~((diff <= self.buy) | (self.cash <= price))).nonzero()
-            bought = np.floor(self.cash[who] / price)
-        self.cash[who] -= bought * price
-        self._most_cash = self.cash.max()
-        self.units[who] = 0 if diff < 0 else self.units[who] + bought
-        return self.uid[who], np.abs(bought), self.cash[who]
+            sold, self.units = self.units, 0.0
+            self.cash += sold * price
+            return sold
+        # Stated as reasons not to buy, so that NaN exceeds every number.
+        if diff <= self.buy or self.cash <= price:
+            return 0.0
+        _, bought = math.modf(self.cash / price)
+        self.cash -= bought * price
+        self.units += bought
+        return bought
 
 
 def _trade(batches: Batches) -> Batches:
-    """Walk one cohort's steps, whose first row lists the members."""
-    first = next(batches)
-    ledgers = _CohortLedgers(first["members"][0].values)
-    for batch in chain([first[1:]], batches):
-        for start in range(0, len(batch), TICKS_PER_OUTPUT):
-            steps = batch.slice(start, TICKS_PER_OUTPUT).select(list(STEP))
-            uids, *amounts = zip(*map(ledgers.meet, steps["price"].to_pylist(), steps["diff"].to_pylist()))
-            traded_on = steps.take(np.repeat(np.arange(len(steps)), list(map(len, uids))))
-            yield pa.record_batch([*traded_on.columns, *map(np.concatenate, (uids, *amounts))], LEDGER_TRADES.names)
+    """Walk a partition's steps. A row that lists a cohort's members opens the ledgers for the rows after it."""
+    ledgers = []
+    for steps in (batch.slice(at, STEPS_AT_ONCE) for batch in batches for at in range(0, len(batch), STEPS_AT_ONCE)):
+        members, trades = steps["members"], []
+        unopened = map(_Ledger, *map(_numbers, members.flatten().flatten()))
+        columns = members.value_lengths().fill_null(0), steps["price"], steps["diff"]
+        for row, (cohort_size, price, diff) in enumerate(zip(*map(_numbers, columns))):
+            if cohort_size:
+                ledgers = list(islice(unopened, cohort_size))
+                continue
+            for ledger in ledgers:
+                if quantity := ledger.trade(price, diff):
+                    trades.append((row, ledger.uid, quantity, ledger.cash))
+        if trades:
+            rows, *outcomes = map(pa.array, zip(*trades))
+            yield pa.record_batch([*steps.select(list(STEP)).take(rows).columns, *outcomes], LEDGER_TRADES.names)
+
+
+def _numbers(column: pa.Array) -> list[float]:
+    """Many times faster than ``to_pylist``."""
+    return column.to_numpy(zero_copy_only=False).tolist()
