@@ -3,7 +3,6 @@
 import math
 from collections.abc import Sequence
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -14,8 +13,6 @@ from tapewise.sources.scratch import materialize
 
 BYTES_PER_FIELD = 12
 
-TILE_PLAN = pa.schema({"_key": pa.int64(), "_left_parts": pa.int32(), "_right_parts": pa.int32()})
-
 
 def byte_size(rows: DataFrame) -> Column:
     """Aggregate: about how much memory flat ``rows`` take, with their texts counted in full."""
@@ -82,19 +79,16 @@ def _tiled_join(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame
 
 
 def _plan_tiles(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
-    """Into how many parts each side of the heaviest keys is cut. Holds at most one row per share of the work."""
-    spark, key = left.sparkSession, F.xxhash64(*keys).alias("key")
+    """Into how many parts each side is cut, for the keys with over one share of the pairs. So it has few rows."""
+    spark, key = left.sparkSession, F.xxhash64(*keys).alias("_key")
     sides = left.select(key, F.lit(True).alias("is_left")).union(right.select(key, F.lit(False)))
-    sizes = sides.groupBy("key").agg(
-        (F.count_if("is_left") + 1.0).alias("left"), (F.count_if(~F.col("is_left")) + 1.0).alias("right")
-    )
-    shares = share_count(spark)
-    heaviest = sizes.orderBy(F.desc(F.col("left") * F.col("right"))).take(shares)
-    share = max(sum(size.left * size.right for size in heaviest) / shares, MIN_HOT_ROWS.get(spark))
-
-    plan = []
-    for size in heaviest:
-        tiles = math.ceil(size.left * size.right / share)
-        left_parts = min(tiles, math.ceil(math.sqrt(tiles * size.left / size.right)))
-        plan.append({"_key": size.key, "_left_parts": left_parts, "_right_parts": math.ceil(tiles / left_parts)})
-    return spark.createDataFrame(pa.Table.from_pylist(plan, TILE_PLAN))
+    # One row is added to each side, so that a key with many rows and no partners counts as heavy too.
+    lefts, rights = F.count_if("is_left") + 1.0, F.count_if(~F.col("is_left")) + 1.0
+    sizes = materialize(sides.groupBy("_key").agg((lefts * rights).alias("pairs"), (lefts / rights).alias("ratio")))
+    (total,) = sizes.agg(or_zero(F.sum("pairs"))).first()
+    share = max(total / share_count(spark), MIN_HOT_ROWS.get(spark))
+
+    tiles = F.ceil(F.col("pairs") / share)
+    left_parts = F.least(tiles, F.ceil(F.sqrt(tiles * F.col("ratio"))))
+    heavy = sizes.where(F.col("pairs") > share)
+    return heavy.select("_key", left_parts.alias("_left_parts"), F.ceil(tiles / left_parts).alias("_right_parts"))

@@ -78,6 +78,7 @@ def _lots(positions: DataFrame) -> DataFrame:
 
 
 def _join_earlier_lots(drops: DataFrame, lots: DataFrame) -> DataFrame:
+    """Only pairs that pass the threshold test are formed. The order of the two is checked on those."""
     lots, drops = with_nodes(lots, "sell", drops, "drop")
     pairs = balanced_join(drops.drop("drop"), lots, ["symbol", NODE])
     return pairs.where(F.col("position_seq") < F.col("seq")).drop(NODE)

@@ -6,12 +6,13 @@ from pyspark.sql.types import StructType
 
 from tapewise.schemas import INPUT_TABLES
 
-# Stored types that are read as a declared type without loss.
-WIDENS_TO = {
+# Other stored types that are accepted for a declared one.
+READ_AS = {
     "tinyint": "bigint",
     "smallint": "bigint",
     "int": "bigint",
     "float": "double",
+    "decimal": "double",
     "timestamp": "timestamp_ntz",
 }
 
@@ -21,12 +22,12 @@ class SchemaMismatch(ValueError):
 
 
 def conform(rows: DataFrame, schema: StructType, what: str = "the table") -> DataFrame:
-    """The declared columns of ``rows``, by name, in their declared order and types."""
-    found = dict(rows.dtypes)
+    """The declared columns of ``rows``, by name in any case, in their declared order and types."""
+    found = {name.lower(): data_type.partition("(")[0] for name, data_type in rows.dtypes}
     problems = []
     for field in schema:
         declared, actual = field.dataType.simpleString(), found.get(field.name)
-        if declared not in (actual, WIDENS_TO.get(actual)):
+        if declared not in (actual, READ_AS.get(actual)):
             problems.append(f"{field.name} should be {declared} but is {actual or 'missing'}")
     if problems:
         raise SchemaMismatch(f"{what} does not fit its schema: {'; '.join(problems)}")
