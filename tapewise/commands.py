@@ -25,6 +25,7 @@ from tapewise.plans.catalog import QUERIES
 from tapewise.schemas import ACCOUNT_CHANGES, ACCOUNTS, CUSTOMERS, LINES, POSITIONS, TICKS, TRADES
 from tapewise.sources.database import Database
 from tapewise.sources.feeds import folder_stream, line_stream
+from tapewise.sources.folders import Folder
 from tapewise.sources.outputs import AppendTable, print_rows
 from tapewise.sources.scratch import materialize
 from tapewise.sources.tables import read_parquet, read_table, read_tables
@@ -104,7 +105,7 @@ def trade(
     else:
         primary, replica = _endpoints(spark, write_database, read_database)
         read_accounts = partial(replica.read, ACCOUNTS_TABLE, ACCOUNTS, split_by="uid")
-        book = trading.Book.in_database(primary, replica)
+        book = trading.Book.in_database(primary, replica, writer=Folder(spark, output).identity())
     job = TradingJob(spark, output, read_accounts, book, legacy)
     lines = line_stream(spark, source, _options_in(source_options))
     job.run(lines, options=RunOptions(name, every, fail_fast))

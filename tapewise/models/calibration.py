@@ -103,12 +103,12 @@ def _clip(symbol: str, cells: np.ndarray) -> pa.Table:
         all_equal = low.min() == high.max()
         mean = low[0] if all_equal else np.average(means, weights=count)
         deviation = 0.0 if all_equal else np.sqrt(np.average(variances + (means - mean) ** 2, weights=count))
-        reach = MAX_DEVIATIONS * deviation
-        outside = (mean - low > reach) | (high - mean > reach)
+        lower, upper = mean - MAX_DEVIATIONS * deviation, mean + MAX_DEVIATIONS * deviation
+        outside = (low < lower) | (high > upper)
         rounds += int(outside.any())
         if not outside.any() or (low < high)[outside].any():
             break
         cells = cells[:, ~outside]
-    bounds = max(low.min(), mean - reach), min(high.max(), mean + reach)
+    bounds = max(low.min(), lower), min(high.max(), upper)
     outcome = symbol, int(total), int(count.sum()), rounds, mean, deviation, *bounds, not outside.any()
     return pa.table([[value] for value in outcome], OUTCOME.names)

@@ -1,5 +1,7 @@
 """Folders on any file system that Spark can reach."""
 
+import uuid
+
 from pyspark.sql import SparkSession
 
 
@@ -27,6 +29,13 @@ class Folder:
         entries = self.file_system.listStatus(self.location) if self.exists() else []
         return sorted(entry.getPath().getName() for entry in entries)
 
+    def identity(self) -> str:
+        """A random name that the folder keeps for as long as it exists, however its path is spelled."""
+        marks = self / "_identity"
+        if not marks.names():
+            (marks / uuid.uuid4().hex).create()
+        return marks.names()[0]
+
     def publish_as(self, target: "Folder") -> None:
         """Give the folder its final name, so that readers see all of it or none."""
         if target.exists():

@@ -94,8 +94,8 @@ def test_signals_go_to_the_console(run, tmp_path, capsys):
     assert capsys.readouterr().out == f"11,A,10.0,inf,{NOON}\n12,A,20.0,9.0,{minute(1)}\n"
 
 
-def test_trading_against_a_database(run, database):
-    run("load-book @/log @/positions.parquet history @/db.json")
+def test_trading_against_a_database_that_holds_earlier_loads(run, database):
+    run("load-book @/log @/positions.parquet 0 @/db.json")
     run("trade @/lines @/out --write-database @/db.json --read-database @/db.json")
     book = Book.in_database(database)
     assert_same_rows(book.trades.read().select("seq", "cost"), [(1, 6.0), (11, 100.0)])

@@ -9,6 +9,7 @@ from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from tapewise.schemas import CUSTOMERS, LONG, struct
+from tapewise.sources.folders import Folder
 from tapewise.sources.outputs import AppendTable, HistoryTable, UpsertTable, load_for_text
 from tapewise.sources.scratch import CHECKPOINT_DIR, scratch_folder, scratch_scope
 from tapewise.sources.tables import SchemaMismatch, conform
@@ -92,6 +93,11 @@ def test_no_version_may_be_skipped(spark, tmp_path):
         UpsertTable(spark, str(tmp_path), PAIRS, ["seq"]).upsert(frame(spark, PAIRS, []), 1)
 
 
+def test_a_folder_keeps_its_identity(spark, tmp_path):
+    first, again, other = (Folder(spark, f"{tmp_path}/{name}").identity() for name in ("a", "./a/", "b"))
+    assert first == again != other
+
+
 def test_a_scope_removes_only_the_scratch_folders_made_in_it(spark):
     lasting = Path(scratch_folder(spark, "lasting"))
     with scratch_scope():
