@@ -47,24 +47,29 @@ def tune_thresholds(
     pairs = {f"pair{number}": pair for number, pair in enumerate(product(buys, range(len(sells))))}
 
     returns = _affordable_returns(closed.where("NOT is_position"), funded, Calendar.of(ticks, day_of("ts")), pairs)
-    gains = [(F.col(f"exit{sell}") - F.col("price")) * F.col("quantity") for sell in range(len(sells))]
-    stored = (
-        held.join(closed.where("is_position").drop("price"), MOMENT)
-        .groupBy("uid", "day")
-        .agg(F.array(*map(sum_finite, gains)).alias("gains"))
-    )
+    stored = _position_gains(held, closed.where("is_position"), len(sells))
     earnings = {name: F.col("funds") * F.col(name) + or_zero(F.col("gains")[sell]) for name, (_, sell) in pairs.items()}
     days = balanced_join(funded, returns, ["funds"]).join(stored, ["uid", "day"], "left").withColumns(earnings)
+    return _best_of_earlier_days(days, {name: (buy, sells[sell]) for name, (buy, sell) in pairs.items()})
+
+
+def _position_gains(held: DataFrame, exits: DataFrame, sell_count: int) -> DataFrame:
+    """Per account and day, the ``gains`` of its stored positions under each sell threshold."""
+    gains = [sum_finite((F.col(f"exit{sell}") - F.col("price")) * F.col("quantity")) for sell in range(sell_count)]
+    return held.join(exits.drop("price"), MOMENT).groupBy("uid", "day").agg(F.array(gains).alias("gains"))
 
+
+def _best_of_earlier_days(days: DataFrame, thresholds: dict[str, tuple[float, float]]) -> DataFrame:
+    """``days`` has a column of earnings for each named pair of ``thresholds``."""
     past = Window.partitionBy("uid").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
     outcomes = [
         F.struct(
             F.sum(name).over(past).alias("past_earnings"),
             F.lit(buy).alias("buy"),
-            F.lit(sells[sell]).alias("sell"),
+            F.lit(sell).alias("sell"),
             F.col(name).alias("earnings"),
         )
-        for name, (buy, sell) in pairs.items()
+        for name, (buy, sell) in thresholds.items()
     ]
     return (
         days.withColumns({"past_days": F.count("*").over(past), "best": F.array_max(F.array(*outcomes))})

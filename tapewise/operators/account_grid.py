@@ -22,7 +22,7 @@ from tapewise.operators.joins import byte_size, fits_broadcast, join_to_large
 GRID_SHARES = [0.0] + [2.0**-power for power in range(16, 0, -1)]
 GRID_ACCURACY = 2**17
 
-MAX_PERIODS = 4096
+MAX_PERIODS = 65_535
 PERIOD_SAMPLE_ROWS = 8 * MAX_PERIODS
 
 VALID_FROM = f"coalesce({micros_sql('valid_from')}, {np.iinfo(np.int64).min})"
@@ -75,7 +75,7 @@ class AccountGrid:
             Axis("_price", Bands.of(-amount for amount in negated_funds or []), "price", end="funds"),
         ]
         if as_of:
-            self._passes &= F.expr(f"{VALID_FROM} <= {micros_sql(as_of)} AND {micros_sql(as_of)} < {VALID_TO}")
+            self._passes &= _in_force_at(as_of)
             self._axes.append(Axis("_period", _periods(accounts, count), micros_sql(as_of), VALID_FROM, VALID_TO))
 
         self._keys, self._listed = [axis.key for axis in self._axes], accounts
@@ -112,6 +112,11 @@ def can_buy() -> Column:
     return F.col("buy").isNotNull() & ~F.isnan("buy") & F.col("funds").isNotNull()
 
 
+def _in_force_at(moment: str) -> Column:
+    start, end = F.col("valid_from"), F.col("valid_to")
+    return (start.isNull() | (start <= F.col(moment))) & (end.isNull() | (F.col(moment) < end))
+
+
 def _grid_lines(value: Column) -> Column:
     return F.percentile_approx(finite_or_null(value), F.expr(f"array{tuple(GRID_SHARES)}"), GRID_ACCURACY)
 

@@ -38,3 +38,8 @@ def signal_fanout(spark: SparkSession, data_dir: str) -> DataFrame:
 def user_buy_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each account would spend, given that funds are never debited, and when it first overspends."""
     return reports.buy_exposure(*read_tables(spark, data_dir, "ticks", "user_settings"))
+
+
+def legacy_buy_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The buys that each account missed or got unasked under the legacy rules, to see whom they wronged."""
+    return reports.legacy_buy_gaps(*read_tables(spark, data_dir, "ticks", "user_settings"))

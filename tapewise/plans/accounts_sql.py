@@ -1,6 +1,13 @@
 """The account queries in DuckDB SQL."""
 
-from tapewise.plans.shared_sql import ACCOUNT_VERSIONS, ARCHIVE_SIGNALS, BUYS, finite
+from tapewise.plans.shared_sql import (
+    ACCOUNT_VERSIONS,
+    ARCHIVE_SIGNALS,
+    BUYS,
+    LEGACY_BUYS,
+    finite,
+    shared_cursor_signals_of,
+)
 
 SETTINGS_UPSERT = f"""
 WITH {ACCOUNT_VERSIONS}
@@ -42,3 +49,13 @@ SELECT uid, count(seq) AS buys, count(DISTINCT symbol) AS symbols, count(*) FILT
        coalesce(sum(cost) FILTER (isfinite(cost)), 0) AS total_cost,
        min(seq) FILTER (spent > spending.funds) AS overspent_seq
 FROM user_settings LEFT JOIN spending USING (uid) GROUP BY uid"""
+
+LEGACY_BUY_GAPS = f"""
+WITH due AS (WITH {ARCHIVE_SIGNALS}, {BUYS} SELECT uid, seq, cost, true AS is_due FROM buys),
+booked AS (WITH signals AS {shared_cursor_signals_of("ticks")}, {LEGACY_BUYS} SELECT uid, seq, cost, false FROM buys),
+compared AS (SELECT *, count(*) OVER (PARTITION BY uid, seq) = 1 AS alone FROM (FROM due UNION ALL FROM booked))
+SELECT uid, count(*) FILTER (is_due) AS due_buys, count(*) FILTER (alone AND is_due) AS missed,
+       count(*) FILTER (alone AND NOT is_due) AS unwanted,
+       coalesce(sum(cost) FILTER (is_due AND isfinite(cost)), 0) AS due_cost,
+       coalesce(sum(cost) FILTER (NOT is_due AND isfinite(cost)), 0) AS booked_cost
+FROM compared GROUP BY uid"""

@@ -65,6 +65,13 @@ buys AS (
     FROM signals JOIN user_settings ON buy < diff AND funds > price
     WHERE NOT diff < 0)"""
 
+LEGACY_BUYS = """
+buys AS (
+    SELECT *, floor(funds / price) AS quantity, quantity * funds AS cost
+    FROM signals JOIN user_settings ON buy < diff AND funds > price
+    WHERE NOT price < 0
+    QUALIFY uid > min(uid) OVER (PARTITION BY seq))"""
+
 LOTS = """
 lots AS (
     SELECT coalesce(uid, 0) AS uid, name, coalesce(price, 0) AS paid, coalesce(quantity, 0) AS quantity, sell,

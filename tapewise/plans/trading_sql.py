@@ -5,19 +5,13 @@ from tapewise.plans.shared_sql import (
     ALL_TRADES,
     ARCHIVE_SIGNALS,
     BUYS,
+    LEGACY_BUYS,
     LOTS,
     SELLS,
     finite,
     shared_cursor_signals_of,
 )
 
-_LEGACY_BUYS = """
-buys AS (
-    SELECT *, floor(funds / price) AS quantity, quantity * funds AS cost
-    FROM signals JOIN user_settings ON buy < diff AND funds > price
-    WHERE NOT price < 0
-    QUALIFY uid > min(uid) OVER (PARTITION BY seq))"""
-
 
 def _legacy_sells(lots: str) -> str:
     return f"""
@@ -31,7 +25,7 @@ def _legacy_sells(lots: str) -> str:
 TRADING_BACKFILL_JOB = f"WITH {ARCHIVE_SIGNALS}, {SELLS} {ALL_TRADES}"
 
 TRADING_BACKFILL_AS_CODED = f"""
-WITH signals AS {shared_cursor_signals_of("ticks")}, {_LEGACY_BUYS}, {LOTS},
+WITH signals AS {shared_cursor_signals_of("ticks")}, {LEGACY_BUYS}, {LOTS},
 held AS (FROM lots UNION ALL SELECT uid, symbol, price, quantity, coalesce(sell, 0), seq FROM buys),
 {_legacy_sells("held")} {ALL_TRADES}"""
 
@@ -40,7 +34,7 @@ WITH {ARCHIVE_SIGNALS}, {BUYS}
 SELECT seq, uid, name, {finite("cost")}, 'buy' AS side, symbol, {finite("quantity")}, ts FROM buys"""
 
 BUY_TRANSACTIONS_AS_CODED = f"""
-WITH {ARCHIVE_SIGNALS}, {_LEGACY_BUYS}
+WITH {ARCHIVE_SIGNALS}, {LEGACY_BUYS}
 SELECT seq, uid, name, {finite("cost")}, 'buy' AS side, symbol, {finite("quantity")}, ts FROM buys"""
 
 BUY_POSITIONS = f"""

@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from tapewise.functions.numeric import finite_or_null, is_finite, or_zero, sum_finite
 from tapewise.operators.account_grid import can_buy
-from tapewise.operators.buying import match_buys
+from tapewise.operators.buying import match_buys, match_buys_legacy
 from tapewise.operators.ordering import KeyedOrder
+from tapewise.operators.shared_cursor import legacy_signals
 from tapewise.operators.signals import is_sell_side, is_warm, with_signals
 from tapewise.operators.thresholds import RANK, Levels
 from tapewise.sources.scratch import materialize
@@ -91,6 +92,27 @@ def buy_exposure(ticks: DataFrame, accounts: DataFrame) -> DataFrame:
     return accounts.select("uid").join(totals, "uid", "left").fillna(0).join(_first_overspending(buys), "uid", "left")
 
 
+def legacy_buy_gaps(ticks: DataFrame, accounts: DataFrame) -> DataFrame:
+    """Per account, how the buys of the legacy signals and matcher differ from those that its settings ask for.
+
+    ``missed`` buys were due but not made, and ``unwanted`` ones the reverse. Costs skip non-finite values.
+    """
+    settings, buy = accounts.select("uid", "buy", "funds"), ["uid", "seq"]
+    due = match_buys(with_signals(ticks), settings).select(*buy, F.col("cost").alias("due"))
+    booked = match_buys_legacy(legacy_signals(ticks), settings).select(*buy, F.col("cost").alias("booked"))
+    return (
+        due.join(booked, buy, "full")
+        .groupBy("uid")
+        .agg(
+            F.count("due").alias("due_buys"),
+            F.count_if(F.col("booked").isNull()).alias("missed"),
+            F.count_if(F.col("due").isNull()).alias("unwanted"),
+            sum_finite("due").alias("due_cost"),
+            sum_finite("booked").alias("booked_cost"),
+        )
+    )
+
+
 def _first_overspending(buys: DataFrame) -> DataFrame:
     in_order = Window.partitionBy("uid").orderBy("seq")
     return (

@@ -8,11 +8,11 @@ from datetime import datetime, timedelta
 from math import inf, nan
 from random import Random
 
-SYMBOLS = ["HOT"] * 6 + ["hot", "HOT ", "", "café", "café", "CALM", "CALM", "FLAT", "BELOW", "PENNY"]
+SYMBOLS = ["HOT"] * 6 + ["hot", "HOT ", "", "caf\u00e9", "cafe\u0301", "CALM", "CALM", "FLAT", "BELOW", "PENNY"]
 FIRST_PRICES = {"FLAT": 0.5, "BELOW": -7.0, "PENNY": 0.03, "CALM": 2500.0}
 ODD_NUMBERS = [0.0, -0.0, 1.0, -3.5, inf, -inf, nan]
 UIDS = [1] * 12 + list(range(-2, 26))
-NAMES = ["cbeeb"] * 5 + ["cbeeb ", "CBEEB", "cbeeb́", "bfdcc", "100%_", "it's", "x" * 5000, "", " ", "\t", None]
+NAMES = ["cbeeb"] * 5 + ["cbeeb ", "CBEEB", "cbeeb\u0301", "bfdcc", "100%_", "it's", "x" * 5000, "", " ", "\t", None]
 SELL_THRESHOLDS = [None, 0.0, -0.0, -0.05, 0.0005, 0.004, 0.01, 0.04, 0.3, inf, -inf, nan]
 
 START = datetime(2024, 4, 28, 22)

@@ -18,7 +18,7 @@ def session(spark):
 
 def test_texts_count_in_full_towards_the_size_of_a_broadcast(session):
     assert fits_broadcast(session.sql("SELECT repeat('x', 900) AS name"))
-    assert not fits_broadcast(session.sql("SELECT repeat('é', 900) AS name"))
+    assert not fits_broadcast(session.sql("SELECT repeat('\u00e9', 900) AS name"))
 
 
 @pytest.mark.parametrize(("left_rows", "right_rows", "tiled"), [(300, 20, False), (20, 300, False), (300, 300, True)])

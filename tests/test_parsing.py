@@ -25,7 +25,7 @@ PRICES = {
     "+Infinity": inf,
     "-Infinity\n": -inf,
 }
-BAD_PRICES = ["", ".", "1e", "1.5d", "0x1p3", "nan", "-NaN", "inf", "infinity", "1 2", '"1"', "1 ", "١"]
+BAD_PRICES = ["", ".", "1e", "1.5d", "0x1p3", "nan", "-NaN", "inf", "infinity", "1 2", '"1"', "1\u00a0", "\u0661"]
 
 TIMES = {
     "2024-5-6 7:8:9": datetime(2024, 5, 6, 7, 8, 9),
