@@ -1,0 +1,98 @@
+"""Find credentials: by fixed patterns, and as tokens that cannot be told from random ones.
+
+Every long token goes through the battery of ``randomness``. A token in which it discovers structure
+is let go as ordinary text, and all others are reported. A false discovery is thus a secret that
+stays in the corpus. Their rate is held by the Benjamini-Hochberg rule over all tokens of the corpus,
+separately for each encoding and doubling of length, since the tests grow sharper with length.
+
+Spark gathers one histogram of p-values for that. The scan itself shuffles nothing.
+"""
+
+import math
+import re
+from collections.abc import Iterator, Mapping
+from dataclasses import dataclass
+
+import pyarrow as pa
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from tapewise.llm.randomness import infer_encoding, randomness
+from tapewise.llm.spans import SPAN, Span, found_in_text, without_spans
+
+BASE_KINDS = ("assign", "access", "hex")
+SECRET_NAMES = "password|passwd|secret|token|api_?key"
+ASSIGNMENT = re.compile(rf"""({SECRET_NAMES})["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""", re.IGNORECASE | re.ASCII)
+MIN_ASSIGNED_CHARS = 6
+ACCESS_KEY = re.compile("AKIA[A-Z0-9]{16,}")
+HEX_KEY = re.compile("[0-9a-f]{24,}")
+
+# In a shorter token the battery cannot tell a word from a key.
+LONG_TOKEN = re.compile("[A-Za-z0-9+/_-]{20,}")
+LONG_SEGMENT = re.compile("[A-Za-z0-9_-]{20,}")
+HINT = f"{LONG_TOKEN.pattern}|(?i:{SECRET_NAMES})"
+
+# A p-value is rounded up to a power of 2 ** (-1 / 8). Its grade is the exponent, so a high grade means structure.
+GRADES_PER_HALVING = 8
+MAX_GRADE = 64 * GRADES_PER_HALVING
+TESTED = pa.struct({"encoding": pa.string(), "length_class": pa.int32(), "grade": pa.int32()})
+
+
+@dataclass(frozen=True)
+class SecretScanner:
+    """``cutoffs`` gives, by encoding and length class, the lowest grade at which a token is let go.
+
+    Every row gets its own result, repeated or not. A null or empty text has no spans.
+    """
+
+    cutoffs: Mapping[tuple[str, int], int]
+    false_discovery_rate: float
+
+    @classmethod
+    def fit(cls, docs: DataFrame, false_discovery_rate: float = 0.01) -> "SecretScanner":
+        """Set the cutoffs from all long tokens of all texts."""
+        tested = found_in_text(lambda text: (test for _, test in _tested_tokens(text)), TESTED, HINT)
+        histogram = docs.select(tested.alias("tested")).select(F.inline_outer("tested")).where("grade IS NOT NULL")
+        histogram = histogram.groupBy(*TESTED.names).count()
+
+        stratum = Window.partitionBy("encoding", "length_class")
+        share_let_go = F.sum("count").over(stratum.orderBy(F.desc("grade"))) / F.sum("count").over(stratum)
+        holds = F.pow(2.0, -F.col("grade") / GRADES_PER_HALVING) <= false_discovery_rate * share_let_go
+        cutoffs = histogram.withColumn("cutoff", F.when(holds, F.col("grade")).otherwise(MAX_GRADE + 1))
+        lowest = cutoffs.groupBy("encoding", "length_class").agg(F.min("cutoff")).collect()
+        return cls({(encoding, length): cutoff for encoding, length, cutoff in lowest}, false_discovery_rate)
+
+    def scan(self, docs: DataFrame) -> DataFrame:
+        """Add or replace ``spans``, ordered by start and then as ``assign``, ``access``, ``hex``, ``random``."""
+        return docs.withColumn("spans", found_in_text(self.spans, SPAN, HINT))
+
+    def redact(self, docs: DataFrame) -> DataFrame:
+        """The same rows and columns, with every span replaced by its kind in brackets."""
+        return without_spans(docs, self.spans, HINT)
+
+    def spans(self, text: str) -> list[Span]:
+        """The base spans, and the random tokens that they do not cover already."""
+        spans, is_covered = list(_base_spans(text)), bytearray(len(text))
+        for _, start, end, _ in spans:
+            is_covered[start:end] = b"\1" * (end - start)
+        # A kind of token that the fitted corpus lacked is judged as a single test.
+        alone = math.ceil(-GRADES_PER_HALVING * math.log2(self.false_discovery_rate))
+        for (start, end), (encoding, length_class, grade) in _tested_tokens(text):
+            if grade < self.cutoffs.get((encoding, length_class), alone) and 0 in is_covered[start:end]:
+                spans.append(("random", start, end, False))
+        return sorted(spans, key=lambda span: span[1])
+
+
+def _base_spans(text: str) -> Iterator[Span]:
+    assignments = (match for match in ASSIGNMENT.finditer(text) if len(match[2]) >= MIN_ASSIGNED_CHARS)
+    for kind, matches in zip(BASE_KINDS, (assignments, ACCESS_KEY.finditer(text), HEX_KEY.finditer(text))):
+        yield from ((kind, *match.span(), True) for match in matches)
+
+
+def _tested_tokens(text: str) -> Iterator[tuple[tuple[int, int], tuple[str, int, int]]]:
+    """The place of each long token, with its encoding, length class and grade. A path is tested by segments."""
+    for run in LONG_TOKEN.finditer(text):
+        for token in [run] if infer_encoding(run[0]) else LONG_SEGMENT.finditer(text, *run.span()):
+            encoding = infer_encoding(token[0])
+            p_value = max(randomness(token[0], encoding), 2.0 ** (-MAX_GRADE / GRADES_PER_HALVING))
+            yield token.span(), (encoding, len(token[0]).bit_length(), int(-GRADES_PER_HALVING * math.log2(p_value)))
