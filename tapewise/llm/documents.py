@@ -10,8 +10,8 @@ from tapewise.sources.tables import read_parquet
 
 DOCUMENTS = struct(doc_id=LONG, text=TEXT, lang=TEXT, source=TEXT, n_chars=LONG)
 
-BLANKS = r"\x20\x09-\x0D"
-WORD = f"[^{BLANKS}]+"
+# In Java's patterns the blanks are the ASCII ones: space and U+0009 to U+000D.
+BLANKS, WORD = r"\s", r"\S+"
 
 # SQL text for a row's place in doc_id order, in which a null id comes first.
 ID_PLACE = f"coalesce(CAST(doc_id AS BIGINT), {-(2**63)})"

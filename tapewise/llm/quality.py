@@ -5,83 +5,55 @@ commonest words they are, with one bin for all others. Each is held against the
 reference by the Jensen-Shannon distance, from 0 to 1. Symbol noise and shouting move the first;
 keyword lists, which lack a language's small words, move the second.
 
-All of it is DataFrame functions. Judging is one pass without a shuffle.
+All of it is DataFrame functions, and judging is one pass without a shuffle.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import product
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tapewise.functions.evaluation import once
 from tapewise.llm.documents import BLANKS, WORD, whole_text, words_of
+from tapewise.llm.language_references import PROSE_REFERENCES, Reference
 
 SYMBOLS = "[#*$%&|<>]"
 MIN_WORDS = 10
 REPEAT_WINDOW = 5
 MAX_REPEAT_PERCENT = 20
 
-# Lower-case and caseless letters, and blanks, are classes too; one more holds whatever is left.
-PLAIN_CHARACTERS = rf"[a-z{BLANKS}\p{{Ll}}\p{{Lo}}\p{{Lm}}\p{{M}}]+"
+# Small and caseless letters, and blanks, are the first two classes. The last one holds whatever is left.
+PLAIN_CHARACTERS = rf"[{BLANKS}\p{{Ll}}\p{{Lo}}\p{{Lm}}\p{{M}}]+"
 MARKED_CLASSES = (r"[\p{Lu}\p{Lt}]+", r"\p{N}+", r"[\p{P}&&[^#*%&@/_\\]]+")
+CLASSES = len(MARKED_CLASSES) + 3
 
-# A word is compared in lower case and without these marks at its ends. Common words are short.
-WORD_EDGES = ".,;:!?\"'()"
-MAX_COMMON_WORD_CHARS = 6
+# A common word also counts in capitals or with a capital first, and before one of these marks.
+WORD_ENDS = ".,;:!?"
 MAX_LANGUAGES = 1000
 
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
 
-@dataclass(frozen=True)
-class Reference:
-    """The shares that the character classes and the commonest words have in a language."""
-
-    lang: str | None
-    class_shares: Sequence[float]
-    word_shares: Mapping[str, float]
-
-
 @dataclass(frozen=True)
 class Limits:
     """The distances that long texts may have, and the guards for short ones.
 
     A histogram of fewer than ``min_chars`` or ``min_words`` is not judged. Above that, the squared
     distance may exceed the limit's square by ``noise`` times bins over items, as chance alone has it.
+    The shares that the two use of their allowances must also stay within ``together``.
     """
 
-    char_distance: float = 0.3
-    word_distance: float = 0.27
-    min_chars: int = 80
+    char_distance: float = 0.2
+    word_distance: float = 0.28
+    min_chars: int = 200
     min_words: int = 50
-    noise: float = 0.3
-
+    char_noise: float = 1.5
+    word_noise: float = 0.3
+    together: float = 1.5
 
-def learn_references(docs: DataFrame, common_words: int = 20, min_words: int = 1000) -> list[Reference]:
-    """Count a reference for each ``lang``, over all documents that pass the base rules and have few symbols.
 
-    A language with under ``min_words`` words in those gets none. A null ``lang`` counts as a language.
-    """
-    plain = _measured(docs).where("NOT base_failed AND 10 * n_symbols <= n_words")
-    # Totals travel with the words under names that no word can have, so the texts are read only once.
-    totals = F.transform(F.concat(F.array("n_words"), "classes"), lambda n, bin_: _item(F.format_string(" %d", bin_), n))
-    items = plain.select("lang", F.inline(F.concat(totals, F.transform("short_words", lambda word: _item(word, 1)))))
-    sums = items.groupBy("lang", "item").agg(F.sum("n").alias("n")).withColumn("is_total", F.col("item").startswith(" "))
-
-    commonest = Window.partitionBy("lang", "is_total").orderBy(F.desc("n"), "item")
-    ranked = sums.where(F.col("is_total") | F.col("item").rlike(r"^[\p{L}\p{M}]+\z"))
-    ranked = ranked.withColumn("rank", F.row_number().over(commonest))
-    chosen = ranked.where(F.col("rank") <= max(common_words, len(MARKED_CLASSES) + 4))
-    chosen = chosen.where(F.col("is_total") | (F.col("rank") <= common_words))
-    languages = chosen.groupBy("lang").agg(F.map_from_entries(F.collect_list(F.struct("item", "n"))).alias("counts"))
-    found = languages.where(F.col("counts")[" 0"] >= min_words).orderBy("lang").take(MAX_LANGUAGES + 1)
-    if len(found) > MAX_LANGUAGES:
-        raise ValueError(f"the lang column names more than {MAX_LANGUAGES} languages")
-    return [_reference(*language) for language in found]
-
-
-def assess(docs: DataFrame, references: Sequence[Reference], limits: Limits = Limits()) -> DataFrame:
+def assess(docs: DataFrame, references: Sequence[Reference] = PROSE_REFERENCES, limits: Limits = Limits()) -> DataFrame:
     """One row per input row, repeated or not, with ``doc_id``, its counts, verdicts and distances.
 
     ``word_chars`` counts the characters in words, ``n_dup_lines`` the lines with a word that equal an
@@ -91,14 +63,40 @@ def assess(docs: DataFrame, references: Sequence[Reference], limits: Limits = Li
     null distances and only the base rules to pass; one without a ``lang`` is held against them all.
     """
     verdicts = "base_failed", "kept", "char_distance", "word_distance"
-    return _judged(docs, references, limits).select("row.doc_id", *COUNTS, *verdicts)
+    return _judged(docs.select("doc_id", "text", "lang"), references, limits).select("row.doc_id", *COUNTS, *verdicts)
 
 
-def keep_good(docs: DataFrame, references: Sequence[Reference], limits: Limits = Limits()) -> DataFrame:
+def keep_good(
+    docs: DataFrame, references: Sequence[Reference] = PROSE_REFERENCES, limits: Limits = Limits()
+) -> DataFrame:
     """The input rows that ``assess`` keeps, unchanged, whatever other columns they have."""
     return _judged(docs, references, limits).where("kept").select("row.*")
 
 
+def learn_references(docs: DataFrame, common_words: int = 20, min_words: int = 1000) -> list[Reference]:
+    """Count a reference for each ``lang``, over all documents that pass the base rules and have few symbols.
+
+    A language with under ``min_words`` words in those gets none, and neither does a null one.
+    """
+    plain = _measured(docs).where("lang IS NOT NULL AND NOT base_failed AND 10 * n_symbols <= n_words")
+    classes = F.array(*(F.sum(F.col("classes")[place]) / F.sum("n_chars") for place in range(CLASSES)))
+    totals = plain.groupBy("lang").agg(F.sum("n_words").alias("n_words"), classes.alias("class_shares"))
+
+    words = plain.select("lang", F.explode("words").alias("word")).withColumn("word", _bare(F.col("word")))
+    counted = words.groupBy("lang", "word").count().where(F.col("word").rlike(r"^[\p{L}\p{M}]+\z"))
+    rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("count"), "word"))
+    commonest = counted.withColumn("rank", rank).where(F.col("rank") <= common_words)
+    counts = commonest.groupBy("lang").agg(F.sort_array(F.collect_list(F.struct("word", "count"))).alias("counts"))
+
+    found = totals.where(F.col("n_words") >= min_words).join(counts, "lang").take(MAX_LANGUAGES + 1)
+    if len(found) > MAX_LANGUAGES:
+        raise ValueError(f"the lang column names more than {MAX_LANGUAGES} languages")
+    return [
+        Reference(lang, class_shares, {word: count / n_words for word, count in counts})
+        for lang, n_words, class_shares, counts in sorted(found)
+    ]
+
+
 def jensen_shannon(shares: Column, others: Column) -> Column:
     """The distance between two arrays of shares that each add up to 1."""
 
@@ -109,18 +107,19 @@ def jensen_shannon(shares: Column, others: Column) -> Column:
 
 
 def _measured(docs: DataFrame) -> DataFrame:
-    """The input ``row`` with its counts. Arrays that later steps index into are computed ``once``."""
-    text, words, n_words = F.col("text"), F.col("words"), F.size("words")
+    """The input ``row`` with its ``words``, its counts and the characters in each of the ``classes``."""
+    words, n_words = F.col("words"), F.size("words")
     starts = F.when(n_words >= REPEAT_WINDOW, F.sequence(F.lit(0), n_words - REPEAT_WINDOW)).otherwise(F.array())
     windows = F.transform(starts, lambda start: F.xxhash64(*(words[start + shift] for shift in range(REPEAT_WINDOW))))
-    parts = {
-        "words": words_of(text),
-        "lines": F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD)),
-        "marked": F.regexp_replace(text, PLAIN_CHARACTERS, ""),
-    }
-    split = docs.select(F.struct("*").alias("row"), F.col("lang").cast("string"), whole_text().alias("text"))
-    split = split.withColumns({name: once(part) for name, part in parts.items()}).withColumn("windows", once(windows))
-
+    rows = docs.select(F.struct("*").alias("row"), F.col("lang").cast("string"), whole_text().alias("text"))
+    rows = _with_once(
+        rows,
+        words=words_of("text"),
+        n_chars=F.length("text"),
+        lines=F.filter(F.split("text", "\n"), lambda line: line.rlike(WORD)),
+        # The simple pattern takes out most characters several times faster than the full one would.
+        marked=F.regexp_replace(F.regexp_replace("text", "[a-z ]+", ""), PLAIN_CHARACTERS, ""),
+    )
     counts = {
         "n_words": n_words,
         "word_chars": F.length(F.concat_ws("", words)),
@@ -128,12 +127,14 @@ def _measured(docs: DataFrame) -> DataFrame:
         "n_dup_lines": F.size("lines") - F.size(F.array_distinct("lines")),
         "n_repeat_words": _covered_words(F.col("repeats")),
     }
-    counted = _with_repeats(split).withColumns({name: once(count.cast("long")) for name, count in counts.items()})
+    rows = _with_repeats(_with_once(rows, windows=windows))
+    rows = _with_once(rows, **{name: count.cast("long") for name, count in counts.items()})
+
+    marked = [_characters_in("marked", pattern) for pattern in MARKED_CLASSES]
+    letters, blanks = F.col("word_chars") - F.length("marked"), F.col("n_chars") - F.col("word_chars")
+    classes = F.array(letters, blanks, *marked, F.length("marked") - sum(marked))
     is_repetitive = 100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words")
-    bare_words = F.transform(words, lambda word: F.btrim(word, F.lit(WORD_EDGES)))
-    short_words = F.transform(F.filter(bare_words, lambda word: F.length(word) <= MAX_COMMON_WORD_CHARS), F.lower)
-    base_failed = (F.col("n_words") < MIN_WORDS) | is_repetitive
-    return counted.withColumns({"base_failed": base_failed, "classes": _classes(), "short_words": short_words})
+    return rows.withColumns({"base_failed": (F.col("n_words") < MIN_WORDS) | is_repetitive, "classes": classes})
 
 
 def _with_repeats(rows: DataFrame) -> DataFrame:
@@ -146,8 +147,8 @@ def _with_repeats(rows: DataFrame) -> DataFrame:
         before, after = (F.get(by_window, place + step)["window"] for step in (-1, 1))
         return (entry["window"] == before) | (entry["window"] == after)
 
-    rows = rows.withColumn("by_window", once(F.when(has_repeats, F.sort_array(placed))))
-    return rows.withColumn("repeats", once(F.coalesce(F.sort_array(F.filter(by_window, has_twin)["start"]), F.array())))
+    rows = _with_once(rows, by_window=F.when(has_repeats, F.sort_array(placed)))
+    return _with_once(rows, repeats=F.coalesce(F.sort_array(F.filter(by_window, has_twin)["start"]), F.array()))
 
 
 def _covered_words(starts: Column) -> Column:
@@ -155,23 +156,15 @@ def _covered_words(starts: Column) -> Column:
     return _total(F.transform(starts, lambda start, i: F.least(start - F.get(starts, i - 1), F.lit(REPEAT_WINDOW))))
 
 
-def _classes() -> Column:
-    marked = [_characters_in("marked", pattern) for pattern in MARKED_CLASSES]
-    letters, blanks = F.col("word_chars") - F.length("marked"), F.length("text") - F.col("word_chars")
-    return F.array(letters, blanks, *marked, F.length("marked") - sum(marked))
-
-
 def _judged(docs: DataFrame, references: Sequence[Reference], limits: Limits) -> DataFrame:
-    vocabulary = sorted({word for reference in references for word in reference.word_shares})
     common, n_words, n_chars = F.col("common"), F.col("n_words"), F.col("n_chars")
     seen = F.array_distinct(common)
     tallies = F.transform(seen, lambda word: (F.size(common) - F.size(F.array_remove(common, word))) / n_words)
-    profiled = (
-        _measured(docs)
-        .withColumn("n_chars", once(F.length("text")))
-        .withColumn("common", once(F.filter("short_words", lambda word: word.isin(vocabulary))))
-        .withColumn("word_shares", once(F.map_from_arrays(seen, tallies)))
-        .withColumn("class_shares", once(F.transform("classes", lambda count: F.try_divide(count, n_chars))))
+    rows = _with_once(_measured(docs), common=F.transform(_common_words(references), _bare))
+    rows = _with_once(
+        rows,
+        word_shares=F.map_from_arrays(seen, tallies),
+        class_shares=F.transform("classes", lambda count: F.try_divide(count, n_chars)),
     )
 
     def char_distance(reference: Column) -> Column:
@@ -181,26 +174,30 @@ def _judged(docs: DataFrame, references: Sequence[Reference], limits: Limits) ->
         own = F.transform(reference["words"], lambda word: F.coalesce(F.col("word_shares")[word], F.lit(0.0)))
         return jensen_shannon(_with_rest(own), _with_rest(reference["word_shares"]))
 
-    def too_far(distance: str, limit: float, items: Column, least: int, bins: int) -> Column:
-        return F.when(items >= max(least, 1), F.col(distance) ** 2 > limit**2 + limits.noise * bins / items)
-
     table, named = _reference_table(references), [reference.lang for reference in references]
     is_judged = (n_words > 0) & (F.col("lang").isNull() | F.col("lang").isin(named))
-    nearest = {
-        distance.__name__: once(F.when(is_judged, F.array_min(F.transform(table, distance))))
-        for distance in (char_distance, word_distance)
-    }
+    rows = _with_once(
+        rows,
+        char_distance=F.when(is_judged, F.array_min(F.transform(table, char_distance))),
+        word_distance=F.when(is_judged, F.array_min(F.transform(table, word_distance))),
+    )
+
+    def strain(distance: str, limit: float, items: Column, least: int, noise: float) -> Column:
+        return F.when(items >= max(least, 1), F.col(distance) ** 2 / (limit**2 + noise / items))
+
     word_bins = max((len(reference.word_shares) for reference in references), default=0)
-    odd_characters = too_far("char_distance", limits.char_distance, n_chars, limits.min_chars, len(MARKED_CLASSES) + 3)
-    odd_words = too_far("word_distance", limits.word_distance, n_words, limits.min_words, word_bins)
-    rejected = F.coalesce(F.col("base_failed") | odd_characters | odd_words, F.lit(False))
-    return profiled.withColumns(nearest).withColumn("kept", ~rejected)
+    by_chars = strain("char_distance", limits.char_distance, n_chars, limits.min_chars, limits.char_noise * CLASSES)
+    by_words = strain("word_distance", limits.word_distance, n_words, limits.min_words, limits.word_noise * word_bins)
+    is_unlike = (F.greatest(by_chars, by_words) > 1) | (by_chars + by_words > limits.together)
+    return rows.withColumn("kept", ~F.coalesce(F.col("base_failed") | is_unlike, F.lit(False)))
 
 
-def _reference(lang: str | None, counts: dict[str, int]) -> Reference:
-    n_words, *classes = (counts[name] for name in sorted(counts) if name.startswith(" "))
-    word_shares = {word: counts[word] / n_words for word in sorted(counts) if not word.startswith(" ")}
-    return Reference(lang, [count / sum(classes) for count in classes], word_shares)
+def _common_words(references: Sequence[Reference]) -> Column:
+    """The words that some reference lists. Looking up all their spellings is faster than normalising every word."""
+    words = {word for reference in references for word in reference.word_shares}
+    forms = product(words, (str.lower, str.capitalize, str.upper), ("", *WORD_ENDS))
+    spellings = sorted({f"CAST(X'{(case(word) + end).encode().hex()}' AS STRING)" for word, case, end in forms})
+    return F.expr(f"filter(words, word -> word IN ({', '.join(spellings) or 'NULL'}))")
 
 
 def _reference_table(references: Sequence[Reference]) -> Column:
@@ -209,8 +206,14 @@ def _reference_table(references: Sequence[Reference]) -> Column:
     return table.cast("array<struct<class_shares: array<double>, words: array<string>, word_shares: array<double>>>")
 
 
-def _item(name: Column, count: Column | int) -> Column:
-    return F.struct(name.alias("item"), F.lit(count).cast("long").alias("n"))
+def _with_once(rows: DataFrame, **columns: Column) -> DataFrame:
+    """Add columns that are computed once per row, even if a later lambda reads them for every word."""
+    together = F.struct(*(column.alias(name) for name, column in columns.items()))
+    return rows.select("*", F.inline(F.array(together)))
+
+
+def _bare(word: Column) -> Column:
+    return F.lower(F.rtrim(word, F.lit(WORD_ENDS)))
 
 
 def _with_rest(shares: Column) -> Column:

@@ -48,9 +48,8 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's quality counts, its distances from the languages of the corpus, and whether it is kept."""
-    docs = read_documents(spark, data_dir)
-    return quality.assess(docs, quality.learn_references(docs))
+    """Each document's quality counts, its distances from ordinary prose, and whether it is kept."""
+    return quality.assess(read_documents(spark, data_dir))
 
 
 def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
