@@ -17,8 +17,8 @@ from tapewise.sources.tables import write_parquet
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop texts that are null, too short, repetitive, or unlike every language of the corpus."""
-    return quality.keep_good(docs, quality.learn_references(docs))
+    """Drop texts that are null, too short, repetitive, or unlike ordinary prose."""
+    return quality.keep_good(docs)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
