@@ -25,6 +25,8 @@ FAMILY_NAMES = frozenset(
     """.split()
 )
 
+TITLES = frozenset("dr frau herr madame mme monsieur mr mrs ms señor señora sr sra".split())
+
 # Capitalised words that name things or open sentences, rather than name people.
 COMMON_WORDS = frozenset(
     """

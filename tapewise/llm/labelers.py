@@ -14,7 +14,8 @@ CONTEXT_CHARS = 40
 CONTEXT_WORDS = 4
 
 LETTERS = re.compile(r"[^\W\d_]+")
-CAPITALISED = "[A-ZÀ-Þ][a-zß-ÿ]+"
+CAPITAL, SMALL = "[A-ZÀ-ÖØ-Þ]", "[a-zß-öø-ÿ]"
+CAPITALISED = f"{CAPITAL}{SMALL}+"
 
 
 @dataclass(frozen=True)
@@ -76,7 +77,8 @@ def _has_known_domain(value: str) -> bool:
 
 def _has_known_name(value: str) -> bool:
     *given, family = _words(value)
-    return family in gazetteers.FAMILY_NAMES or not gazetteers.GIVEN_NAMES.isdisjoint(given)
+    has_given_name = not gazetteers.GIVEN_NAMES.isdisjoint(given)
+    return family in gazetteers.FAMILY_NAMES or given[0] in gazetteers.TITLES or has_given_name
 
 
 MAIL_CUES = "contact correo courriel email kontakt mail write"
@@ -163,8 +165,8 @@ FURTHER_KINDS = (
     Kind(
         "name",
         needs="",
-        pattern=rf"[A-ZÀ-Þ](?<!\w.)[a-zß-ÿ]++(?:(?:(?<=Mr|Ms|Dr|Sr)|(?<=Mrs|Sra))\.)?(?: {CAPITALISED}+)++",
-        form=r"(Mrs?|Ms|Dr|Herr|Frau|Monsieur|Madame|Mme|Sra?|Señora?)\.?( \w+){1,3}",
+        pattern=rf"{CAPITAL}(?<!\w.){SMALL}++(?:(?:(?<=Mr|Ms|Dr|Sr)|(?<=Mrs|Sra))\.)?(?: {CAPITALISED}+)++",
+        form=rf"(?i)({'|'.join(sorted(gazetteers.TITLES))})\.?( \w+){{1,3}}",
         cues="am appelle author contact dear heiße llamo name named nom nombre patient regards signed",
         is_known=_has_known_name,
     ),

@@ -1,6 +1,6 @@
 """Tell each file's licence: from its own text, or else from the nearest licence file above it.
 
-Every line and every paragraph of a text is a sparse TF-IDF vector of words and word pairs. Its
+Every line, sentence and paragraph of a text is a sparse TF-IDF vector of words and word pairs. Its
 cosine to the templates is summed over an inverted index of their terms, so a notice is found
 wherever it stands. Inheritance joins each distinct directory to its ancestors, once.
 """
@@ -25,6 +25,7 @@ TERM, GAP = "[a-z0-9]+", "[^a-z0-9]+"
 
 # Paragraphs are parted by lines without a letter or digit, such as empty lines of a comment.
 PARAGRAPH_BREAK = re.compile(r"\n[^\w\n]*+(?=\n)")
+SENTENCE_BREAK = re.compile(r"[.!?]\s+(?=[A-Z])")
 
 NOTICE = pa.struct({"license": pa.string(), "similarity": pa.float64()})
 
@@ -128,7 +129,7 @@ def _joined(segments: Column) -> Column:
 
 
 def _passages(text: str) -> set[str]:
-    return {*text.split("\n"), *PARAGRAPH_BREAK.split(text), text}
+    return {*text.split("\n"), *SENTENCE_BREAK.split(text), *PARAGRAPH_BREAK.split(text), text}
 
 
 def _terms(passage: str) -> Counter:

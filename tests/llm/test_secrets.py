@@ -1,0 +1,92 @@
+"""The scanner for secrets. Every key and password here is made up for the tests."""
+
+import random
+
+import pytest
+
+from tapewise.llm.randomness import ALPHABETS, battery, chi_squared_tail, infer_encoding, randomness
+from tapewise.llm.secrets import SecretScanner
+from tests.compare import assert_same_rows, rows_of
+from tests.llm.brute_force import base_secrets
+from tests.llm.corpus import ODD_TEXTS, documents, prose, table_of, with_clashes
+
+ORDINARY = [
+    "Donaudampfschifffahrtsgesellschaft",
+    "internationalizations",
+    "AbstractSingletonProxyFactoryBean",
+    "MAXIMUM_NUMBER_OF_OPEN_CONNECTIONS",
+    "/usr/local/share/applications/editor",
+    "a-long-article-title-about-the-2024-season",
+    "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789",
+    "aB3aB3aB3aB3aB3aB3aB3aB3aB3",
+    "-" * 60,
+]
+
+
+def random_keys(count: int) -> list[str]:
+    draw = random.Random(0)
+    kinds = [(alphabet, length) for alphabet in ALPHABETS.values() for length in (22, 40, 90)]
+    return ["".join(draw.choices(alphabet, k=length)) for alphabet, length in kinds * count]
+
+
+@pytest.fixture(scope="module")
+def scanner(spark):
+    texts = [*random_keys(50), *ORDINARY * 50, *ODD_TEXTS]
+    return SecretScanner.fit(with_clashes(documents(spark, texts), "tested", "grade"))
+
+
+def test_nearly_all_random_keys_are_found_without_a_telling_name(scanner):
+    keys = random_keys(50)
+    found = [[span[1:3] for span in scanner.spans(f"use {key}.")] == [(4, 4 + len(key))] for key in keys]
+    assert sum(found) >= 0.98 * len(keys)
+
+
+@pytest.mark.parametrize("text", [*ORDINARY, prose(0, 500)], ids=range(len(ORDINARY) + 1))
+def test_long_words_names_and_paths_are_let_go(scanner, text):
+    assert scanner.spans(text) == []
+
+
+def test_cutoffs_are_those_of_benjamini_and_hochberg(spark):
+    draw = random.Random(1)
+    tokens = ["F" + "".join(draw.choices("0123456789ABCDEF", [bias] + [1] * 15, k=39)) for bias in [1, 4, 9] * 100]
+    p_values = sorted(randomness(token, "upper_hex") for token in tokens)
+    let_go = max(rank for rank, p_value in enumerate(p_values, 1) if p_value <= 0.1 * rank / len(tokens))
+    scanner = SecretScanner.fit(documents(spark, tokens), false_discovery_rate=0.1)
+    assert list(scanner.cutoffs) == [("upper_hex", 6)]
+    assert let_go - 6 <= sum(not scanner.spans(token) for token in tokens) <= let_go
+
+
+def test_base_spans_are_those_of_the_plain_patterns(spark, scanner):
+    draw = random.Random(2)
+    parts = [*"\"' =:\n\U0001f600", "Token", "toKen", "API_KEY=", "secret: ", "AKIA", "ABCD1234", "deadbeef0123"]
+    texts = ["".join(draw.choices(parts, k=30)) for _ in range(1500)] + ODD_TEXTS
+    for text, spans in rows_of(scanner.scan(with_clashes(documents(spark, texts), "spans")).select("text", "spans")):
+        assert [tuple(span.values())[:3] for span in spans if span["is_base"]] == base_secrets(text)
+
+
+def test_redaction_merges_overlapping_spans_and_leaves_nothing_to_find(spark, scanner):
+    rows = [(1, f'a token = "{"9f" * 20}" b', None, None)] * 2 + [(None, None, "en", "web"), (3, "token", None, None)]
+    docs = with_clashes(table_of(spark, rows), "spans")
+    redacted = scanner.redact(docs)
+    assert redacted.schema.simpleString() == docs.schema.simpleString()
+    assert_same_rows(redacted.select("text", "n_chars"), [('a [ASSIGN]" b', 13)] * 2 + [(None, 0), ("token", 5)])
+    assert scanner.scan(redacted).where("size(spans) > 0").isEmpty()
+
+
+def test_a_scanner_fitted_on_nothing_judges_each_token_alone(spark):
+    scanner = SecretScanner.fit(documents(spark, []))
+    assert [span[0] for span in scanner.spans(f"{ORDINARY[0]} {random_keys(1)[-2]}")] == ["random"]
+    assert scanner.scan(documents(spark, [])).isEmpty()
+
+
+@pytest.mark.parametrize(
+    ("test", "token"),
+    [("symbols", "3b3bb33b3b33bb3b" * 2), ("runs", "0819" + "2a3b4c5d6e7f" * 3), ("serial_correlation", ALPHABETS["hex"] * 3)],
+)
+def test_each_test_sees_its_kind_of_structure(test, token):
+    assert battery(token, infer_encoding(token))[test] < 1e-4
+
+
+@pytest.mark.parametrize(("statistic", "degrees"), [(3.841, 1), (5.991, 2), (24.996, 15), (82.529, 63)])
+def test_the_chi_squared_tail_at_its_tabled_five_percent_points(statistic, degrees):
+    assert chi_squared_tail(statistic, degrees) == pytest.approx(0.05, abs=1e-4)
