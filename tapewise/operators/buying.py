@@ -1,12 +1,16 @@
 """The buy rule: a signal that is not negative buys for every account with ``buy < diff`` and ``funds > price``."""
 
-from pyspark.sql import DataFrame
+import math
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tapewise.functions.numeric import divide, or_zero, round_down
 from tapewise.operators.account_grid import AccountGrid, can_buy
+from tapewise.operators.joins import BYTES_PER_FIELD, fits_broadcast, join_to_large
 from tapewise.operators.ordering import KeyedOrder
 from tapewise.operators.signals import is_sell_side
+from tapewise.operators.thresholds import Levels, with_nodes
 from tapewise.sources.scratch import materialize
 
 
@@ -19,6 +23,24 @@ def match_buys(signals: DataFrame, accounts: DataFrame, as_of: str | None = None
     return _with_purchase(AccountGrid(accounts, as_of).matches(signals.where(~is_sell_side())))
 
 
+def buyer_totals(signals: DataFrame, accounts: DataFrame, total: Column, *per: str) -> DataFrame:
+    """Partial aggregates over the accounts that buy on each signal, ``per`` any of their numbers.
+
+    Accounts are added up beforehand in blocks by threshold and funds. The buyers of a signal are exactly
+    a logarithmic number of blocks along each of the two, so no signal is paired with an account.
+    """
+    buyers, rises = accounts.where(can_buy()), signals.where(~is_sell_side())
+    levels = Levels.of(buyers, "buy", "funds", *per)
+    buyers, rises = with_nodes(buyers, "buy", rises, "diff", above=True, node="_by_change", levels=levels[0])
+    buyers, rises = with_nodes(buyers, "funds", rises, "price", node="_by_price", levels=levels[1])
+    keys = ["_by_change", "_by_price"]
+    blocks = buyers.groupBy(*keys, *per).agg(total)
+    most_blocks = math.prod(each.count + 1 for each in levels)
+    if fits_broadcast(blocks, at_most=most_blocks * len(blocks.columns) * BYTES_PER_FIELD):
+        return rises.join(F.broadcast(blocks), keys).drop(*keys)
+    return join_to_large(rises, blocks, keys).drop(*keys)
+
+
 def unmatched_buys(signals: DataFrame, accounts: DataFrame) -> DataFrame:
     """The buy-side signals on which no account buys."""
     grid = AccountGrid(accounts.select("buy", "funds"))
@@ -47,10 +69,10 @@ def buy_trades(buys: DataFrame) -> DataFrame:
     return buys.select("seq", "uid", "name", "cost", F.lit("buy").alias("side"), "symbol", "quantity", "ts")
 
 
-def opened_positions(buys: DataFrame) -> DataFrame:
+def opened_positions(buys: DataFrame, *also: str) -> DataFrame:
     """The position that each buy opens. An account without a sell threshold stores 0."""
     name, sell = F.col("symbol").alias("name"), or_zero("sell").alias("sell")
-    return buys.select("uid", name, "price", "quantity", "ts", sell, "seq")
+    return buys.select("uid", name, "price", "quantity", "ts", sell, "seq", *also)
 
 
 def _keenest(accounts: DataFrame) -> DataFrame:

@@ -12,6 +12,7 @@ from tapewise.session import MAX_BROADCAST_BYTES, MIN_HOT_ROWS, shuffle_partitio
 from tapewise.sources.scratch import materialize
 
 BYTES_PER_FIELD = 12
+KEY_BUCKET = "pmod(xxhash64(`{}`), 16384)"
 
 
 def byte_size(rows: DataFrame) -> Column:
@@ -26,6 +27,20 @@ def fits_broadcast(rows: DataFrame, at_most: float = math.inf) -> bool:
     return at_most <= limit or rows.agg(byte_size(rows)).first()[0] <= limit
 
 
+def broadcast_if_small(rows: DataFrame) -> DataFrame:
+    """Mark stored rows for a broadcast if their measured size allows one."""
+    return F.broadcast(rows) if fits_broadcast(rows) else rows
+
+
+def may_be_among(column: str, partners: DataFrame, key: str) -> Column:
+    """A filter for a scan, passed by every value of the partners' ``key`` and by few others.
+
+    Keys are hashed into a fixed number of buckets, which bounds the filter whatever the partners hold.
+    """
+    used = partners.selectExpr(KEY_BUCKET.format(key)).distinct().collect()
+    return F.expr(f"{KEY_BUCKET.format(column)} IN ({', '.join(str(bucket) for (bucket,) in used) or -1})")
+
+
 def prefilter(rows: DataFrame, partners: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Drop the rows whose keys no partner has, if those keys fit a broadcast. Otherwise all rows stay."""
     known = materialize(partners.select(*keys).distinct())

@@ -56,6 +56,10 @@ class KeyedOrder:
         """The same keys ordered by another column. Measures again only if some key was hot."""
         return self.measure(rows, self.keys, column, sample_from) if self.hot else KeyedOrder(self.keys, (column,))
 
+    def within(self, *keys: str) -> "KeyedOrder":
+        """The same order in smaller groups, which keep the pieces of their hot key."""
+        return replace(self, keys=self.keys + keys)
+
     def then_by(self, *columns: str) -> "KeyedOrder":
         return replace(self, columns=self.columns + columns)
 

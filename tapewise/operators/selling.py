@@ -1,18 +1,20 @@
 """The sell rule: a drop sells every earlier position in its symbol with ``sell > -diff``.
 
 Positions never close, so one is sold again on every matching tick. Joining on the symbol alone
-would try every tick against every position of that symbol. Here the threshold test is part of the
-join key, and questions that only need a count or a yes or no form no pairs at all.
+would try every tick against every position of that symbol. Here both the threshold test and the
+order are part of the join key, so the work follows the number of sells. Questions that only need a
+count or a yes or no form no pairs at all.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tapewise.functions.numeric import or_zero
-from tapewise.operators.joins import balanced_join
-from tapewise.operators.ordering import interleave
-from tapewise.operators.signals import arrival_order, is_sell_side
+from tapewise.operators.joins import balanced_join, fits_broadcast, join_to_large
+from tapewise.operators.ordering import KeyedOrder, interleave
+from tapewise.operators.signals import is_sell_side
 from tapewise.operators.thresholds import NODE, with_nodes
+from tapewise.session import shuffle_partitions
 from tapewise.sources.scratch import materialize
 
 MAX_COPIES_AT_ONCE = 10_000
@@ -23,9 +25,10 @@ def can_sell() -> Column:
     return F.col("sell") > 0
 
 
-def match_sells(signals: DataFrame, positions: DataFrame) -> DataFrame:
-    """One row per sell-side signal and position that it sells."""
-    return _join_earlier_lots(_drops(signals.where(is_sell_side())), _lots(positions.where(can_sell())))
+def match_sells(signals: DataFrame, positions: DataFrame, *also_by: str) -> DataFrame:
+    """One row per sell-side signal and position that it sells. The two must agree in any columns ``also_by``."""
+    drops, lots = _drops(signals.where(is_sell_side()), *also_by), _lots(positions.where(can_sell()), *also_by)
+    return _join_earlier_lots(drops, lots, *also_by)
 
 
 def match_sells_legacy(signals: DataFrame, positions: DataFrame) -> DataFrame:
@@ -49,23 +52,23 @@ def sell_trades(sells: DataFrame, *also: str) -> DataFrame:
     return sells.select("seq", "uid", name, cost, F.lit("sell").alias("side"), "symbol", "quantity", "ts", *also)
 
 
-def unmatched_sells(signals: DataFrame, thresholds: DataFrame) -> DataFrame:
+def unmatched_sells(signals: DataFrame, thresholds: DataFrame, order: KeyedOrder) -> DataFrame:
     """The sell-side signals that sell nothing, given positions as ``symbol``, ``seq`` and ``sell``.
 
-    A signal sells something exactly if the highest threshold before it exceeds its drop. Reads
-    ``signals`` repeatedly.
+    A signal sells something exactly if the highest threshold before it exceeds its drop. ``order`` is
+    by seq within symbols.
     """
-    highest = materialize(thresholds.where(can_sell()).groupBy("symbol", "seq").agg(F.max("sell").alias("sell")))
+    highest = thresholds.where(can_sell()).groupBy("symbol", "seq").agg(F.max("sell").alias("sell"))
     events = interleave(signals.where(is_sell_side()), highest, "is_position")
-    scanned = arrival_order(events).then_by("is_position").with_running(events, sell=("max", "sell"))
+    scanned = order.then_by("is_position").with_running(events, sell=("max", "sell"))
     return scanned.where(~F.col("is_position") & (or_zero("sell") <= -F.col("diff"))).select(*signals.columns)
 
 
-def _drops(signals: DataFrame) -> DataFrame:
-    return signals.select("seq", "symbol", "ts", (-F.col("diff")).alias("drop"))
+def _drops(signals: DataFrame, *also: str) -> DataFrame:
+    return signals.select("seq", "symbol", "ts", (-F.col("diff")).alias("drop"), *also)
 
 
-def _lots(positions: DataFrame) -> DataFrame:
+def _lots(positions: DataFrame, *also: str) -> DataFrame:
     """Positions as the sell rule reads them: a null uid, price or quantity is 0."""
     return positions.where(F.col("name").isNotNull()).select(
         F.col("name").alias("symbol"),
@@ -74,14 +77,27 @@ def _lots(positions: DataFrame) -> DataFrame:
         or_zero("price").alias("purchase_price"),
         or_zero("quantity").alias("quantity"),
         "sell",
+        *also,
     )
 
 
-def _join_earlier_lots(drops: DataFrame, lots: DataFrame) -> DataFrame:
-    """Only pairs that pass the threshold test are formed. The order of the two is checked on those."""
+def _join_earlier_lots(drops: DataFrame, lots: DataFrame, *also_by: str) -> DataFrame:
+    """Pair each drop with the earlier lots whose threshold it passes.
+
+    The lots of a node form bands in seq order: the 1st, the 2nd and 3rd, the 4th to 7th and so on. A drop
+    meets only the bands that begin before it, so more than half of the pairs that it forms are sells.
+    """
     lots, drops = with_nodes(lots, "sell", drops, "drop")
-    pairs = balanced_join(drops.drop("drop"), lots, ["symbol", NODE])
-    return pairs.where(F.col("position_seq") < F.col("seq")).drop(NODE)
+    keys = ["symbol", *also_by, NODE]
+    numbered = KeyedOrder.measure(lots, keys, "position_seq").with_running(lots, _number=("sum", F.lit(1)))
+    banded = materialize(numbered.withColumn("_band", F.length(F.bin("_number"))))
+    starts = banded.where(F.bit_count("_number") == 1).select(*keys, "_band", F.col("position_seq").alias("_start"))
+    if fits_broadcast(banded):
+        reached = drops.join(F.broadcast(starts), keys).where("_start < seq")
+        pairs = reached.repartition(shuffle_partitions(drops.sparkSession)).join(F.broadcast(banded), [*keys, "_band"])
+    else:
+        pairs = join_to_large(balanced_join(drops, starts, keys).where("_start < seq"), banded, [*keys, "_band"])
+    return pairs.where("position_seq < seq").drop(NODE, "drop", "_band", "_start", "_number")
 
 
 def _repeated(rows: DataFrame, count: str) -> DataFrame:

@@ -22,15 +22,20 @@ RANK = "rank"
 class Levels:
     """The distinct non-null values of a threshold column: in the plan if they are few, else in a table."""
 
-    def __init__(self, rows: DataFrame, column: str):
-        levels = rows.select(F.col(column).alias("_number")).where("_number IS NOT NULL").distinct()
+    def __init__(self, levels: Bands | DataFrame):
+        self._levels, self.count = levels, len(levels) if isinstance(levels, Bands) else levels.count()
+
+    @classmethod
+    def of(cls, rows: DataFrame, *columns: str) -> list["Levels"]:
+        """The levels of each column, from one pass."""
+        numbers = rows.select(F.posexplode(F.array(*columns)).alias("_column", "_number"))
+        levels, places = numbers.where("_number IS NOT NULL").distinct(), range(len(columns))
         limit = MAX_INLINE_LEVELS.get(rows.sparkSession)
         some = levels.take(limit + 1)
         if len(some) <= limit:
-            self._levels, self.count = Bands.of(level for (level,) in some), len(some)
-        else:
-            self._levels = materialize(levels)
-            self.count = self._levels.count()
+            return [cls(Bands.of(level for column, level in some if column == place)) for place in places]
+        stored = materialize(levels)
+        return [cls(stored.where(F.col("_column") == place).select("_number")) for place in places]
 
     def with_rank(self, rows: DataFrame, column: str, inclusive: bool = True) -> DataFrame:
         """Add the ``rank``: how many levels are below the row's number, or at most it if ``inclusive``.
@@ -50,21 +55,32 @@ class Levels:
         return balanced_join(rows, ranks, [column])
 
 
-def with_nodes(holders: DataFrame, threshold: str, probes: DataFrame, value: str) -> tuple[DataFrame, DataFrame]:
-    """Copy both sides to the nodes on which a holder meets the probes below its threshold.
+def with_nodes(
+    holders: DataFrame,
+    threshold: str,
+    probes: DataFrame,
+    value: str,
+    above: bool = False,
+    node: str = NODE,
+    levels: Levels | None = None,
+) -> tuple[DataFrame, DataFrame]:
+    """Copy both sides to the nodes on which a holder meets the probes below its threshold, or else ``above`` it.
 
-    Ranks count from the top here, so a probe that stays under few thresholds has few copies.
+    Ranks count from the threshold that most probes pass, so a probe that passes few has few copies.
+    ``levels`` that include all thresholds spare a pass over the holders.
     """
-    levels = Levels(holders, threshold)
-    high_bits = f"shiftright({levels.count} - `{RANK}`, _bit)"
+    levels = levels or Levels.of(holders, threshold)[0]
+    rank = f"`{RANK}`" if above else f"{levels.count} - `{RANK}`"
+    high_bits = f"shiftright({rank}, _bit)"
 
     def at_nodes(rows: DataFrame, column: str, own_bit: int) -> DataFrame:
         return (
-            levels.with_rank(rows, column)
+            levels.with_rank(rows, column, inclusive=not above)
+            .where(f"{rank} >= {own_bit}")
             .withColumn("_bit", F.explode(F.expr(f"sequence(0, {max(levels.count, 1).bit_length() - 1})")))
             .where(f"{high_bits} & 1 = {own_bit}")
-            .select(*rows.columns, F.expr(f"shiftleft({high_bits} | 1, _bit)").alias(NODE))
-            .where(F.col(NODE) <= levels.count)
+            .select(*rows.columns, F.expr(f"shiftleft({high_bits} | 1, _bit)").alias(node))
+            .where(F.col(node) <= levels.count)
         )
 
     return at_nodes(holders, threshold, own_bit=0), at_nodes(probes, value, own_bit=1)

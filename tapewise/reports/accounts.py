@@ -41,7 +41,7 @@ def threshold_sweep(ticks: DataFrame, accounts: DataFrame) -> DataFrame:
     A signal is counted once, at the highest threshold it exceeds, and the counts are added up downwards.
     """
     thresholds = accounts.where(is_finite("buy")).groupBy(F.col("buy").alias("threshold")).count()
-    levels = Levels(thresholds, "threshold")
+    (levels,) = Levels.of(thresholds, "threshold")
     per_symbol = (
         levels.with_rank(with_signals(ticks).where(~is_sell_side()), "diff", inclusive=False)
         .groupBy("symbol", RANK)

@@ -5,14 +5,14 @@ from pyspark.sql import functions as F
 
 from tapewise.functions.numeric import is_finite, or_zero
 from tapewise.functions.times import day_of
-from tapewise.operators.buying import match_buys
+from tapewise.operators.account_grid import can_buy
+from tapewise.operators.buying import buyer_totals
 from tapewise.operators.calendar import Calendar
 from tapewise.operators.exits import with_later_exits
-from tapewise.operators.joins import prefilter
 from tapewise.operators.ordering import KeyedOrder, interleave
 from tapewise.operators.selling import can_sell, unmatched_sells
-from tapewise.operators.signals import is_sell_side, with_signals
-from tapewise.operators.thresholds import NODE, with_nodes
+from tapewise.operators.signals import arrival_order, is_sell_side, with_signals
+from tapewise.operators.thresholds import NODE, Levels, with_nodes
 from tapewise.schemas import SIGNALS
 from tapewise.sources.scratch import materialize
 
@@ -33,37 +33,33 @@ def stop_losses(ticks: DataFrame, positions: DataFrame) -> DataFrame:
 
 def idle_drops(ticks: DataFrame, accounts: DataFrame, positions: DataFrame) -> DataFrame:
     """The sell-side signals that sell neither a stored position nor one opened by an earlier buy."""
-    signals = materialize(with_signals(ticks).select(*SIGNALS.names))
-    opened = match_buys(signals, accounts.where(can_sell()).select("buy", "funds", "sell"))
-    thresholds = opened.select("symbol", "seq", "sell").union(positions.select("name", "seq", "sell"))
-    return unmatched_sells(signals, thresholds)
+    signals, stored, order = _signals_and_thresholds(ticks, positions)
+    opened = buyer_totals(signals, accounts.where(can_sell()), F.max("sell").alias("sell"))
+    return unmatched_sells(signals, opened.select(*stored.columns).union(stored), order).select(*SIGNALS.names)
 
 
 def replay_volume(ticks: DataFrame, accounts: DataFrame, positions: DataFrame) -> DataFrame:
     """How many buys, sells of stored and sells of opened positions a replay would write.
 
-    Sells are what multiplies, and none is formed: each drop reads off a running count of the
-    positions that it would sell.
+    No trade is formed: each rise adds up blocks of accounts, and each drop reads off a running count of
+    the positions that it would sell.
     """
-    signals = materialize(with_signals(ticks).select("seq", "symbol", "price", "diff"))
-    alike = accounts.groupBy("buy", "funds", "sell").agg(F.count("*").alias("opened"))
-    stored = positions.select(F.col("name").alias("symbol"), "seq", "sell", F.lit(1).alias("stored"))
-    held = materialize(
-        match_buys(signals, alike)
-        .unionByName(stored.dropna(subset="symbol"), allowMissingColumns=True)
-        .groupBy("symbol", "seq", "sell")
-        .agg(F.sum("opened").alias("opened"), F.sum("stored").alias("stored"))
-    )
+    signals, stored, order = _signals_and_thresholds(ticks.drop("ts"), positions)
+    settings = accounts.where(can_buy()).withColumn("sell", F.when(can_sell(), F.col("sell")))
+    opened = buyer_totals(signals, settings, F.count("*").alias("opened"), "sell").select(*stored.columns, "opened")
+    held = opened.where(can_sell()).unionByName(stored.withColumn("stored", F.lit(1)), allowMissingColumns=True)
 
     drops = signals.where(is_sell_side()).select("symbol", "seq", (-F.col("diff")).alias("drop"))
-    holders, drops = with_nodes(held.where(can_sell()), "sell", drops, "drop")
-    events = materialize(interleave(prefilter(drops, holders, ["symbol", NODE]), holders, "is_position"))
-    per_node = KeyedOrder.measure(events, ["symbol", NODE], "seq").then_by("is_position")
-    counted = per_node.with_running(events, sell_stored=("sum", "stored"), sell_opened=("sum", "opened"))
-    sells = counted.where(~F.col("is_position"))
+    (levels,) = Levels.of(settings.select("sell").union(stored.select("sell")), "sell")
+    holders, drops = with_nodes(held, "sell", drops, "drop", levels=levels)
+    holders = holders.groupBy("symbol", NODE, "seq").agg(*(F.sum(name).alias(name) for name in ("stored", "opened")))
+    counted = order.within(NODE).then_by("is_position").with_running(
+        interleave(drops, holders, "is_position"), sell_stored=("sum", "stored"), sell_opened=("sum", "opened")
+    )
     kinds = ["buy", "sell_stored", "sell_opened"]
     return (
-        sells.unionByName(held.select(F.col("opened").alias("buy")), allowMissingColumns=True)
+        counted.where(~F.col("is_position"))
+        .unionByName(opened.select(F.col("opened").alias("buy")), allowMissingColumns=True)
         .agg(*(or_zero(F.sum(kind)).alias(kind) for kind in kinds))
         .unpivot([], kinds, "kind", "estimate")
     )
@@ -96,6 +92,16 @@ def portfolio_values(ticks: DataFrame, positions: DataFrame) -> DataFrame:
     )
 
 
+def _signals_and_thresholds(ticks: DataFrame, positions: DataFrame) -> tuple[DataFrame, DataFrame, KeyedOrder]:
+    """The stored signals, the ``symbol``, ``seq`` and ``sell`` of the positions that can sell, and an order for both.
+
+    Positions are bought on ticks, so the symbols that are hot among the ticks are measured only once.
+    """
+    order = arrival_order(ticks)
+    stored = positions.where(can_sell() & F.col("name").isNotNull()).selectExpr("name AS symbol", "seq", "sell")
+    return materialize(with_signals(ticks, order).select(*ticks.columns, "diff")), stored, order
+
+
 def _with_exits(ticks: DataFrame, positions: DataFrame, threshold: Column, move: Column) -> DataFrame:
     exit_tick = F.struct(*(F.col(name).alias(f"exit_{name}") for name in ("seq", "price", "ts")))
     drops = with_signals(ticks).where(is_sell_side())
