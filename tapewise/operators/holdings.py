@@ -1,16 +1,21 @@
 """Running balances of booked trades, per account and symbol."""
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tapewise.functions.numeric import is_finite, is_whole, or_zero
+from tapewise.operators.joins import broadcast_if_small
 from tapewise.operators.ordering import KeyedOrder
 from tapewise.sources.scratch import materialize
 
 HOLDING = ["uid", "symbol"]
 
-# Totals of whole units in this range are too large to be exact as doubles, but fit a decimal.
-DECIMAL_TOTALS = (2.0**53, 1e37)
+# Units are added up as 38-digit decimals. Any number of trades below the first size fits those, and so do
+# larger ones up to a total of the second. A holding with more counts in bundles of a power of two units.
+HUGE_TRADE = 2.0**80
+MAX_TOTAL_BITS = 124
 
 
 def is_side(side: str) -> Column:
@@ -36,13 +41,11 @@ def running_balances(trades: DataFrame) -> tuple[DataFrame, KeyedOrder]:
     """One row per holding and seq, and their order.
 
     A row has that seq's ``bought``, ``lot_cost``, ``sold`` and ``sell_rows``, and the totals
-    ``bought_to`` and ``sold_to`` up to and including it.
+    ``bought_to`` and ``sold_to`` up to and including it. These are exact counts of the holding's
+    ``bundle``, which is one unit unless its own trades add up to over 2e37.
     """
     counted = trades.where(moves_holding() & (F.col("quantity") > 0))
-    low, high = DECIMAL_TOTALS
-    if low <= counted.agg(or_zero(F.sum("quantity"))).first()[0] < high:
-        counted = counted.withColumn("quantity", F.col("quantity").cast("decimal(38, 0)"))
-    moves = counted.groupBy(*HOLDING, "seq").agg(
+    moves = _in_bundles(counted).groupBy(*HOLDING, "bundle", "seq").agg(
         side_total("buy").alias("bought"),
         side_total("buy", "cost").alias("lot_cost"),
         side_total("sell").alias("sold"),
@@ -75,11 +78,23 @@ def fifo_matches(trades: DataFrame) -> DataFrame:
         *HOLDING,
         "sell_seq",
         "buy_seq",
-        quantity,
+        (quantity * F.col("bundle")).alias("quantity"),
         (F.col("lot_cost") * (quantity / F.col("bought"))).alias("purchase_cost"),
     )
 
 
+def _in_bundles(trades: DataFrame) -> DataFrame:
+    """Add the holding's ``bundle`` and count ``quantity`` in it. Parquet statistics answer the search for huge trades."""
+    bits = F.ceil(F.log2(F.sum(F.col("quantity") / HUGE_TRADE)) + math.log2(HUGE_TRADE))
+    bundle = F.pow(2.0, F.greatest(bits - MAX_TOTAL_BITS, F.lit(0))).alias("bundle")
+    bundles = materialize(trades.where(F.col("quantity") >= HUGE_TRADE).groupBy(*HOLDING).agg(bundle))
+    bundled = trades.join(broadcast_if_small(bundles), HOLDING, "left").fillna({"bundle": 1.0})
+    # A cast from double keeps only 17 digits, so the number goes through two exact halves.
+    count, half = F.rint(F.col("quantity") / F.col("bundle")), 2 ** (MAX_TOTAL_BITS // 2)
+    high, low = (part.cast("long").cast("decimal(19, 0)") for part in (count / half, count % half))
+    return bundled.withColumn("quantity", high * half + low)
+
+
 def _stretch_ends(balances: DataFrame) -> DataFrame:
     """One row per unit at which a lot or a sell ends. Of sells that end together only the first took units."""
     is_lot = F.col("is_lot")
@@ -87,7 +102,7 @@ def _stretch_ends(balances: DataFrame) -> DataFrame:
     return (
         balances.withColumn("is_lot", F.explode(F.lit([True, False])))
         .where((F.when(is_lot, F.col("bought")).otherwise(F.col("sold")) > 0) & (end > 0))
-        .groupBy(*HOLDING, end.alias("end"))
+        .groupBy(*HOLDING, "bundle", end.alias("end"))
         .agg(
             F.min(F.when(~is_lot, F.col("seq"))).alias("sell_seq"),
             F.min(F.when(is_lot, F.col("seq"))).alias("buy_seq"),

@@ -84,7 +84,7 @@ def volume_summary(trades: DataFrame) -> DataFrame:
 def short_holdings(trades: DataFrame) -> DataFrame:
     """The holdings whose balance of units ever fell below zero."""
     balances, _ = running_balances(trades)
-    balance = (F.col("bought_to") - F.col("sold_to")).cast("double")
+    balance = (F.col("bought_to") - F.col("sold_to")).cast("double") * F.col("bundle")
     return (
         balances.groupBy(*HOLDING)
         .agg(
