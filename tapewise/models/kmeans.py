@@ -4,10 +4,14 @@ One start of k-means often does, and every further start would cost Spark many p
 are tried on a grid summary of bounded size, and only the best is refined on the points themselves.
 """
 
+import warnings
+
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tapewise.models.convergence import NotConverged
+
 # Cells widen with the distance from the origin, so standardized points fill a bounded number of them.
 CELLS_PER_UNIT = 16
 STARTS = 24
@@ -21,6 +25,7 @@ def with_clusters(points: DataFrame, clusters: int) -> DataFrame:
     """Add ``cluster_id`` to standardized points ``x`` and ``y``, which are read several times.
 
     No cluster is empty, so there are fewer of them only if there are fewer distinct points.
+    Warns with ``NotConverged`` if the centres do not settle.
     """
     cells = points.groupBy(*(F.floor(F.asinh(axis) * CELLS_PER_UNIT) for axis in "xy"))
     summary = cells.agg(F.avg("x").alias("x"), F.avg("y").alias("y"), F.count("*").alias("weight")).toArrow()
@@ -56,6 +61,8 @@ def _refined(points: DataFrame, centres: list[tuple[float, float]], clusters: in
         if not seeds and sum(group.moved for group in groups) <= SETTLED_SHARE * sum(group.size for group in groups):
             break
         previous, centres = centres, [tuple(group.mean) for group in groups] + seeds
+    else:
+        warnings.warn(f"k-means still moved points after {MAX_STEPS} steps", NotConverged, stacklevel=2)
     return sorted(centres)
 
 

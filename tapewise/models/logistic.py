@@ -1,6 +1,7 @@
 """What the classifiers share: a logistic regression, saved beside its held-out scores and their quality."""
 
 import logging
+import warnings
 from collections.abc import Mapping
 from datetime import datetime
 
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tapewise.functions.numeric import add_in_order
 from tapewise.functions.times import time_literal
+from tapewise.models.convergence import NotConverged
 from tapewise.sources.scratch import materialize
 from tapewise.sources.tables import write_parquet
 
@@ -35,11 +37,15 @@ def fit(examples: DataFrame, features: list[str], label: str, penalty: float) ->
 
     Equal examples become one weighted row first, so the iterations do not grow with the data. One
     blank example of each label is added, so that a model exists even if a label never occurs.
+    Warns with ``NotConverged`` if the iterations run out.
     """
     cells = examples.groupBy(*features, F.col(label).cast("int").alias("label")).count()
     blanks = examples.sparkSession.range(0, 2, 1, 1).select(*(F.lit(0) for _ in features), "id", F.lit(1))
     weighted = materialize(cells.union(blanks)).withColumn("features", array_to_vector(F.array(*features)))
-    return LogisticRegression(weightCol="count", regParam=penalty, maxIter=MAX_ITERATIONS, tol=TOLERANCE).fit(weighted)
+    model = LogisticRegression(weightCol="count", regParam=penalty, maxIter=MAX_ITERATIONS, tol=TOLERANCE).fit(weighted)
+    if model.summary.totalIterations >= MAX_ITERATIONS:
+        warnings.warn(f"the fit of {label} did not settle in {MAX_ITERATIONS} steps", NotConverged, stacklevel=2)
+    return model
 
 
 def probability(model: LogisticRegressionModel, features: list[str]) -> Column:
