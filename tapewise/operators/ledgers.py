@@ -2,31 +2,36 @@
 
 A ledger depends on all its earlier trades, so its steps cannot run side by side. What can is done
 first, in parallel and with hot keys cut up: accounts with alike settings form cohorts, and the
-ticks on which no member of a cohort can trade are taken out. Only the rest is walked in order.
+ticks on which no member of a cohort can trade are taken out. Only the rest is walked in order,
+for all members at once as arrays. A walk with much work is split by members over several tasks.
 """
 
 import math
 import sys
-from dataclasses import dataclass
-from itertools import islice
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tapewise.functions.numeric import is_finite, round_down
+from tapewise.functions.numeric import is_finite, or_zero, round_down
 from tapewise.functions.times import day_of
 from tapewise.operators.account_grid import AccountGrid, can_buy
-from tapewise.operators.hot_keys import PIECE
+from tapewise.operators.hot_keys import PIECE, share_count
+from tapewise.operators.joins import broadcast_if_small
 from tapewise.operators.ordering import KeyedOrder
 from tapewise.operators.scanning import Batches
 from tapewise.operators.selling import can_sell
 from tapewise.operators.signals import arrival_order, is_sell_side, is_tradable, with_signals
 from tapewise.schemas import DAY, LONG, NUMBER, TEXT, struct
+from tapewise.session import MIN_HOT_ROWS, shuffle_partitions
 from tapewise.sources.scratch import materialize
 
 COHORT_SIZE = 1024
 
+# A step costs about the same for any number of members up to this, so a walk is not split further.
+MIN_PART_SIZE = 32
+
 # A purchase leaves less than the price, give or take a rounding error under this share of the funds.
 ROUNDING_SLACK = 2.0**-50
 
@@ -53,28 +58,47 @@ def daily_budget_buys(ticks: DataFrame, accounts: DataFrame) -> DataFrame:
 
 def _run_ledgers(signals: DataFrame, accounts: DataFrame, order: KeyedOrder) -> DataFrame:
     """Keep one ledger per account and key of ``order``."""
-    ledger_keys = [*order.keys, "cohort"]
+    walk = [*order.keys, "cohort"]
     cohorts = materialize(_cohorts(accounts.where(can_buy() & is_finite("funds"))))
     offers = _offers(signals.where(is_tradable()).select(*STEP), cohorts)
     steps = materialize(_without_idle_ticks(offers, order).select("cohort", *STEP))
-    openings = steps.select(*ledger_keys).distinct().join(cohorts.select("cohort", "members"), "cohort")
+
+    walks = materialize(steps.groupBy(*walk).count().join(cohorts.selectExpr("cohort", "size(members) size"), "cohort"))
+    heavy = F.broadcast(_heavy_walks(walks, walk))
+    parts = F.coalesce("parts", F.lit(1))
     return (
-        steps.unionByName(openings, allowMissingColumns=True)
-        .repartition(*ledger_keys)
-        .sortWithinPartitions(*ledger_keys, F.asc_nulls_first("seq"))
+        steps.unionByName(walks.join(cohorts, "cohort").select(*walk, "members"), allowMissingColumns=True)
+        .join(heavy, F.xxhash64(*walk) == F.col("walk"), "left")
+        .withColumn("part", F.explode(F.sequence(F.lit(0), parts - 1)))
+        .withColumn("members", F.filter("members", lambda _, place: place % parts == F.col("part")))
+        .select(*STEP, "cohort", "part", "members")
+        .repartition(shuffle_partitions(signals.sparkSession), *walk, "part")
+        .sortWithinPartitions(*walk, "part", F.asc_nulls_first("seq"))
         .mapInArrow(_trade, LEDGER_TRADES)
     )
 
 
+def _heavy_walks(walks: DataFrame, keys: list[str]) -> DataFrame:
+    """The ``parts`` of each ``walk`` with over one share of all steps times members. So it has few rows."""
+    spark, work = walks.sparkSession, F.col("count") * F.col("size")
+    share = max(walks.agg(or_zero(F.sum(work))).first()[0] / share_count(spark), MIN_HOT_ROWS.get(spark))
+    parts = F.ceil(F.least(work / share, F.col("size") / MIN_PART_SIZE))
+    return walks.where(parts > 1).groupBy(F.xxhash64(*keys).alias("walk")).agg(F.max(parts).alias("parts"))
+
+
 def _cohorts(accounts: DataFrame) -> DataFrame:
-    """Group accounts by their sell threshold or, if they never sell, by the magnitude of their buy threshold."""
-    shards = max(1, math.ceil(accounts.count() / COHORT_SIZE))
-    octave = F.struct(F.signum("buy"), round_down(F.log2(F.abs("buy"))))
+    """Group accounts by their sell threshold or, if they never sell, by the magnitude of their buy threshold.
+
+    Each group is cut into as many cohorts as its own size asks for.
+    """
+    octave = F.struct(F.signum("buy").alias("sign"), round_down(F.log2(F.abs("buy"))).alias("power"))
+    grouped = accounts.withColumn("sell", F.when(can_sell(), F.col("sell"))).withColumn(
+        "_group", F.struct("sell", F.when(F.col("sell").isNull(), octave).alias("octave"))
+    )
+    shards = grouped.groupBy("_group").agg(F.ceil(F.count("*") / COHORT_SIZE).alias("_shards"))
     return (
-        accounts.withColumn("sell", F.when(can_sell(), F.col("sell")))
-        .withColumn("_octave", F.when(F.col("sell").isNull(), octave))
-        .withColumn("_shard", F.pmod(F.hash("uid"), F.lit(shards)))
-        .groupBy("sell", "_octave", "_shard")
+        grouped.join(broadcast_if_small(shards), "_group")
+        .groupBy("sell", "_group", F.pmod(F.hash("uid"), "_shards").alias("_shard"))
         .agg(
             F.min("uid").alias("cohort"),
             F.min("buy").alias("lowest_buy"),
@@ -82,7 +106,7 @@ def _cohorts(accounts: DataFrame) -> DataFrame:
             F.max("funds").alias("most_funds"),
             F.collect_list(F.struct("uid", "buy", F.col("funds").alias("cash"))).alias("members"),
         )
-        .drop("_octave", "_shard")
+        .drop("_group", "_shard")
     )
 
 
@@ -119,47 +143,46 @@ def _without_idle_ticks(offers: DataFrame, order: KeyedOrder) -> DataFrame:
     return order.hot.with_piece(offers).withColumn("_idle", sold_out | too_dear).where("_idle IS NOT TRUE")
 
 
-@dataclass(slots=True)
-class _Ledger:
-    uid: int
-    buy: float
-    cash: float
-    units: float = 0.0
+class _Ledgers:
+    """The cash and units of the accounts that walk the same steps."""
 
-    def trade(self, price: float, diff: float) -> float:
-        """Buy on a rise, or sell on a drop that has passed the sell test. Returns the units traded, if any."""
-        if diff < 0:
-            sold, self.units = self.units, 0.0
-            self.cash += sold * price
-            return sold
+    def __init__(self, uids: np.ndarray, buy: np.ndarray, cash: np.ndarray):
+        self.uids, self.buy, self.cash, self.units = uids, buy, cash.copy(), np.zeros(len(uids))
+
+    def trade(self, price: float, diff: float) -> tuple[np.ndarray, ...] | None:
+        """Buy on a rise, or sell on a drop that has passed the sell test. Gives the traders' uids, units and cash."""
         # Stated as reasons not to buy, so that NaN exceeds every number.
-        if diff <= self.buy or self.cash <= price:
-            return 0.0
-        _, bought = math.modf(self.cash / price)
-        self.cash -= bought * price
-        self.units += bought
-        return bought
+        (traders,) = (self.units if diff < 0 else ~((diff <= self.buy) | (self.cash <= price))).nonzero()
+        if not len(traders):
+            return None
+        cash, units = self.cash[traders], self.units[traders]
+        if diff < 0:
+            traded, cash, units = units, cash + units * price, 0.0
+        else:
+            traded = np.floor(cash / price)
+            cash, units = cash - traded * price, units + traded
+        self.cash[traders], self.units[traders] = cash, units
+        return self.uids[traders], traded, cash
 
 
 def _trade(batches: Batches) -> Batches:
-    """Walk a partition's steps. A row that lists a cohort's members opens the ledgers for the rows after it."""
-    ledgers = []
+    """Walk a partition's steps. A row that lists members opens the ledgers for the rows after it."""
+    ledgers = None
     for steps in (batch.slice(at, STEPS_AT_ONCE) for batch in batches for at in range(0, len(batch), STEPS_AT_ONCE)):
-        members, trades = steps["members"], []
-        unopened = map(_Ledger, *map(_numbers, members.flatten().flatten()))
-        columns = members.value_lengths().fill_null(0), steps["price"], steps["diff"]
-        for row, (cohort_size, price, diff) in enumerate(zip(*map(_numbers, columns))):
-            if cohort_size:
-                ledgers = list(islice(unopened, cohort_size))
-                continue
-            for ledger in ledgers:
-                if quantity := ledger.trade(price, diff):
-                    trades.append((row, ledger.uid, quantity, ledger.cash))
+        members, rows, trades = steps["members"], [], []
+        settings, bounds = [field.to_numpy() for field in members.values.flatten()], _numbers(members.offsets)
+        columns = members.is_valid(), steps["price"], steps["diff"]
+        for row, (opens, price, diff) in enumerate(zip(*map(_numbers, columns))):
+            if opens:
+                ledgers = _Ledgers(*(field[bounds[row] : bounds[row + 1]] for field in settings))
+            elif trade := ledgers.trade(price, diff):
+                rows.append(row)
+                trades.append(trade)
         if trades:
-            rows, *outcomes = map(pa.array, zip(*trades))
-            yield pa.record_batch([*steps.select(list(STEP)).take(rows).columns, *outcomes], LEDGER_TRADES.names)
+            ticks = steps.select(list(STEP)).take(np.repeat(rows, [len(uids) for uids, _, _ in trades]))
+            yield pa.record_batch([*ticks.columns, *map(np.concatenate, zip(*trades))], LEDGER_TRADES.names)
 
 
-def _numbers(column: pa.Array) -> list[float]:
+def _numbers(column: pa.Array) -> list:
     """Many times faster than ``to_pylist``."""
     return column.to_numpy(zero_copy_only=False).tolist()
