@@ -1,24 +1,31 @@
-"""Tune each account's thresholds on the days so far, and report what they earn on the next day.
+"""Tune each trading account's thresholds on the days so far, and report what they earn on the next day.
 
 A pair of thresholds is judged as a day trade. On every settled change above ``buy`` at a price the
-account can afford, it invests its funds. Each such purchase, and each of its stored positions of
-that day, is closed at the symbol's first later drop smaller than ``sell``, or else at the day's
-last price. Units are divisible here, so earnings are funds times a sum of returns, and no tick has
-to be paired with an account.
+account can afford, it buys the whole units that its funds pay for. Each such purchase, and each of its
+stored positions of that day, is closed at the symbol's first later drop smaller than ``sell``, or else
+at the day's last price. The account's own thresholds are one of the pairs.
+
+A day is a stretch of the feed: it opens once five ticks in a row bear its date or a later one. A tick
+counts on the day it arrives, whatever its own date, so nothing that arrives later can change a choice.
 """
 
 from collections.abc import Sequence
 from itertools import product
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tapewise.functions.numeric import or_zero, sum_finite
+from tapewise.functions.bands import Bands
+from tapewise.functions.numeric import as_column, or_zero, sum_finite
 from tapewise.functions.times import day_of
+from tapewise.operators.account_grid import can_buy
+from tapewise.operators.buying import match_buys
 from tapewise.operators.calendar import Calendar
-from tapewise.operators.joins import balanced_join
+from tapewise.operators.exits import with_later_exits
 from tapewise.operators.ordering import KeyedOrder, interleave
+from tapewise.operators.selling import can_sell
 from tapewise.operators.signals import is_sell_side, is_settled, is_tradable, with_signals
+from tapewise.session import shuffle_partitions
 from tapewise.sources.scratch import materialize
 
 BUY_CANDIDATES = (0.01, 0.02, 0.03, 0.05, 0.1)
@@ -26,9 +33,13 @@ BUY_CANDIDATES = (0.01, 0.02, 0.03, 0.05, 0.1)
 # A threshold of 0 holds until the end of the day.
 SELL_CANDIDATES = (0.0, 0.0001, 0.001, 0.01)
 
-# Positions that agree in these columns close together.
+TICKS_TO_OPEN_A_DAY = 5
+
+# Purchases that agree in these columns close together.
 MOMENT = ["symbol", "day", "seq"]
 
+Pairs = dict[str, tuple[float, int]]
+
 
 def tune_thresholds(
     ticks: DataFrame,
@@ -37,54 +48,54 @@ def tune_thresholds(
     buys: Sequence[float] = BUY_CANDIDATES,
     sells: Sequence[float] = SELL_CANDIDATES,
 ) -> DataFrame:
-    """Per account with funds and day after the first: the best ``buy`` and ``sell`` so far, and their ``earnings``.
+    """Per account that can buy and day after the first: the best ``buy`` and ``sell`` so far, and their ``earnings``.
 
-    Of pairs with equal ``past_earnings`` the one with the higher thresholds wins.
+    ``own_buy``, ``own_sell`` and ``own_earnings`` show the same day under the account's settings. Of pairs
+    with equal ``past_earnings`` the account's own wins, and then the one with the higher thresholds.
     """
-    funded = accounts.where(is_tradable("funds")).select("uid", "funds")
-    held = positions.dropna(subset=["uid", "name", "ts"]).withColumns({"symbol": F.col("name"), "day": day_of("ts")})
-    closed = materialize(_closed_purchases(ticks, held.select(*MOMENT).distinct(), min(buys), sells))
+    calendar, openings = _arrival_days(ticks)
+    traders = materialize(accounts.where(can_buy() & is_tradable("funds")).drop("name"))
+    held = openings.with_band(positions.dropna(subset="name").drop("sell").join(traders, "uid"), "day", "seq")
+    held = materialize(held.withColumnRenamed("name", "symbol"))
+    quotes = openings.with_band(with_signals(ticks).where(is_tradable()), "day", "seq")
+    quotes = quotes.select(*MOMENT, "price", "diff", (is_settled() & ~is_sell_side()).alias("is_rise"))
+    events = materialize(interleave(quotes, held.select(*MOMENT).distinct(), "is_position"))
+
+    closed = materialize(_closed_purchases(events, sells))
+    rises, stored = closed.where("NOT is_position"), held.join(closed.where("is_position").drop("price"), MOMENT)
     pairs = {f"pair{number}": pair for number, pair in enumerate(product(buys, range(len(sells))))}
-
-    returns = _affordable_returns(closed.where("NOT is_position"), funded, Calendar.of(ticks, day_of("ts")), pairs)
-    stored = _position_gains(held, closed.where("is_position"), len(sells))
-    earnings = {name: F.col("funds") * F.col(name) + or_zero(F.col("gains")[sell]) for name, (_, sell) in pairs.items()}
-    days = balanced_join(funded, returns, ["funds"]).join(stored, ["uid", "day"], "left").withColumns(earnings)
+    of_positions = (_gain(f"exit{sell}").alias(name) for name, (_, sell) in pairs.items())
+    gains = (
+        _gains_of_candidates(rises, traders, pairs)
+        .unionByName(stored.select("uid", "day", *of_positions))
+        .unionByName(_gains_of_own_settings(rises, stored, traders, events), allowMissingColumns=True)
+    )
+    daily = gains.groupBy("uid", "day").agg(*(sum_finite(name).alias(name) for name in (*pairs, "own")))
+    days = traders.select("*", F.posexplode(calendar.days()).alias("day", "date")).join(daily, ["uid", "day"], "left")
     return _best_of_earlier_days(days, {name: (buy, sells[sell]) for name, (buy, sell) in pairs.items()})
 
 
-def _position_gains(held: DataFrame, exits: DataFrame, sell_count: int) -> DataFrame:
-    """Per account and day, the ``gains`` of its stored positions under each sell threshold."""
-    gains = [sum_finite((F.col(f"exit{sell}") - F.col("price")) * F.col("quantity")) for sell in range(sell_count)]
-    return held.join(exits.drop("price"), MOMENT).groupBy("uid", "day").agg(F.array(gains).alias("gains"))
+def _arrival_days(ticks: DataFrame) -> tuple[Calendar, Bands]:
+    """The days of the feed, and the seqs at which the second and later ones open."""
 
+    def agreed_date(window: WindowSpec) -> dict[str, Column]:
+        recent = window.rowsBetween(1 - TICKS_TO_OPEN_A_DAY, 0)
+        return {"agreed": F.when(F.count("*").over(recent) == TICKS_TO_OPEN_A_DAY, F.min("date").over(recent))}
 
-def _best_of_earlier_days(days: DataFrame, thresholds: dict[str, tuple[float, float]]) -> DataFrame:
-    """``days`` has a column of earnings for each named pair of ``thresholds``."""
-    past = Window.partitionBy("uid").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
-    outcomes = [
-        F.struct(
-            F.sum(name).over(past).alias("past_earnings"),
-            F.lit(buy).alias("buy"),
-            F.lit(sell).alias("sell"),
-            F.col(name).alias("earnings"),
-        )
-        for name, (buy, sell) in thresholds.items()
-    ]
-    return (
-        days.withColumns({"past_days": F.count("*").over(past), "best": F.array_max(F.array(*outcomes))})
-        .where(F.col("past_days") > 0)
-        .select("uid", "day", "best.buy", "best.sell", "past_days", "best.past_earnings", "best.earnings")
-    )
+    dates = ticks.select("seq", F.unix_date(day_of("ts")).alias("date"))
+    clock = KeyedOrder.measure(dates, [], "seq").with_neighbours(dates, agreed_date, behind=TICKS_TO_OPEN_A_DAY - 1)
+    opened = {}
+    for date, seq in sorted(clock.dropna().groupBy("agreed").min("seq").collect(), key=lambda first: first[1]):
+        if not opened or date > next(reversed(opened)):
+            opened[date] = seq
+    return Calendar(tuple(opened)), Bands.of(list(opened.values())[1:])
 
 
-def _closed_purchases(ticks: DataFrame, moments: DataFrame, lowest_buy: float, sells: Sequence[float]) -> DataFrame:
-    """The rises and the positions' ``moments``, each with its exit price ``exit<n>`` under the n-th sell threshold."""
-    signals = with_signals(ticks).where(is_tradable())
-    is_rise = is_settled() & (F.col("diff") > lowest_buy)
-    quotes = signals.withColumn("day", day_of("ts")).select(*MOMENT, "price", "diff", is_rise.alias("is_rise"))
-    events = materialize(interleave(quotes, moments, "is_position"))
+def _closed_purchases(events: DataFrame, sells: Sequence[float]) -> DataFrame:
+    """The rises and the positions' moments, with the day's ``close`` and the price ``exit<n>`` of each sell threshold.
 
+    These are null if the symbol has no later tick that day.
+    """
     exits = {
         f"exit{number}": ("last", F.when(is_sell_side() & (F.col("diff") > -sell), F.col("price")))
         for number, sell in enumerate(sells)
@@ -94,21 +105,62 @@ def _closed_purchases(ticks: DataFrame, moments: DataFrame, lowest_buy: float, s
     return (
         latest_first.with_running(events, inclusive=False, last_tick=last_tick, **exits)
         .where(F.col("is_position") | F.col("is_rise"))
-        .withColumns({name: F.coalesce(name, "last_tick.price", "price") for name in exits})
+        .withColumn("close", F.col("last_tick.price"))
+        .withColumns({name: F.coalesce(name, "close") for name in exits})
         .drop("last_tick", "is_rise")
     )
 
 
-def _affordable_returns(
-    rises: DataFrame, accounts: DataFrame, calendar: Calendar, pairs: dict[str, tuple[float, int]]
-) -> DataFrame:
-    """Per amount of funds and day, each pair's summed returns on the rises priced below that amount."""
-    returns = [
-        sum_finite(F.col(f"exit{sell}") / F.col("price") - 1, F.col("diff") > buy).alias(name)
+def _gains_of_candidates(rises: DataFrame, traders: DataFrame, pairs: Pairs) -> DataFrame:
+    """Per account and day, what each pair gains on the rises. Those of one price count as one, as do equal funds."""
+    lowest_buy = min(buy for buy, _ in pairs.values())
+    per_unit = (
+        sum_finite(F.col(f"exit{sell}") - F.col("price"), F.col("diff") > buy).alias(name)
         for name, (buy, sell) in pairs.items()
+    )
+    prices = rises.where(F.col("diff") > lowest_buy).groupBy("day", "price").agg(F.max("diff").alias("diff"), *per_unit)
+    budgets = traders.select("funds", F.lit(lowest_buy).alias("buy")).distinct()
+    gains = (sum_finite(F.col("quantity") * F.col(name)).alias(name) for name in pairs)
+    bought = match_buys(prices.repartition(shuffle_partitions(rises.sparkSession)), budgets)
+    return materialize(bought.groupBy("funds", "day").agg(*gains)).join(traders, "funds").select("uid", "day", *pairs)
+
+
+def _gains_of_own_settings(rises: DataFrame, stored: DataFrame, traders: DataFrame, events: DataFrame) -> DataFrame:
+    """What each purchase and stored position gains under its account's ``own`` thresholds."""
+    lot = [*MOMENT, "uid", "price", "quantity", "close", F.when(can_sell(), F.col("sell")).alias("threshold")]
+    lots = materialize(match_buys(rises, traders).select(*lot).union(stored.select(*lot)))
+    drops = events.where(is_sell_side()).selectExpr(*MOMENT, "-diff AS move", "struct(seq, price) AS exit")
+    sold = with_later_exits(lots, drops, ["symbol", "day"])
+    return sold.select("uid", "day", _gain(F.coalesce("exit.price", "close")).alias("own"))
+
+
+def _gain(exit_price: Column | str) -> Column:
+    return (as_column(exit_price) - F.col("price")) * F.col("quantity")
+
+
+def _best_of_earlier_days(days: DataFrame, thresholds: dict[str, tuple[float, float]]) -> DataFrame:
+    """``days`` has a column of earnings for each named pair of ``thresholds``, and ``own`` for the account's."""
+    past = Window.partitionBy("uid").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    outcomes = [
+        F.struct(
+            or_zero(F.sum(name).over(past)).alias("past_earnings"),
+            F.lit(name == "own").alias("is_own"),
+            F.lit(buy).alias("buy"),
+            F.lit(sell).alias("sell"),
+            or_zero(name).alias("earnings"),
+        )
+        for name, (buy, sell) in {**thresholds, "own": (F.col("buy"), F.col("sell"))}.items()
     ]
-    budgets = accounts.select(F.col("funds").alias("price")).distinct().withColumn("day", F.explode(calendar.days()))
-    events = materialize(interleave(budgets, rises.groupBy("day", "price").agg(*returns), "is_rise"))
-    by_price = KeyedOrder.measure(events, ["day"], "price").then_by("is_rise")
-    totals = by_price.with_running(events, **{name: ("sum", or_zero(name)) for name in pairs})
-    return materialize(totals.where("NOT is_rise").select(F.col("price").alias("funds"), "day", *pairs))
+    chosen = days.withColumn("best", F.array_max(F.array(*outcomes))).where("day > 0")
+    return chosen.selectExpr(
+        "uid",
+        "date AS day",
+        "best.buy",
+        "best.sell",
+        "bigint(day) AS past_days",
+        "best.past_earnings",
+        "best.earnings",
+        "buy AS own_buy",
+        "sell AS own_sell",
+        "coalesce(own, 0) AS own_earnings",
+    )

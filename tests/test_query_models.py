@@ -1,7 +1,9 @@
 """The fitted models: which rows they return, and how good they are on data that they have not seen."""
 
+from bisect import bisect
+from functools import cache
 from itertools import pairwise, product
-from math import inf, isfinite, log
+from math import floor, inf, isfinite, log, nan
 from statistics import fmean, median
 from types import SimpleNamespace as Record
 
@@ -9,11 +11,12 @@ import numpy as np
 import pytest
 
 from tapewise.models.logistic import TRAINING_END
-from tapewise.models.walk_forward import BUY_CANDIDATES, SELL_CANDIDATES
+from tapewise.models.walk_forward import BUY_CANDIDATES, SELL_CANDIDATES, tune_thresholds
 from tapewise.plans import models
-from tests.brute_force import divide, finite, grouped, signals, signals_by_symbol, tradable
+from tapewise.schemas import ACCOUNTS, POSITIONS, TICKS
+from tests.brute_force import divide, exceeds, finite, grouped, signals, signals_by_symbol, tradable
 from tests.compare import assert_same_rows, rows_of
-from tests.tables import read_records, records
+from tests.tables import NOON, frame, minute, read_records, records
 
 
 @pytest.mark.parametrize("query", [models.next_move_classifier])
@@ -91,32 +94,54 @@ def test_symbol_kinds_are_close_to_the_best_split(outcome):
 
 @pytest.mark.parametrize("query", [models.walk_forward_threshold_tuning])
 def test_tuned_thresholds_are_the_best_of_the_earlier_days(outcome):
-    ticks = signals(outcome.data_dir)
-    days = sorted({tick.ts.date() for tick in ticks})
-    sessions = grouped((tick for tick in ticks if tradable(tick.price)), lambda tick: (tick.symbol, tick.ts.date()))
-    funds = {row.uid: row.funds for row in read_records(outcome.data_dir, "user_settings") if tradable(row.funds)}
-    assert_same_rows(outcome.table.select(["uid", "day"]), product(funds, days[1:]))
-
-    def with_exits(row: Record, symbol: str) -> Record:
-        later = [tick for tick in sessions[symbol, row.ts.date()] if tick.seq > row.seq]
-        last = [row, *later][-1]
-        row.exits = {sell: next((t for t in later if -sell < t.diff < 0), last).price for sell in SELL_CANDIDATES}
-        return row
-
-    rises = (with_exits(t, t.symbol) for t in ticks if t.settled and tradable(t.price) and t.diff > min(BUY_CANDIDATES))
-    rises = grouped(rises, lambda tick: tick.ts.date())
-    held = (row for row in read_records(outcome.data_dir, "positions") if None not in (row.name, row.ts))
-    held = (with_exits(row, row.name) for row in held if finite(row.price) and finite(row.quantity))
-    held = grouped(held, lambda row: (row.uid, row.ts.date()))
-
-    def earned(uid: int, day, buy: float, sell: float) -> float:
-        returns = (t.exits[sell] / t.price - 1 for t in rises[day] if t.diff > buy and t.price < funds[uid])
-        return funds[uid] * sum(returns) + sum((row.exits[sell] - row.price) * row.quantity for row in held[uid, day])
+    ticks, openings = signals(outcome.data_dir), {}
+    for end in range(5, len(ticks) + 1):
+        agreed = min(tick.ts.date() for tick in ticks[end - 5 : end])
+        if all(agreed > day for day in openings):
+            openings[agreed] = ticks[end - 1].seq
+    days, cuts = list(openings), list(openings.values())[1:]
+    sessions = grouped((t for t in ticks if tradable(t.price)), lambda t: (t.symbol, bisect(cuts, t.seq)))
+    accounts = read_records(outcome.data_dir, "user_settings")
+    accounts = {row.uid: row for row in accounts if tradable(row.funds) and exceeds(nan, row.buy)}
+    assert_same_rows(outcome.table.select(["uid", "day"]), product(accounts, days[1:]))
+
+    @cache
+    def exit_price(symbol: str, seq: int, sell: float | None) -> float | None:
+        later = [tick for tick in sessions[symbol, bisect(cuts, seq)] if tick.seq > seq]
+        return next((t for t in later if t.diff < 0 and exceeds(sell, -t.diff)), later[-1]).price if later else None
+
+    rises = grouped((t for t in ticks if t.settled and tradable(t.price) and t.diff >= 0), lambda t: bisect(cuts, t.seq))
+    held = (row for row in read_records(outcome.data_dir, "positions") if finite(row.price) and finite(row.quantity))
+    held = grouped(held, lambda row: (row.uid, bisect(cuts, row.seq)))
+
+    @cache
+    def lots(uid: int, day: int, buy: float) -> list[tuple]:
+        funds = accounts[uid].funds
+        bought = [(t.symbol, t.seq, t.price, floor(funds / t.price)) for t in rises[day] if t.diff > buy if t.price < funds]
+        return bought + [(row.name, row.seq, row.price, row.quantity) for row in held[uid, day]]
+
+    def earned(uid: int, day: int, buy: float, sell: float | None) -> float:
+        return sum(((exit_price(*at, sell) or price) - price) * units for *at, price, units in lots(uid, day, buy))
 
     for uid, rows in grouped(records(outcome.table), lambda row: row.uid).items():
-        daily = {pair: [earned(uid, day, *pair) for day in days] for pair in product(BUY_CANDIDATES, SELL_CANDIDATES)}
+        own = accounts[uid].buy, accounts[uid].sell
+        pairs = own, *product(BUY_CANDIDATES, SELL_CANDIDATES)
+        daily = {repr(pair): [earned(uid, day, *pair) for day in range(len(days))] for pair in pairs}
         for row in rows:
-            assert row.past_days == days.index(row.day)
-            chosen, best = daily[row.buy, row.sell], max(sum(past[: row.past_days]) for past in daily.values())
+            assert (row.past_days, repr((row.own_buy, row.own_sell))) == (days.index(row.day), repr(own))
+            chosen, best = daily[repr((row.buy, row.sell))], max(sum(past[: row.past_days]) for past in daily.values())
             assert [row.past_earnings, sum(chosen[: row.past_days])] == pytest.approx([best, best], abs=1e-6)
-            assert row.earnings == pytest.approx(chosen[row.past_days], abs=1e-6)
+            expected = chosen[row.past_days], daily[repr(own)][row.past_days]
+            assert (row.earnings, row.own_earnings) == pytest.approx(expected, abs=1e-6)
+
+
+def test_a_late_tick_changes_no_choice_made_before_it_arrived(spark):
+    prices = [10, 10, 10, 10, 10, 11, 12] + [10, 10, 10, 10, 10, 12, 11] * 3
+    ticks = [(seq, "A", float(price), minute(seq // 7 * 1440)) for seq, price in enumerate(prices)]
+    settings, positions = frame(spark, ACCOUNTS, [(1, "one", 100.0, 0.5, None)]), frame(spark, POSITIONS, [])
+    without, with_late = (
+        tune_thresholds(frame(spark, TICKS, rows), settings, positions).select("day", "buy", "sell", "past_earnings")
+        for rows in (ticks, [*ticks, (99, "A", 500.0, NOON)])
+    )
+    assert without.count() == 3
+    assert_same_rows(with_late, without)
