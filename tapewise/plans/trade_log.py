@@ -6,6 +6,7 @@ from tapewise.functions.numeric import reported
 from tapewise.jobs.trade_log import TraderSummaries, write_deduplicated
 from tapewise.reports import trades as reports
 from tapewise.reports.positions import portfolio_values
+from tapewise.reports.risk import value_at_risk
 from tapewise.schemas import TRADE_REPORT
 from tapewise.sources.scratch import scratch_folder
 from tapewise.sources.tables import read_table, read_tables
@@ -52,6 +53,11 @@ def daily_portfolio_values(spark: SparkSession, data_dir: str) -> DataFrame:
     return portfolio_values(*read_tables(spark, data_dir, "ticks", "positions"))
 
 
+def account_value_at_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each account's positions could lose in an hour, judged by the archive's hourly price moves."""
+    return value_at_risk(*read_tables(spark, data_dir, "ticks", "positions"))
+
+
 def distinct_traders_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store daily sketches of who traded each symbol, and estimate from them the traders per day and so far."""
     summaries = TraderSummaries(spark, scratch_folder(spark, "traders"))

@@ -72,3 +72,24 @@ SELECT uid, day, count(*) AS position_count, count(*) - count(close) AS unpriced
        coalesce(sum(quantity * close), 0) AS market_value
 FROM held ASOF LEFT JOIN closes ON name = symbol AND day >= since
 GROUP BY uid, day"""
+
+ACCOUNT_VALUE_AT_RISK = """
+WITH closes AS (
+    SELECT symbol, date_trunc('hour', ts) AS since, price AS close FROM ticks WHERE isfinite(price) AND price > 0
+    QUALIFY row_number() OVER (PARTITION BY symbol, since ORDER BY ts DESC, seq DESC) = 1),
+moves AS (
+    SELECT symbol, hour, coalesce(close / lag(close) OVER history - 1, 0) AS move
+    FROM (FROM (SELECT DISTINCT symbol FROM closes), (SELECT DISTINCT since AS hour FROM closes))
+         ASOF LEFT JOIN (SELECT symbol, since AS hour, close FROM closes) USING (symbol, hour)
+    WINDOW history AS (PARTITION BY symbol ORDER BY hour) QUALIFY row_number() OVER history > 1),
+held AS (
+    SELECT uid, symbol, quantity * close AS worth
+    FROM positions JOIN (SELECT symbol, arg_max(close, since) AS close FROM closes GROUP BY symbol) ON name = symbol
+    WHERE uid IS NOT NULL AND isfinite(quantity)),
+losses AS (
+    SELECT uid, count(*) AS position_count, sum(worth) AS market_value, -sum(worth * move) AS loss
+    FROM held JOIN moves USING (symbol) GROUP BY uid, hour
+    QUALIFY row_number() OVER (PARTITION BY uid ORDER BY loss DESC) <= ceil(count(*) OVER (PARTITION BY uid) / 20))
+SELECT uid, min(position_count) AS position_count, min(market_value) AS market_value, max(loss) AS worst_loss,
+       min(loss) AS value_at_risk, avg(loss) AS expected_shortfall
+FROM losses GROUP BY uid"""

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tapewise.functions.numeric import finite_or_null, is_finite, or_zero
-from tapewise.functions.times import interval, period_start, time_literal
+from tapewise.functions.times import HOUR, interval, period_start, time_literal
 from tapewise.jobs.memory import PriceMemory
 from tapewise.operators.holdings import HOLDING, moves_holding, side_total
 from tapewise.operators.parsing import is_late, parse_ticks
@@ -15,7 +15,6 @@ from tapewise.schemas import LONG, NUMBER, TEXT, TICKS, TIME, extended, struct
 from tapewise.streaming.job import FeedJob, StatefulJob
 
 QUARTER_HOUR = timedelta(minutes=15)
-HOUR = timedelta(hours=1)
 
 BARS = struct(
     symbol=TEXT,
