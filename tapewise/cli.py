@@ -2,8 +2,8 @@
 
 import inspect
 import logging
-from argparse import ArgumentParser
-from collections.abc import Sequence
+from argparse import Action, ArgumentParser
+from collections.abc import Callable, Sequence
 
 from tapewise.commands import COMMANDS
 from tapewise.plans.catalog import QUERIES
@@ -13,29 +13,33 @@ MAX_LISTED_CHOICES = 10
 
 
 def main(argv: Sequence[str] | None = None) -> None:
-    arguments = vars(build_parser().parse_args(argv))
-    name, command = arguments.pop("command_name"), arguments.pop("command", None)
-    if command is None:
+    parser = ArgumentParser(prog="tapewise", description="Price signals and threshold trading on Spark.")
+    add_commands(parser, COMMANDS).add_parser("list", help="List the ready-made queries.")
+    arguments = vars(parser.parse_args(argv))
+    if "command" in arguments:
+        run_command(**arguments)
+    else:
         for query_name, query in QUERIES.items():
             print(f"{query_name}: {inspect.getdoc(query)}")
-        return
+
+
+def run_command(command_name: str, command: Callable, **arguments: object) -> None:
     logging.basicConfig()
     logging.getLogger("tapewise").setLevel(logging.INFO)
-    command(build_session(f"tapewise {name}"), **arguments)
+    command(build_session(f"tapewise {command_name}"), **arguments)
 
 
-def build_parser() -> ArgumentParser:
-    parser = ArgumentParser(prog="tapewise", description="Price signals and threshold trading on Spark.")
+def add_commands(parser: ArgumentParser, functions: Sequence[Callable]) -> Action:
+    """Add a command for each function of a session and further arguments."""
     commands = parser.add_subparsers(dest="command_name", required=True, metavar="COMMAND")
-    commands.add_parser("list", help="List the ready-made queries.")
-    for command in COMMANDS:
+    for command in functions:
         doc = inspect.getdoc(command)
         options = commands.add_parser(command.__name__.replace("_", "-"), help=doc.splitlines()[0], description=doc)
         options.set_defaults(command=command)
         _, *parameters = inspect.signature(command).parameters.values()
         for parameter in parameters:
             _add_argument(options, parameter)
-    return parser
+    return commands
 
 
 def _add_argument(parser: ArgumentParser, parameter: inspect.Parameter) -> None:

@@ -10,12 +10,14 @@ from functools import partial
 from pathlib import Path
 from typing import Annotated
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from tapewise.jobs import customers, trading
 from tapewise.jobs.archive import QuoteArchive
 from tapewise.jobs.increment import SignalIncrements
 from tapewise.jobs.ingest import TickIngest
+from tapewise.jobs.restatement import Restatement
 from tapewise.jobs.settings import SettingsStore
 from tapewise.jobs.trade_log import TraderSummaries
 from tapewise.models.bad_prints import score_bad_prints, train_bad_prints
@@ -23,10 +25,10 @@ from tapewise.models.logistic import ModelFolder
 from tapewise.models.next_move import score_next_move, train_next_move
 from tapewise.plans.catalog import QUERIES
 from tapewise.schemas import ACCOUNT_CHANGES, ACCOUNTS, CUSTOMERS, LINES, POSITIONS, TICKS, TRADES
-from tapewise.sources.database import Database
+from tapewise.sources.database import Database, SourceQuery
 from tapewise.sources.feeds import folder_stream, line_stream
 from tapewise.sources.folders import Folder
-from tapewise.sources.outputs import AppendTable, print_rows
+from tapewise.sources.outputs import print_rows
 from tapewise.sources.scratch import materialize
 from tapewise.sources.tables import read_parquet, read_table, read_tables
 from tapewise.streaming.alerts import BurstJob, ReversalJob, SilenceJob
@@ -34,7 +36,7 @@ from tapewise.streaming.job import RunOptions
 from tapewise.streaming.signals import DeduplicatedSignalJob, ExpiringSignalJob, SharedCursorJob, SignalJob
 from tapewise.streaming.symbol_state import SymbolStateJob
 from tapewise.streaming.totals import HoldingsJob, PriceBarJob, SignalWindowJob
-from tapewise.streaming.trading import LiveSettingsBuyJob, TradingJob
+from tapewise.streaming.trading import EditLogTradingJob, LiveSettingsBuyJob, TradingJob
 
 SIGNAL_JOBS = {
     "plain": SignalJob,
@@ -52,8 +54,6 @@ MONITORS = {
 }
 SCORERS = {"next-move": score_next_move, "bad-prints": score_bad_prints}
 
-ACCOUNTS_TABLE = "user_settings"
-
 
 def signals(
     spark: SparkSession,
@@ -85,6 +85,10 @@ def trade(
     data_dir: str | None = None,
     write_database: str | None = None,
     read_database: str | None = None,
+    settings_table: str = "user_settings",
+    edits_table: str | None = None,
+    positions_table: str = trading.POSITIONS_TABLE,
+    trades_table: str = trading.TRADES_TABLE,
     legacy: bool = False,
     source_options: str | None = None,
     name: str | None = None,
@@ -95,19 +99,32 @@ def trade(
 
     With --data-dir, settings and starting positions are read from that folder and the book is kept
     in the output folder. With --write-database all three are database tables, which are read through
-    --read-database if that is given. The other options are those of the command signals.
+    --read-database if that is given. Each batch sees the settings as they stand. With --edits-table,
+    a log of edits to them, each line sees those in force when it was received. The other options are
+    those of the command signals.
     """
     if bool(data_dir) == bool(write_database):
         raise ValueError("give either a data folder or a database to write to")
+    if legacy and edits_table:
+        raise ValueError("the legacy rules know no log of edits")
+    primary, replica = _endpoints(spark, write_database, read_database) if write_database else (None, None)
+
+    def read(table: str, schema: StructType) -> DataFrame:
+        if data_dir:
+            return read_parquet(spark, f"{data_dir}/{table}.parquet", schema)
+        return replica.read(table, schema, split_by="uid")
+
     if data_dir:
-        read_accounts = partial(read_table, spark, data_dir, ACCOUNTS_TABLE)
-        book = trading.Book.in_folder(spark, output).start_from(read_table(spark, data_dir, "positions"))
+        book = trading.Book.in_folder(spark, output).start_from(read(positions_table, POSITIONS))
     else:
-        primary, replica = _endpoints(spark, write_database, read_database)
-        read_accounts = partial(replica.read, ACCOUNTS_TABLE, ACCOUNTS, split_by="uid")
-        book = trading.Book.in_database(primary, replica, writer=Folder(spark, output).identity())
-    job = TradingJob(spark, output, read_accounts, book, legacy)
-    lines = line_stream(spark, source, _options_in(source_options))
+        writer = Folder(spark, output).identity()
+        book = trading.Book.in_database(primary, replica, writer, positions_table, trades_table)
+    read_accounts = partial(read, settings_table, ACCOUNTS)
+    if edits_table:
+        job = EditLogTradingJob(spark, output, read_accounts, partial(read, edits_table, ACCOUNT_CHANGES), book)
+    else:
+        job = TradingJob(spark, output, read_accounts, book, legacy)
+    lines = line_stream(spark, source, _options_in(source_options), job.first_seq())
     job.run(lines, options=RunOptions(name, every, fail_fast))
 
 
@@ -161,6 +178,12 @@ def backfill(spark: SparkSession, data_dir: str, output: str, *, legacy: bool =
     trading.backfill(spark, data_dir, output, legacy)
 
 
+def restate(spark: SparkSession, data_dir: str, lines: str, output: str) -> None:
+    """Record which trades of the archive must be cancelled and booked because raw lines correct its prices."""
+    archive = read_tables(spark, data_dir, "ticks", "user_settings", "positions")
+    Restatement(spark, output, *archive).apply(read_parquet(spark, lines, LINES))
+
+
 def continue_signals(spark: SparkSession, ticks: str, lines: str, run: int, output: str) -> None:
     """Append the signals of new lines. Runs count up from 1, and only the first reads the archived ticks."""
     increments = SignalIncrements(spark, output)
@@ -196,9 +219,12 @@ def load_book(
     write_database: str,
     *,
     read_database: str | None = None,
+    positions_table: str = trading.POSITIONS_TABLE,
+    trades_table: str = trading.TRADES_TABLE,
 ) -> None:
     """Append trades and positions to their database tables. A load of the same name may be sent again."""
-    book = trading.Book.in_database(*_endpoints(spark, write_database, read_database))
+    endpoints = _endpoints(spark, write_database, read_database)
+    book = trading.Book.in_database(*endpoints, positions_table=positions_table, trades_table=trades_table)
     book.positions.append(read_parquet(spark, positions, POSITIONS), load)
     book.trades.append(read_parquet(spark, trades, TRADES), load)
 
@@ -209,27 +235,44 @@ def lookup(
     *,
     names: Sequence[str] = customers.STANDING_NAMES,
     database: str | None = None,
+    sql: bool = False,
     output: str | None = None,
 ) -> None:
-    """Look customers up by name, and print each result or store it in --output.
+    """Look customers up by name, and print each result or store it in --output, in place of earlier ones.
 
-    The source is a Parquet path or, with --database, the name of a table.
+    The source is a Parquet path or, with --database, the name of a table or with --sql a query.
     """
     if database:
-        candidates = materialize(customers.extract_named(Database.from_file(spark, database), source, *names))
+        endpoint = Database.from_file(spark, database)
+        candidates = materialize(customers.extract_named(endpoint, SourceQuery(source) if sql else source, *names))
     else:
         candidates = read_parquet(spark, source, CUSTOMERS)
     results = customers.look_up(candidates, names)
     if output:
-        customers.deliver(results, AppendTable(spark, output, CUSTOMERS))
+        customers.deliver(spark, results, output)
     else:
         for rows in results.values():
             print_rows(rows)
 
 
-def extract(spark: SparkSession, database: str, table: str, output: str) -> None:
-    """Copy the customer list from a database to a folder."""
-    customers.extract_all(Database.from_file(spark, database), table, output)
+def extract(
+    spark: SparkSession,
+    database: str,
+    source: str,
+    output: str,
+    *,
+    sql: bool = False,
+    fields: str = "id bigint, name string",
+    split_by: str = "id",
+    view: str = customers.VIEW,
+) -> None:
+    """Copy the customer list from a database to a folder, in place of what earlier runs delivered.
+
+    The source is a table or, with --sql, a query that the database evaluates. It must have the --fields.
+    Ranges of the whole-number field --split-by are read in parallel, unless that is given as empty.
+    """
+    endpoint, schema = Database.from_file(spark, database), StructType.fromDDL(fields)
+    customers.extract_all(endpoint, SourceQuery(source) if sql else source, output, schema, split_by, view)
 
 
 def train(spark: SparkSession, model: Annotated[str, SCORERS], data_dir: str, until: str, output: str) -> None:
@@ -274,6 +317,7 @@ COMMANDS = (
     ingest,
     ingest_clean_hours,
     backfill,
+    restate,
     continue_signals,
     merge_archive,
     merge_settings,

@@ -4,20 +4,22 @@ from pyspark.sql import Column, DataFrame, SparkSession, WindowSpec
 from pyspark.sql import functions as F
 
 from tapewise.functions.numeric import or_zero
+from tapewise.jobs.ingest import quarantine_table
 from tapewise.jobs.memory import REMEMBERED, PriceMemory
-from tapewise.operators.parsing import parse_ticks
+from tapewise.operators.parsing import malformed, parse_once, well_formed
 from tapewise.operators.signals import HISTORY, previous_prices, with_change
 from tapewise.schemas import INT, SIGNALS, extended
 from tapewise.sources.outputs import AppendTable
-from tapewise.sources.scratch import materialize, scratch_scope
+from tapewise.sources.scratch import scratch_scope
 
 
 class SignalIncrements:
-    """The tables ``prices`` and ``signals``. Runs count up from 0, and repeating one changes nothing."""
+    """The tables ``prices``, ``signals`` and ``quarantine``. Runs count up from 0, and repeating one changes nothing."""
 
     def __init__(self, spark: SparkSession, output: str):
         self.memory = PriceMemory(spark, output)
         self.signals = AppendTable(spark, f"{output}/signals", extended(SIGNALS, carried=INT))
+        self.quarantine = quarantine_table(spark, output)
 
     def start_from(self, ticks: DataFrame) -> None:
         """Run 0: save each archived symbol's last prices. No later run reads the archive."""
@@ -26,7 +28,9 @@ class SignalIncrements:
     @scratch_scope()
     def add(self, lines: DataFrame, run: int) -> None:
         """Append the lines' signals, each with the number of previous prices ``carried`` over from earlier runs."""
-        history, order = self.memory.with_history(materialize(parse_ticks(lines)), run)
+        parsed = parse_once(lines)
+        self.quarantine.append(malformed(parsed), run)
+        history, order = self.memory.with_history(well_formed(parsed), run)
         compared = order.with_neighbours(history, _previous_ticks, behind=HISTORY)
         self.signals.append(with_change(compared).where(~F.col(REMEMBERED)), run)
 

@@ -3,17 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tapewise.jobs.customers import answer_requests, deliver, look_up
-from tapewise.schemas import CUSTOMERS
-from tapewise.sources.outputs import AppendTable
 from tapewise.sources.scratch import scratch_folder
 from tapewise.sources.tables import read_table, read_tables
 
 
 def customer_lookup_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Deliver the customers of each standing name separately, and return all that was delivered."""
-    delivered = AppendTable(spark, scratch_folder(spark, "lookups"), CUSTOMERS)
-    deliver(look_up(read_table(spark, data_dir, "customers")), delivered)
-    return delivered.read()
+    return deliver(spark, look_up(read_table(spark, data_dir, "customers")), scratch_folder(spark, "lookups"))
 
 
 def customer_bulk_lookup(spark: SparkSession, data_dir: str) -> DataFrame:

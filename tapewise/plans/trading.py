@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tapewise.functions.numeric import reported
+from tapewise.jobs.restatement import Restatement
 from tapewise.jobs.trading import BACKFILL_LOAD, STORED_LOAD, Book, backfill
 from tapewise.operators.accounts import buying_versions
 from tapewise.operators.buying import buy_trades, match_buys, match_buys_legacy, opened_positions, unmatched_buys
@@ -27,6 +28,14 @@ def trading_backfill_as_coded(spark: SparkSession, data_dir: str) -> DataFrame:
     return reported(book.trades.read(), *TRADE_REPORT)
 
 
+def trade_restatement_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The trades to cancel and to book once later quotes have corrected the archive's prices."""
+    lines, *archive = read_tables(spark, data_dir, "tick_lines", "ticks", "user_settings", "positions")
+    restatement = Restatement(spark, scratch_folder(spark, "restatement"), *archive)
+    restatement.apply(lines)
+    return restatement.adjustments.read()
+
+
 def buy_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """A buy for every buy-side signal and account whose threshold it exceeds and whose funds exceed the price."""
     ticks, accounts = read_tables(spark, data_dir, "ticks", "user_settings")

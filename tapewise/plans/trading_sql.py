@@ -5,11 +5,13 @@ from tapewise.plans.shared_sql import (
     ALL_TRADES,
     ARCHIVE_SIGNALS,
     BUYS,
+    FEED,
     LEGACY_BUYS,
     LOTS,
     SELLS,
     finite,
     shared_cursor_signals_of,
+    signals_of,
 )
 
 
@@ -22,6 +24,24 @@ def _legacy_sells(lots: str) -> str:
         QUALIFY row_number() OVER (PARTITION BY seq ORDER BY uid, position_seq, paid, quantity) > 1)"""
 
 
+def _replayed_trades(ticks: str, delta: int) -> str:
+    return f"""(
+        WITH signals AS {signals_of(ticks)}, {SELLS}
+        SELECT seq, symbol, side, uid, {finite("quantity", "purchase_price")}, {delta} AS delta
+        FROM (SELECT seq, symbol, 'buy' AS side, uid, quantity, price AS purchase_price FROM buys
+              UNION ALL SELECT seq, symbol, 'sell', uid, quantity, paid FROM sells))"""
+
+
+TRADE_RESTATEMENT_JOB = f"""
+WITH {FEED},
+last_prices AS (
+    SELECT symbol, ts, price FROM (SELECT *, 0 AS later FROM ticks UNION ALL BY NAME SELECT *, 1 AS later FROM feed)
+    QUALIFY row_number() OVER (PARTITION BY symbol, ts ORDER BY later DESC, seq DESC) = 1),
+corrected AS (SELECT seq, symbol, last_prices.price, ts FROM ticks JOIN last_prices USING (symbol, ts))
+SELECT * EXCLUDE delta, sum(delta)::BIGINT AS delta
+FROM ({_replayed_trades("ticks", -1)} UNION ALL {_replayed_trades("corrected", 1)}) replays
+GROUP BY seq, symbol, side, uid, quantity, purchase_price HAVING sum(replays.delta) <> 0"""
+
 TRADING_BACKFILL_JOB = f"WITH {ARCHIVE_SIGNALS}, {SELLS} {ALL_TRADES}"
 
 TRADING_BACKFILL_AS_CODED = f"""

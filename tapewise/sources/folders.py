@@ -1,6 +1,7 @@
 """Folders on any file system that Spark can reach."""
 
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import SparkSession
 
@@ -29,13 +30,17 @@ class Folder:
         entries = self.file_system.listStatus(self.location) if self.exists() else []
         return sorted(entry.getPath().getName() for entry in entries)
 
-    def identity(self) -> str:
-        """A random name that the folder keeps for as long as it exists, however its path is spelled."""
-        marks = self / "_identity"
+    def note(self, name: str, first_value: Callable[[], object]) -> str:
+        """A short value that is worked out the first time, and kept in the folder for as long as that exists."""
+        marks = self / f"_{name}"
         if not marks.names():
-            (marks / uuid.uuid4().hex).create()
+            (marks / str(first_value())).create()
         return marks.names()[0]
 
+    def identity(self) -> str:
+        """A random name that the folder keeps, however its path is spelled."""
+        return self.note("identity", lambda: uuid.uuid4().hex)
+
     def publish_as(self, target: "Folder") -> None:
         """Give the folder its final name, so that readers see all of it or none."""
         if target.exists():

@@ -26,8 +26,8 @@ def conform(rows: DataFrame, schema: StructType, what: str = "the table") -> Dat
     found = {name.lower(): data_type.partition("(")[0] for name, data_type in rows.dtypes}
     problems = []
     for field in schema:
-        declared, actual = field.dataType.simpleString(), found.get(field.name)
-        if declared not in (actual, READ_AS.get(actual)):
+        declared, actual = field.dataType.simpleString(), found.get(field.name.lower())
+        if declared.partition("(")[0] not in (actual, READ_AS.get(actual)):
             problems.append(f"{field.name} should be {declared} but is {actual or 'missing'}")
     if problems:
         raise SchemaMismatch(f"{what} does not fit its schema: {'; '.join(problems)}")

@@ -79,7 +79,7 @@ class SilenceJob(FeedJob):
     def __init__(self, spark: SparkSession, output: str):
         super().__init__(spark, output)
         self.clock = FeedClock(spark, output)
-        self.memory = PriceMemory(spark, output, depth=1)
+        self.memory = PriceMemory(spark, output, depth=1, every_symbol=True)
         self.silences = self.upsert_table("silences", SILENCES, ["last_seq"])
 
     def process(self, ticks: DataFrame, batch: int) -> None:

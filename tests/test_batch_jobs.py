@@ -7,19 +7,20 @@ from pyspark.sql import functions as F
 
 from tapewise.functions.numeric import number_class, reported
 from tapewise.jobs.archive import QuoteArchive
-from tapewise.jobs.customers import VIEW, look_up
+from tapewise.jobs.customers import VIEW, deliver, look_up
 from tapewise.jobs.increment import SignalIncrements
 from tapewise.jobs.ingest import TickIngest
+from tapewise.jobs.restatement import Restatement
 from tapewise.jobs.settings import SettingsStore
 from tapewise.jobs.trade_log import TraderSummaries, write_deduplicated
 from tapewise.jobs.trading import backfill
 from tapewise.operators.loads import in_loads
 from tapewise.operators.parsing import MalformedLine, malformed, parse_lines, parse_ticks
 from tapewise.plans import accounts_sql, feed_sql, trading_sql
-from tapewise.schemas import TRADE_REPORT
+from tapewise.schemas import ACCOUNTS, CUSTOMERS, POSITIONS, TICKS, TRADE_REPORT
 from tapewise.sources.tables import read_table, read_tables
 from tests.compare import assert_matches_sql, assert_same_rows
-from tests.tables import NOON, lines_of, minute
+from tests.tables import NOON, frame, lines_of, minute, write_tables
 
 GOOD_LINE = f"A,1,{NOON}"
 
@@ -77,6 +78,7 @@ def test_splitting_and_repeating_runs_changes_no_signal(spark, lines, awkward_di
         increments.add(load, run)
     signals = reported(increments.signals.read(), "seq", "symbol", "price", "diff", number_class("diff"), "ts")
     assert_matches_sql(signals, f"SELECT * EXCLUDE carried FROM ({feed_sql.SIGNAL_INCREMENT_JOB})", awkward_dir)
+    assert_matches_sql(increments.quarantine.read(), feed_sql.TICK_REJECTS, awkward_dir)
 
 
 def test_a_backfill_that_fails_between_positions_and_trades_is_completed(spark, awkward_dir, tmp_path):
@@ -89,6 +91,39 @@ def test_a_backfill_that_fails_between_positions_and_trades_is_completed(spark,
     assert_matches_sql(reported(book.trades.read(), *TRADE_REPORT), trading_sql.TRADING_BACKFILL_JOB, awkward_dir)
 
 
+def test_a_backfill_of_changed_inputs_is_refused_and_one_of_the_same_rows_adds_nothing(spark, tmp_path):
+    ticks = [(1, "A", 40.0, NOON), (2, "B", 10.0, NOON)]
+    data_dir = write_tables(tmp_path, ticks=ticks, user_settings=[(1, "one", 100.0, 1.0, None)], positions=[])
+    backfill(spark, data_dir, f"{tmp_path}/out")
+    assert backfill(spark, write_tables(tmp_path, ticks=ticks[::-1]), f"{tmp_path}/out").trades.read().count() == 2
+    with pytest.raises(ValueError, match="other inputs or rules"):
+        backfill(spark, write_tables(tmp_path, ticks=ticks[:1]), f"{tmp_path}/out")
+
+
+def test_a_later_lookup_replaces_what_changed_and_only_that(spark, tmp_path):
+    def files_after(customers, names):
+        deliver(spark, look_up(frame(spark, CUSTOMERS, customers), names), str(tmp_path))
+        return set(tmp_path.rglob("*"))
+
+    first = files_after([(1, "a"), (2, "b")], ["a", "b"])
+    assert files_after([(2, "b"), (1, "a"), (3, "c")], ["a", "b"]) == first
+    files_after([(4, "a"), (None, "a"), (2, "b")], ["a"])
+    assert_same_rows(spark.read.parquet(str(tmp_path)).drop("load"), [(4, "a"), (None, "a")])
+
+
+def test_corrections_are_booked_once_and_build_on_earlier_ones(spark, tmp_path):
+    ticks = frame(spark, TICKS, [(1, "A", 50.0, NOON), (2, "A", 9.0, minute(1))])
+    archive = ticks, frame(spark, ACCOUNTS, [(1, "one", 100.0, 5.0, 0.2)]), frame(spark, POSITIONS, [])
+    restatement = Restatement(spark, str(tmp_path), *archive)
+    for _ in range(2):
+        restatement.apply(lines_of(spark, [f"A,25,{NOON}", "malformed"]))
+    adjusted = [(1, "A", "buy", 1, 2.0, 50.0, -1), (2, "A", "sell", 1, 2.0, 50.0, -1), (1, "A", "buy", 1, 4.0, 25.0, 1)]
+    assert_same_rows(restatement.adjustments.read(), adjusted)
+    restatement.apply(lines_of(spark, [f"A,50,{NOON}"], first_seq=5))
+    assert restatement.adjustments.loads() == ["0", "1"]
+    assert restatement.net_adjustments().isEmpty()
+
+
 def test_cleaning_a_cleaned_trade_log_removes_nothing(spark, awkward_dir, tmp_path):
     once = write_deduplicated(read_table(spark, awkward_dir, "trade_log"), f"{tmp_path}/once")
     assert_same_rows(write_deduplicated(once, f"{tmp_path}/twice"), once.withColumn("copies", F.lit(1)))

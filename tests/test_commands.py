@@ -10,7 +10,7 @@ from tapewise.jobs.settings import SettingsStore
 from tapewise.jobs.trading import Book
 from tapewise.plans import customers_sql
 from tapewise.plans.catalog import QUERIES
-from tapewise.schemas import ACCOUNT_CHANGES, LINES, TRADES
+from tapewise.schemas import ACCOUNT_CHANGES, LINES, POSITIONS, TRADES
 from tapewise.sources.tables import read_table
 from tapewise.streaming.totals import HoldingsJob, PriceBarJob
 from tests.compare import assert_matches_sql, assert_same_rows
@@ -56,6 +56,7 @@ def database(spark, tmp_path, run):
         ("ingest @/lines @/out --fail-fast", "ticks", "price", [10.0, 20.0]),
         ("ingest-clean-hours @/lines @/out", "ticks", "price", [10.0, 20.0]),
         ("backfill @ @/out", "trades", "cost", [80.0]),
+        ("restate @ @/lines @/out", "adjustments", "quantity", [2.0, 10.0]),
         ("continue-signals @/ticks.parquet @/lines 1 @/out", "signals", "diff", [0.25, 1.0]),
         ("summarize-traders @/log monday @/out", "", "trade_count", [1]),
         ("lookup @/customers.parquet --output @/out", "", "id", [2]),
@@ -102,6 +103,26 @@ def test_trading_against_a_database_that_holds_earlier_loads(run, database):
     assert_same_rows(book.positions.read().select("seq"), [(0,), (11,)])
 
 
+def test_the_caller_names_the_database_tables(spark, run, database, tmp_path):
+    database.write(read_table(spark, str(tmp_path), "user_settings"), "accounts")
+    database.write(spark.read.parquet(f"{tmp_path}/edits"), "account_edits")
+    book_tables = "--positions-table bought --trades-table ledger"
+    run(f"load-book @/log @/positions.parquet 0 @/db.json {book_tables}")
+    settings_tables = "--settings-table accounts --edits-table account_edits"
+    run(f"trade @/lines @/out --write-database @/db.json {settings_tables} {book_tables}")
+    assert_same_rows(database.read("ledger", TRADES).select("seq", "cost"), [(1, 6.0), (11, 50.0)])
+    assert_same_rows(database.read("bought", POSITIONS).select("seq"), [(0,), (11,)])
+    assert not database.has_table("trades")
+
+
+def test_customers_from_a_query(spark, database, tmp_path, capsys):
+    query = 'SELECT "id" * 10 AS id, "name" FROM customers WHERE "id" > 1'
+    main(["lookup", query, "--sql", "--database", f"{tmp_path}/db.json"])
+    assert capsys.readouterr().out == "20,cbeeb\n"
+    main(["extract", f"{tmp_path}/db.json", query, f"{tmp_path}/out", "--sql", "--fields", "id bigint"])
+    assert_same_rows(spark.read.parquet(f"{tmp_path}/out").drop("load"), [(20,), (30,)])
+
+
 def test_customers_from_a_database(spark, run, database, tmp_path, capsys):
     run("lookup customers --database @/db.json --names cbeeb a,b")
     assert capsys.readouterr().out == '2,cbeeb\n1,"a,b"\n'
