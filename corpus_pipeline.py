@@ -4,14 +4,17 @@ Each stage takes ``(spark, docs, sf_dir)`` and works on all that the one before
 last return rows with the columns that they were given. An empty table passes through every stage.
 """
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tapewise.llm import quality
+from tapewise.llm.credentials import SecretScanner
 from tapewise.llm.documents import read_documents
 from tapewise.llm.jaccard import JaccardJoin
 from tapewise.llm.mixing import Mixture, cycled_weights
 from tapewise.llm.queries import SOURCE_WEIGHTS, encoded_with_digests
-from tapewise.llm.secrets import SecretScanner
+from tapewise.session import build_session
 from tapewise.sources.scratch import scratch_folder, scratch_scope
 from tapewise.sources.tables import write_parquet
 
@@ -57,3 +60,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         with scratch_scope():
             docs = write_parquet(stage(spark, docs, sf_dir), f"{folder}/{name}")
     return docs
+
+
+if __name__ == "__main__":
+    parser = ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data_dir", help="the folder that holds documents.parquet")
+    parser.add_argument("output", help="a new folder for the token ids")
+    arguments = parser.parse_args()
+    run(build_session("corpus pipeline"), arguments.data_dir).write.parquet(arguments.output)

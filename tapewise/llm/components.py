@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tapewise.llm.documents import splittable
 from tapewise.sources.scratch import materialize
 
 
@@ -30,12 +31,12 @@ def _are_stars(edges: DataFrame) -> bool:
 def _large_star(edges: DataFrame) -> DataFrame:
     """Hand the larger neighbours of each node over to its smallest one."""
     lowest = edges.groupBy(F.col("high").alias("node")).agg(F.min("low").alias("lowest"))
-    handed = edges.join(lowest, F.col("low") == F.col("node"), "left")
+    handed = edges.join(splittable(lowest), F.col("low") == F.col("node"), "left")
     return handed.select("high", F.coalesce("lowest", "low").alias("low"))
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Tie each node and its smaller neighbours to the smallest of them."""
-    tied = edges.join(edges.groupBy("high").agg(F.min("low").alias("lowest")), "high")
+    tied = edges.join(splittable(edges.groupBy("high").agg(F.min("low").alias("lowest"))), "high")
     node = F.when(F.col("low") == F.col("lowest"), F.col("high")).otherwise(F.col("low"))
     return tied.select(node.alias("high"), F.col("lowest").alias("low")).distinct()

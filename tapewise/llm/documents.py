@@ -4,8 +4,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tapewise.functions.bands import Bands
-from tapewise.operators.joins import fits_broadcast
 from tapewise.schemas import LONG, TEXT, struct
+from tapewise.sources.folders import Folder
+from tapewise.sources.scratch import materialize
 from tapewise.sources.tables import read_parquet
 
 DOCUMENTS = struct(doc_id=LONG, text=TEXT, lang=TEXT, source=TEXT, n_chars=LONG)
@@ -17,9 +18,17 @@ BLANKS, WORD = r"\s", r"\S+"
 ID_PLACE = f"coalesce(CAST(doc_id AS BIGINT), {-(2**63)})"
 MAX_ID_RANGES = 65_535
 
+SMALL_FILE_BYTES = 128 * 2**20
+BYTES_PER_TASK = 2**19
+
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_parquet(spark, f"{data_dir}/documents.parquet", DOCUMENTS)
+    """``<data_dir>/documents.parquet``. A single small file, which one task would read, is dealt out to all cores."""
+    table = Folder(spark, f"{data_dir}/documents.parquet")
+    docs, stored = read_parquet(spark, table.path, DOCUMENTS), table.file_system.getFileStatus(table.location)
+    if stored.isFile() and BYTES_PER_TASK < stored.getLen() < SMALL_FILE_BYTES:
+        return docs.repartition(min(spark.sparkContext.defaultParallelism, stored.getLen() // BYTES_PER_TASK))
+    return docs
 
 
 def whole_text(column: str = "text") -> Column:
@@ -46,6 +55,6 @@ def with_id_range(docs: DataFrame, cuts: list[int]) -> DataFrame:
     return Bands.of(cuts[1:]).with_band(docs, "id_range", ID_PLACE)
 
 
-def broadcast_if_small(rows: DataFrame) -> DataFrame:
-    """Mark stored, flat rows for a broadcast if their measured size allows one."""
-    return F.broadcast(rows) if fits_broadcast(rows) else rows
+def splittable(aggregated: DataFrame) -> DataFrame:
+    """Store an aggregate for a join with a hot key. Spark splits such a key only between plain tables."""
+    return materialize(aggregated)

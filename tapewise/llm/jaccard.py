@@ -18,9 +18,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tapewise.llm.components import smallest_reachable
-from tapewise.llm.documents import broadcast_if_small
+from tapewise.llm.documents import splittable
 from tapewise.llm.shingles import PREFIX_OVERLAP, SKETCH_WORDS, ordered_sets
-from tapewise.operators.joins import balanced_join, prefilter
+from tapewise.operators.joins import balanced_join, broadcast_if_small, prefilter
 from tapewise.sources.scratch import materialize
 
 SKETCH = [f"sketch{word}" for word in range(SKETCH_WORDS)]
@@ -114,8 +114,9 @@ class JaccardJoin:
         """Each entry beside the most typical set under its key: the one with the fewest rarer shingles."""
         entries = self._entries(self._classes.withColumn("component_id", F.col("doc_id")))
         rarer = (F.col("size") - F.col("reach")).alias("rarer")
-        leaders = entries.groupBy("key").agg(F.min(F.struct(rarer, "doc_id", "size", "reach")).alias("leader"))
-        return entries.join(_as_other(leaders.select("key", "leader.*"), "key"), "key")
+        leader = F.min(F.struct(rarer, "doc_id", "size", "reach")).alias("leader")
+        lists = entries.groupBy("key").agg(leader, F.count("*").alias("length")).where("length > 1")
+        return entries.join(splittable(_as_other(lists.select("key", "leader.*"), "key")), "key")
 
     def _meetings(self, entries: DataFrame) -> DataFrame:
         """Each entry beside the smaller sets of other components under its key, if their sketches allow a link.
@@ -161,7 +162,7 @@ def _in_mixed_lists(entries: DataFrame) -> DataFrame:
     shares = entries.groupBy("key", "component_id").count()
     largest = F.max(F.struct("count", "component_id"))["component_id"]
     lists = shares.groupBy("key").agg(largest.alias("majority"), F.count("*").alias("components"))
-    mixed = entries.join(lists.where("components > 1"), "key")
+    mixed = entries.join(splittable(lists.where("components > 1")), "key")
     return mixed.select(*entries.columns, (F.col("component_id") == F.col("majority")).alias("in_majority"))
 
 

@@ -90,7 +90,7 @@ class LanguageIdentifier:
 
 
 def train_identifier(
-    labelled: DataFrame, order: int = 4, sample_chars: int = 32_000_000, rejected_share: float = 0.005
+    labelled: DataFrame, order: int = 4, sample_chars: int = 8_000_000, rejected_share: float = 0.005
 ) -> LanguageIdentifier:
     """Learn from the ``text`` and ``lang`` of the rows that have a language and a letter.
 

@@ -1,8 +1,8 @@
 """Tell each file's licence: from its own text, or else from the nearest licence file above it.
 
-Every line, sentence and paragraph of a text is a sparse TF-IDF vector of words and word pairs. Its
-cosine to the templates is summed over an inverted index of their terms, so a notice is found
-wherever it stands. Inheritance joins each distinct directory to its ancestors, once.
+A header is any line, sentence or paragraph that speaks of licences or rights, wherever it stands.
+It becomes a sparse TF-IDF vector of words and word pairs, whose cosine to the templates is summed
+over an inverted index of their terms. Inheritance joins each distinct directory to its ancestors, once.
 """
 
 import math
@@ -15,13 +15,14 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tapewise.llm.documents import broadcast_if_small
+from tapewise.llm.documents import splittable
 from tapewise.llm.license_templates import NO_GRANT, TEMPLATES
 from tapewise.llm.spans import found_in_text
 from tapewise.sources.scratch import materialize
 
 LICENSE_FILE = r"(?i)^(licen[sc]e|copying|unlicense)([._-].*)?$"
-TERM, GAP = "[a-z0-9]+", "[^a-z0-9]+"
+HEADER_CUE = "(?i)licen[sc]|copyright|rights|permission|redistribut|public|commons|cc.by"
+TERM = "[a-z0-9]+"
 
 # Paragraphs are parted by lines without a letter or digit, such as empty lines of a comment.
 PARAGRAPH_BREAK = re.compile(r"\n[^\w\n]*+(?=\n)")
@@ -42,14 +43,9 @@ class Templates:
         self.unknown_rarity = max(self.rarity.values())
 
         self.names, self.index = [name for name, _ in named_terms], defaultdict(list)
-        telling = set()
         for template, (_, terms) in enumerate(named_terms):
-            vector = self._unit_vector(terms)
-            telling.update(self._telling_terms(vector))
-            for term, weight in vector.items():
+            for term, weight in self._unit_vector(terms).items():
                 self.index[term].append((template, weight))
-        alternatives = "|".join(sorted(term.replace(" ", GAP) for term in telling))
-        self.hint = f"(?i)(?:^|[^a-z0-9])(?:{alternatives})(?:$|[^a-z0-9])"
 
     def best_match(self, passage: str) -> tuple[str | None, float]:
         """The most similar template's licence and its cosine. Ties go to the first licence by name."""
@@ -63,7 +59,7 @@ class Templates:
     def notices(self, text: str) -> list[tuple[str, float]]:
         """The licences that a text states, each with its best cosine. The one that governs the text is first."""
         found = {}
-        for passage in _passages(text):
+        for passage in _headers(text):
             name, similarity = self.best_match(passage)
             if similarity >= max(self.min_similarity, found.get(name, 0)):
                 found[name] = similarity
@@ -74,14 +70,6 @@ class Templates:
         norm = math.hypot(*weights.values())
         return {term: weight / norm for term, weight in weights.items()}
 
-    def _telling_terms(self, vector: dict[str, float]) -> Iterator[str]:
-        """A template's longest terms, so many that a passage with none of them cannot be similar enough."""
-        rest = 1.0
-        for term in sorted(vector, key=len, reverse=True):
-            if rest >= self.min_similarity**2 - 1e-9:
-                rest -= vector[term] ** 2
-                yield term
-
 
 def scan_licenses(files: DataFrame, templates: Templates | None = None) -> DataFrame:
     """One row per row of ``files``, which have a ``doc_id``, a ``path`` with slashes and a ``text``.
@@ -93,7 +81,7 @@ def scan_licenses(files: DataFrame, templates: Templates | None = None) -> DataF
     A null path inherits nothing, a null text states nothing, and other columns are ignored.
     """
     templates = templates or Templates()
-    notices = found_in_text(templates.notices, NOTICE, templates.hint).alias("notices")
+    notices = found_in_text(templates.notices, NOTICE, HEADER_CUE).alias("notices")
     segments = F.array_remove(F.split("path", "/"), "")
     directory = F.slice(segments, 1, F.greatest(F.size(segments) - 1, F.lit(0)))
     scanned = materialize(files.select("doc_id", F.col("path").cast("string"), notices)).withColumns(
@@ -101,7 +89,7 @@ def scan_licenses(files: DataFrame, templates: Templates | None = None) -> DataF
     )
 
     inherits = F.col("own").isNull()
-    return scanned.join(broadcast_if_small(materialize(_nearest_grants(scanned))), "directory", "left").select(
+    return scanned.join(splittable(_nearest_grants(scanned)), "directory", "left").select(
         "doc_id",
         "path",
         *(F.when(inherits, F.col(name)).otherwise(F.col("own")[name]).alias(name) for name in NOTICE.names),
@@ -111,14 +99,15 @@ def scan_licenses(files: DataFrame, templates: Templates | None = None) -> DataF
 
 
 def _nearest_grants(scanned: DataFrame) -> DataFrame:
-    """For each ``directory`` under a licence file: the ``license``, its ``similarity`` and where it is ``granted_in``."""
+    """Each ``directory`` under a licence file, with the ``license``, ``similarity`` and ``granted_in`` of that."""
     grant = F.struct((-F.col("own.similarity")).alias("unlikeness"), F.col("path").alias("granted_in"), "own.*")
     license_files = scanned.where(F.col("own").isNotNull() & F.col("name").rlike(LICENSE_FILE))
-    grants = license_files.groupBy(F.col("directory").alias("ancestor")).agg(F.min(grant).alias("grant"))
+    grants = splittable(license_files.groupBy(F.col("directory").alias("ancestor")).agg(F.min(grant).alias("grant")))
 
     directories = scanned.select("directory").where("directory IS NOT NULL").distinct()
     depths = F.explode(F.sequence(F.lit(0), F.regexp_count("directory", F.lit("/")))).alias("depth")
-    ancestors = directories.select("*", depths).selectExpr("*", "substring_index(directory, '/', depth + 1) AS ancestor")
+    ancestor = F.expr("substring_index(directory, '/', depth + 1)")
+    ancestors = directories.select("*", depths).withColumn("ancestor", ancestor)
     nearest = ancestors.join(grants, "ancestor").groupBy("directory").agg(F.max_by("grant", "depth").alias("grant"))
     return nearest.select("directory", "grant.license", "grant.similarity", "grant.granted_in")
 
@@ -128,8 +117,9 @@ def _joined(segments: Column) -> Column:
     return F.array_join(F.array_prepend(segments, ""), "/")
 
 
-def _passages(text: str) -> set[str]:
-    return {*text.split("\n"), *SENTENCE_BREAK.split(text), *PARAGRAPH_BREAK.split(text), text}
+def _headers(text: str) -> Iterator[str]:
+    passages = {*text.split("\n"), *SENTENCE_BREAK.split(text), *PARAGRAPH_BREAK.split(text), text}
+    return filter(re.compile(HEADER_CUE).search, passages)
 
 
 def _terms(passage: str) -> Counter:

@@ -17,7 +17,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tapewise.functions.numeric import or_zero
-from tapewise.llm.documents import WORD, broadcast_if_small, whole_text, words_of
+from tapewise.llm.documents import WORD, whole_text, words_of
+from tapewise.operators.joins import broadcast_if_small
 from tapewise.session import shuffle_partitions
 from tapewise.sources.scratch import materialize
 
@@ -107,7 +108,8 @@ class Mixture:
         turn, full_blocks = F.col("turn"), F.expr(f"source_size DIV {self.block_words}")
         shuffled = permuted(turn, full_blocks, F.lit(self.seed), F.col("source"), F.col("epoch"))
         left = F.least("source_size", F.expr("quota - epoch * source_size")) - turn * self.block_words
-        interleaved = Window.partitionBy("shard").orderBy(F.xxhash64(F.lit(self.seed), "source_no", "draw"), "source_no")
+        draw = "source_no", "draw"
+        interleaved = Window.partitionBy("shard").orderBy(F.xxhash64(F.lit(self.seed), *draw), *draw)
         return draws.select(
             "shard",
             (F.row_number().over(interleaved) - 1).alias("slot"),
@@ -151,7 +153,7 @@ class Mixture:
         whole_blocks = f"({{}} + {self.block_words - 1}) DIV {self.block_words}".format
         draws = f"quota DIV source_size * blocks + {whole_blocks('quota % source_size')}"
         return (
-            sources.selectExpr("*", "CAST(round(target) AS BIGINT) AS quota", f"{whole_blocks('source_size')} AS blocks")
+            sources.selectExpr("*", "bigint(round(target)) AS quota", f"{whole_blocks('source_size')} AS blocks")
             .withColumn("draws", F.expr(f"IF(source_size = 0, 0, {draws})"))
             .withColumn("first_ticket", F.sum("draws").over(Window.orderBy("source_no")) - F.col("draws"))
         )
@@ -165,13 +167,14 @@ class Mixture:
         """Each row ``count`` times, with a ``number`` from 0. Two steps spread one large count over all tasks."""
         firsts = F.expr(f"explode(sequence(0, {count} - 1, {self.shard_blocks})) AS first")
         spread = rows.where(F.col(count) > 0).select("*", firsts).repartition(shuffle_partitions(self.spark))
-        return spread.selectExpr("*", f"explode(sequence(first, least(first + {self.shard_blocks}, {count}) - 1)) number")
+        end = F.least(F.col("first") + self.shard_blocks, count)
+        return spread.withColumn("number", F.explode(F.sequence("first", end - 1)))
 
     def _in_blocks(self, placed: DataFrame) -> DataFrame:
         """One row per document and block, which holds its words from ``first_word`` on at ``offset``."""
         length = self.block_words
         return (
-            placed.withColumn("block", F.expr(f"explode(sequence(start DIV {length}, (start + size - 1) DIV {length}))"))
+            placed.selectExpr("*", f"explode(sequence(start DIV {length}, (start + size - 1) DIV {length})) AS block")
             .withColumn("first_word", F.expr(f"greatest(block * {length} - start, 0)"))
             .withColumn("offset", F.expr(f"greatest(start - block * {length}, 0)"))
         )

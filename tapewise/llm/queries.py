@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tapewise.llm import bpe, labelers, quality, records, secrets
+from tapewise.llm import bpe, credentials, labelers, quality, records
 from tapewise.llm.documents import read_documents
 from tapewise.llm.jaccard import JaccardJoin
 from tapewise.llm.language import train_identifier
@@ -62,7 +62,7 @@ def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each document holds credentials, and how many of them the fixed patterns found."""
     docs = read_documents(spark, data_dir)
-    return _span_report(secrets.SecretScanner.fit(docs).scan(docs), secrets.BASE_KINDS)
+    return _span_report(credentials.SecretScanner.fit(docs).scan(docs), credentials.BASE_KINDS)
 
 
 def encoded_with_digests(docs: DataFrame) -> DataFrame:

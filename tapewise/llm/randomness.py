@@ -33,7 +33,7 @@ def battery(token: str, encoding: str) -> dict[str, float]:
     """The p-value of each test, for a token of two or more characters."""
     alphabet, counts = ALPHABETS[encoding], Counter(token)
     expected = len(token) / len(alphabet)
-    class_counts = [(sum(counts[symbol] for symbol in class_), expected * len(class_)) for class_ in ENCODINGS[encoding]]
+    class_counts = [(sum(counts[symbol] for symbol in each), expected * len(each)) for each in ENCODINGS[encoding]]
 
     # Centred and scaled, the places in the alphabet of a random token have mean 0 and variance 1.
     spread = math.sqrt((len(alphabet) ** 2 - 1) / 12)

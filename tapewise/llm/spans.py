@@ -44,7 +44,8 @@ def without_spans(docs: DataFrame, find: Callable[[str], Iterable[Span]], hint:
 
 def listed(spans: Column) -> Column:
     """Spans as one text: ``kind:start:end``, with commas between."""
-    return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"])), ",")
+    written = F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"]))
+    return F.array_join(written, ",")
 
 
 def _cleaned_or_null(find: Callable[[str], Iterable[Span]], hint: str, texts: pa.Array) -> pa.Array:

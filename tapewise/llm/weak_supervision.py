@@ -4,18 +4,22 @@ Both fits take each distinct row once, with the number of times that it occurs.
 depends on how many kinds of rows there can be, and not on the size of the data.
 """
 
+import warnings
 from dataclasses import dataclass
 
 import numpy as np
 
+from tapewise.models.convergence import NotConverged
+
 # Before any data, a labeler is taken to be right this often and a group to be half positive, on so many rows' evidence.
 PRIOR_RELIABILITY = 0.85
 PRIOR_ROWS = 20
 
-# No group's base rate may outweigh a reliable vote, however lopsided the group is in one corpus.
+# No labeler is worse than chance or beyond doubt. No group's base rate may outweigh a reliable vote.
+RELIABILITY_LIMITS = (0.5, 0.999)
 BASE_RATE_LIMITS = (0.3, 0.7)
 
-TOLERANCE = 1e-7
+TOLERANCE = 1e-6
 MAX_STEPS = 100_000
 RIDGE = 1e-3
 
@@ -34,13 +38,15 @@ class LabelModel:
         for _ in range(MAX_STEPS):
             positive = counts * model.posterior(votes, groups)
             right = positive @ (votes > 0) + (counts - positive) @ (votes < 0)
-            reliability = (right + PRIOR_ROWS * PRIOR_RELIABILITY) / (counts @ (votes != 0) + PRIOR_ROWS)
-            base_rate = np.clip((positive @ groups + PRIOR_ROWS / 2) / (counts @ groups + PRIOR_ROWS), *BASE_RATE_LIMITS)
+            cast = counts @ (votes != 0)
+            reliability = ((right + PRIOR_ROWS * PRIOR_RELIABILITY) / (cast + PRIOR_ROWS)).clip(*RELIABILITY_LIMITS)
+            base_rate = ((positive @ groups + PRIOR_ROWS / 2) / (counts @ groups + PRIOR_ROWS)).clip(*BASE_RATE_LIMITS)
             change = max(np.abs(reliability - model.reliability).max(), np.abs(base_rate - model.base_rate).max())
             model = cls(reliability, base_rate)
             if change < TOLERANCE:
                 return model
-        raise ArithmeticError(f"the labelers' reliabilities did not settle in {MAX_STEPS} steps")
+        warnings.warn(f"the labelers' reliabilities did not settle in {MAX_STEPS} steps", NotConverged, stacklevel=2)
+        return model
 
     def posterior(self, votes: np.ndarray, groups: np.ndarray) -> np.ndarray:
         """The chance that each row is positive."""
@@ -70,7 +76,8 @@ def fit_classifier(features: np.ndarray, chances: np.ndarray, counts: np.ndarray
         weights = weights - step
         if np.abs(step).max() < TOLERANCE:
             return weights
-    raise ArithmeticError(f"the classifier did not settle in {MAX_STEPS} steps")
+    warnings.warn(f"the classifier did not settle in {MAX_STEPS} steps", NotConverged, stacklevel=2)
+    return weights
 
 
 def sigmoid(log_odds: np.ndarray) -> np.ndarray:

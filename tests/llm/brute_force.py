@@ -53,7 +53,8 @@ def mix_targets(sizes: dict, weights: dict, budget: float, max_epochs: int = 3)
     while open_ := [source for source in sizes if source not in targets]:
         level = (budget - sum(targets.values())) / sum(weights[source] for source in open_)
         capped = [source for source in open_ if level * weights[source] > max_epochs * sizes[source]]
-        targets |= {source: min(level * weights[source], float(max_epochs * sizes[source])) for source in capped or open_}
+        for source in capped or open_:
+            targets[source] = min(level * weights[source], float(max_epochs * sizes[source]))
     return targets
 
 

@@ -4,8 +4,8 @@ import random
 
 import pytest
 
+from tapewise.llm.credentials import SecretScanner
 from tapewise.llm.randomness import ALPHABETS, battery, chi_squared_tail, infer_encoding, randomness
-from tapewise.llm.secrets import SecretScanner
 from tests.compare import assert_same_rows, rows_of
 from tests.llm.brute_force import base_secrets
 from tests.llm.corpus import ODD_TEXTS, documents, prose, table_of, with_clashes
@@ -81,7 +81,11 @@ def test_a_scanner_fitted_on_nothing_judges_each_token_alone(spark):
 
 @pytest.mark.parametrize(
     ("test", "token"),
-    [("symbols", "3b3bb33b3b33bb3b" * 2), ("runs", "0819" + "2a3b4c5d6e7f" * 3), ("serial_correlation", ALPHABETS["hex"] * 3)],
+    [
+        ("symbols", "3b3bb33b3b33bb3b" * 2),
+        ("runs", "0819" + "2a3b4c5d6e7f" * 3),
+        ("serial_correlation", ALPHABETS["hex"] * 3),
+    ],
 )
 def test_each_test_sees_its_kind_of_structure(test, token):
     assert battery(token, infer_encoding(token))[test] < 1e-4

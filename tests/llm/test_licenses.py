@@ -1,7 +1,6 @@
 """Licences are recognised in any part of a text, and inherited from the nearest licence file."""
 
 import random
-import re
 import textwrap
 
 import pytest
@@ -48,11 +47,12 @@ def test_talk_of_licences_is_no_notice(templates):
     assert not any(templates.notices(text or "") for text in [*talk, *ODD_TEXTS])
 
 
-def test_the_hint_hides_no_notice(templates):
+def test_every_template_is_found_between_other_paragraphs_and_long_ones_also_with_words_missing(templates):
     draw = random.Random(0)
-    for text in (text for texts in TEMPLATES.values() for text in texts for _ in range(30)):
-        damaged = " ".join(word for word in text.split() if draw.random() < 0.7)
-        assert re.search(templates.hint, damaged) or not templates.notices(damaged)
+    for name, text in ((name, text) for name, texts in TEMPLATES.items() for text in texts):
+        # The damage is made up for the test.
+        kept = [word for word in text.split() if len(text) < 150 or not word.islower() or draw.random() < 0.9]
+        assert templates.notices(f"{prose(0, 80)}\n\n{' '.join(kept)}\n\n{prose(1, 80)}")[0][0] == name
 
 
 def test_files_inherit_from_the_nearest_licence_file(any_spark):

@@ -36,7 +36,8 @@ def digest(data: bytes) -> str:
 
 
 def test_bpe_round_trip(spark, sample_dir, docs, packed_ids):
-    expected = [(doc.doc_id, len(ids) // 4, digest(ids), digest(doc.text.encode())) for doc, ids in zip(docs, packed_ids)]
+    encoded = zip(docs, packed_ids)
+    expected = [(doc.doc_id, len(ids) // 4, digest(ids), digest(doc.text.encode())) for doc, ids in encoded]
     assert_same_rows(queries.bpe_round_trip(spark, sample_dir), expected)
 
 
@@ -61,7 +62,8 @@ def test_near_duplicate_groups(spark, sample_dir, docs):
     ],
 )
 def test_span_reports(spark, sample_dir, docs, report, base, kinds):
-    for doc, (doc_id, *counts, base_digest, spans) in zip(docs, sorted(rows_of(report(spark, sample_dir))), strict=True):
+    rows = sorted(rows_of(report(spark, sample_dir)))
+    for doc, (doc_id, *counts, base_digest, spans) in zip(docs, rows, strict=True):
         expected = base(doc.text)
         listed = [":".join(map(str, span)) for span in expected]
         assert (doc_id, counts) == (doc.doc_id, [sum(span[0] == kind for span in expected) for kind in kinds])
@@ -73,7 +75,8 @@ def test_span_reports(spark, sample_dir, docs, report, base, kinds):
 def test_source_mix(spark, sample_dir, docs):
     mix = queries.source_mix(spark, sample_dir)
     assert_same_rows(mix.select("doc_id", "size"), [(doc.doc_id, len(words(doc.text))) for doc in docs])
-    assert all(abs(target - taken) <= 0.5 for _, target, taken in mix.groupBy("source", "target").sum("taken").collect())
+    sources = mix.groupBy("source", "target").sum("taken").collect()
+    assert all(abs(target - taken) <= 0.5 for _, target, taken in sources)
 
 
 def test_quality_verdicts_agree_with_the_labels(spark, sample_dir, docs):
