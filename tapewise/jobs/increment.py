@@ -14,7 +14,7 @@ from tapewise.sources.scratch import scratch_scope
 
 
 class SignalIncrements:
-    """The tables ``prices``, ``signals`` and ``quarantine``. Runs count up from 0, and repeating one changes nothing."""
+    """The tables ``prices``, ``signals`` and ``quarantine``. Runs count from 0; repeating one changes nothing."""
 
     def __init__(self, spark: SparkSession, output: str):
         self.memory = PriceMemory(spark, output)

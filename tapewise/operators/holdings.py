@@ -84,7 +84,7 @@ def fifo_matches(trades: DataFrame) -> DataFrame:
 
 
 def _in_bundles(trades: DataFrame) -> DataFrame:
-    """Add the holding's ``bundle`` and count ``quantity`` in it. Parquet statistics answer the search for huge trades."""
+    """Add the holding's ``bundle`` and count ``quantity`` in it. Parquet statistics rule out most huge trades."""
     bits = F.ceil(F.log2(F.sum(F.col("quantity") / HUGE_TRADE)) + math.log2(HUGE_TRADE))
     bundle = F.pow(2.0, F.greatest(bits - MAX_TOTAL_BITS, F.lit(0))).alias("bundle")
     bundles = materialize(trades.where(F.col("quantity") >= HUGE_TRADE).groupBy(*HOLDING).agg(bundle))

@@ -77,6 +77,13 @@ def parse_ticks(lines: DataFrame) -> DataFrame:
     return well_formed(parse_lines(lines))
 
 
+def parse_observed(lines: DataFrame) -> DataFrame:
+    """``parse_ticks`` for a stream without a quarantine. Its progress reports the malformed lines of each batch."""
+    bad_seq = F.when(F.col("reason").isNotNull(), F.col("seq"))
+    measures = F.count(bad_seq).alias("lines"), F.min(bad_seq).alias("first_seq")
+    return well_formed(parse_lines(lines).observe("malformed", *measures))
+
+
 def line_order(lines: DataFrame) -> KeyedOrder:
     """The arrival order of the lines' ticks, measured without parsing them."""
     return arrival_order(lines.withColumn("symbol", F.substring_index("value", ",", 1)))

@@ -12,7 +12,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from pyspark.sql.types import ArrayType
 
 from tapewise.functions.times import from_micros, micros
-from tapewise.operators.parsing import parse_ticks
+from tapewise.operators.parsing import parse_observed
 from tapewise.operators.scanning import Batches
 from tapewise.operators.signals import HISTORY
 from tapewise.schemas import LONG, NUMBER, TEXT, TIME, struct
@@ -37,7 +37,7 @@ class SymbolStateJob(StatefulJob):
         self.table = self.upsert_table("symbols", SYMBOLS, ["symbol"])
 
     def updates(self, lines: DataFrame) -> DataFrame:
-        ticks = parse_ticks(lines).select("symbol", "seq", micros("ts").alias("micros"), "price")
+        ticks = parse_observed(lines).select("symbol", "seq", micros("ts").alias("micros"), "price")
         next_mean = F.aggregate("last_prices", F.lit(0.0), lambda total, price: total + price) / HISTORY
         return (
             ticks.mapInArrow(_newest_lines, struct(symbol=TEXT, seq=LONG, micros=LONG, price=NUMBER, stands_for=LONG))

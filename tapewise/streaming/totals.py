@@ -9,7 +9,7 @@ from tapewise.functions.numeric import finite_or_null, is_finite, or_zero
 from tapewise.functions.times import HOUR, interval, period_start, time_literal
 from tapewise.jobs.memory import PriceMemory
 from tapewise.operators.holdings import HOLDING, moves_holding, side_total
-from tapewise.operators.parsing import is_late, parse_ticks
+from tapewise.operators.parsing import is_late, parse_observed
 from tapewise.operators.signals import is_sell_side
 from tapewise.schemas import LONG, NUMBER, TEXT, TICKS, TIME, extended, struct
 from tapewise.streaming.job import FeedJob, StatefulJob
@@ -41,7 +41,7 @@ class PriceBarJob(StatefulJob):
     def updates(self, lines: DataFrame) -> DataFrame:
         in_time = F.struct("ts", "seq")
         return (
-            parse_ticks(lines)
+            parse_observed(lines)
             .where(is_finite("price"))
             .groupBy("symbol", period_start("ts", QUARTER_HOUR).alias("bar_start"))
             .agg(

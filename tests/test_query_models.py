@@ -110,14 +110,16 @@ def test_tuned_thresholds_are_the_best_of_the_earlier_days(outcome):
         later = [tick for tick in sessions[symbol, bisect(cuts, seq)] if tick.seq > seq]
         return next((t for t in later if t.diff < 0 and exceeds(sell, -t.diff)), later[-1]).price if later else None
 
-    rises = grouped((t for t in ticks if t.settled and tradable(t.price) and t.diff >= 0), lambda t: bisect(cuts, t.seq))
+    rises = (tick for tick in ticks if tick.settled and tradable(tick.price) and tick.diff >= 0)
+    rises = grouped(rises, lambda tick: bisect(cuts, tick.seq))
     held = (row for row in read_records(outcome.data_dir, "positions") if finite(row.price) and finite(row.quantity))
     held = grouped(held, lambda row: (row.uid, bisect(cuts, row.seq)))
 
     @cache
     def lots(uid: int, day: int, buy: float) -> list[tuple]:
         funds = accounts[uid].funds
-        bought = [(t.symbol, t.seq, t.price, floor(funds / t.price)) for t in rises[day] if t.diff > buy if t.price < funds]
+        passing = (tick for tick in rises[day] if tick.diff > buy and tick.price < funds)
+        bought = [(tick.symbol, tick.seq, tick.price, floor(funds / tick.price)) for tick in passing]
         return bought + [(row.name, row.seq, row.price, row.quantity) for row in held[uid, day]]
 
     def earned(uid: int, day: int, buy: float, sell: float | None) -> float:

@@ -21,11 +21,12 @@ from tests.tables import NOON, Inbox, frame, minute, ticks_of
 def measured(spark) -> Iterator[SimpleNamespace]:
     """Gives the ``jobs`` of the block, the ``rows`` that it shuffled or wrote, and its tasks' ``cpu_seconds``."""
     context, work = spark.sparkContext._jsc.sc(), SimpleNamespace()
-    first_job, first_stage = context.dagScheduler().numTotalJobs(), context.dagScheduler().nextStageId()
+    scheduler = context.dagScheduler()
+    first_job, first_stage = scheduler.numTotalJobs(), scheduler.nextStageId()
     yield work
     context.listenerBus().waitUntilEmpty()
-    stages = [context.statusStore().lastStageAttempt(n) for n in range(first_stage, context.dagScheduler().nextStageId())]
-    work.jobs = context.dagScheduler().numTotalJobs() - first_job
+    stages = [context.statusStore().lastStageAttempt(n) for n in range(first_stage, scheduler.nextStageId())]
+    work.jobs = scheduler.numTotalJobs() - first_job
     work.rows = sum(stage.shuffleWriteRecords() + stage.outputRecords() for stage in stages)
     work.cpu_seconds = sum(stage.executorCpuTime() for stage in stages) / 1e9
 
@@ -56,7 +57,8 @@ def test_the_accounts_of_a_hot_symbol_are_walked_in_several_tasks(spark):
 
 
 def test_each_group_of_accounts_gets_the_cohorts_that_its_size_needs(spark):
-    accounts = spark.range(100_000).selectExpr("id AS uid", "0D buy", "1D funds", "IF(id < 10000, 500D, id % 100 + 1) sell")
+    sell = "IF(id < 10000, 500D, id % 100 + 1) AS sell"
+    accounts = spark.range(100_000).selectExpr("id AS uid", "0D AS buy", "1D AS funds", sell)
     assert ledgers._cohorts(accounts).count() == 100 + 10
 
 
@@ -81,8 +83,9 @@ def test_a_batch_costs_the_same_after_a_hundred_times_the_edits(spark, tmp_path)
         job = LiveSettingsBuyJob(spark, f"{tmp_path}/out{history}", frame(spark, ACCOUNTS, []))
         old = ((n, n % 10, "update", minute(-n), "", 99.0, 0.0, None) for n in range(history))
         job.run(feed.add((1, NOON, f"A,50,{NOON}")), edits.add(*old))
+        new = -1, 1, "update", minute(5), "", 70.0, 0.0, None
         with measured(spark) as work:
-            job.run(feed.add((2, minute(9), f"A,60,{NOON}")), edits.add((-1, 1, "update", minute(5), "", 70.0, 0.0, None)))
+            job.run(feed.add((2, minute(9), f"A,60,{NOON}")), edits.add(new))
         return work.rows
 
     assert rows_moved(3000) <= 1.2 * rows_moved(30)
