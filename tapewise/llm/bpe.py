@@ -11,24 +11,16 @@ often it is repeated. A null text has no ids. An input column named like a resul
 
 import math
 from collections.abc import Iterable, Iterator
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
-import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from tokenizers.pre_tokenizers import ByteLevel
 
 from tapewise.llm.batches import apply_to_texts, bytes_and_offsets, join_groups, offsets_of, python_values
 from tapewise.llm.documents import whole_text
-from tapewise.llm.vocabulary import BYTE_TOKENS, PACKED_ID, Vocabulary, encode_by_phrase
-
-# The word pattern of byte-level tokenizers.
-WORD_PATTERN = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
-
-# From here on, what counts as a letter depends on the Unicode version, so the tokenizer's own tables decide.
-FIRST_UNSETTLED_CHARACTER = "Ͱ"
+from tapewise.llm.vocabulary import BYTE_TOKENS, PACKED_ID, Vocabulary, packed_id
+from tapewise.llm.word_cutter import WordCutter
 
 
 def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
@@ -75,20 +67,15 @@ class Codec:
         self.merged = {pair: token for token, pair in enumerate(vocabulary.merges, BYTE_TOKENS)}
         self.tokens = {spelling: token for token, spelling in enumerate(vocabulary.spellings)}
         self.lengths = [len(spelling) for spelling in vocabulary.spellings]
-        self.packed = [_packed(id_) for id_ in vocabulary.ids]
+        self.packed = [packed_id(id_) for id_ in vocabulary.ids]
         self.spellings = vocabulary.spellings_by_id()
-        self.specials = {text: _packed(id_) for text, id_ in vocabulary.special_ids.items()}
-        longest_first = sorted(self.specials, key=len, reverse=True)
-        self.special_pattern = regex.compile(f"({'|'.join(map(regex.escape, longest_first)) or '(?!)'})")
-        first_characters = regex.escape("".join(text[0] for text in self.specials))
-        self.unusual = regex.compile(f"[{first_characters}{FIRST_UNSETTLED_CHARACTER}-\U0010ffff]")
-        self.splitter = ByteLevel(add_prefix_space=False)
+        self.cutter = WordCutter(vocabulary.special_ids)
 
     def encode(self, texts: pa.Array) -> pa.Array:
-        return _id_lists(self._packed_ids(texts))
+        return _id_lists(self.cutter.encode(texts, self.encode_words))
 
     def round_trip(self, texts: pa.Array) -> pa.Array:
-        packed = self._packed_ids(texts)
+        packed = self.cutter.encode(texts, self.encode_words)
         decoded = _texts_of(_id_lists(packed), self.spellings)
         return pa.StructArray.from_arrays([packed, decoded], ["packed_ids", "decoded"])
 
@@ -135,27 +122,6 @@ class Codec:
                 undone, right = right + 1, self.merges[right - BYTE_TOKENS][0]
         return False
 
-    def _packed_ids(self, texts: pa.Array) -> pa.Array:
-        return encode_by_phrase(texts, list(self.specials), self._encode_phrases)
-
-    def _encode_phrases(self, phrases: list[str]) -> pa.Array:
-        is_unusual, plain_words = self.unusual.search, WORD_PATTERN.findall
-        split = [tuple(self._words(phrase) if is_unusual(phrase) else plain_words(phrase)) for phrase in phrases]
-        encodings = self.encode_words(set(chain.from_iterable(split)).difference(self.specials))
-        encodings.update(self.specials)
-        return pa.array([b"".join(map(encodings.get, words)) for words in split], pa.binary())
-
-    def _words(self, phrase: str) -> Iterator[str]:
-        for part in self.special_pattern.split(phrase):
-            if part in self.specials:
-                yield part
-            else:
-                yield from (part[start:end] for _, (start, end) in self.splitter.pre_tokenize_str(part))
-
-
-def _packed(id_: int) -> bytes:
-    return id_.to_bytes(PACKED_ID.itemsize, "little")
-
 
 def _id_lists(packed: pa.Array) -> pa.Array:
     data, offsets = bytes_and_offsets(packed)

@@ -12,6 +12,7 @@ A checksum is a CRC-32, rotated and offset so that data which holds checksums is
 never see a file of a lost attempt. The folder may be on any file system that PyArrow can open.
 """
 
+import codecs
 import json
 import struct
 import uuid
@@ -29,9 +30,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 from tokenizers import Tokenizer
 
-from tapewise.llm.batches import SLICE_BYTES, cut_bytes, offsets_of, python_values, text_slices
+from tapewise.llm.batches import SLICE_BYTES, python_values, text_slices
 from tapewise.llm.documents import id_cuts, whole_text, with_id_range
-from tapewise.llm.vocabulary import PACKED_ID, encode_by_phrase, read_definition, special_ids
+from tapewise.llm.vocabulary import PACKED_ID, byte_names, packed_id, read_definition, special_ids
+from tapewise.llm.word_cutter import WordCutter
 from tapewise.operators.scanning import Batches
 from tapewise.session import shuffle_partitions
 from tapewise.sources.folders import Folder
@@ -42,7 +44,6 @@ CHECKSUM_OFFSET = 0xA282EAD8
 SHARD_BYTES = 512 * 2**20
 BUFFER_BYTES = 2**20
 ROWS_PER_BATCH = 10_000
-PHRASES_PER_CALL = 1024
 
 INDEX = pa.schema({"doc_id": pa.int64(), "shard": pa.string(), "offset": pa.int64(), "n_tokens": pa.int64()})
 IN_ORDER = pa.schema({"start": pa.int64(), "doc_id": pa.int64(), "packed_ids": pa.binary()})
@@ -65,8 +66,7 @@ def write_records(
     ignored. A folder that already has an index is refused.
     """
     spark, definition = docs.sparkSession, read_definition(tokenizer_file)
-    tokenizer_json = json.dumps(definition | {"truncation": None, "padding": None})
-    sequences = partial(_sequences, tokenizer_json, list(special_ids(definition)), end_id)
+    sequences = partial(_sequences, json.dumps(definition), WordCutter(special_ids(definition)), packed_id(end_id))
     uri = _uri(Folder(spark, folder).create())
 
     def write(batches: Batches) -> Batches:
@@ -104,7 +104,7 @@ def read_records(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def read_shuffled(spark: SparkSession, folder: str, seed: int) -> DataFrame:
-    """Every record once, in the order of a pseudorandom ``turn``. Only the index is sorted; ids are fetched by seeks."""
+    """Every record once, in the order of a pseudorandom ``turn``. Only the index is sorted, and ids are sought."""
     uri = _uri(Folder(spark, folder))
 
     def fetch(batches: Batches) -> Iterator[tuple]:
@@ -150,21 +150,17 @@ def _read_checked(file: pa.NativeFile, length: int) -> bytes:
     return data
 
 
-def _sequences(tokenizer_json: str, specials: list[str], end_id: int, batches: Batches) -> Iterator[TokenSequence]:
-    encode = partial(_encode_phrases, Tokenizer.from_str(tokenizer_json))
-    end = np.array(end_id, PACKED_ID).tobytes()
-    for docs in (batch[part] for batch in batches for part in text_slices(batch["text"])):
-        encoded = python_values(encode_by_phrase(docs["text"], specials, encode))
-        yield from zip(docs["doc_id"].to_pylist(), (np.frombuffer(ids + end, PACKED_ID) for ids in encoded))
+def _sequences(tokenizer_json: str, cutter: WordCutter, end: bytes, batches: Batches) -> Iterator[TokenSequence]:
+    tokenizer, names = Tokenizer.from_str(tokenizer_json), "".join(byte_names())
+    tokenize, packed = tokenizer.model.tokenize, {id_: packed_id(id_) for id_ in tokenizer.get_vocab().values()}
 
+    def encode_words(words: set[str]) -> dict[str, bytes]:
+        spelled = (codecs.charmap_decode(word.encode(), "strict", names)[0] for word in words)
+        return dict(zip(words, (b"".join([packed[token.id] for token in tokenize(word)]) for word in spelled)))
 
-def _encode_phrases(tokenizer: Tokenizer, phrases: list[str]) -> pa.Array:
-    parts = [pa.array([], pa.binary())]
-    for some in batched(phrases, PHRASES_PER_CALL):
-        encoding = tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-        lengths = np.bincount(encoding.word_ids, minlength=len(some))
-        parts.append(cut_bytes(np.array(encoding.ids, PACKED_ID), offsets_of(lengths)))
-    return pa.concat_arrays(parts)
+    for docs in (batch[part] for batch in batches for part in text_slices(batch["text"])):
+        encoded = python_values(cutter.encode(docs["text"], encode_words))
+        yield from zip(docs["doc_id"].to_pylist(), (np.frombuffer(ids + end, PACKED_ID) for ids in encoded))
 
 
 def _write_shards(sequences: Iterator[TokenSequence], uri: str, part: int, shard_bytes: int) -> Iterator[tuple]:

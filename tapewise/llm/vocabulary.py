@@ -1,16 +1,13 @@
-"""Byte-level BPE vocabularies, and the cutting of texts into phrases that encode independently."""
+"""Byte-level BPE vocabularies, read from files of the ``tokenizers`` library."""
 
 import json
 import os
-from collections.abc import Callable
 from dataclasses import dataclass
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 
-from tapewise.llm.batches import bytes_and_offsets, cut_bytes, join_groups, python_values
-
 BYTE_TOKENS = 256
 
 # Packed ids are little-endian unsigned 32-bit integers, laid end to end in a binary.
@@ -19,9 +16,6 @@ PACKED_ID = np.dtype("<u4")
 # Bytes that a vocabulary file writes as their own Latin-1 character. The others take U+0100 onwards.
 PRINTABLE_BYTES = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
 
-# Every white-space character starts with one of these bytes in UTF-8.
-BLANK_LEAD_BYTES = b"\t\n\v\f\r \xc2\xe1\xe2\xe3"
-
 
 def default_tokenizer_file() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
@@ -41,7 +35,7 @@ class Vocabulary:
         """Read a JSON file of the ``tokenizers`` library. Other kinds than plain byte-level BPE are refused."""
         definition = read_definition(tokenizer_file)
         pairs = [pair.split(" ") if isinstance(pair, str) else pair for pair in definition["model"]["merges"]]
-        names = [*_byte_names(), *map("".join, pairs)]
+        names = [*byte_names(), *map("".join, pairs)]
         ages = {name: age for age, name in enumerate(names)}
         merges = [(ages[left], ages[right]) for left, right in pairs]
         if len(ages) < len(names) or any(max(pair) >= age for age, pair in enumerate(merges, BYTE_TOKENS)):
@@ -79,26 +73,11 @@ def special_ids(definition: dict) -> dict[str, int]:
     return {token["content"]: token["id"] for token in definition["added_tokens"]}
 
 
-def encode_by_phrase(texts: pa.Array, specials: list[str], encode: Callable[[list[str]], pa.Array]) -> pa.Array:
-    """The packed ids of each text, from one call of ``encode`` with the distinct phrases of them all.
-
-    A phrase starts at a space that stands before something other than a blank or a special token.
-    No word of a byte-level tokenizer reaches across such a place.
-    """
-    data, text_offsets = bytes_and_offsets(texts)
-    opens_word = np.ones(BYTE_TOKENS, bool)
-    opens_word[[*BLANK_LEAD_BYTES, *(text.encode()[0] for text in specials)]] = False
-    spaces = np.flatnonzero(data[:-1] == ord(" "))
-    is_cut = np.zeros(len(data) + 1, bool)
-    is_cut[spaces] = opens_word[data[spaces + 1]]
-    is_cut[text_offsets] = True
-
-    cuts = np.flatnonzero(is_cut)
-    phrases = cut_bytes(data, cuts).dictionary_encode()
-    encoded = encode(python_values(phrases.dictionary.cast(pa.string())))
-    return join_groups(encoded.take(phrases.indices), np.searchsorted(cuts, text_offsets))
+def packed_id(id_: int) -> bytes:
+    return id_.to_bytes(PACKED_ID.itemsize, "little")
 
 
-def _byte_names() -> list[str]:
+def byte_names() -> list[str]:
+    """The character by which a vocabulary file writes each byte."""
     stand_ins = map(chr, range(BYTE_TOKENS, 2 * BYTE_TOKENS))
     return [chr(byte) if byte in PRINTABLE_BYTES else next(stand_ins) for byte in range(BYTE_TOKENS)]

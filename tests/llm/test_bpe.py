@@ -61,6 +61,10 @@ def test_runs_of_few_characters(assert_encodes_alike, texts):
     assert_encodes_alike(texts)
 
 
+def test_blanks_at_the_end_of_a_text_do_not_see_the_next_text(assert_encodes_alike):
+    assert_encodes_alike(["end\n\n", "start", "", "\n\n", "x"])
+
+
 def test_the_trie_visits_each_shared_prefix_once():
     branches = [(word, fork) for word, _, fork in bpe.trie_branches({"tea", "ten", "te", "inn", "té", "tè"})]
     assert branches == [("inn", 0), ("te", 0), ("tea", 2), ("ten", 2), ("tè", 1), ("té", 2)]
@@ -68,7 +72,8 @@ def test_the_trie_visits_each_shared_prefix_once():
 
 def test_unknown_ids_and_broken_characters_decode_like_the_library(spark, vocabulary, library):
     half_emoji = library.encode("\U0001f600").ids[:1]
-    rows = spark.createDataFrame([([64, 99_999, None, -1, 65],), (half_emoji + [64],), (None,), ([],)], "ids array<int>")
+    id_lists = [[64, 99_999, None, -1, 65], half_emoji + [64], None, []]
+    rows = spark.createDataFrame(list(zip(id_lists)), "ids array<int>")
     decoded = bpe.decode(rows, vocabulary).select("decoded")
     assert rows_of(decoded) == [("ab",), (library.decode(half_emoji + [64]),), ("",), ("",)]
 
