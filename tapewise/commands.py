@@ -269,10 +269,11 @@ def extract(
     """Copy the customer list from a database to a folder, in place of what earlier runs delivered.
 
     The source is a table or, with --sql, a query that the database evaluates. It must have the --fields.
-    Ranges of the whole-number field --split-by are read in parallel, unless that is given as empty.
+    Ranges of the whole-number field --split-by are read in parallel, if there is such a field.
     """
     endpoint, schema = Database.from_file(spark, database), StructType.fromDDL(fields)
-    customers.extract_all(endpoint, SourceQuery(source) if sql else source, output, schema, split_by, view)
+    split = split_by if split_by in schema.names else None
+    customers.extract_all(endpoint, SourceQuery(source) if sql else source, output, schema, split, view)
 
 
 def train(spark: SparkSession, model: Annotated[str, SCORERS], data_dir: str, until: str, output: str) -> None:

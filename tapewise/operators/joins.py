@@ -2,6 +2,8 @@
 
 import math
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,7 +14,8 @@ from tapewise.session import MAX_BROADCAST_BYTES, MIN_HOT_ROWS, shuffle_partitio
 from tapewise.sources.scratch import materialize
 
 BYTES_PER_FIELD = 12
-KEY_BUCKET = "pmod(xxhash64(`{}`), 16384)"
+KEY_BUCKETS = 16_384
+MAX_KEY_RANGES = 32
 
 
 def byte_size(rows: DataFrame) -> Column:
@@ -32,13 +35,20 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
     return F.broadcast(rows) if fits_broadcast(rows) else rows
 
 
-def may_be_among(column: str, partners: DataFrame, key: str) -> Column:
-    """A filter for a scan, passed by every value of the partners' ``key`` and by few others.
+def may_be_among(column: str, partners: DataFrame, key: str, as_ranges: bool = True) -> Column:
+    """A filter for a scan, passed by every non-null value of the partners' ``key`` and by few others.
 
     Keys are hashed into a fixed number of buckets, which bounds the filter whatever the partners hold.
+    A few buckets are stated ``as_ranges`` of the keys themselves, by which Parquet skips whole pages.
     """
-    used = partners.selectExpr(KEY_BUCKET.format(key)).distinct().collect()
-    return F.expr(f"{KEY_BUCKET.format(column)} IN ({', '.join(str(bucket) for (bucket,) in used) or -1})")
+    bucket = f"pmod(xxhash64(`{{}}`), {KEY_BUCKETS})".format
+    used = partners.groupBy(F.expr(bucket(key))).agg(F.min(key), F.max(key)).collect()
+    if len(used) > KEY_BUCKETS / 2:
+        return F.lit(True)
+    in_buckets = F.expr(f"{bucket(column)} IN ({', '.join(str(number) for number, _, _ in used) or -1})")
+    if not as_ranges or len(used) > MAX_KEY_RANGES:
+        return in_buckets
+    return in_buckets & reduce(or_, (F.col(column).between(low, high) for _, low, high in used), F.lit(False))
 
 
 def prefilter(rows: DataFrame, partners: DataFrame, keys: Sequence[str]) -> DataFrame:
