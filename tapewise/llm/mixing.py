@@ -16,6 +16,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tapewise.functions.evaluation import once
 from tapewise.functions.numeric import or_zero
 from tapewise.llm.documents import WORD, whole_text, words_of
 from tapewise.operators.joins import broadcast_if_small
@@ -37,15 +38,15 @@ def cycled_weights(weights: Sequence[float]) -> Column:
     return F.get(F.lit([float(weight) for weight in weights]), F.col("source_no") % len(weights))
 
 
-def permuted(index: Column, count: Column, *key: Column) -> Column:
+def permuted(index: Column, count: Column, key: Column) -> Column:
     """Where a pseudorandom permutation of 0 to ``count - 1``, chosen by ``key``, sends ``index``.
 
     This is the swap-or-not shuffle of Hoang, Morris and Rogaway (2012), which works for any count.
     """
 
     def swap_or_not(place: Column, step: Column) -> Column:
-        partner = F.pmod(F.pmod(F.xxhash64(*key, step), count) - place, count)
-        return F.when(F.xxhash64(*key, step, F.greatest(place, partner)) < 0, partner).otherwise(place)
+        partner = F.pmod(F.pmod(F.xxhash64(key, step), count) - place, count)
+        return F.when(F.xxhash64(key, step, F.greatest(place, partner)) < 0, partner).otherwise(place)
 
     return F.aggregate(F.sequence(F.lit(1), F.lit(SHUFFLE_STEPS)), index.cast("long"), swap_or_not)
 
@@ -100,13 +101,15 @@ class Mixture:
         counts = materialize(self.shard_counts()).withColumn("stretch", F.expr(f"shard DIV {self.shard_blocks}"))
         draws = (
             _with_start(counts, "count", "shard")
-            .select("shard", "source_no", F.expr("explode(sequence(start, start + count - 1)) AS draw"))
             .join(self._sources, "source_no")
+            .repartition(shuffle_partitions(self.spark), "shard")
+            .selectExpr("*", "explode(sequence(start, start + count - 1)) AS draw")
             .selectExpr("*", "draw DIV blocks AS epoch", "draw % blocks AS turn")
+            .withColumn("key", once(F.xxhash64(F.lit(self.seed), "source", "epoch")))
         )
         # A source's last block may be short. It stays last, so the words before any draw are known.
         turn, full_blocks = F.col("turn"), F.expr(f"source_size DIV {self.block_words}")
-        shuffled = permuted(turn, full_blocks, F.lit(self.seed), F.col("source"), F.col("epoch"))
+        shuffled = permuted(turn, full_blocks, F.col("key"))
         left = F.least("source_size", F.expr("quota - epoch * source_size")) - turn * self.block_words
         draw = "source_no", "draw"
         interleaved = Window.partitionBy("shard").orderBy(F.xxhash64(F.lit(self.seed), *draw), *draw)
