@@ -15,6 +15,7 @@ from itertools import product
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tapewise.functions.numeric import or_zero
 from tapewise.llm.documents import BLANKS, WORD, whole_text, words_of
 from tapewise.llm.language_references import PROSE_REFERENCES, Reference
 
@@ -82,7 +83,8 @@ def learn_references(docs: DataFrame, common_words: int = 20, min_words: int = 1
     classes = F.array(*(F.sum(F.col("classes")[place]) / F.sum("n_chars") for place in range(CLASSES)))
     totals = plain.groupBy("lang").agg(F.sum("n_words").alias("n_words"), classes.alias("class_shares"))
 
-    words = plain.select("lang", F.explode("words").alias("word")).withColumn("word", _bare(F.col("word")))
+    words = plain.select("lang", F.explode("words").alias("word"))
+    words = words.withColumn("word", _bare(F.col("word")))
     counted = words.groupBy("lang", "word").count().where(F.col("word").rlike(r"^[\p{L}\p{M}]+\z"))
     rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("count"), "word"))
     commonest = counted.withColumn("rank", rank).where(F.col("rank") <= common_words)
@@ -108,27 +110,22 @@ def jensen_shannon(shares: Column, others: Column) -> Column:
 
 def _measured(docs: DataFrame) -> DataFrame:
     """The input ``row`` with its ``words``, its counts and the characters in each of the ``classes``."""
-    words, n_words = F.col("words"), F.size("words")
-    starts = F.when(n_words >= REPEAT_WINDOW, F.sequence(F.lit(0), n_words - REPEAT_WINDOW)).otherwise(F.array())
-    windows = F.transform(starts, lambda start: F.xxhash64(*(words[start + shift] for shift in range(REPEAT_WINDOW))))
     rows = docs.select(F.struct("*").alias("row"), F.col("lang").cast("string"), whole_text().alias("text"))
-    rows = _with_once(
-        rows,
-        words=words_of("text"),
-        n_chars=F.length("text"),
-        lines=F.filter(F.split("text", "\n"), lambda line: line.rlike(WORD)),
+    parts = {
+        "words": words_of("text"),
+        "n_chars": F.length("text"),
+        "lines": F.filter(F.split("text", "\n"), lambda line: line.rlike(WORD)),
         # The simple pattern takes out most characters several times faster than the full one would.
-        marked=F.regexp_replace(F.regexp_replace("text", "[a-z ]+", ""), PLAIN_CHARACTERS, ""),
-    )
+        "marked": F.regexp_replace(F.regexp_replace("text", "[a-z ]+", ""), PLAIN_CHARACTERS, ""),
+    }
     counts = {
-        "n_words": n_words,
-        "word_chars": F.length(F.concat_ws("", words)),
+        "n_words": F.size("words"),
+        "word_chars": F.length(F.concat_ws("", "words")),
         "n_symbols": _characters_in("marked", SYMBOLS),
         "n_dup_lines": F.size("lines") - F.size(F.array_distinct("lines")),
         "n_repeat_words": _covered_words(F.col("repeats")),
     }
-    rows = _with_repeats(_with_once(rows, windows=windows))
-    rows = _with_once(rows, **{name: count.cast("long") for name, count in counts.items()})
+    rows = _with_repeats(rows.withColumns(parts)).withColumns({name: n.cast("long") for name, n in counts.items()})
 
     marked = [_characters_in("marked", pattern) for pattern in MARKED_CLASSES]
     letters, blanks = F.col("word_chars") - F.length("marked"), F.col("n_chars") - F.col("word_chars")
@@ -138,17 +135,24 @@ def _measured(docs: DataFrame) -> DataFrame:
 
 
 def _with_repeats(rows: DataFrame) -> DataFrame:
-    """Add ``repeats``, the ascending starts of the windows that occur more than once. Most texts need no sort."""
-    has_repeats = F.size(F.array_distinct("windows")) < F.size("windows")
-    placed = F.transform("windows", lambda window, start: F.struct(window.alias("window"), start.alias("start")))
-    by_window = F.col("by_window")
+    """Add ``repeats``, the ascending starts of the windows that occur more than once. Most texts need no sort.
+
+    A window is known by a 64-bit hash, made from those of two shorter windows that cover it.
+    """
+    rows, width = rows.withColumn("window", F.transform("words", lambda word: F.xxhash64(word))), 1
+    while shift := min(width, REPEAT_WINDOW - width):
+        count = F.greatest(F.size("window") - shift, F.lit(0))
+        halves = (F.slice("window", first, count) for first in (1, 1 + shift))
+        rows, width = rows.withColumn("window", F.zip_with(*halves, lambda a, b: F.xxhash64(a, b))), width + shift
+    rows = rows.withColumn("start", F.sequence(F.lit(1), F.size("window")))
+    has_repeats = F.size(F.array_distinct("window")) < F.size("window")
+    rows = rows.withColumn("by_window", F.when(has_repeats, F.sort_array(F.arrays_zip("window", "start"))))
 
     def has_twin(entry: Column, place: Column) -> Column:
-        before, after = (F.get(by_window, place + step)["window"] for step in (-1, 1))
+        before, after = (F.get("by_window", place + step)["window"] for step in (-1, 1))
         return (entry["window"] == before) | (entry["window"] == after)
 
-    rows = _with_once(rows, by_window=F.when(has_repeats, F.sort_array(placed)))
-    return _with_once(rows, repeats=F.coalesce(F.sort_array(F.filter(by_window, has_twin)["start"]), F.array()))
+    return _with_once(rows, repeats=F.coalesce(F.sort_array(F.filter("by_window", has_twin)["start"]), F.array()))
 
 
 def _covered_words(starts: Column) -> Column:
@@ -157,29 +161,25 @@ def _covered_words(starts: Column) -> Column:
 
 
 def _judged(docs: DataFrame, references: Sequence[Reference], limits: Limits) -> DataFrame:
-    common, n_words, n_chars = F.col("common"), F.col("n_words"), F.col("n_chars")
-    seen = F.array_distinct(common)
-    tallies = F.transform(seen, lambda word: (F.size(common) - F.size(F.array_remove(common, word))) / n_words)
-    rows = _with_once(_measured(docs), common=F.transform(_common_words(references), _bare))
+    n_words, n_chars, table = F.col("n_words"), F.col("n_chars"), _reference_table(references)
+
+    def shares_of(words: Column) -> Column:
+        return F.transform(words, lambda word: or_zero(F.col("shares")[word]))
+
     rows = _with_once(
-        rows,
-        word_shares=F.map_from_arrays(seen, tallies),
+        _with_word_shares(_measured(docs), references),
+        word_shares=F.transform(table["words"], shares_of),
         class_shares=F.transform("classes", lambda count: F.try_divide(count, n_chars)),
     )
-
-    def char_distance(reference: Column) -> Column:
-        return jensen_shannon(F.col("class_shares"), reference["class_shares"])
-
-    def word_distance(reference: Column) -> Column:
-        own = F.transform(reference["words"], lambda word: F.coalesce(F.col("word_shares")[word], F.lit(0.0)))
-        return jensen_shannon(_with_rest(own), _with_rest(reference["word_shares"]))
-
-    table, named = _reference_table(references), [reference.lang for reference in references]
-    is_judged = (n_words > 0) & (F.col("lang").isNull() | F.col("lang").isin(named))
+    is_judged = (n_words > 0) & (F.col("lang").isNull() | F.col("lang").isin([each.lang for each in references]))
+    char_distances = F.transform(table["class_shares"], lambda usual: jensen_shannon(F.col("class_shares"), usual))
+    word_distances = F.zip_with(F.transform("word_shares", _with_rest), table["word_shares"], jensen_shannon)
     rows = _with_once(
         rows,
-        char_distance=F.when(is_judged, F.array_min(F.transform(table, char_distance))),
-        word_distance=F.when(is_judged, F.array_min(F.transform(table, word_distance))),
+        char_distance=F.when(is_judged, F.array_min(char_distances)),
+        word_distance=F.when(is_judged, F.array_min(word_distances)),
+        # With all of the verdict's inputs here, a filter on it cannot be pushed down and split the text again.
+        is_out=F.col("base_failed"),
     )
 
     def strain(distance: str, limit: float, items: Column, least: int, noise: float) -> Column:
@@ -189,21 +189,37 @@ def _judged(docs: DataFrame, references: Sequence[Reference], limits: Limits) ->
     by_chars = strain("char_distance", limits.char_distance, n_chars, limits.min_chars, limits.char_noise * CLASSES)
     by_words = strain("word_distance", limits.word_distance, n_words, limits.min_words, limits.word_noise * word_bins)
     is_unlike = (F.greatest(by_chars, by_words) > 1) | (by_chars + by_words > limits.together)
-    return rows.withColumn("kept", ~F.coalesce(F.col("base_failed") | is_unlike, F.lit(False)))
+    return rows.withColumn("kept", ~F.coalesce(F.col("is_out") | is_unlike, F.lit(False)))
 
 
-def _common_words(references: Sequence[Reference]) -> Column:
-    """The words that some reference lists. Looking up all their spellings is faster than normalising every word."""
+def _with_word_shares(rows: DataFrame, references: Sequence[Reference]) -> DataFrame:
+    """Add ``shares``, a map from the hash of each word that some reference lists to its share of the text.
+
+    Looking up all spellings of those words is faster than normalising every word.
+    """
     words = {word for reference in references for word in reference.word_shares}
     forms = product(words, (str.lower, str.capitalize, str.upper), ("", *WORD_ENDS))
     spellings = sorted({f"CAST(X'{(case(word) + end).encode().hex()}' AS STRING)" for word, case, end in forms})
-    return F.expr(f"filter(words, word -> word IN ({', '.join(spellings) or 'NULL'}))")
+    found = F.expr(f"filter(words, word -> word IN ({', '.join(spellings) or 'NULL'}))")
+    rows = rows.withColumn("common", F.sort_array(F.transform(found, lambda word: F.xxhash64(_bare(word)))))
+
+    run_ends = F.transform("common", lambda word, i: F.when(word == F.get("common", i + 1), -1).otherwise(i))
+    runs = F.expr("transform(ends, (at, i) -> struct(common[at], (at - ifnull(get(ends, i - 1), -1)) / n_words))")
+    return rows.withColumn("ends", F.array_remove(run_ends, -1)).withColumn("shares", F.map_from_entries(runs))
 
 
 def _reference_table(references: Sequence[Reference]) -> Column:
-    rows = (map(list, (each.class_shares, each.word_shares, each.word_shares.values())) for each in references)
-    table = F.array(*(F.struct(*map(F.lit, row)) for row in rows))
-    return table.cast("array<struct<class_shares: array<double>, words: array<string>, word_shares: array<double>>>")
+    def row(reference: Reference) -> Column:
+        hashes = F.array(*(F.xxhash64(F.lit(word)) for word in reference.word_shares))
+        shares = list(reference.word_shares.values())
+        return F.struct(F.lit(list(reference.class_shares)), hashes, F.lit([*shares, max(1 - sum(shares), 0.0)]))
+
+    columns = "class_shares: array<double>, words: array<bigint>, word_shares: array<double>"
+    return F.array(*map(row, references)).cast(f"array<struct<{columns}>>")
+
+
+def _bare(word: Column) -> Column:
+    return F.lower(F.rtrim(word, F.lit(WORD_ENDS)))
 
 
 def _with_once(rows: DataFrame, **columns: Column) -> DataFrame:
@@ -212,10 +228,6 @@ def _with_once(rows: DataFrame, **columns: Column) -> DataFrame:
     return rows.select("*", F.inline(F.array(together)))
 
 
-def _bare(word: Column) -> Column:
-    return F.lower(F.rtrim(word, F.lit(WORD_ENDS)))
-
-
 def _with_rest(shares: Column) -> Column:
     return F.array_append(shares, F.greatest(1 - _total(shares, "double"), F.lit(0.0)))
 

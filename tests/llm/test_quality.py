@@ -64,7 +64,7 @@ def test_the_distance_runs_from_0_to_1(spark):
     assert rows_of(distances.toDF("a", "b", "c")) == [pytest.approx((0, 1, 0.5579), abs=1e-4)]
 
 
-def test_judging_is_one_pass_in_the_jvm_that_splits_each_text_once(spark):
-    plan = plan_of(keep_good(documents(spark, [WRITTEN])), "simple")
+def test_judging_is_one_pass_in_the_jvm_that_splits_each_text_once(spark, sample_dir):
+    plan = plan_of(keep_good(spark.read.parquet(f"{sample_dir}/documents.parquet")), "simple")
     assert "Exchange" not in plan and "Python" not in plan
     assert plan.count("regexp_extract_all") == 1
