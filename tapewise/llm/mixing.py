@@ -113,13 +113,14 @@ class Mixture:
         left = F.least("source_size", F.expr("quota - epoch * source_size")) - turn * self.block_words
         draw = "source_no", "draw"
         interleaved = Window.partitionBy("shard").orderBy(F.xxhash64(F.lit(self.seed), *draw), *draw)
+        # Spark estimates the slots by the few counts that they come from, and would broadcast them at any size.
         return draws.select(
             "shard",
             (F.row_number().over(interleaved) - 1).alias("slot"),
             "source_no",
             F.when(turn < full_blocks, shuffled).otherwise(turn).alias("block"),
             F.least(left, F.lit(self.block_words)).alias("words"),
-        )
+        ).hint("merge")
 
     def usage(self) -> DataFrame:
         """One row per input row: ``doc_id``, ``size``, ``source_size``, ``target``, words ``taken`` and ``source``."""
