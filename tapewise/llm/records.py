@@ -18,7 +18,7 @@ import struct
 import uuid
 import zlib
 from collections.abc import Iterable, Iterator
-from functools import lru_cache, partial
+from functools import cache, lru_cache, partial
 from itertools import batched, chain, groupby
 
 import numpy as np
@@ -151,12 +151,12 @@ def _read_checked(file: pa.NativeFile, length: int) -> bytes:
 
 
 def _sequences(tokenizer_json: str, cutter: WordCutter, end: bytes, batches: Batches) -> Iterator[TokenSequence]:
-    tokenizer, names = Tokenizer.from_str(tokenizer_json), "".join(byte_names())
-    tokenize, packed = tokenizer.model.tokenize, {id_: packed_id(id_) for id_ in tokenizer.get_vocab().values()}
+    tokenize, names = Tokenizer.from_str(tokenizer_json).model.tokenize, "".join(byte_names())
+    packed = cache(packed_id)
 
     def encode_words(words: set[str]) -> dict[str, bytes]:
         spelled = (codecs.charmap_decode(word.encode(), "strict", names)[0] for word in words)
-        return dict(zip(words, (b"".join([packed[token.id] for token in tokenize(word)]) for word in spelled)))
+        return dict(zip(words, (b"".join([packed(token.id) for token in tokenize(word)]) for word in spelled)))
 
     for docs in (batch[part] for batch in batches for part in text_slices(batch["text"])):
         encoded = python_values(cutter.encode(docs["text"], encode_words))

@@ -3,7 +3,7 @@
 import re
 import string
 from collections.abc import Callable, Iterator, Mapping
-from itertools import filterfalse, pairwise
+from itertools import chain, filterfalse, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -18,18 +18,22 @@ BLANK_LEAD_BYTES = b"\t\n\v\f\r \xc2\xe1\xe2\xe3"
 # Latin letters after at most one space are a single word. All else is left to the tokenizer's own splitter.
 ONE_WORD = re.compile(" ?[A-Za-zÀ-ÖØ-öø-ſ]+")
 
+# A task remembers the encodings of about this many phrases from one slice of texts to the next.
+MAX_KNOWN_PHRASES = 400_000
+
 WordEncoder = Callable[[set[str]], dict[str, bytes]]
 
 
 class WordCutter:
     """Texts are first cut into phrases with array operations, at places that no word reaches across.
 
-    These are before a space or line feed that is not followed by a blank or a special token, and between
+    These are before a space and around a line feed, unless a blank or a special token follows, and between
     an ASCII letter and a punctuation mark. Only the distinct phrases become Python objects.
     """
 
     def __init__(self, special_ids: Mapping[str, int]):
         self.specials = {text: packed_id(id_) for text, id_ in special_ids.items()}
+        self.known = dict(self.specials)
         longest_first = sorted(self.specials, key=len, reverse=True)
         self.special_pattern = re.compile(f"({'|'.join(map(re.escape, longest_first)) or '(?!)'})")
         self.splitter = ByteLevel(add_prefix_space=False)
@@ -50,7 +54,7 @@ class WordCutter:
         is_cut[:-2] = self.before.ravel()[pairs]
         # The byte after a text's last one belongs to the next text, so it allows no cut.
         is_cut[text_offsets - 1] = False
-        is_cut[1:-1] |= self.between.ravel()[pairs]
+        is_cut[1:-1] |= self.between.ravel()[pairs] | is_cut[:-2] & (data[:-1] == ord("\n"))
         is_cut[text_offsets] = True
 
         cuts = np.flatnonzero(is_cut)
@@ -59,12 +63,15 @@ class WordCutter:
         return join_groups(encoded.take(phrases.indices), np.searchsorted(cuts, text_offsets))
 
     def _encode_phrases(self, phrases: list[str], encode_words: WordEncoder) -> pa.Array:
-        split = {phrase: tuple(self._words(phrase)) for phrase in filterfalse(ONE_WORD.fullmatch, phrases)}
-        words = set(filterfalse(split.__contains__, phrases)).union(*split.values())
-        encodings = encode_words(words.difference(self.specials))
-        encodings.update(self.specials)
-        encodings.update({phrase: b"".join(map(encodings.get, parts)) for phrase, parts in split.items()})
-        return pa.array(list(map(encodings.get, phrases)), pa.binary())
+        if len(self.known) > MAX_KNOWN_PHRASES:
+            self.known = dict(self.specials)
+        known = self.known
+        new = list(filterfalse(known.__contains__, phrases))
+        split = {phrase: tuple(self._words(phrase)) for phrase in filterfalse(ONE_WORD.fullmatch, new)}
+        new_parts = filterfalse(known.__contains__, chain.from_iterable(split.values()))
+        known.update(encode_words({*filterfalse(split.__contains__, new), *new_parts}))
+        known.update({phrase: b"".join(map(known.get, parts)) for phrase, parts in split.items()})
+        return pa.array(list(map(known.get, phrases)), pa.binary())
 
     def _words(self, phrase: str) -> Iterator[str]:
         for part in self.special_pattern.split(phrase):
