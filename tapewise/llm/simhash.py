@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tapewise.functions.evaluation import once
 from tapewise.functions.numeric import as_column, or_zero
-from tapewise.llm.documents import whole_text, words_of
+from tapewise.llm.documents import splittable, whole_text, words_of
 from tapewise.sources.scratch import materialize
 
 BITS = 64
@@ -34,10 +34,12 @@ def fingerprints(docs: DataFrame, keep: Sequence[str] = ("doc_id",)) -> DataFram
     """
     kept = {f"kept{place}": F.col(name) for place, name in enumerate(keep)}
     rows = docs.select(*(column.alias(name) for name, column in kept.items()), whole_text().alias("text"))
-    words = rows.select(*kept, F.xxhash64("text").alias("text_key"), once(F.sort_array(words_of(F.lower("text")))).alias("words"))
+    in_order = once(F.sort_array(words_of(F.lower("text")))).alias("words")
+    words = rows.select(*kept, F.xxhash64("text").alias("text_key"), in_order)
     counted = F.filter("words", lambda word, place: ~word.eqNullSafe(F.get("words", place - MAX_COUNT)))
     terms = words.select(*kept, "text_key", F.posexplode_outer(counted).alias("place", "word"))
-    weighted = terms.withColumns({"hash": F.xxhash64("word"), "weight": F.least(or_zero(F.length("word")), F.lit(MAX_LENGTH))})
+    weight = F.least(or_zero(F.length("word")), F.lit(MAX_LENGTH))
+    weighted = terms.withColumns({"hash": F.xxhash64("word"), "weight": weight})
 
     # All terms of a text are in one task, so only one row of sums per text is shuffled.
     ones = (F.expr(f"sum((shiftright(hash, {bit}) & 1) * weight) AS ones{bit}") for bit in range(BITS))
@@ -88,20 +90,22 @@ class BlockTables:
     def with_neighbour_counts(self) -> DataFrame:
         """The rows with ``n_near`` added or replaced: how many other rows are near, equal fingerprints included."""
         found = F.aggregate("near.copies", F.lit(0).cast("long"), lambda total, copies: total + copies)
-        counts = self._distinct.selectExpr("fingerprint", "copies - 1 AS n").union(self._near().select("fingerprint", found))
-        totals = counts.groupBy("fingerprint").agg(F.sum("n").alias("n_near")).where("n_near > 0")
+        equal = self._distinct.selectExpr("fingerprint", "copies - 1 AS n")
+        counts = equal.union(self._near().select("fingerprint", found))
+        totals = splittable(counts.where("n > 0").groupBy("fingerprint").agg(F.sum("n").alias("n_near")))
         return self.rows.drop("n_near").join(totals, "fingerprint", "left").withColumn("n_near", or_zero("n_near"))
 
     def _near(self) -> DataFrame:
         """Fingerprints with arrays of the others that are ``near``. A pair shows in the first table that it shares."""
         masks = F.posexplode(F.array(*(F.lit(mask).cast("long") for mask in self.masks))).alias("table", "mask")
-        entries = self._distinct.select("*", masks).selectExpr("fingerprint", "copies", "table", "fingerprint & mask AS key")
-        sizes = entries.groupBy("table", "key").count().where("count > 1")
+        entries = self._distinct.select("*", masks).withColumn("key", F.expr("fingerprint & mask")).drop("mask")
+        sizes = splittable(entries.groupBy("table", "key").count().where("count > 1"))
         crowded = entries.join(sizes, ["table", "key"]).withColumn("tiles", F.ceil(F.col("count") / TILE_FINGERPRINTS))
         crowded = materialize(crowded)
 
         tile = F.pmod(F.xxhash64("fingerprint"), "tiles").alias("tile")
-        tiles = crowded.groupBy("table", "key", tile).agg(F.collect_list(F.struct("fingerprint", "copies")).alias("listed"))
+        listed = F.collect_list(F.struct("fingerprint", "copies")).alias("listed")
+        tiles = crowded.groupBy("table", "key", tile).agg(listed)
         probes = crowded.withColumn("tile", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)))
         near = F.filter("listed", lambda other: self._is_first_meeting(other["fingerprint"]))
         met = probes.join(tiles, ["table", "key", "tile"]).select("fingerprint", once(near).alias("near"))
