@@ -89,10 +89,12 @@ def _join_earlier_lots(drops: DataFrame, lots: DataFrame, *also_by: str) -> Data
     """
     lots, drops = with_nodes(lots, "sell", drops, "drop")
     keys = ["symbol", *also_by, NODE]
-    numbered = KeyedOrder.measure(lots, keys, "position_seq").with_running(lots, _number=("sum", F.lit(1)))
-    banded = materialize(numbered.withColumn("_band", F.length(F.bin("_number"))))
+    is_small = fits_broadcast(lots.withColumns({"_number": F.lit(0), "_band": F.lit(0)}))
+    order = KeyedOrder(tuple(keys), ("position_seq",)) if is_small else KeyedOrder.measure(lots, keys, "position_seq")
+    banded = order.with_running(lots, _number=("sum", F.lit(1))).withColumn("_band", F.length(F.bin("_number")))
+    banded = banded if is_small else materialize(banded)
     starts = banded.where(F.bit_count("_number") == 1).select(*keys, "_band", F.col("position_seq").alias("_start"))
-    if fits_broadcast(banded):
+    if is_small:
         reached = drops.join(F.broadcast(starts), keys).where("_start < seq")
         pairs = reached.repartition(shuffle_partitions(drops.sparkSession)).join(F.broadcast(banded), [*keys, "_band"])
     else:
