@@ -24,6 +24,7 @@ from tapewise.operators.joins import balanced_join, broadcast_if_small, prefilte
 from tapewise.sources.scratch import materialize
 
 SKETCH = [f"sketch{word}" for word in range(SKETCH_WORDS)]
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 class JaccardJoin:
@@ -39,10 +40,10 @@ class JaccardJoin:
         if width < 1 or not 50 < percent <= 100:
             raise ValueError("shingles need a word or more, and the similarity must be over 50 and up to 100 percent")
         self.docs, self.percent = docs, percent
-        self._sets = materialize(ordered_sets(docs, width, percent))
+        self._sets = _stored(ordered_sets(docs, width, percent))
         self._matchable = self._sets.where("digest IS NOT NULL AND doc_id IS NOT NULL")
         alike = (F.first(name).alias(name) for name in ("size", "n_shared", "prefix", "list_cost", "sketch"))
-        self._classes = materialize(self._matchable.groupBy("digest").agg(F.min("doc_id").alias("doc_id"), *alike))
+        self._classes = _stored(self._matchable.groupBy("digest").agg(F.min("doc_id").alias("doc_id"), *alike))
         self.boundary = self._cheapest_boundary() if boundary is None else boundary
 
     def copies(self) -> DataFrame:
@@ -73,7 +74,7 @@ class JaccardJoin:
         first = smallest_reachable(self.copies().union(to_leaders))
 
         undecided = _in_mixed_lists(self._entries(_with_component(self._classes, first)))
-        bridges = materialize(self._checked(self._meetings(undecided)))
+        bridges = _stored(self._checked(self._meetings(undecided)))
         if bridges.isEmpty():
             return first
         one_end = _with_component(bridges, first).selectExpr("component_id AS other_end", "other_id AS doc_id")
@@ -123,7 +124,7 @@ class JaccardJoin:
 
         Entries ``in_majority`` are of one component, so they never meet each other. Long lists are cut into tiles.
         """
-        entries = materialize(entries)
+        entries = _stored(entries)
         # A partner that is at least as large needs more overlap, so fewer entries are listed than look up.
         listed = entries.where(self._is_similar(F.col("reach"), F.col("size") * 2))
         open_to = F.when(F.col("in_majority"), F.lit([False])).otherwise(F.lit([False, True]))
@@ -139,7 +140,7 @@ class JaccardJoin:
         """The pairs that met often enough and are similar on their whole sets."""
         by_own_method = F.expr(f"votes = {PREFIX_OVERLAP} OR greatest(size, other_size) > {self.boundary}")
         ids = "doc_id", "other_doc_id"
-        pairs = materialize(
+        pairs = _stored(
             meetings.where(by_own_method & self._is_similar(F.least("reach", "other_reach")))
             .groupBy(F.least(*ids).alias("doc_id"), F.greatest(*ids).alias("other_doc_id"))
             .agg(F.sum("votes").alias("votes"))
@@ -157,6 +158,17 @@ class JaccardJoin:
         return overlap * (100 + self.percent) >= both_sizes * self.percent
 
 
+def _stored(rows: DataFrame) -> DataFrame:
+    """Compute a step into scratch space. Its shuffle files go at once, and not at some later garbage collection."""
+    settings = rows.sparkSession.conf
+    before = settings.get(SHUFFLE_CLEANUP)
+    settings.set(SHUFFLE_CLEANUP, True)
+    try:
+        return materialize(rows)
+    finally:
+        settings.set(SHUFFLE_CLEANUP, before)
+
+
 def _in_mixed_lists(entries: DataFrame) -> DataFrame:
     """The entries of keys that list several components. ``in_majority`` marks those of the largest."""
     shares = entries.groupBy("key", "component_id").count()
