@@ -12,13 +12,12 @@ from pyspark.sql import functions as F
 from tapewise.functions.numeric import or_zero
 from tapewise.operators.joins import balanced_join, fits_broadcast, join_to_large
 from tapewise.operators.ordering import KeyedOrder, interleave
+from tapewise.operators.repeats import repeated
 from tapewise.operators.signals import is_sell_side
 from tapewise.operators.thresholds import NODE, with_nodes
 from tapewise.session import shuffle_partitions
 from tapewise.sources.scratch import materialize
 
-MAX_COPIES_AT_ONCE = 10_000
-
 
 def can_sell() -> Column:
     """The position has a threshold that some drop stays under."""
@@ -43,7 +42,7 @@ def match_sells_legacy(signals: DataFrame, positions: DataFrame) -> DataFrame:
     lot = F.struct("uid", "position_seq", "purchase_price", "quantity", "sell")
     lost = matches.groupBy("seq").agg(F.min(lot).alias("_lost"))
     kept = matches.join(lost, "seq").withColumn("count", F.col("count") - (lot == F.col("_lost")).cast("int"))
-    return _repeated(kept.drop("_lost"), "count")
+    return repeated(kept.drop("_lost"), "count")
 
 
 def sell_trades(sells: DataFrame, *also: str) -> DataFrame:
@@ -100,15 +99,3 @@ def _join_earlier_lots(drops: DataFrame, lots: DataFrame, *also_by: str) -> Data
     else:
         pairs = join_to_large(balanced_join(drops, starts, keys).where("_start < seq"), banded, [*keys, "_band"])
     return pairs.where("position_seq < seq").drop(NODE, "drop", "_band", "_start", "_number")
-
-
-def _repeated(rows: DataFrame, count: str) -> DataFrame:
-    """Each row ``count`` times, in two steps so that no array grows with the count."""
-    starts = F.sequence(F.lit(0), F.col(count) - 1, F.lit(MAX_COPIES_AT_ONCE))
-    copies = F.least(F.col(count) - F.col("_start"), F.lit(MAX_COPIES_AT_ONCE)).cast("int")
-    return (
-        rows.where(F.col(count) > 0)
-        .withColumn("_start", F.explode(starts))
-        .withColumn("_copy", F.explode(F.array_repeat(F.lit(True), copies)))
-        .drop(count, "_start", "_copy")
-    )
