@@ -16,7 +16,7 @@ from pyspark.sql.types import StructType
 from tapewise.jobs import customers, trading
 from tapewise.jobs.archive import QuoteArchive
 from tapewise.jobs.increment import SignalIncrements
-from tapewise.jobs.ingest import TickIngest
+from tapewise.jobs.ingest import RecordIngest, TickIngest
 from tapewise.jobs.restatement import Restatement
 from tapewise.jobs.settings import SettingsStore
 from tapewise.jobs.trade_log import TraderSummaries
@@ -24,7 +24,7 @@ from tapewise.models.bad_prints import score_bad_prints, train_bad_prints
 from tapewise.models.logistic import ModelFolder
 from tapewise.models.next_move import score_next_move, train_next_move
 from tapewise.plans.catalog import QUERIES
-from tapewise.schemas import ACCOUNT_CHANGES, ACCOUNTS, CUSTOMERS, LINES, POSITIONS, TICKS, TRADES
+from tapewise.schemas import ACCOUNT_CHANGES, ACCOUNTS, CUSTOMERS, DELIVERIES, LINES, POSITIONS, TICKS, TRADES
 from tapewise.sources.database import Database, SourceQuery
 from tapewise.sources.feeds import folder_stream, line_stream
 from tapewise.sources.folders import Folder
@@ -173,6 +173,11 @@ def ingest_clean_hours(spark: SparkSession, lines: str, output: str) -> None:
     print_rows(TickIngest(spark, output).add_clean_hours(read_parquet(spark, lines, LINES)).orderBy("hour_start"))
 
 
+def ingest_records(spark: SparkSession, deliveries: str, output: str) -> None:
+    """Store lines fetched from a topic as typed ticks, each record once however often it is delivered."""
+    RecordIngest(spark, output).add(read_parquet(spark, deliveries, DELIVERIES))
+
+
 def backfill(spark: SparkSession, data_dir: str, output: str, *, legacy: bool = False) -> None:
     """Replay the tick archive through the trading rules and write the trades and positions."""
     trading.backfill(spark, data_dir, output, legacy)
@@ -317,6 +322,7 @@ COMMANDS = (
     holdings,
     ingest,
     ingest_clean_hours,
+    ingest_records,
     backfill,
     restate,
     continue_signals,

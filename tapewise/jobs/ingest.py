@@ -1,13 +1,15 @@
 """Store raw feed lines as typed ticks."""
 
+import uuid
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tapewise.functions.times import period_start
+from tapewise.operators.deliveries import RECORD, first_deliveries, within_offsets_of
 from tapewise.operators.parsing import malformed, parse_lines, parse_once, parse_ticks, well_formed
-from tapewise.schemas import REJECTS, TICKS
+from tapewise.schemas import RECORD_REJECTS, RECORD_TICKS, REJECTS, TICKS
 from tapewise.sources.outputs import AppendTable
 from tapewise.sources.scratch import materialize, scratch_scope
 
@@ -52,3 +54,23 @@ class TickIngest:
             .agg(F.count("*").alias("line_count"), F.count_if(before_stop).alias("lines_before_stop"))
             .select("hour_start", "line_count", "malformed", "first_bad_seq", "lines_before_stop", "accepted")
         )
+
+
+class RecordIngest:
+    """The tables ``ticks`` and ``quarantine`` for a topic. A record is stored once, however often it is delivered."""
+
+    def __init__(self, spark: SparkSession, output: str):
+        self.ticks = AppendTable(spark, f"{output}/ticks", RECORD_TICKS)
+        self.quarantine = AppendTable(spark, f"{output}/quarantine", RECORD_REJECTS)
+
+    @scratch_scope()
+    def add(self, deliveries: DataFrame) -> None:
+        """Store the records that neither table holds. Loads come in the order of fetching, and may repeat or overlap.
+
+        Stored records are looked up within the load's own offsets, so its cost does not grow with the tables.
+        """
+        stored = self.ticks.read().select(*RECORD).union(self.quarantine.read().select(*RECORD))
+        new = first_deliveries(deliveries).join(stored.where(within_offsets_of(deliveries)), RECORD, "left_anti")
+        parsed, load = parse_once(new), uuid.uuid4().hex
+        self.quarantine.append(parsed.where("reason IS NOT NULL"), load)
+        self.ticks.append(well_formed(parsed), load)

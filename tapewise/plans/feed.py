@@ -5,8 +5,10 @@ from pyspark.sql import DataFrame, SparkSession
 from tapewise.functions.numeric import number_class, reported
 from tapewise.jobs.archive import QuoteArchive
 from tapewise.jobs.increment import SignalIncrements
-from tapewise.jobs.ingest import TickIngest
+from tapewise.jobs.ingest import RecordIngest, TickIngest
+from tapewise.operators.loads import in_loads
 from tapewise.reports import feed as reports
+from tapewise.reports import topic
 from tapewise.sources.scratch import scratch_folder
 from tapewise.sources.tables import read_table
 
@@ -55,3 +57,22 @@ def feed_health_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def hot_symbols_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """The symbols with about half a percent or more of a day's lines, with estimated counts."""
     return reports.hot_symbols(read_table(spark, data_dir, "tick_lines"))
+
+
+def broker_ingest_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store a topic's records load by load, each once however often it was delivered, and return the stored ticks."""
+    ingest = RecordIngest(spark, scratch_folder(spark, "record-ingest"))
+    for load in in_loads(read_table(spark, data_dir, "broker_lines"), "seq"):
+        ingest.add(load)
+    columns = "partition_id", "record_offset", "seq", "symbol", "price", number_class("price"), "ts"
+    return reported(ingest.ticks.read(), *columns)
+
+
+def broker_partition_health(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each topic partition's records, repeated deliveries, skipped offsets and backdated records per day."""
+    return topic.partition_health(read_table(spark, data_dir, "broker_lines"))
+
+
+def broker_redelivery_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of each symbol's signals are extra, changed or on the wrong side unless repeats are dropped."""
+    return topic.redelivery_impact(read_table(spark, data_dir, "broker_lines"))

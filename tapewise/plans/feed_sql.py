@@ -40,3 +40,34 @@ SELECT symbol, received_at::DATE AS day, count(*) AS line_count, count(*) FILTER
        count(*) FILTER (disordered) AS out_of_order, count(*) FILTER (delay > 600000000) AS late,
        count(*) FILTER (delay < 0) AS ahead, max(delay) AS max_delay_us
 FROM judged GROUP BY ALL"""
+
+DELIVERIES = """
+deliveries AS (
+    SELECT *, seq > min(seq) OVER (PARTITION BY partition_id, record_offset) AS repeated FROM broker_lines)"""
+
+DELIVERED_TICKS = f"""
+{DELIVERIES}, tick_lines AS (FROM deliveries), {FEED},
+delivered AS (SELECT feed.*, partition_id, record_offset, repeated FROM feed JOIN deliveries USING (seq))"""
+
+BROKER_INGEST_JOB = f"""
+WITH {DELIVERED_TICKS}
+SELECT partition_id, record_offset, seq, symbol, {finite("price")}, {number_class("price")}, ts
+FROM delivered WHERE NOT repeated"""
+
+BROKER_PARTITION_HEALTH = f"""
+WITH {DELIVERIES},
+records AS (
+    SELECT seq, record_offset - lag(record_offset) OVER by_offset - 1 AS skipped,
+           epoch_us(max(received_at) OVER by_offset) - epoch_us(received_at) AS behind
+    FROM deliveries WHERE NOT repeated WINDOW by_offset AS (PARTITION BY partition_id ORDER BY record_offset))
+SELECT partition_id, received_at::DATE AS day, count(behind) AS records, count(*) FILTER (repeated) AS redeliveries,
+       coalesce(sum(skipped), 0)::BIGINT AS skipped_offsets, count(*) FILTER (behind > 0) AS backdated,
+       coalesce(max(behind), 0) AS max_backdated_us
+FROM deliveries LEFT JOIN records USING (seq) GROUP BY ALL"""
+
+BROKER_REDELIVERY_IMPACT = f"""
+WITH {DELIVERED_TICKS},
+due AS (SELECT seq, diff AS due_diff FROM {signals_of("(FROM delivered WHERE NOT repeated)")})
+SELECT symbol, count(due_diff) AS signals, count(*) FILTER (repeated) AS extra,
+       count(*) FILTER (diff <> due_diff) AS changed, count(*) FILTER ((diff < 0) <> (due_diff < 0)) AS flipped
+FROM {signals_of("delivered")} LEFT JOIN due USING (seq) GROUP BY symbol HAVING extra > 0"""

@@ -34,6 +34,11 @@ TICKS = struct(seq=LONG, symbol=TEXT, price=NUMBER, ts=TIME)
 REJECTS = struct(seq=LONG, value=TEXT, reason=TEXT)
 SIGNALS = struct(seq=LONG, symbol=TEXT, price=NUMBER, diff=NUMBER, ts=TIME)
 
+# Lines as fetched from a topic, where `seq` is the order of fetching, and what is stored of its records.
+DELIVERIES = extended(LINES, partition_id=LONG, record_offset=LONG)
+RECORD_TICKS = extended(TICKS, partition_id=LONG, record_offset=LONG)
+RECORD_REJECTS = extended(REJECTS, partition_id=LONG, record_offset=LONG)
+
 # An account spends `funds` when a change exceeds `buy`; its positions sell on drops smaller than `sell`.
 ACCOUNTS = struct(uid=LONG, name=TEXT, funds=NUMBER, buy=NUMBER, sell=NUMBER)
 ACCOUNT_CHANGES = struct(
@@ -61,4 +66,5 @@ INPUT_TABLES = {
     "tick_reviews": TICK_REVIEWS,
     "customers": CUSTOMERS,
     "name_requests": NAME_REQUESTS,
+    "broker_lines": DELIVERIES,
 }

@@ -40,6 +40,7 @@ def awkward_tables(seed: int = 0) -> dict[str, list[tuple]]:
         "customers": _with_copies(random, [(_or_null(random, row % 70), random.choice(NAMES)) for row in range(90)]),
         "name_requests": list(enumerate([*NAMES[3:], "nobody"])),
     }
+    tables["broker_lines"] = _deliveries(Random(seed), tables["tick_lines"])
     return {name: random.sample(rows, len(rows)) for name, rows in tables.items()}
 
 
@@ -71,6 +72,18 @@ def _lines(random: Random, seqs: list[int], archive: list[tuple]) -> list[tuple]
     return lines
 
 
+def _deliveries(random: Random, lines: list[tuple]) -> list[tuple]:
+    """Partitions share offsets. A record may come again much later, and then with another time and message."""
+    offsets, fetched = dict.fromkeys([0, 1, 2, 33], 0), []
+    for _, received_at, value in lines:
+        partition = random.choice([0, 0, *offsets])
+        offsets[partition] += random.choice([1, 1, 1, 4])
+        fetched.append((received_at, value, partition, offsets[partition]))
+        if random.random() < 0.05:
+            fetched += [*fetched[-3:], (received_at, random.choice([value, None]), *random.choice(fetched)[2:])]
+    return [(2**53 - 600 + number, *row) for number, row in enumerate(fetched)]
+
+
 def _settings(random: Random) -> tuple:
     funds = random.choice([None, -2.0, 0.0, inf, nan, 0.5, 45.0, 130.0, 1000.0, 1000.0, 77777.77])
     buy = random.choice([None, -0.01, 0.0, -inf, inf, nan, 0.01, 0.02, 0.02, 0.025, 0.05, 0.5, 4.0])

@@ -9,7 +9,7 @@ from tapewise.functions.numeric import number_class, reported
 from tapewise.jobs.archive import QuoteArchive
 from tapewise.jobs.customers import VIEW, deliver, look_up
 from tapewise.jobs.increment import SignalIncrements
-from tapewise.jobs.ingest import TickIngest
+from tapewise.jobs.ingest import RecordIngest, TickIngest
 from tapewise.jobs.restatement import Restatement
 from tapewise.jobs.settings import SettingsStore
 from tapewise.jobs.trade_log import TraderSummaries, write_deduplicated
@@ -17,7 +17,7 @@ from tapewise.jobs.trading import backfill
 from tapewise.operators.loads import in_loads
 from tapewise.operators.parsing import MalformedLine, malformed, parse_lines, parse_ticks
 from tapewise.plans import accounts_sql, feed_sql, trading_sql
-from tapewise.schemas import ACCOUNTS, CUSTOMERS, POSITIONS, TICKS, TRADE_REPORT
+from tapewise.schemas import ACCOUNTS, CUSTOMERS, DELIVERIES, POSITIONS, TICKS, TRADE_REPORT
 from tapewise.sources.tables import read_table, read_tables
 from tests.compare import assert_matches_sql, assert_same_rows
 from tests.tables import NOON, frame, lines_of, minute, write_tables
@@ -38,6 +38,18 @@ def test_overlapping_loads_of_lines_are_stored_once(spark, lines, tmp_path):
     assert_same_rows(ingest.quarantine.read(), malformed(parse_lines(lines)))
 
 
+def test_a_record_is_stored_once_across_loads_and_a_failure_between_the_writes(spark, tmp_path):
+    first = frame(spark, DELIVERIES, [(1, NOON, GOOD_LINE, 0, 7), (2, NOON, None, 1, 7)])
+    second = frame(spark, DELIVERIES, [(3 + partition, NOON, GOOD_LINE, partition, 7) for partition in range(3)])
+    ingest = RecordIngest(spark, str(tmp_path))
+    with patch.object(ingest.ticks, "append", side_effect=OSError), pytest.raises(OSError):
+        ingest.add(first)
+    for load in (first, second):
+        RecordIngest(spark, str(tmp_path)).add(load)
+    assert_same_rows(ingest.ticks.read().select("seq", "partition_id"), [(1, 0), (5, 2)])
+    assert_same_rows(ingest.quarantine.read(), [(2, None, "no_value", 1, 7)])
+
+
 def test_a_refused_load_stores_nothing(spark, tmp_path):
     with pytest.raises(MalformedLine):
         TickIngest(spark, str(tmp_path)).add(lines_of(spark, [GOOD_LINE, None]), fail_fast=True)

@@ -29,6 +29,7 @@ def run(spark, tmp_path):
         ticks=[(1, "A", 40.0, NOON)],
         user_settings=[(1, "one", 100.0, 10.0, None)],
         positions=[(1, "A", 3.0, 2.0, NOON, 0.0, 0)],
+        broker_lines=[(*line, 0, 5) for line in LINES_SENT],
         customers=[(1, "a,b"), (2, "cbeeb"), (3, "cbeeb ")],
     )
     Inbox(spark, tmp_path / "lines", LINES).add(*LINES_SENT)
@@ -55,6 +56,7 @@ def database(spark, tmp_path, run):
         ("live-buys @/lines @/edits @/user_settings.parquet @/out", "buys", "quantity", [5.0]),
         ("ingest @/lines @/out --fail-fast", "ticks", "price", [10.0, 20.0]),
         ("ingest-clean-hours @/lines @/out", "ticks", "price", [10.0, 20.0]),
+        ("ingest-records @/broker_lines.parquet @/out", "ticks", "price", [10.0]),
         ("backfill @ @/out", "trades", "cost", [80.0]),
         ("restate @ @/lines @/out", "adjustments", "quantity", [2.0, 10.0]),
         ("continue-signals @/ticks.parquet @/lines 1 @/out", "signals", "diff", [0.25, 1.0]),
