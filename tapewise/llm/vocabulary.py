@@ -1,14 +1,18 @@
-"""Byte-level BPE vocabularies, read from files of the ``tokenizers`` library."""
+"""Byte-level BPE vocabularies, read from files of the ``tokenizers`` library or from rank files."""
 
+import base64
 import json
+import math
 import os
 from dataclasses import dataclass
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 
 BYTE_TOKENS = 256
+RANK_FILE_SUFFIX = ".tiktoken"
 
 # Packed ids are little-endian unsigned 32-bit integers, laid end to end in a binary.
 PACKED_ID = np.dtype("<u4")
@@ -32,7 +36,10 @@ class Vocabulary:
 
     @classmethod
     def load(cls, tokenizer_file: str) -> "Vocabulary":
-        """Read a JSON file of the ``tokenizers`` library. Other kinds than plain byte-level BPE are refused."""
+        """Read a rank file or a JSON file of the ``tokenizers`` library. Only plain byte-level BPE is accepted."""
+        if Path(tokenizer_file).suffix == RANK_FILE_SUFFIX:
+            entries = map(bytes.split, Path(tokenizer_file).read_bytes().splitlines())
+            return cls.from_ranks({base64.b64decode(token): int(rank) for token, rank in filter(None, entries)})
         definition = read_definition(tokenizer_file)
         pairs = [pair.split(" ") if isinstance(pair, str) else pair for pair in definition["model"]["merges"]]
         names = [*byte_names(), *map("".join, pairs)]
@@ -46,6 +53,17 @@ class Vocabulary:
             spellings.append(spellings[left] + spellings[right])
         return cls(spellings, merges, [definition["model"]["vocab"][name] for name in names], special_ids(definition))
 
+    @classmethod
+    def from_ranks(cls, ranks: dict[bytes, int]) -> "Vocabulary":
+        """From the ids of tokens that are numbered in the order of their merges. Words are split the usual way."""
+        ages, merges = {bytes([byte]): byte for byte in range(BYTE_TOKENS)}, []
+        if not ages.keys() <= ranks.keys():
+            raise ValueError("not every byte is a token")
+        for token in sorted(ranks.keys() - ages.keys(), key=ranks.get):
+            merges.append(_last_merge(token, ages))
+            ages[token] = len(ages)
+        return cls(list(ages), merges, [ranks[token] for token in ages], {})
+
     def spellings_by_id(self) -> pa.Array:
         """The bytes of every id. Unused ids, and one past the highest, have none."""
         known = dict(zip(self.ids, self.spellings)) | {id_: text.encode() for text, id_ in self.special_ids.items()}
@@ -81,3 +99,16 @@ def byte_names() -> list[str]:
     """The character by which a vocabulary file writes each byte."""
     stand_ins = map(chr, range(BYTE_TOKENS, 2 * BYTE_TOKENS))
     return [chr(byte) if byte in PRINTABLE_BYTES else next(stand_ins) for byte in range(BYTE_TOKENS)]
+
+
+def _last_merge(token: bytes, ages: dict[bytes, int]) -> tuple[int, int]:
+    """The two older tokens that are left when the older merges are applied to the token's bytes."""
+    parts = [bytes([byte]) for byte in token]
+    while len(parts) > 2:
+        age, place = min((ages.get(left + right, math.inf), at) for at, (left, right) in enumerate(pairwise(parts)))
+        if age == math.inf:
+            break
+        parts[place : place + 2] = [parts[place] + parts[place + 1]]
+    if len(parts) != 2:
+        raise ValueError(f"the token {token!r} does not come from one merge of two older tokens")
+    return ages[parts[0]], ages[parts[1]]

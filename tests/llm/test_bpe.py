@@ -1,10 +1,13 @@
 """BPE encoding and decoding, against the tokenizers library."""
 
+import base64
 import os
 import random
+from pathlib import Path
 
 import pyarrow as pa
 import pytest
+import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
@@ -13,7 +16,10 @@ from tapewise.llm import bpe
 from tapewise.llm.batches import text_slices
 from tapewise.llm.vocabulary import Vocabulary, default_tokenizer_file
 from tests.compare import assert_same_rows, plan_of, rows_of
-from tests.llm.corpus import ODD_TEXTS, documents, table_of, with_clashes
+from tests.llm.corpus import ODD_TEXTS, documents, prose, table_of, with_clashes
+
+# How byte-level tokenizers split a text into words.
+WORD_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
 @pytest.fixture(scope="module")
@@ -92,3 +98,22 @@ def test_slices_hold_whole_texts_and_stay_near_their_size():
 def test_other_kinds_of_tokenizer_are_refused():
     with pytest.raises(ValueError, match="not a plain byte-level"):
         Vocabulary.load(f"{os.environ['TOKENIZER_DIR']}/word_bpe_49k.json")
+
+
+@pytest.mark.parametrize("name", ["byte_bpe_50k.tiktoken", "byte_bpe_multi_50k.tiktoken"])
+def test_a_rank_file_encodes_like_its_own_library(name):
+    path = Path(os.environ["TOKENIZER_DIR"], name)
+    ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, path.read_bytes().splitlines())}
+    library = tiktoken.Encoding(name, pat_str=WORD_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    draw, tokens = random.Random(0), list(ranks)
+    texts = [b"".join(draw.choices(tokens, k=20)).decode(errors="ignore") for _ in range(500)]
+    texts += [*ODD_TEXTS[1:], prose(0, 300, "fr")]
+    encoded = bpe.Codec(Vocabulary.load(str(path))).encode(pa.array(texts))
+    assert encoded.to_pylist() == [library.encode_ordinary(text) for text in texts]
+
+
+def test_ranks_that_no_merges_explain_are_refused():
+    single_bytes = {bytes([byte]): byte for byte in range(256)}
+    for ranks in ({b"a": 0}, single_bytes | {b"abc": 256}):
+        with pytest.raises(ValueError):
+            Vocabulary.from_ranks(ranks)
