@@ -20,7 +20,10 @@ from tapewise.llm.license_templates import NO_GRANT, TEMPLATES
 from tapewise.llm.spans import found_in_text
 from tapewise.sources.scratch import materialize
 
-LICENSE_FILE = r"(?i)^(licen[sc]e|copying|unlicense)([._-].*)?$"
+# Names such as LICENSE, COPYING.LESSER and MIT-LICENSE.txt. Code or data that is named like one grants nothing.
+LICENSE_FILE = r"(?i)^([a-z0-9.]+[_-])?(licen[sc]e|copying|unlicense)([._-].*)?$"
+CODE_FILE = r"(?i)\.(c|cc|cpp|cs|css|go|h|hpp|java|js|json|jsx|kt|php|pl|py|rb|rs|scala|sh|sql|swift|ts|tsx|xml|ya?ml)$"
+
 HEADER_CUE = "(?i)licen[sc]|copyright|rights|permission|redistribut|public|commons|cc.by"
 TERM = "[a-z0-9]+"
 
@@ -82,7 +85,7 @@ def scan_licenses(files: DataFrame, templates: Templates | None = None) -> DataF
     """
     templates = templates or Templates()
     notices = found_in_text(templates.notices, NOTICE, HEADER_CUE).alias("notices")
-    segments = F.array_remove(F.split("path", "/"), "")
+    segments = F.filter(F.split("path", "/"), lambda segment: ~segment.isin("", "."))
     directory = F.slice(segments, 1, F.greatest(F.size(segments) - 1, F.lit(0)))
     scanned = materialize(files.select("doc_id", F.col("path").cast("string"), notices)).withColumns(
         {"directory": _joined(directory), "name": F.try_element_at(segments, F.lit(-1)), "own": F.get("notices", 0)}
@@ -101,7 +104,8 @@ def scan_licenses(files: DataFrame, templates: Templates | None = None) -> DataF
 def _nearest_grants(scanned: DataFrame) -> DataFrame:
     """Each ``directory`` under a licence file, with the ``license``, ``similarity`` and ``granted_in`` of that."""
     grant = F.struct((-F.col("own.similarity")).alias("unlikeness"), F.col("path").alias("granted_in"), "own.*")
-    license_files = scanned.where(F.col("own").isNotNull() & F.col("name").rlike(LICENSE_FILE))
+    name = F.col("name")
+    license_files = scanned.where(F.col("own").isNotNull() & name.rlike(LICENSE_FILE) & ~name.rlike(CODE_FILE))
     grants = splittable(license_files.groupBy(F.col("directory").alias("ancestor")).agg(F.min(grant).alias("grant")))
 
     directories = scanned.select("directory").where("directory IS NOT NULL").distinct()

@@ -67,7 +67,11 @@ def test_files_inherit_from_the_nearest_licence_file(any_spark):
         ("a/vendor/licence", f"Mostly {isc}", "ISC", None),
         ("a/vendor/lib/y.py", "", "Apache-2.0", "a/vendor/COPYING.txt"),
         ("a/unclear/LICENSE", "Ask us.", "MIT", "a/LICENSE"),
+        ("./a/./dotted.py", "code", "MIT", "a/LICENSE"),
+        ("ab/license_check.c", GPL_HEADER, "GPL-2.0", None),
         ("ab/z.py", "code", None, None),
+        ("c/MIT-LICENSE.txt", MIT_FILE, "MIT", None),
+        ("c/z.py", "code", "MIT", "c/MIT-LICENSE.txt"),
         ("top.py", "code", None, None),
         ("", None, None, None),
         (None, isc, "ISC", None),
