@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from tapewise.functions.evaluation import once
 from tapewise.functions.numeric import as_column, or_zero
 from tapewise.llm.documents import splittable, whole_text, words_of
+from tapewise.operators.repeats import repeated
 from tapewise.sources.scratch import materialize
 
 BITS = 64
@@ -46,8 +47,8 @@ def fingerprints(docs: DataFrame, keep: Sequence[str] = ("doc_id",)) -> DataFram
     copies = F.count_if(or_zero("place") == 0).alias("copies")
     votes = weighted.groupBy(*kept, "text_key").agg(copies, F.sum("weight").alias("weight"), *ones)
     fingerprint = " | ".join(f"IF(2 * ones{bit} > weight, shiftleft(1L, {bit}), 0L)" for bit in range(BITS))
-    each_copy = votes.selectExpr(*kept, f"{fingerprint} AS fingerprint", "explode(sequence(1, copies))")
-    return each_copy.select(*kept, "fingerprint").toDF(*keep, "fingerprint")
+    printed = votes.selectExpr(*kept, f"{fingerprint} AS fingerprint", "copies")
+    return repeated(printed, "copies").toDF(*keep, "fingerprint")
 
 
 def distance(one: Column | str, other: Column | str) -> Column:

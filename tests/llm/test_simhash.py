@@ -42,6 +42,11 @@ def test_near_copies_are_close_and_other_texts_far(spark):
     assert sum(unrelated) / len(unrelated) > 27
 
 
+def test_a_row_with_very_many_copies_keeps_them_all(spark):
+    copies = spark.range(25_001).selectExpr("7L AS doc_id", "'the same words' AS text")
+    assert [row["count"] for row in fingerprints(copies).groupBy("doc_id", "fingerprint").count().collect()] == [25_001]
+
+
 def test_repeated_rows_null_ids_and_clashing_columns(spark):
     rows = [(1, "a b", None, None)] * 2 + [(1, None, None, None)] * 2 + [(None, "b  A", None, None)]
     docs = with_clashes(table_of(spark, rows), "weight", "word", "copies")
