@@ -5,6 +5,7 @@ from contextlib import contextmanager
 from types import SimpleNamespace
 
 import pytest
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import functions as F
 
 from tapewise.jobs.trading import Book
@@ -17,6 +18,16 @@ from tapewise.streaming.trading import LiveSettingsBuyJob, TradingJob
 from tests.tables import NOON, Inbox, frame, minute, ticks_of
 
 
+def retained_stages(store, numbers: range) -> Iterator:
+    """A long session forgets its skipped stages first, however new they are. They did no work."""
+    for number in numbers:
+        try:
+            yield store.lastStageAttempt(number)
+        except Py4JJavaError as error:
+            if error.java_exception.getClass().getSimpleName() != "NoSuchElementException":
+                raise
+
+
 @contextmanager
 def measured(spark) -> Iterator[SimpleNamespace]:
     """Gives the ``jobs`` of the block, the ``rows`` that it shuffled or wrote, and its tasks' ``cpu_seconds``."""
@@ -25,7 +36,7 @@ def measured(spark) -> Iterator[SimpleNamespace]:
     first_job, first_stage = scheduler.numTotalJobs(), scheduler.nextStageId()
     yield work
     context.listenerBus().waitUntilEmpty()
-    stages = [context.statusStore().lastStageAttempt(n) for n in range(first_stage, scheduler.nextStageId())]
+    stages = list(retained_stages(context.statusStore(), range(first_stage, scheduler.nextStageId())))
     work.jobs = scheduler.numTotalJobs() - first_job
     work.rows = sum(stage.shuffleWriteRecords() + stage.outputRecords() for stage in stages)
     work.cpu_seconds = sum(stage.executorCpuTime() for stage in stages) / 1e9
