@@ -11,7 +11,6 @@ from tapewise.llm import bpe, quality, records
 from tapewise.llm.credentials import SecretScanner
 from tapewise.llm.jaccard import JaccardJoin
 from tapewise.llm.language import train_identifier
-from tapewise.llm.language_references import PROSE_REFERENCES
 from tapewise.llm.licenses import scan_licenses
 from tapewise.llm.mixing import Mixture, named_weights
 from tapewise.llm.personal_data import PersonalDataScanner
@@ -23,9 +22,9 @@ SCANNERS = {"personal-data": PersonalDataScanner, "secrets": SecretScanner}
 
 
 def keep_good(spark: SparkSession, documents: str, output: str, *, learn_references: bool = False) -> None:
-    """Keep the documents that read like prose: in the built-in languages, or as learned from the corpus."""
+    """Keep the documents that read like prose. References are learned where none is built in, or for all languages."""
     docs = spark.read.parquet(documents)
-    references = quality.learn_references(docs) if learn_references else PROSE_REFERENCES
+    references = quality.learn_references(docs) if learn_references else None
     quality.keep_good(docs, references).write.parquet(output)
 
 

@@ -5,10 +5,11 @@ commonest words they are, with one bin for all others. Each is held against the
 reference by the Jensen-Shannon distance, from 0 to 1. Symbol noise and shouting move the first;
 keyword lists, which lack a language's small words, move the second.
 
-All of it is DataFrame functions, and judging is one pass without a shuffle.
+All of it is DataFrame functions. Judging is one pass, after one that counts the words of all documents
+in languages without a built-in reference.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from itertools import product
 
@@ -18,6 +19,8 @@ from pyspark.sql import functions as F
 from tapewise.functions.numeric import or_zero
 from tapewise.llm.documents import BLANKS, WORD, whole_text, words_of
 from tapewise.llm.language_references import PROSE_REFERENCES, Reference
+from tapewise.operators.joins import broadcast_if_small
+from tapewise.sources.scratch import materialize
 
 SYMBOLS = "[#*$%&|<>]"
 MIN_WORDS = 10
@@ -33,6 +36,10 @@ CLASSES = len(MARKED_CLASSES) + 3
 WORD_ENDS = ".,;:!?"
 MAX_LANGUAGES = 1000
 
+COMMON_WORDS = 20
+MIN_REFERENCE_WORDS = 1000
+OWN_REFERENCE = "struct<class_shares: array<double>, words: array<string>, word_shares: array<double>>"
+
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
 
@@ -54,49 +61,39 @@ class Limits:
     together: float = 1.5
 
 
-def assess(docs: DataFrame, references: Sequence[Reference] = PROSE_REFERENCES, limits: Limits = Limits()) -> DataFrame:
+def assess(docs: DataFrame, references: Sequence[Reference] | None = None, limits: Limits = Limits()) -> DataFrame:
     """One row per input row, repeated or not, with ``doc_id``, its counts, verdicts and distances.
 
     ``word_chars`` counts the characters in words, ``n_dup_lines`` the lines with a word that equal an
     earlier line, and ``n_repeat_words`` the words inside 5-word windows that occur more than once.
     ``base_failed`` marks under 10 words, as in null and empty texts, or over 20% repeated ones.
-    ``kept`` also needs both distances within the limits. A document whose ``lang`` has no reference has
-    null distances and only the base rules to pass; one without a ``lang`` is held against them all.
+    ``kept`` also needs both distances within the limits.
+
+    Every document is held against all ``references``. By default those are the built-in ones, and each other
+    ``lang`` gets one counted from its documents, which serves only them. A tag such as ``en-US`` counts as ``en``.
+    A named language left without a reference has a null ``word_distance``, but its characters are judged.
     """
     verdicts = "base_failed", "kept", "char_distance", "word_distance"
     return _judged(docs.select("doc_id", "text", "lang"), references, limits).select("row.doc_id", *COUNTS, *verdicts)
 
 
-def keep_good(
-    docs: DataFrame, references: Sequence[Reference] = PROSE_REFERENCES, limits: Limits = Limits()
-) -> DataFrame:
+def keep_good(docs: DataFrame, references: Sequence[Reference] | None = None, limits: Limits = Limits()) -> DataFrame:
     """The input rows that ``assess`` keeps, unchanged, whatever other columns they have."""
     return _judged(docs, references, limits).where("kept").select("row.*")
 
 
-def learn_references(docs: DataFrame, common_words: int = 20, min_words: int = 1000) -> list[Reference]:
-    """Count a reference for each ``lang``, over all documents that pass the base rules and have few symbols.
+def learn_references(
+    docs: DataFrame, common_words: int = COMMON_WORDS, min_words: int = MIN_REFERENCE_WORDS
+) -> list[Reference]:
+    """Count a reference for each ``lang``, over all documents that pass the base rules and look like running text.
 
-    A language with under ``min_words`` words in those gets none, and neither does a null one.
+    Those have few symbols and mostly small or caseless letters. A language with under ``min_words`` words
+    in them gets none, and neither does a null one.
     """
-    plain = _measured(docs).where("lang IS NOT NULL AND NOT base_failed AND 10 * n_symbols <= n_words")
-    classes = F.array(*(F.sum(F.col("classes")[place]) / F.sum("n_chars") for place in range(CLASSES)))
-    totals = plain.groupBy("lang").agg(F.sum("n_words").alias("n_words"), classes.alias("class_shares"))
-
-    words = plain.select("lang", F.explode("words").alias("word"))
-    words = words.withColumn("word", _bare(F.col("word")))
-    counted = words.groupBy("lang", "word").count().where(F.col("word").rlike(r"^[\p{L}\p{M}]+\z"))
-    rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("count"), "word"))
-    commonest = counted.withColumn("rank", rank).where(F.col("rank") <= common_words)
-    counts = commonest.groupBy("lang").agg(F.sort_array(F.collect_list(F.struct("word", "count"))).alias("counts"))
-
-    found = totals.where(F.col("n_words") >= min_words).join(counts, "lang").take(MAX_LANGUAGES + 1)
+    found = _counted_references(docs, common_words, min_words).take(MAX_LANGUAGES + 1)
     if len(found) > MAX_LANGUAGES:
         raise ValueError(f"the lang column names more than {MAX_LANGUAGES} languages")
-    return [
-        Reference(lang, class_shares, {word: count / n_words for word, count in counts})
-        for lang, n_words, class_shares, counts in sorted(found)
-    ]
+    return [Reference(lang, own.class_shares, dict(zip(own.words, own.word_shares))) for lang, own in sorted(found)]
 
 
 def jensen_shannon(shares: Column, others: Column) -> Column:
@@ -108,6 +105,26 @@ def jensen_shannon(shares: Column, others: Column) -> Column:
     return F.sqrt(F.greatest(_total(F.zip_with(shares, others, both_ways), "double") / 2, F.lit(0.0)))
 
 
+def _counted_references(docs: DataFrame, common_words: int, min_words: int) -> DataFrame:
+    """Each ``lang`` with its ``own`` reference. A text's first word carries its classes, so one pass counts both."""
+    is_plain = "lang IS NOT NULL AND NOT base_failed AND 10 * n_symbols <= n_words AND 2 * classes[0] > word_chars"
+    words = _measured(docs).where(is_plain).select("lang", "classes", F.posexplode("words").alias("place", "word"))
+    classes = [f"class{n}" for n in range(CLASSES)]
+    carried = (F.sum(F.when(F.col("place") == 0, F.col("classes")[n])).alias(name) for n, name in enumerate(classes))
+    counted = materialize(words.groupBy("lang", _bare(F.col("word")).alias("word")).agg(F.expr("count(*) n"), *carried))
+    totals = counted.groupBy("lang").agg(F.sum("n").alias("n_words"), F.array(*map(F.sum, classes)).alias("classes"))
+
+    rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("n"), "word"))
+    ranked = counted.where(F.col("word").rlike(r"^[\p{L}\p{M}]+\z")).withColumn("rank", rank)
+    listed = F.sort_array(F.collect_list(F.struct("word", "n"))).alias("commonest")
+    commonest = ranked.where(F.col("rank") <= common_words).groupBy("lang").agg(listed)
+
+    class_shares = F.transform("classes", lambda n: n / _total(F.col("classes")))
+    own = F.struct(class_shares, "commonest.word", F.transform("commonest.n", lambda n: n / F.col("n_words")))
+    found = totals.where(F.col("n_words") >= min_words).join(commonest, "lang")
+    return found.select("lang", own.cast(OWN_REFERENCE).alias("own"))
+
+
 def _measured(docs: DataFrame) -> DataFrame:
     """The input ``row`` with its ``words``, its counts and the characters in each of the ``classes``."""
     rows = docs.select(F.struct("*").alias("row"), F.col("lang").cast("string"), whole_text().alias("text"))
@@ -160,24 +177,44 @@ def _covered_words(starts: Column) -> Column:
     return _total(F.transform(starts, lambda start, i: F.least(start - F.get(starts, i - 1), F.lit(REPEAT_WINDOW))))
 
 
-def _judged(docs: DataFrame, references: Sequence[Reference], limits: Limits) -> DataFrame:
-    n_words, n_chars, table = F.col("n_words"), F.col("n_chars"), _reference_table(references)
+def _judged(docs: DataFrame, references: Sequence[Reference] | None, limits: Limits) -> DataFrame:
+    rows = _measured(docs).withColumn("own", F.lit(None).cast(OWN_REFERENCE))
+    if references is None:
+        references = PROSE_REFERENCES
+        others = docs.where(~_is_language_of(references))
+        if not others.isEmpty():
+            learned = materialize(_counted_references(others, COMMON_WORDS, MIN_REFERENCE_WORDS))
+            rows = rows.drop("own").join(broadcast_if_small(learned), "lang", "left")
+    n_words, n_chars, own, table = F.col("n_words"), F.col("n_chars"), F.col("own"), _reference_table(references)
 
     def shares_of(words: Column) -> Column:
         return F.transform(words, lambda word: or_zero(F.col("shares")[word]))
 
+    def own_share(word: Column) -> Column:
+        return F.try_divide(F.size("own_words") - F.size(F.array_remove("own_words", word)), n_words)
+
+    def nearest_classes(seen_as: Callable[[Column], Column]) -> Column:
+        usual = F.array_compact(F.array_append(table["class_shares"], own["class_shares"]))
+        return F.array_min(
+            F.transform(usual, lambda each: jensen_shannon(seen_as(F.col("class_shares")), seen_as(each)))
+        )
+
+    own_words = F.filter(F.transform("words", _bare), lambda word: F.array_contains(own["words"], word))
     rows = _with_once(
-        _with_word_shares(_measured(docs), references),
+        _with_word_shares(rows, references),
         word_shares=F.transform(table["words"], shares_of),
+        own_words=F.when(own.isNotNull(), own_words),
         class_shares=F.transform("classes", lambda count: F.try_divide(count, n_chars)),
     )
-    is_judged = (n_words > 0) & (F.col("lang").isNull() | F.col("lang").isin([each.lang for each in references]))
-    char_distances = F.transform(table["class_shares"], lambda usual: jensen_shannon(F.col("class_shares"), usual))
+    has_reference = own.isNotNull() | F.col("lang").isNull() | (F.trim("lang") == "") | _is_language_of(references)
+    char_distance = F.when(has_reference, nearest_classes(lambda shares: shares)).otherwise(nearest_classes(_unspaced))
     word_distances = F.zip_with(F.transform("word_shares", _with_rest), table["word_shares"], jensen_shannon)
+    own_distance = jensen_shannon(_with_rest(F.transform(own["words"], own_share)), _with_rest(own["word_shares"]))
+    word_distance = F.least(F.array_min(word_distances), F.when(own.isNotNull(), own_distance))
     rows = _with_once(
         rows,
-        char_distance=F.when(is_judged, F.array_min(char_distances)),
-        word_distance=F.when(is_judged, F.array_min(word_distances)),
+        char_distance=F.when(n_words > 0, char_distance),
+        word_distance=F.when((n_words > 0) & has_reference, word_distance),
         # With all of the verdict's inputs here, a filter on it cannot be pushed down and split the text again.
         is_out=F.col("base_failed"),
     )
@@ -192,6 +229,17 @@ def _judged(docs: DataFrame, references: Sequence[Reference], limits: Limits) ->
     return rows.withColumn("kept", ~F.coalesce(F.col("is_out") | is_unlike, F.lit(False)))
 
 
+def _is_language_of(references: Sequence[Reference]) -> Column:
+    """Whether ``lang`` names the language of a reference, as it stands or without its case and region."""
+    tag, names = F.col("lang").cast("string"), [reference.lang for reference in references]
+    return tag.isin(names) | F.lower(F.regexp_extract(F.trim(tag), "^[^-_]*", 0)).isin(names)
+
+
+def _unspaced(class_shares: Column) -> Column:
+    """Letters and blanks as one class, since a language that nothing is known of may be written without blanks."""
+    return F.array_prepend(F.slice(class_shares, 3, CLASSES), class_shares[0] + class_shares[1])
+
+
 def _with_word_shares(rows: DataFrame, references: Sequence[Reference]) -> DataFrame:
     """Add ``shares``, a map from the hash of each word that some reference lists to its share of the text.
 

@@ -5,7 +5,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from tapewise.llm.quality import COUNTS, assess, jensen_shannon, keep_good, learn_references
+from tapewise.llm.quality import COUNTS, MAX_LANGUAGES, assess, jensen_shannon, keep_good, learn_references
 from tests.compare import assert_same_rows, plan_of, rows_of
 from tests.llm.brute_force import quality_counts
 from tests.llm.corpus import ODD_TEXTS, documents, prose, table_of, with_clashes
@@ -32,7 +32,7 @@ def test_counts_match_brute_force(any_spark):
     assert_same_rows(result, [(doc_id, *quality_counts(text)) for doc_id, text in enumerate(texts)])
 
 
-@pytest.mark.parametrize("lang", ["en", None])
+@pytest.mark.parametrize("lang", ["en", None, "en-US", "EN_gb"])
 def test_prose_of_any_length_stays_and_junk_goes(spark, lang):
     lengths = (10, 30, 60, 120, 500, 4000)
     good = [WRITTEN, *(prose(seed, n, own) for seed in range(5) for n in lengths for own in ("de", "en", "es", "fr"))]
@@ -42,7 +42,8 @@ def test_prose_of_any_length_stays_and_junk_goes(spark, lang):
 
 def test_a_language_is_judged_once_it_has_a_reference(spark):
     docs = documents(spark, [*(prose(seed, 300) for seed in range(20)), *JUNK[:2]], lang="xx")
-    assert_same_rows(assess(docs).select("kept", "word_distance").distinct(), [(True, None)])
+    verdicts = assess(docs).select("doc_id", "kept", F.col("word_distance").isNotNull())
+    assert_same_rows(verdicts, [(doc_id, doc_id < 20, True) for doc_id in range(22)])
     (reference,) = learn_references(docs.union(documents(spark, [WRITTEN], "rare")), common_words=3)
     assert (reference.lang, sum(reference.class_shares)) == ("xx", pytest.approx(1))
     assert reference.word_shares["the"] == pytest.approx(0.06, abs=0.01)
@@ -50,6 +51,32 @@ def test_a_language_is_judged_once_it_has_a_reference(spark):
     assert keep_good(docs, []).count() == 22
 
 
+@pytest.mark.parametrize("lang", ["it", ""])
+def test_prose_stays_and_junk_goes_in_a_language_that_is_not_built_in(any_spark, lang):
+    # The language is made up for the test, by swapping letters.
+    swap = str.maketrans("aeiouAEIOU", "uoaeiUOAEI")
+    good = [prose(seed, 300).translate(swap) for seed in range(20)]
+    docs = documents(any_spark, [*good, *(text.translate(swap) for text in JUNK), None], lang)
+    assert_same_rows(keep_good(with_clashes(docs, "own")).select("text"), zip(good))
+
+
+def test_characters_are_judged_in_a_language_too_rare_for_a_reference(spark):
+    unspaced = "\n".join(f"第{number}天早上，渔船回到了安静的港口，水面上飘着一层薄雾。" for number in "一二三四五六七八九十")
+    docs = documents(spark, [WRITTEN, unspaced, JUNK[0], JUNK[4], *[JUNK[1]] * 10], "rare")
+    assert_same_rows(keep_good(docs).select("doc_id"), [(0,), (1,)])
+
+
+def test_a_counted_reference_excuses_no_junk_in_other_languages(spark):
+    docs = table_of(spark, [(0, JUNK[2], lang, "web") for lang in ["en", None, *["xx"] * 10]])
+    assert keep_good(docs).where("lang IS DISTINCT FROM 'xx'").isEmpty()
+
+
+def test_any_number_of_languages_is_judged(spark):
+    text = F.lit(prose(0, 1000)).alias("text")
+    docs = spark.range(MAX_LANGUAGES + 1).select(F.col("id").alias("doc_id"), text, F.col("id").alias("lang"))
+    assert assess(docs).where("kept AND word_distance < 0.001").count() == MAX_LANGUAGES + 1
+
+
 def test_rows_come_through_unchanged_with_repeats_and_clashing_columns(spark):
     docs = with_clashes(table_of(spark, [(None, WRITTEN, None, None)] * 2), "row", "words", "kept", "n_words")
     assert keep_good(docs).columns == docs.columns
