@@ -29,7 +29,8 @@ HEX_KEY = re.compile("[0-9a-f]{24,}")
 
 # In a shorter token the battery cannot tell a word from a key.
 LONG_TOKEN = re.compile("[A-Za-z0-9+/_-]{20,}")
-LONG_SEGMENT = re.compile("[A-Za-z0-9_-]{20,}")
+LONG_SEGMENTS = [re.compile(f"[A-Za-z0-9{marks}]{{20,}}") for marks in ("_-", "+/", "+", "")]
+LEADING_WORDS = re.compile("(?:(?:[A-Z]?[a-z]*|[A-Z]+)[0-9]*[/_-])*+")
 HINT = f"{LONG_TOKEN.pattern}|(?i:{SECRET_NAMES})"
 
 # A p-value is rounded up to a power of 2 ** (-1 / 8). Its grade is the exponent, so a high grade means structure.
@@ -80,6 +81,7 @@ class SecretScanner:
         for (start, end), (encoding, length_class, grade) in _tested_tokens(text):
             if grade < self.cutoffs.get((encoding, length_class), alone) and 0 in is_covered[start:end]:
                 spans.append(("random", start, end, False))
+                is_covered[start:end] = b"\1" * (end - start)
         return sorted(spans, key=lambda span: span[1])
 
 
@@ -90,9 +92,17 @@ def _base_spans(text: str) -> Iterator[Span]:
 
 
 def _tested_tokens(text: str) -> Iterator[tuple[tuple[int, int], tuple[str, int, int]]]:
-    """The place of each long token, with its encoding, length class and grade. A path is tested by segments."""
+    """The place of each long token, with its encoding, length class and grade.
+
+    A path or prefix lends its structure to the key in it. So a run is tested whole, if one encoding can write it,
+    and also by its long segments, each under its own encoding. A token comes before those inside it.
+    """
     for run in LONG_TOKEN.finditer(text):
-        for token in [run] if infer_encoding(run[0]) else LONG_SEGMENT.finditer(text, *run.span()):
-            encoding = infer_encoding(token[0])
-            p_value = max(randomness(token[0], encoding), 2.0 ** (-MAX_GRADE / GRADES_PER_HALVING))
-            yield token.span(), (encoding, len(token[0]).bit_length(), int(-GRADES_PER_HALVING * math.log2(p_value)))
+        # A key may hold separators itself, so what follows the plain words of a run is tested as well.
+        starts = set(LEADING_WORDS.match(text, *run.span()).span())
+        segments = {part.span() for at in starts for cut in LONG_SEGMENTS for part in cut.finditer(text, at, run.end())}
+        for start, end in sorted(segments, key=lambda span: (span[0], -span[1])):
+            token = text[start:end]
+            encoding = infer_encoding(token)
+            p_value = max(randomness(token, encoding), 2.0 ** (-MAX_GRADE / GRADES_PER_HALVING))
+            yield (start, end), (encoding, len(token).bit_length(), int(-GRADES_PER_HALVING * math.log2(p_value)))

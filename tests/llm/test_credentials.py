@@ -46,6 +46,23 @@ def test_long_words_names_and_paths_are_let_go(scanner, text):
     assert scanner.spans(text) == []
 
 
+@pytest.mark.parametrize("prefix", ["hooks.example.com/services/incoming/webhooks/", "key-", "live_", "a/b/my-key_"])
+@pytest.mark.parametrize(("encoding", "length"), [("base62", 24), ("base36", 32)])
+def test_a_key_is_found_behind_a_path_or_prefix(scanner, prefix, encoding, length):
+    draw = random.Random(3)
+    texts = [prefix + "".join(draw.choices(ALPHABETS[encoding], k=length)) for _ in range(1000)]
+    found = [any(at <= len(prefix) and end == len(text) for _, at, end, _ in scanner.spans(text)) for text in texts]
+    assert sum(found) >= 0.98 * len(texts)
+
+
+def test_segments_count_in_the_fit_under_their_own_encoding(spark):
+    key = "".join(random.Random(4).choices(ALPHABETS["base36"], k=32))
+    docs = documents(spark, [f"example.com/api/{key}/status"])
+    scanner = SecretScanner.fit(docs)
+    assert set(scanner.cutoffs) == {("base64", 6), ("base36", 6)}
+    assert scanner.redact(docs).first().text == "example.com/api/[RANDOM]/status"
+
+
 def test_cutoffs_are_those_of_benjamini_and_hochberg(spark):
     draw = random.Random(1)
     tokens = ["F" + "".join(draw.choices("0123456789ABCDEF", [bias] + [1] * 15, k=39)) for bias in [1, 4, 9] * 100]
