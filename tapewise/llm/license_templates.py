@@ -1,8 +1,11 @@
 """The wording by which texts state widely used licences, under their SPDX identifiers.
 
-Each has its short notices and the opening of its standard header or text.
+Each has its short notices and the opening of its standard header or text. The standard texts themselves
+are in the folder ``license_texts``, with an empty line between paragraphs.
 """
 
+from importlib.resources import files
+
 TEMPLATES = {
     "AGPL-3.0": (
         "Licensed under the GNU Affero General Public License, version 3.",
@@ -89,5 +92,22 @@ TEMPLATES = {
     "Unlicense": ("This is free and unencumbered software released into the public domain.",),
 }
 
+STANDARD_TEXTS = {
+    file.name.removesuffix(".txt"): file.read_text(encoding="utf-8")
+    for file in (files(__package__) / "license_texts").iterdir()
+}
+
+# These licences repeat most of another's standard text, and are told from it by their own title.
+RETITLED = {
+    "GPL-3.0": {"AGPL-3.0": "GNU Affero General Public License Version 3, 19 November 2007"},
+    "CC-BY-SA-4.0": {
+        "CC-BY-4.0": "Attribution 4.0 International Public License",
+        "CC-BY-NC-4.0": "Attribution-NonCommercial 4.0 International Public License",
+        "CC-BY-NC-ND-4.0": "Attribution-NonCommercial-NoDerivatives 4.0 International Public License",
+        "CC-BY-NC-SA-4.0": "Attribution-NonCommercial-ShareAlike 4.0 International Public License",
+        "CC-BY-ND-4.0": "Attribution-NoDerivatives 4.0 International Public License",
+    },
+}
+
 # This states that no licence is given, so any other that the same text names comes first.
 NO_GRANT = "LicenseRef-All-Rights-Reserved"

@@ -2,7 +2,8 @@
 
 A header is any line, sentence or paragraph that speaks of licences or rights, wherever it stands.
 It becomes a sparse TF-IDF vector of words and word pairs, whose cosine to the templates is summed
-over an inverted index of their terms. Inheritance joins each distinct directory to its ancestors, once.
+over an inverted index of their terms. A licence's standard text is looked for paragraph by paragraph,
+however the file lays it out. Inheritance joins each distinct directory to its ancestors, once.
 """
 
 import math
@@ -16,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tapewise.llm.documents import splittable
-from tapewise.llm.license_templates import NO_GRANT, TEMPLATES
+from tapewise.llm.license_templates import NO_GRANT, RETITLED, STANDARD_TEXTS, TEMPLATES
 from tapewise.llm.spans import found_in_text
 from tapewise.sources.scratch import materialize
 
@@ -31,14 +32,48 @@ TERM = "[a-z0-9]+"
 PARAGRAPH_BREAK = re.compile(r"\n[^\w\n]*+(?=\n)")
 SENTENCE_BREAK = re.compile(r"[.!?]\s+(?=[A-Z])")
 
+# Holders write their own names into a paragraph, so it counts as present with this share of its word triples.
+MIN_PARAGRAPH_SHARE = 1 / 3
+
 NOTICE = pa.struct({"license": pa.string(), "similarity": pa.float64()})
 
 
+class StandardTexts:
+    """Whole licences, each paragraph as its set of word triples. Line breaks and comment marks do not change those."""
+
+    def __init__(self, texts: Mapping[str, str], min_share: float):
+        self.min_share = min_share
+        self.paragraphs = {name: [*map(_triples, PARAGRAPH_BREAK.split(text))] for name, text in texts.items()}
+        self.triples = {name: set().union(*paragraphs) for name, paragraphs in self.paragraphs.items()}
+
+    def held_in(self, text: str) -> dict[str, float]:
+        """The licences whose standard text is in ``text``, each with the share of it that is there.
+
+        Related licences have paragraphs in common. Those count for the one that explains most of the text.
+        """
+        present, held, explained = _triples(text), {}, set()
+        found = {name: self._found(name, present) for name in self.triples if self._is_enough(name, present)}
+        for name in sorted(found, key=lambda name: (-len(found[name]), len(self.triples[name]), name)):
+            if self._is_enough(name, found[name]) and 2 * len(found[name] - explained) > len(found[name]):
+                explained |= found[name]
+                held[_by_title(name, text)] = len(found[name]) / len(self.triples[name])
+        return held
+
+    def _is_enough(self, name: str, triples: set) -> bool:
+        return len(self.triples[name] & triples) >= self.min_share * len(self.triples[name])
+
+    def _found(self, name: str, present: set) -> set:
+        parts = ((paragraph & present, len(paragraph)) for paragraph in self.paragraphs[name])
+        return set().union(*(part for part, whole in parts if len(part) >= MIN_PARAGRAPH_SHARE * whole))
+
+
 class Templates:
     """Licence wordings as unit TF-IDF vectors. A term weighs less the more licences use it."""
 
     def __init__(self, wordings: Mapping[str, Sequence[str]] = TEMPLATES, min_similarity: float = 0.6):
         self.min_similarity = min_similarity
+        texts = {name: text for name, text in STANDARD_TEXTS.items() if name in wordings}
+        self.standard_texts = StandardTexts(texts, min_similarity)
         tagged = {name: [*texts, f"SPDX-License-Identifier: {name}"] for name, texts in wordings.items()}
         named_terms = [(name, _terms(text)) for name, texts in sorted(tagged.items()) for text in texts]
         users = Counter(term for _, term in {(name, term) for name, terms in named_terms for term in terms})
@@ -60,8 +95,8 @@ class Templates:
         return (None, 0.0) if best is None else (self.names[best], min(cosines[best], 1.0))
 
     def notices(self, text: str) -> list[tuple[str, float]]:
-        """The licences that a text states, each with its best cosine. The one that governs the text is first."""
-        found = {}
+        """The licences that a text states, each with its best similarity. The one that governs the text is first."""
+        found = self.standard_texts.held_in(text)
         for passage in _headers(text):
             name, similarity = self.best_match(passage)
             if similarity >= max(self.min_similarity, found.get(name, 0)):
@@ -79,7 +114,8 @@ def scan_licenses(files: DataFrame, templates: Templates | None = None) -> DataF
 
     ``license`` is the one that the text states, or else that of the nearest directory at or above it with
     a licence file that states one; null if there is none. ``inherited_from`` is that file's path, and
-    ``similarity`` the cosine behind the verdict. ``stated`` lists all licences in the text itself.
+    ``similarity`` the cosine behind the verdict, or the share of the standard text that was found.
+    ``stated`` lists all licences in the text itself.
     Of several licence files in a directory the most similar counts, and then the first by path.
     A null path inherits nothing, a null text states nothing, and other columns are ignored.
     """
@@ -126,6 +162,21 @@ def _headers(text: str) -> Iterator[str]:
     return filter(re.compile(HEADER_CUE).search, passages)
 
 
+def _by_title(name: str, text: str) -> str:
+    """The licence whose title the text gives to the standard text of ``name``."""
+
+    def plain(passage: str) -> str:
+        return " ".join(re.findall(TERM, passage.lower()))
+
+    return next((other for other, title in RETITLED.get(name, {}).items() if plain(title) in plain(text)), name)
+
+
+def _triples(passage: str) -> set[tuple[str, str, str]]:
+    """Numbers are left out, since clauses are numbered in some copies and not in others."""
+    words = re.findall("[a-z]+", passage.lower())
+    return set(zip(words, words[1:], words[2:]))
+
+
 def _terms(passage: str) -> Counter:
     words = re.findall(TERM, passage.lower())
     return Counter([*words, *map(" ".join, pairwise(words))])

@@ -5,7 +5,7 @@ import textwrap
 
 import pytest
 
-from tapewise.llm.license_templates import NO_GRANT, TEMPLATES
+from tapewise.llm.license_templates import NO_GRANT, RETITLED, STANDARD_TEXTS, TEMPLATES
 from tapewise.llm.licenses import Templates, scan_licenses
 from tests.compare import assert_same_rows
 from tests.llm.corpus import ODD_TEXTS, prose, with_clashes
@@ -14,6 +14,26 @@ FILES = "doc_id long, path string, text string"
 MIT_FILE = f"Copyright (c) 2020 Example Ltd. All rights reserved.\n\n{TEMPLATES['MIT'][-1]}\n\n{prose(0, 200)}"
 GPL_HEADER = textwrap.indent(textwrap.fill(" ".join(TEMPLATES["GPL-2.0"][-1].split()), 50), " * ")
 
+# The holder of these rights is made up for the tests.
+BSD_FILE = """Copyright (c) 2020 Example Ltd.
+All rights reserved.
+
+Redistribution and use in source and binary forms, with or without modification, are permitted provided that the
+following conditions are met:
+ * Redistributions of source code must retain the above copyright notice, this list of conditions and the following
+   disclaimer.
+ * Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the
+   following disclaimer in the documentation and/or other materials provided with the distribution.
+{}
+THIS SOFTWARE IS PROVIDED BY EXAMPLE LTD "AS IS" AND ANY EXPRESS OR IMPLIED WARRANTIES, INCLUDING, BUT NOT LIMITED
+TO, THE IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS FOR A PARTICULAR PURPOSE ARE DISCLAIMED. IN NO EVENT SHALL
+EXAMPLE LTD BE LIABLE FOR ANY DIRECT, INDIRECT, INCIDENTAL, SPECIAL, EXEMPLARY, OR CONSEQUENTIAL DAMAGES (INCLUDING,
+BUT NOT LIMITED TO, PROCUREMENT OF SUBSTITUTE GOODS OR SERVICES; LOSS OF USE, DATA, OR PROFITS; OR BUSINESS
+INTERRUPTION) HOWEVER CAUSED AND ON ANY THEORY OF LIABILITY, WHETHER IN CONTRACT, STRICT LIABILITY, OR TORT
+(INCLUDING NEGLIGENCE OR OTHERWISE) ARISING IN ANY WAY OUT OF THE USE OF THIS SOFTWARE, EVEN IF ADVISED OF THE
+POSSIBILITY OF SUCH DAMAGE."""
+ENDORSING = "to endorse or promote products derived from this software without specific prior written permission"
+
 
 @pytest.fixture(scope="module")
 def templates():
@@ -37,6 +57,36 @@ def test_a_notice_is_recognised(templates, text, license):
     assert templates.notices(text)[0][0] == license
 
 
+@pytest.mark.parametrize(
+    ("clause", "license"),
+    [
+        ("", "BSD-2-Clause"),
+        (f" * Neither the name of Example nor the names of its contributors may be used {ENDORSING}.", "BSD-3-Clause"),
+        (f" * The name of the author may not be used {ENDORSING}.", "BSD-3-Clause"),
+    ],
+    ids=range(3),
+)
+def test_a_whole_bsd_file_is_told_by_its_clauses_and_inherited(spark, clause, license):
+    files = spark.createDataFrame([(1, "a/LICENSE", BSD_FILE.format(clause)), (2, "a/b.c", "code")], FILES)
+    scanned = sorted(scan_licenses(files).select("doc_id", "license", "stated").collect())
+    assert scanned == [(1, license, [license, NO_GRANT]), (2, license, [])]
+
+
+@pytest.mark.parametrize("license", sorted(STANDARD_TEXTS))
+def test_a_standard_text_is_recognised_as_a_file_and_as_a_comment(templates, license):
+    text = f"All rights reserved.\n\n{STANDARD_TEXTS[license]}"
+    comment = textwrap.indent(textwrap.fill(text, 60), "# ")
+    assert [templates.notices(each)[0][0] for each in (text, f"{comment}\n{prose(0, 3000)}")] == [license] * 2
+
+
+def test_every_licence_has_a_standard_text_or_retitles_one(templates):
+    retitled = {name: (title, base) for base, titles in RETITLED.items() for name, title in titles.items()}
+    assert set(TEMPLATES) <= {*STANDARD_TEXTS, *retitled, NO_GRANT}
+    for name, (title, base) in retitled.items():
+        # These texts are made up for the test, from a title and a related licence's terms.
+        assert templates.notices(title + "\n\n" + STANDARD_TEXTS[base].split("\n\n", 2)[2])[0][0] == name
+
+
 def test_every_template_is_most_like_itself(templates):
     for name, texts in TEMPLATES.items():
         assert [templates.best_match(text) for text in texts] == [(name, pytest.approx(1))] * len(texts)
