@@ -1,17 +1,21 @@
 """Trade with real cash: every purchase limits the next one, and sells close at the market price.
 
 A ledger depends on all its earlier trades, so its steps cannot run side by side. What can is done
-first, in parallel and with hot keys cut up: accounts with alike settings form cohorts, and the
-ticks on which no member of a cohort can trade are taken out. Only the rest is walked in order,
+first, in parallel and with hot keys cut up: accounts with alike settings form teams, and the
+ticks on which no member of a team can trade are taken out. Only the rest is walked in order,
 for all members at once as arrays. A walk with much work is split by members over several tasks.
+
+More accounts make the teams larger rather than more, and a task receives a team's members once for
+all its walks. So what is shuffled grows with the ticks plus the accounts, not with their product.
 """
 
 import math
 import sys
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from tapewise.functions.numeric import is_finite, or_zero, round_down
@@ -27,7 +31,9 @@ from tapewise.schemas import DAY, LONG, NUMBER, TEXT, struct
 from tapewise.session import MIN_HOT_ROWS, shuffle_partitions
 from tapewise.sources.scratch import materialize
 
+# A cohort is the members that travel in one row. A team, made of cohorts, is those that a task holds in memory.
 COHORT_SIZE = 1024
+TEAM_SIZE = 2**20
 
 # A step costs about the same for any number of members up to this, so a walk is not split further.
 MIN_PART_SIZE = 32
@@ -35,8 +41,8 @@ MIN_PART_SIZE = 32
 # A purchase leaves less than the price, give or take a rounding error under this share of the funds.
 ROUNDING_SLACK = 2.0**-50
 
-# Trades are handed back to Spark after this many steps, which bounds a batch at so many per member.
-STEPS_AT_ONCE = 512
+# Trades are handed back to Spark as soon as there are this many.
+TRADES_AT_ONCE = 2**16
 
 STEP = dict(seq=LONG, symbol=TEXT, day=DAY, price=NUMBER, diff=NUMBER)
 LEDGER_TRADES = struct(**STEP, uid=LONG, quantity=NUMBER, cash_after=NUMBER)
@@ -58,22 +64,33 @@ def daily_budget_buys(ticks: DataFrame, accounts: DataFrame) -> DataFrame:
 
 def _run_ledgers(signals: DataFrame, accounts: DataFrame, order: KeyedOrder) -> DataFrame:
     """Keep one ledger per account and key of ``order``."""
-    walk = [*order.keys, "cohort"]
-    cohorts = materialize(_cohorts(accounts.where(can_buy() & is_finite("funds"))))
-    offers = _offers(signals.where(is_tradable()).select(*STEP), cohorts)
-    steps = materialize(_without_idle_ticks(offers, order).select("cohort", *STEP))
+    walk, tasks = [*order.keys, "team"], shuffle_partitions(signals.sparkSession)
+    cohorts = _numbered(_cohorts(accounts.where(can_buy() & is_finite("funds"))), "cohort")
+    teams = _numbered(_teams(cohorts), "team")
+    offers = _offers(signals.where(is_tradable()).select(*STEP), teams)
+    steps = materialize(_without_idle_ticks(offers, order).select("team", *STEP))
 
-    walks = materialize(steps.groupBy(*walk).count().join(cohorts.selectExpr("cohort", "size(members) size"), "cohort"))
+    walks = materialize(steps.groupBy(*walk).count().join(teams.select("team", "size"), "team"))
     heavy = F.broadcast(_heavy_walks(walks, walk))
-    parts = F.coalesce("parts", F.lit(1))
+
+    def in_tasks(rows: DataFrame) -> DataFrame:
+        task = F.pmod(F.hash(*walk) + F.col("part"), F.lit(tasks)).cast("int")
+        return (
+            rows.join(heavy, F.xxhash64(*walk) == F.col("walk"), "left")
+            .withColumn("parts", F.coalesce("parts", F.lit(1)))
+            .withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+            .select(*rows.columns, "part", "parts", task.alias("task"))
+        )
+
+    openings = in_tasks(walks.select(*walk))
+    members = teams.select("team", F.explode("cohorts").alias("cohort")).join(cohorts.hint("merge"), "cohort")
+    rosters = broadcast_if_small(openings.select("team", "task").distinct()).join(members, "team")
     return (
-        steps.unionByName(walks.join(cohorts, "cohort").select(*walk, "members"), allowMissingColumns=True)
-        .join(heavy, F.xxhash64(*walk) == F.col("walk"), "left")
-        .withColumn("part", F.explode(F.sequence(F.lit(0), parts - 1)))
-        .withColumn("members", F.filter("members", lambda _, place: place % parts == F.col("part")))
-        .select(*STEP, "cohort", "part", "members")
-        .repartition(shuffle_partitions(signals.sparkSession), *walk, "part")
-        .sortWithinPartitions(*walk, "part", F.asc_nulls_first("seq"))
+        in_tasks(steps)
+        .unionByName(openings, allowMissingColumns=True)
+        .unionByName(rosters.select("team", "task", "members"), allowMissingColumns=True)
+        .repartitionById(tasks, "task")
+        .sortWithinPartitions(*map(F.asc_nulls_first, ["task", "team", "part", *order.keys, "seq", "price"]))
         .mapInArrow(_trade, LEDGER_TRADES)
     )
 
@@ -82,7 +99,7 @@ def _heavy_walks(walks: DataFrame, keys: list[str]) -> DataFrame:
     """The ``parts`` of each ``walk`` with over one share of all steps times members. So it has few rows."""
     spark, work = walks.sparkSession, F.col("count") * F.col("size")
     share = max(walks.agg(or_zero(F.sum(work))).first()[0] / share_count(spark), MIN_HOT_ROWS.get(spark))
-    parts = F.ceil(F.least(work / share, F.col("size") / MIN_PART_SIZE))
+    parts = F.ceil(F.least(work / share, F.col("size") / MIN_PART_SIZE, F.lit(shuffle_partitions(spark))))
     return walks.where(parts > 1).groupBy(F.xxhash64(*keys).alias("walk")).agg(F.max(parts).alias("parts"))
 
 
@@ -91,37 +108,63 @@ def _cohorts(accounts: DataFrame) -> DataFrame:
 
     Each group is cut into as many cohorts as its own size asks for.
     """
-    octave = F.struct(F.signum("buy").alias("sign"), round_down(F.log2(F.abs("buy"))).alias("power"))
     grouped = accounts.withColumn("sell", F.when(can_sell(), F.col("sell"))).withColumn(
-        "_group", F.struct("sell", F.when(F.col("sell").isNull(), octave).alias("octave"))
+        "_group", F.struct("sell", F.when(F.col("sell").isNull(), _octave("buy")).alias("octave"))
     )
-    shards = grouped.groupBy("_group").agg(F.ceil(F.count("*") / COHORT_SIZE).alias("_shards"))
-    return (
-        grouped.join(broadcast_if_small(shards), "_group")
-        .groupBy("sell", "_group", F.pmod(F.hash("uid"), "_shards").alias("_shard"))
-        .agg(
-            F.min("uid").alias("cohort"),
-            F.min("buy").alias("lowest_buy"),
-            F.max("buy").alias("highest_buy"),
-            F.max("funds").alias("most_funds"),
-            F.collect_list(F.struct("uid", "buy", F.col("funds").alias("cash"))).alias("members"),
-        )
-        .drop("_group", "_shard")
+    member = F.struct("uid", "buy", or_zero("sell").alias("sell"), F.col("funds").alias("cash"))
+    return _by_shard(grouped, "uid", F.count("*") / COHORT_SIZE).agg(
+        F.min("sell").alias("sell"),
+        F.min("buy").alias("lowest_buy"),
+        F.max("buy").alias("highest_buy"),
+        F.max("funds").alias("most_funds"),
+        F.count("*").alias("size"),
+        F.collect_list(member).alias("members"),
     )
 
 
-def _offers(signals: DataFrame, cohorts: DataFrame) -> DataFrame:
-    """Pair each cohort with the ticks that pass a member's threshold.
+def _teams(cohorts: DataFrame) -> DataFrame:
+    """Group cohorts by the magnitude of their sell threshold or, if they never sell, of their buy threshold."""
+    never_sells = F.col("sell").isNull().alias("never_sells")
+    grouped = cohorts.withColumn("_group", F.struct(never_sells, _octave(F.coalesce("sell", "lowest_buy"))))
+    return _by_shard(grouped, "cohort", F.sum("size") / TEAM_SIZE).agg(
+        F.min("sell").alias("lowest_sell"),
+        F.max("sell").alias("sell"),
+        F.min("lowest_buy").alias("lowest_buy"),
+        F.max("highest_buy").alias("highest_buy"),
+        F.max("most_funds").alias("most_funds"),
+        F.sum("size").alias("size"),
+        F.collect_list("cohort").alias("cohorts"),
+    )
+
+
+def _octave(threshold: Column | str) -> Column:
+    return F.struct(F.signum(threshold).alias("sign"), round_down(F.log2(F.abs(threshold))).alias("power"))
+
+
+def _by_shard(rows: DataFrame, key: str, shards: Column) -> GroupedData:
+    """Deal the rows of each ``_group`` by ``key`` into as many shards as the aggregate ``shards`` asks for."""
+    counts = rows.groupBy("_group").agg(F.ceil(shards).alias("_shards"))
+    shard = F.pmod(F.hash(key), "_shards").alias("_shard")
+    return rows.join(broadcast_if_small(counts), "_group").groupBy("_group", shard)
+
+
+def _numbered(shards: DataFrame, name: str) -> DataFrame:
+    """Store the shards, each under a number of its own."""
+    return materialize(shards.drop("_group", "_shard").withColumn(name, F.monotonically_increasing_id()))
+
+
+def _offers(signals: DataFrame, teams: DataFrame) -> DataFrame:
+    """Pair each team with the ticks that pass a member's threshold.
 
     The sell test is a buy test in disguise, ``-sell < diff``, so one join finds the ticks of both sides.
     """
     never_sells, unlimited = F.col("sell").isNull(), F.lit(math.inf)
     most_cash = F.when(never_sells, F.col("most_funds")).otherwise(unlimited)
-    buying = cohorts.withColumns({"selling": F.lit(False), "buy": F.col("lowest_buy"), "funds": most_cash})
-    selling = cohorts.where(~never_sells).withColumns(
+    buying = teams.withColumns({"selling": F.lit(False), "buy": F.col("lowest_buy"), "funds": most_cash})
+    selling = teams.where(~never_sells).withColumns(
         {"selling": F.lit(True), "buy": -F.nanvl("sell", unlimited), "funds": unlimited}
     )
-    tests = buying.unionByName(selling).select("cohort", "sell", "highest_buy", "selling", "buy", "funds")
+    tests = buying.unionByName(selling).select("team", "sell", "lowest_sell", "highest_buy", "selling", "buy", "funds")
     # A NaN threshold sells even on a drop to -Infinity, which no ``buy`` can lie below.
     bounded = signals.withColumns({"drop": -F.col("diff"), "diff": F.greatest("diff", F.lit(-sys.float_info.max))})
     sells = F.col("selling") & (F.col("sell") > F.col("drop"))
@@ -132,27 +175,31 @@ def _offers(signals: DataFrame, cohorts: DataFrame) -> DataFrame:
 def _without_idle_ticks(offers: DataFrame, order: KeyedOrder) -> DataFrame:
     """Drop the ticks that an earlier one of the same piece has made pointless.
 
-    A sell right after a sell finds nothing to sell. And where nothing is ever sold, a tick that all
-    members were offered leaves them too little cash for any higher price.
+    A sell right after one that all its sellers were offered finds nothing to sell. And where nothing is
+    ever sold, a tick that all members were offered leaves them too little cash for any higher price.
     """
-    piece = Window.partitionBy(*order.keys, "cohort", PIECE).orderBy("seq")
+    piece = Window.partitionBy(*order.keys, "team", PIECE).orderBy("seq")
     offered_to_all = F.when(F.col("sell").isNull() & (F.col("highest_buy") < F.col("diff")), F.col("price"))
     cheapest = F.min(offered_to_all).over(piece.rowsBetween(Window.unboundedPreceding, -1))
-    sold_out = F.col("selling") & F.lag("selling").over(piece)
+    last_drop = F.lag(F.when(F.col("selling"), F.col("drop"))).over(piece)
+    sold_out = F.col("selling") & ((last_drop <= F.col("drop")) | (last_drop < F.col("lowest_sell")))
     too_dear = F.col("price") > cheapest + F.abs("funds") * ROUNDING_SLACK
     return order.hot.with_piece(offers).withColumn("_idle", sold_out | too_dear).where("_idle IS NOT TRUE")
 
 
 class _Ledgers:
-    """The cash and units of the accounts that walk the same steps."""
+    """The cash and units of the accounts that walk the same steps, in ascending order of ``buy``.
 
-    def __init__(self, uids: np.ndarray, buy: np.ndarray, cash: np.ndarray):
-        self.uids, self.buy, self.cash, self.units = uids, buy, cash.copy(), np.zeros(len(uids))
+    Those that trade most often thus come first, and a step looks no further than it must.
+    """
+
+    def __init__(self, uids: np.ndarray, buy: np.ndarray, sell: np.ndarray, cash: np.ndarray):
+        self.uids, self.buy, self.sell, self.cash, self.units = uids, buy, sell, cash.copy(), np.zeros(len(uids))
+        self.last_holder = -1
 
     def trade(self, price: float, diff: float) -> tuple[np.ndarray, ...] | None:
-        """Buy on a rise, or sell on a drop that has passed the sell test. Gives the traders' uids, units and cash."""
-        # Stated as reasons not to buy, so that NaN exceeds every number.
-        (traders,) = (self.units if diff < 0 else ~((diff <= self.buy) | (self.cash <= price))).nonzero()
+        """Buy on a rise, or sell on a drop. Gives the traders' uids, units and cash."""
+        traders = self._sellers(-diff) if diff < 0 else self._buyers(price, diff)
         if not len(traders):
             return None
         cash, units = self.cash[traders], self.units[traders]
@@ -164,23 +211,65 @@ class _Ledgers:
         self.cash[traders], self.units[traders] = cash, units
         return self.uids[traders], traded, cash
 
+    def _buyers(self, price: float, diff: float) -> np.ndarray:
+        # Stated as a reason not to buy, so that NaN exceeds every number, as it does in the search.
+        (buyers,) = (~(self.cash[: self.buy.searchsorted(diff)] <= price)).nonzero()
+        if len(buyers):
+            self.last_holder = max(self.last_holder, buyers[-1])
+        return buyers
+
+    def _sellers(self, drop: float) -> np.ndarray:
+        (holders,) = (self.units[: self.last_holder + 1] != 0).nonzero()
+        keeps = self.sell[holders] <= drop
+        keepers = holders[keeps]
+        self.last_holder = keepers[-1] if len(keepers) else -1
+        return holders[~keeps]
+
+
+class _Walker:
+    """Reads a task's rows: for each team its members, then its walks, each opened by a row without a price."""
+
+    def __init__(self):
+        self.arrived, self.team, self.ledgers = [], [], None
+
+    def trades(self, rows: pa.RecordBatch) -> Iterator[tuple]:
+        """The number of each row on which accounts trade, with their uids, units and cash."""
+        columns = rows["price"].is_valid(), rows["price"], rows["diff"]
+        for row, (is_step, price, diff) in enumerate(zip(*map(_numbers, columns))):
+            if is_step:
+                if trade := self.ledgers.trade(price, diff):
+                    yield row, *trade
+            elif (members := rows["members"][row]).is_valid:
+                self.arrived.append(members.values)
+            else:
+                self._open(rows["part"][row].as_py(), rows["parts"][row].as_py())
+
+    def _open(self, part: int, parts: int) -> None:
+        if self.arrived:
+            self.team = [field.to_numpy() for field in pa.concat_arrays(self.arrived).sort(by="buy").flatten()]
+            self.arrived = []
+        self.ledgers = _Ledgers(*(field[part::parts] for field in self.team))
+
 
 def _trade(batches: Batches) -> Batches:
-    """Walk a partition's steps. A row that lists members opens the ledgers for the rows after it."""
-    ledgers = None
-    for steps in (batch.slice(at, STEPS_AT_ONCE) for batch in batches for at in range(0, len(batch), STEPS_AT_ONCE)):
-        members, rows, trades = steps["members"], [], []
-        settings, bounds = [field.to_numpy() for field in members.values.flatten()], _numbers(members.offsets)
-        columns = members.is_valid(), steps["price"], steps["diff"]
-        for row, (opens, price, diff) in enumerate(zip(*map(_numbers, columns))):
-            if opens:
-                ledgers = _Ledgers(*(field[bounds[row] : bounds[row + 1]] for field in settings))
-            elif trade := ledgers.trade(price, diff):
-                rows.append(row)
-                trades.append(trade)
+    """Walk a partition's steps, and give their trades in batches of bounded size."""
+    walker = _Walker()
+    for rows in batches:
+        trades, count = [], 0
+        for trade in walker.trades(rows):
+            trades.append(trade)
+            count += len(trade[-1])
+            if count >= TRADES_AT_ONCE:
+                yield _with_ticks(trades, rows)
+                trades, count = [], 0
         if trades:
-            ticks = steps.select(list(STEP)).take(np.repeat(rows, [len(uids) for uids, _, _ in trades]))
-            yield pa.record_batch([*ticks.columns, *map(np.concatenate, zip(*trades))], LEDGER_TRADES.names)
+            yield _with_ticks(trades, rows)
+
+
+def _with_ticks(trades: list[tuple], rows: pa.RecordBatch) -> pa.RecordBatch:
+    places, *columns = zip(*trades)
+    ticks = rows.select(list(STEP)).take(np.repeat(places, list(map(len, columns[0]))))
+    return pa.record_batch([*ticks.columns, *map(np.concatenate, columns)], LEDGER_TRADES.names)
 
 
 def _numbers(column: pa.Array) -> list:

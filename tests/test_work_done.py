@@ -30,7 +30,7 @@ def retained_stages(store, numbers: range) -> Iterator:
 
 @contextmanager
 def measured(spark) -> Iterator[SimpleNamespace]:
-    """Gives the ``jobs`` of the block, the ``rows`` that it shuffled or wrote, and its tasks' ``cpu_seconds``."""
+    """Gives the block's ``jobs``, the ``rows`` and ``bytes`` it shuffled or wrote, and its tasks' ``cpu_seconds``."""
     context, work = spark.sparkContext._jsc.sc(), SimpleNamespace()
     scheduler = context.dagScheduler()
     first_job, first_stage = scheduler.numTotalJobs(), scheduler.nextStageId()
@@ -39,6 +39,7 @@ def measured(spark) -> Iterator[SimpleNamespace]:
     stages = list(retained_stages(context.statusStore(), range(first_stage, scheduler.nextStageId())))
     work.jobs = scheduler.numTotalJobs() - first_job
     work.rows = sum(stage.shuffleWriteRecords() + stage.outputRecords() for stage in stages)
+    work.bytes = sum(stage.shuffleWriteBytes() + stage.outputBytes() for stage in stages)
     work.cpu_seconds = sum(stage.executorCpuTime() for stage in stages) / 1e9
 
 
@@ -73,6 +74,19 @@ def test_each_group_of_accounts_gets_the_cohorts_that_its_size_needs(spark):
     assert ledgers._cohorts(accounts).count() == 100 + 10
 
 
+@pytest.mark.parametrize("sell", ["0.5D", "0.5D + id / 1e6D"])
+def test_a_backtest_moves_data_in_proportion_to_ticks_plus_accounts(spark, sell):
+    def bytes_moved(scale: int) -> int:
+        prices = "IF(id % 7 = 6, 9D, 10D) AS price"
+        ticks = spark.range(700 * scale).selectExpr("id seq", "string(id DIV 7) symbol", prices, "localtimestamp() ts")
+        accounts = spark.range(500 * scale).selectExpr("id uid", "rand(1) buy", "20 + rand(2) funds", f"{sell} AS sell")
+        with measured(spark) as work:
+            assert ledgers.closed_loop_trades(ticks, accounts).count() == 2 * (100 * scale) * (500 * scale)
+        return work.bytes
+
+    assert bytes_moved(4) <= 5 * bytes_moved(1)
+
+
 def test_a_batch_of_one_symbol_costs_the_same_with_a_hundred_times_the_history(spark, tmp_path):
     def rows_moved(history: int) -> int:
         feed, output = Inbox(spark, tmp_path / f"feed{history}", LINES), f"{tmp_path}/out{history}"
