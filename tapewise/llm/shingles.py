@@ -43,7 +43,6 @@ MATCHABLE = pa.struct(
         "shared": pa.list_(pa.int64()),
         "n_shared": pa.int64(),
         "prefix": pa.list_(pa.int64()),
-        "list_cost": pa.float64(),
         "sketch": pa.list_(pa.int64()),
     }
 )
@@ -55,8 +54,8 @@ def ordered_sets(docs: DataFrame, width: int, percent: int) -> DataFrame:
 
     The other columns are null unless enough of the set occurs elsewhere to reach a similarity of
     ``percent``. ``shared`` then lists the ``n_shared`` shingles that do, rarest first, and ``prefix``
-    those that a join must look up. ``list_cost`` estimates the length of their inverted lists.
-    Equal sets have an equal ``digest``. Each shared shingle flips one bit of the ``sketch``.
+    those that a join must look up. Equal sets have an equal ``digest``. Each shared shingle flips
+    one bit of the ``sketch``.
     """
     texts = docs.select(F.col("doc_id").cast("long"), whole_text().alias("text"))
     (total_bytes,) = texts.agg(or_zero(F.sum(F.octet_length("text") + BYTES_PER_ROW))).first()
@@ -149,6 +148,5 @@ def _describe(hashes: np.ndarray, levels: np.ndarray, spare: int) -> dict:
         "shared": shared,
         "n_shared": len(shared),
         "prefix": hashes[prefix],
-        "list_cost": np.exp2(levels[prefix] / LEVELS_PER_DOUBLING).sum(),
         "sketch": np.packbits(flips & 1).view(np.int64),
     }

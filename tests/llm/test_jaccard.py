@@ -10,6 +10,7 @@ from tapewise.llm.jaccard import JaccardJoin
 from tests.compare import assert_same_rows, rows_of
 from tests.llm import brute_force
 from tests.llm.corpus import ODD_TEXTS, documents, prose, table_of, with_clashes
+from tests.test_work_done import measured
 
 
 def edited_families() -> list[str | None]:
@@ -63,6 +64,16 @@ def test_a_large_group_of_near_copies_is_joined_without_checking_all_pairs(spark
     assert sum(checked) < 10 * 600
 
 
+def test_a_group_of_alike_texts_does_not_list_all_subsets_of_long_prefixes(spark):
+    draw, texts = random.Random(4), []
+    for _ in range(300):
+        edited = draw.sample(range(5, 295, 5), 16)
+        texts.append(" ".join(f"edit{n}" if n in edited else f"w{n}" for n in range(300)))
+    with measured(spark) as work:
+        assert_same_rows(JaccardJoin(documents(spark, texts)).components(), [(n, 296, n) for n in range(300)])
+    assert work.rows < 3 * 300 * 296
+
+
 def test_one_row_of_each_group_stays_with_all_its_columns(spark):
     text = prose(1, 100)
     rows = [(9, text), (4, f"{text} end"), (4, f"{text} end"), (6, text), (None, text), (1, None), (2, None), (3, "x")]
