@@ -22,10 +22,13 @@ from tapewise.llm.documents import whole_text
 from tapewise.llm.vocabulary import BYTE_TOKENS, PACKED_ID, Vocabulary, packed_id
 from tapewise.llm.word_cutter import WordCutter
 
+# The phrases, trie states and ids of a slice take about twenty times the memory of its texts.
+SLICE_BYTES = 2**20
+
 
 def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """Add ``ids``, the tokens of ``text`` as an array of integers."""
-    return docs.withColumn("ids", apply_to_texts(Codec(vocabulary).encode, whole_text(), "array<int>"))
+    return docs.withColumn("ids", apply_to_texts(Codec(vocabulary).encode, whole_text(), "array<int>", SLICE_BYTES))
 
 
 def decode(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:
@@ -41,7 +44,7 @@ def decode(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
 def round_trip(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """Add ``packed_ids`` (little-endian, 32 bits each) and the text ``decoded`` from them, in one pass."""
-    both = apply_to_texts(Codec(vocabulary).round_trip, whole_text(), "packed_ids binary, decoded string")
+    both = apply_to_texts(Codec(vocabulary).round_trip, whole_text(), "packed_ids binary, decoded string", SLICE_BYTES)
     return docs.withColumns({"packed_ids": both["packed_ids"], "decoded": both["decoded"]})
 
 

@@ -18,8 +18,12 @@ BLANK_LEAD_BYTES = b"\t\n\v\f\r \xc2\xe1\xe2\xe3"
 # Latin letters after at most one space are a single word. All else is left to the tokenizer's own splitter.
 ONE_WORD = re.compile(" ?[A-Za-zÀ-ÖØ-öø-ſ]+")
 
-# A task remembers the encodings of about this many phrases from one slice of texts to the next.
-MAX_KNOWN_PHRASES = 400_000
+# A task keeps about this many bytes of phrases and their ids from one slice of texts to the next.
+# Their number is no measure, since in a script without spaces a phrase is a whole line.
+MAX_KNOWN_BYTES = 48 * 2**20
+
+# What Python needs for a string, a binary and their place in a dictionary, besides their contents.
+BYTES_PER_PHRASE = 128
 
 WordEncoder = Callable[[set[str]], dict[str, bytes]]
 
@@ -33,7 +37,7 @@ class WordCutter:
 
     def __init__(self, special_ids: Mapping[str, int]):
         self.specials = {text: packed_id(id_) for text, id_ in special_ids.items()}
-        self.known = dict(self.specials)
+        self.known, self.known_bytes = dict(self.specials), 0
         longest_first = sorted(self.specials, key=len, reverse=True)
         self.special_pattern = re.compile(f"({'|'.join(map(re.escape, longest_first)) or '(?!)'})")
         self.splitter = ByteLevel(add_prefix_space=False)
@@ -63,16 +67,27 @@ class WordCutter:
         return join_groups(encoded.take(phrases.indices), np.searchsorted(cuts, text_offsets))
 
     def _encode_phrases(self, phrases: list[str], encode_words: WordEncoder) -> pa.Array:
-        if len(self.known) > MAX_KNOWN_PHRASES:
-            self.known = dict(self.specials)
+        if self.known_bytes > MAX_KNOWN_BYTES:
+            self._forget_newer_half()
         known = self.known
         new = list(filterfalse(known.__contains__, phrases))
         split = {phrase: tuple(self._words(phrase)) for phrase in filterfalse(ONE_WORD.fullmatch, new)}
         new_parts = filterfalse(known.__contains__, chain.from_iterable(split.values()))
-        known.update(encode_words({*filterfalse(split.__contains__, new), *new_parts}))
-        known.update({phrase: b"".join(map(known.get, parts)) for phrase, parts in split.items()})
+        self._remember(encode_words({*filterfalse(split.__contains__, new), *new_parts}))
+        self._remember({phrase: b"".join(map(known.get, split[phrase])) for phrase in split if phrase not in known})
         return pa.array(list(map(known.get, phrases)), pa.binary())
 
+    def _remember(self, encodings: dict[str, bytes]) -> None:
+        """Add phrases that are not known yet."""
+        self.known.update(encodings)
+        self.known_bytes += BYTES_PER_PHRASE * len(encodings) + sum(map(len, chain(encodings, encodings.values())))
+
+    def _forget_newer_half(self) -> None:
+        """Common phrases tend to be met first, so the older ones are the likelier to come again."""
+        while self.known_bytes > MAX_KNOWN_BYTES // 2:
+            phrase, ids = self.known.popitem()
+            self.known_bytes -= BYTES_PER_PHRASE + len(phrase) + len(ids)
+
     def _words(self, phrase: str) -> Iterator[str]:
         for part in self.special_pattern.split(phrase):
             if part in self.specials:

@@ -3,7 +3,10 @@
 import base64
 import os
 import random
+import string
+import tracemalloc
 from pathlib import Path
+from unittest.mock import patch
 
 import pyarrow as pa
 import pytest
@@ -15,6 +18,7 @@ from tokenizers import Tokenizer
 from tapewise.llm import bpe
 from tapewise.llm.batches import text_slices
 from tapewise.llm.vocabulary import Vocabulary, default_tokenizer_file
+from tapewise.llm.word_cutter import WordCutter
 from tests.compare import assert_same_rows, plan_of, rows_of
 from tests.llm.corpus import ODD_TEXTS, documents, prose, table_of, with_clashes
 
@@ -95,6 +99,43 @@ def test_slices_hold_whole_texts_and_stay_near_their_size():
     assert text_slices(pa.array(["aa", "b" * 9, "", "c", "dd"]), 4) == [slice(0, 2), slice(2, 4), slice(4, 5)]
 
 
+@pytest.mark.parametrize("operator", ["encode", "round_trip"])
+def test_a_large_batch_is_encoded_in_little_memory(spark, vocabulary, operator):
+    unwatched, text = getattr(bpe.Codec, operator), prose(0, 2_000)
+
+    def watched(codec, texts):
+        tracemalloc.start()
+        encoded = unwatched(codec, texts)
+        _, peak = tracemalloc.get_traced_memory()
+        tracemalloc.stop()
+        if peak > 20 * 2**20:
+            raise MemoryError(f"{peak} bytes for {texts.nbytes} bytes of text")
+        return encoded
+
+    with patch.object(bpe.Codec, operator, watched):
+        encoded = getattr(bpe, operator)(documents(spark, [text] * 1_000).repartition(1), vocabulary)
+        decoded = bpe.decode(encoded, vocabulary) if operator == "encode" else encoded
+        assert rows_of(decoded.groupBy("decoded").count()) == [(text, 1_000)]
+
+
+def test_long_phrases_do_not_pile_up_in_a_task():
+    cutter = WordCutter({})
+    for first in string.ascii_letters:
+        texts = pa.array([first + second * 10_000 for second in string.ascii_letters])
+        encoded = cutter.encode(texts, lambda words: {word: word.encode("utf-32-le") for word in words})
+        assert encoded.to_pylist() == [text.encode("utf-32-le") for text in texts.to_pylist()]
+        assert sum(len(phrase) + len(ids) for phrase, ids in cutter.known.items()) < 64 * 2**20
+
+
+@pytest.mark.parametrize("known_bytes", [0, 20_000])
+def test_forgetting_phrases_changes_no_ids(vocabulary, library, known_bytes):
+    codec = bpe.Codec(vocabulary)
+    with patch("tapewise.llm.word_cutter.MAX_KNOWN_BYTES", known_bytes):
+        for seed, odd in enumerate(ODD_TEXTS[1:] * 2):
+            texts = [prose(seed, 200), odd]
+            assert codec.encode(pa.array(texts)).to_pylist() == [library.encode(text).ids for text in texts]
+
+
 def test_other_kinds_of_tokenizer_are_refused():
     with pytest.raises(ValueError, match="not a plain byte-level"):
         Vocabulary.load(f"{os.environ['TOKENIZER_DIR']}/word_bpe_49k.json")
